@@ -1,4 +1,4 @@
-"""Iterative algorithms on a graph with two kinds of nodes, such as actors and repositories."""
+"""Message passing and PageRank on a graph with two kinds of nodes, such as actors and repositories."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +12,6 @@ from hourlake.session import checkpoint, shuffle_partitions
 
 LEFT, RIGHT = "left", "right"
 _ITERATIONS_PER_CHECKPOINT = 5
-_VOTE_UNITS = 1_000_000
 
 
 class Side:
@@ -74,40 +73,3 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             if sides[source].hubs or iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpoint(scores)
     return scores
-
-
-def communities(edges: DataFrame, iterations: int) -> DataFrame:
-    """`right`, `degree` and `label` for the distinct edges `left`, `right`; equal labels mark a community.
-
-    Label propagation with a modularity penalty (Barber and Clark, 2009). The two kinds of nodes take
-    turns to adopt the label that their neighbours hold most, beyond what its size would give by
-    chance, so no label can flood the graph through a hub. A neighbour's vote also counts less if it
-    has few other edges, when it mostly echoes the node's own label, or if it touches nearly everything.
-    All arithmetic is exact or per row, so the result does not depend on partitioning.
-    """
-    pairs = checkpoint(edges.select(LEFT, RIGHT).distinct())
-    edge_count, *sizes = pairs.agg(F.count("*"), F.count_distinct(LEFT), F.count_distinct(RIGHT)).first()
-    node_counts = dict(zip((LEFT, RIGHT), sizes, strict=True))
-    edges = pairs
-    for kind in (LEFT, RIGHT):
-        degrees = pairs.groupBy(kind).agg(F.count("*").alias(f"{kind}_degree"))
-        edges = HotKeys.find(pairs, [kind], edge_count).join(edges, degrees)
-    edges = checkpoint(edges)
-
-    labels = degrees.select(RIGHT, F.col("right_degree").alias("degree"), F.col(RIGHT).alias("label"))
-    with sides_of(edges, edge_count) as sides:
-        for source in (RIGHT, LEFT) * iterations:
-            side = sides[source]
-            volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-            voters = HotKeys.find(labels, ["label"], node_counts[source]).join(labels, volumes)
-            degree = F.col("degree")
-            weight = (1.001 - 1 / degree) * (1.001 - degree / max(node_counts[side.target], 1))
-            votes = (
-                side.send(voters.select(source, "label", "volume", (weight * _VOTE_UNITS).cast("long").alias("vote")))
-                .groupBy(side.target, F.col(f"{side.target}_degree").alias("degree"), "label", "volume")
-                .agg(F.sum("vote").alias("votes"))
-            )
-            surplus = F.col("votes") / _VOTE_UNITS - degree * (F.col("volume") / max(edge_count, 1))
-            best = F.max_by("label", F.struct(surplus, F.xxhash64("label")))
-            labels = checkpoint(votes.groupBy(side.target, "degree").agg(best.alias("label")))
-    return labels

@@ -73,17 +73,21 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001)
         raise ValueError("The error must be positive and smaller than the share")
     cutoff = share - error / 2
     tracked, listed = F.lit(math.ceil(8 / error)), F.lit(math.ceil(1 / (share - error)) + 1)
-    dimensions = {"actor": "actor_login", "repo": "repo_name"}
+
+    def accumulate(column: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(column), tracked)
 
     groups = events.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(
-        F.count("*").alias("events"),
-        *(F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(name) for name, column in dimensions.items()),
+        F.count("*").alias("events"), accumulate("actor_login").alias("actor"), accumulate("repo_name").alias("repo")
     )
-    merged = groups.agg(
-        F.sum("events").alias("total_events"),
-        *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in dimensions),
+    sketches = (
+        groups.unpivot("events", ["actor", "repo"], "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(
+            F.sum("events").alias("total_events"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        )
     )
-    sketches = merged.unpivot("total_events", list(dimensions), "dimension", "sketch")
     top = sketches.select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed)))
     return top.where(F.col("item").isNotNull() & (F.col("count") >= cutoff * F.col("total_events"))).select(
         "dimension", F.col("item").alias("name"), F.col("count").alias("estimated_events"), "total_events"

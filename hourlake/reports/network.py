@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.payload import json_integer
 from hourlake.functions.time import week_start
-from hourlake.operators.bipartite import LEFT, RIGHT, communities, page_rank
+from hourlake.operators.bipartite import LEFT, RIGHT, page_rank
+from hourlake.operators.communities import communities
 from hourlake.operators.components import connected_components
 from hourlake.operators.forest import find_roots
 from hourlake.operators.ranking import most_frequent
