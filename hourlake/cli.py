@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,16 +48,21 @@ class CommandFailed(RuntimeError):
     """A command did all that it could, and part of its work failed."""
 
 
-def registered_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries over a data folder, by name."""
+def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that these modules define, by name."""
     return {
         name: function
-        for module in (plan_queries, report_queries, model_queries)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def registered_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries over a data folder, by name."""
+    return queries_in(plan_queries, report_queries, model_queries)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
 

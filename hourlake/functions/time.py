@@ -5,7 +5,7 @@ so a job, or a view that it published, gives the same answer in any session. The
 because the `_sql` forms also go into view definitions.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,14 +36,6 @@ def utc_date(timestamp: str) -> Column:
     return F.expr(utc_date_sql(timestamp))
 
 
-def utc_hour(timestamp: str) -> Column:
-    return F.expr(utc_hour_sql(timestamp))
-
-
-def utc_weekday(timestamp: str) -> Column:
-    return F.expr(utc_weekday_sql(timestamp))
-
-
 def time_slot(timestamp: str, micros: int) -> Column:
     """The number of the slot of that length, counted from the epoch, that holds the instant."""
     return F.expr(_slot_sql(timestamp, micros))
@@ -66,11 +58,6 @@ def hours_between(start: str, end: str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / HOUR
 
 
-def midnight(day: date) -> datetime:
-    """The instant at which a UTC day begins."""
-    return datetime(day.year, day.month, day.day, tzinfo=UTC)
-
-
 def days_between(first: date, last: date) -> list[date]:
     """The days of an inclusive range."""
     if last < first:
@@ -87,5 +74,5 @@ def parse_instant(text: Column) -> Column:
     A plain cast would also take bare dates, local times and words such as `epoch`.
     """
     with_seconds = F.regexp_replace(text, r"(?<=T\d\d:\d\d)(?=[Z+-])", ":00")
-    castable = F.replace(with_seconds, F.lit(","), F.lit("."))
-    return F.when(text.rlike(_ISO_INSTANT), castable.try_cast("timestamp"))
+    respelled = F.replace(with_seconds, F.lit(","), F.lit("."))
+    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), respelled.try_cast("timestamp")))

@@ -83,5 +83,5 @@ def forecast_next_week(events: DataFrame, cutoff: date) -> Forecast:
             "week_ago_events",
         )
     )
-    errors = rows.agg(*(F.avg(F.abs(F.col(guess) - F.col("actual_events"))) for guess in ("forecast", "week_ago_events")))
-    return Forecast(rows, *errors.first())
+    errors = (F.avg(F.abs(F.col(guess) - F.col("actual_events"))) for guess in ("forecast", "week_ago_events"))
+    return Forecast(rows, *rows.agg(*errors).first())

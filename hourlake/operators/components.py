@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels: list[DataFrame] = []
     while True:
-        merged = checkpoint(_contract(edges, seed=len(levels)))
+        merged = checkpoint(_shrink(edges, seed=len(levels)))
         levels.append(merged.where(F.col("local") == F.col("component")).select("node", "component").distinct())
         edges = merged.where(F.col("local") != F.col("component")).select("local", "component").toDF("a", "b")
         if edges.isEmpty():
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _shrink(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with its representative in every task that saw it (`local`), and the first of those."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     # Rebalancing keeps a node's edges together, bounds each task's share, and splits a hub over several.

@@ -94,7 +94,8 @@ def _partners_by_mask(items: DataFrame, count: int, min_shared: int) -> DataFram
     eligible = checkpoint(items.where(F.bit_count("mask") >= min_shared))
     smallest_first = ["size", "item"]
     set_bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.bit_get("mask", bit) == 1)
-    representatives = top_per_group(eligible, ["mask"], smallest_first, count + 1).withColumn("bit", F.explode(set_bits))
+    representatives = top_per_group(eligible, ["mask"], smallest_first, count + 1)
+    representatives = representatives.withColumn("bit", F.explode(set_bits))
     classes = representatives.where(F.col("place") == 1)
 
     one, other = F.col("one"), F.col("other")
@@ -161,7 +162,8 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     )
 
     union = F.col("larger_size") + F.col("smaller_size") - F.col("shared")
-    return _with_overlap(candidates, shareable).where(F.col("shared") * below >= union * above).select(
+    similar = _with_overlap(candidates, shareable).where(F.col("shared") * below >= union * above)
+    return similar.select(
         F.least("larger", "smaller").alias("item_a"),
         F.greatest("larger", "smaller").alias("item_b"),
         "shared",

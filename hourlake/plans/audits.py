@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourlake.functions.payload import json_entries, with_evaluated
+from hourlake.functions.payload import with_evaluated
 from hourlake.schema import EVENT_SCHEMA
 from hourlake.sources.lines import is_good, is_malformed, parse_lines
 from hourlake.sources.tables import PartitionedTable
@@ -32,12 +32,12 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     """The undeclared keys of well-formed lines, at the top level and in the declared structs."""
     structs = {field.name: field.dataType for field in EVENT_SCHEMA if isinstance(field.dataType, StructType)}
     found = F.concat(
-        _undeclared("root", F.col("json"), EVENT_SCHEMA),
-        *(_undeclared(name, F.try_variant_get("json", f"$.{name}", "variant"), kind) for name, kind in structs.items()),
+        _undeclared("root", F.map_keys("fields"), EVENT_SCHEMA),
+        *(_undeclared(name, F.json_object_keys(F.col("fields")[name]), struct) for name, struct in structs.items()),
     )
-    as_json = with_evaluated(lines.select("source_date", "line"), "json", F.try_parse_json("line"))
+    as_map = with_evaluated(lines.select("source_date", "line"), "fields", F.from_json("line", "map<string, string>"))
     # Most lines have no such key, and only the others need the full validation.
-    suspects = with_evaluated(as_json, "found", found).where(F.size("found") > 0).drop("json")
+    suspects = with_evaluated(as_map, "found", found).where(F.size("found") > 0).drop("fields")
     keys = parse_lines(suspects, with_payload=False).where(is_good()).select("source_date", F.inline("found"))
     return keys.groupBy("parent", "field_name").agg(
         F.count("*").alias("line_count"),
@@ -46,8 +46,8 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _undeclared(parent: str, value: Column, declared: StructType) -> Column:
-    names = F.array_except(F.map_keys(json_entries(value)), F.lit(declared.names))
+def _undeclared(parent: str, present: Column, declared: StructType) -> Column:
+    names = F.array_except(present, F.lit(declared.names))
     keys = F.transform(names, lambda name: F.struct(F.lit(parent).alias("parent"), name.alias("field_name")))
     return F.coalesce(keys, F.array())
 

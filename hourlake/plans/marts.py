@@ -12,27 +12,34 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.functions.shares import rounded_percent, sum_or_zero
+from hourlake.functions.shares import rounded_percent, sum_if, sum_or_zero
 from hourlake.plans.staging import STAGING_VIEW, publish_staging
 from hourlake.schema import TYPE_COUNTERS
 from hourlake.session import run_concurrently
+from hourlake.sources.tables import list_files_once
 from hourlake.sources.warehouse import STAGING, Warehouse
 
 ROLLING_ROWS = 7
 
 
-def type_counters(counters: Mapping[str, str] = TYPE_COUNTERS) -> list[Column]:
+def type_counters(events_in_row: Column, counters: Mapping[str, str] = TYPE_COUNTERS) -> list[Column]:
     """One aggregate per counted type. Other types, and other spellings of these, count only in the total."""
-    return [F.count_if(F.col("event_type") == counted).alias(name) for name, counted in counters.items()]
+    return [sum_if(F.col("event_type") == counted, events_in_row).alias(name) for name, counted in counters.items()]
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
-    """The part of the daily mart that each date determines by itself."""
-    return events.groupBy("event_date").agg(
-        F.count("*").alias("total_events"),
-        F.count_distinct("actor_login").alias("unique_actors"),
-        F.count_distinct("repo_name").alias("unique_repos"),
-        *type_counters(),
+    """The part of the daily mart that each date determines by itself.
+
+    One scan is counted by type, by login and by name. Plain distinct counts would do the same, but
+    drag all nine counters through the shuffle beside every login and name.
+    """
+    parts = ("event_type", "actor_login", "repo_name")
+    counts = events.groupingSets([("event_date", part) for part in parts], "event_date", *parts).count()
+    return counts.groupBy("event_date").agg(
+        sum_if(F.col("event_type").isNotNull(), "count").alias("total_events"),
+        F.count("actor_login").alias("unique_actors"),
+        F.count("repo_name").alias("unique_repos"),
+        *type_counters(F.col("count")),
     )
 
 
@@ -96,6 +103,7 @@ MARTS = (DAILY, TYPES, HOURLY)
 def build_marts(warehouse: Warehouse, raw_table: str, marts: Sequence[Mart] = MARTS, threads: int = len(MARTS)) -> None:
     """Publish the staging view of a named raw table and replace the marts from it."""
     events = publish_staging(warehouse, raw_table)
+    list_files_once(warehouse.spark.table(raw_table))
     run_concurrently(warehouse.spark, [partial(mart.build, warehouse, events) for mart in marts], threads)
 
 

@@ -96,3 +96,37 @@ def duplicate_inflation(events: DataFrame) -> DataFrame:
     days = totals.join(new_ids, "event_date", "left").fillna(0, "distinct_events")
     surplus = F.col("total_events") - F.col("distinct_events")
     return days.withColumns({"surplus_events": surplus, "surplus_pct": percent(surplus, F.col("total_events"))})
+
+
+def rename_inflation(events: DataFrame) -> DataFrame:
+    """Per type, the type mart's distinct logins and names beside the distinct ids of the same events.
+
+    A rename adds a name without adding an id, and a login that passed to another account does the
+    opposite. Only events that have both are compared.
+    """
+    kinds = {"actor": ("actor_id", "actor_login"), "repo": ("repo_id", "repo_name")}
+    identities = (
+        F.struct(F.lit(kind).alias("kind"), F.col(id_column).alias("id"), F.col(name_column).alias("name"))
+        for kind, (id_column, name_column) in kinds.items()
+    )
+    pairs = events.select("event_type", F.inline(F.array(*identities))).dropna()
+    counts = pairs.groupBy("event_type", "kind").agg(
+        F.count_distinct("name").alias("by_name"), F.count_distinct("id").alias("by_id")
+    )
+    return counts.withColumn("inflation_pct", percent(F.col("by_name") - F.col("by_id"), F.col("by_id")))
+
+
+def daily_restatements(events: DataFrame) -> DataFrame:
+    """How each date's total changed after the dashboard first showed it, as later loads brought late rows.
+
+    `first_total` is what the loads up to the date's own had delivered, and `settled_on` is the last
+    load that changed the total.
+    """
+    on_time = F.col("source_date") <= F.col("event_date")
+    days = events.groupBy("event_date").agg(
+        F.count_if(on_time).alias("first_total"),
+        F.count("*").alias("final_total"),
+        F.count_distinct(F.when(~on_time, F.col("source_date"))).alias("restatements"),
+        F.max("source_date").alias("settled_on"),
+    )
+    return days.withColumn("late_pct", percent(F.col("final_total") - F.col("first_total"), F.col("final_total")))

@@ -186,6 +186,16 @@ def duplicate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_inflation(read_events(spark, data_dir))
 
 
+def rename_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far counting logins and names, rather than ids, inflates the type mart's distinct counts."""
+    return profiling.rename_inflation(read_events(spark, data_dir))
+
+
+def daily_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each date's total grew after it was first published, and when it settled."""
+    return profiling.daily_restatements(read_events(spark, data_dir, "source_date"))
+
+
 def raw_table_append(spark: SparkSession, data_dir: str, batch_start: date = date(2026, 2, 1)) -> DataFrame:
     """Append the raw rows to a declared table in two batches, declaring it again between them."""
     warehouse = Warehouse.scratch(spark, "append")

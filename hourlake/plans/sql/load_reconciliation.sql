@@ -4,7 +4,8 @@ missing AS (SELECT * FROM expected EXCEPT ALL SELECT * FROM stored),
 extra AS (SELECT * FROM stored EXCEPT ALL SELECT * FROM expected)
 SELECT
     *,
-    CASE WHEN missing_rows + extra_rows = 0 THEN 'match' WHEN stored_rows = 0 THEN 'not_loaded' ELSE 'differs' END AS status
+    CASE WHEN missing_rows + extra_rows = 0 THEN 'match' WHEN stored_rows = 0 THEN 'not_loaded' ELSE 'differs'
+        END AS status
 FROM (
     SELECT
         source_date,

@@ -1,6 +1,7 @@
 WITH entries AS (
     SELECT event_type, event_date, type_events, entry.key AS payload_key, entry.type AS json_kind
-    FROM (SELECT *, count(*) OVER (PARTITION BY event_type) AS type_events FROM staged_rows), json_each(payload) AS entry
+    FROM (SELECT *, count(*) OVER (PARTITION BY event_type) AS type_events FROM staged_rows),
+        json_each(payload) AS entry
     WHERE json_type(payload) = 'OBJECT'
 )
 SELECT

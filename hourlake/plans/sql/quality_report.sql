@@ -10,6 +10,8 @@ FROM (VALUES
     ('daily', 'total_events', 'not_null', 'error', (SELECT count(*) - count(total_events) FROM daily_activity)),
     ('daily', 'event_date', 'unique', 'error', (SELECT count(*) - count(DISTINCT event_date) FROM daily_activity)),
     ('type_summary', 'event_type', 'not_null', 'error', (SELECT count(*) - count(event_type) FROM event_type_summary)),
-    ('type_summary', 'event_count', 'not_null', 'error', (SELECT count(*) - count(event_count) FROM event_type_summary)),
-    ('type_summary', 'event_type', 'unique', 'error', (SELECT count(*) - count(DISTINCT event_type) FROM event_type_summary))
+    ('type_summary', 'event_count', 'not_null', 'error', (SELECT count(*) - count(event_count)
+        FROM event_type_summary)),
+    ('type_summary', 'event_type', 'unique', 'error', (SELECT count(*) - count(DISTINCT event_type)
+        FROM event_type_summary))
 ) AS checks (model, column_name, check_name, severity, failures)

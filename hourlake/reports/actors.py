@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourlake.functions.shares import sum_if
 from hourlake.functions.time import MINUTE, week_start
 from hourlake.operators.calendar import fill_days, fill_steps
 from hourlake.operators.sessions import sessions
@@ -41,27 +42,28 @@ def rolling_active_actors(events: DataFrame, spans: Sequence[int] = (1, 7, 28))
         .agg(F.count_if("is_actor").alias("actors"), F.count_if("is_new").alias("new_actors"))
     )
 
-    def change(span: int, day: Column, actors: Column) -> Column:
-        return F.struct(day.alias("day"), F.lit(span).alias("span"), actors.alias("change"))
+    def change(counter: str, day: Column, actors: Column) -> Column:
+        return F.struct(day.alias("event_date"), F.lit(counter).alias("counter"), actors.alias("change"))
 
-    changes = [change(0, F.col("event_date"), F.col("new_actors"))]
-    for span in spans:
-        changes.append(change(span, F.col("event_date"), F.col("actors")))
-        changes.append(change(span, F.date_add("event_date", F.least("reach", F.lit(span))), -F.col("actors")))
+    day, active = F.col("event_date"), F.col("actors")
+    counters = {f"actors_{span}d": span for span in spans}
+    changes = [change("new_actors", day, F.col("new_actors"))]
+    for counter, span in counters.items():
+        changes += [change(counter, day, active), change(counter, day + F.least("reach", F.lit(span)), -active)]
     days = (
         visits.select(F.inline(F.array(*changes)))
-        .groupBy(F.col("day").alias("event_date"))
+        .groupBy("event_date")
         .agg(
-            F.count_if(F.col("span") == 0).alias("visits"),
-            *(F.sum(F.when(F.col("span") == span, F.col("change")).otherwise(0)).alias(f"d{span}") for span in (0, *spans)),
+            F.count_if(F.col("counter") == "new_actors").alias("visits"),
+            *(sum_if(F.col("counter") == name, "change").alias(name) for name in (*counters, "new_actors")),
         )
     )
     calendar = Window.orderBy("event_date")
     last_event_day = F.max(F.when(F.col("visits") > 0, F.col("event_date"))).over(Window.partitionBy())
     totals = fill_days(days, "event_date").select(
         "event_date",
-        *(F.sum(f"d{span}").over(calendar).alias(f"actors_{span}d") for span in spans),
-        F.col("d0").alias("new_actors"),
+        *(F.sum(counter).over(calendar).alias(counter) for counter in counters),
+        "new_actors",
         last_event_day.alias("last_event_day"),
     )
     return totals.where(F.col("event_date") <= F.col("last_event_day")).drop("last_event_day")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.shares import percent
 from hourlake.operators.sampling import repeatable_sample
 from hourlake.reports.actors import with_login
-from hourlake.reports.trends import rollup_cells, with_periods
+from hourlake.reports.trends import ROLLUP_KEY, in_rollup_cells, with_periods
 from hourlake.sources.tables import PartitionedTable
 from hourlake.sources.warehouse import MARTS, Warehouse
 
@@ -46,8 +46,8 @@ def store_daily_summaries(warehouse: Warehouse, events: DataFrame) -> Partitione
 
 def roll_up_summaries(summaries: DataFrame) -> DataFrame:
     """Weekly, monthly and all-history actor counts from daily sketches, in which a returning actor counts once."""
-    cells = with_periods(summaries).select(rollup_cells(), "events", "actors")
-    return cells.groupBy("grain", "period_start", "event_type").agg(
+    cells = in_rollup_cells(with_periods(summaries), "events", "actors")
+    return cells.groupBy(*ROLLUP_KEY).agg(
         F.sum("events").alias("total_events"), F.hll_sketch_estimate(F.hll_union_agg("actors")).alias("approx_actors")
     )
 
@@ -97,7 +97,8 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001)
 def sampled_type_shares(events: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
     """The type distribution of a repeatable sample, scaled up to all events."""
     sampled = F.col("sampled_events")
-    types = repeatable_sample(events, fraction, seed, identity).groupBy("event_type").agg(F.count("*").alias("sampled_events"))
+    sample = repeatable_sample(events, fraction, seed, identity)
+    types = sample.groupBy("event_type").agg(F.count("*").alias("sampled_events"))
     return types.withColumns(
         {
             "estimated_events": F.round(sampled / fraction).cast("long"),

@@ -82,7 +82,9 @@ def repo_ecosystems(events: DataFrame, iterations: int = 4) -> DataFrame:
     named = lookup_join(labels, leaders, ["label"])
     repos = events.select("repo_name").dropna().distinct()
     return repos.join(named, "repo_name", "left").select(
-        "repo_name", F.coalesce("community", "repo_name").alias("community"), F.coalesce("degree", F.lit(0)).alias("actors")
+        "repo_name",
+        F.coalesce("community", "repo_name").alias("community"),
+        F.coalesce("degree", F.lit(0)).alias("actors"),
     )
 
 
@@ -106,7 +108,8 @@ def repo_communities(events: DataFrame, days: int = 7) -> DataFrame:
         F.sum("recent").alias("community_recent_events"),
         F.sum("previous").alias("community_previous_events"),
     )
-    return lookup_join(repos, totals, ["community"]).select("repo_name", "community", "actors", "events", *totals.columns[1:])
+    with_totals = lookup_join(repos, totals, ["community"])
+    return with_totals.select("repo_name", "actors", "events", *totals.columns)
 
 
 def community_weekly_trend(events: DataFrame) -> DataFrame:

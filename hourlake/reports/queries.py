@@ -97,6 +97,11 @@ def issue_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.issue_first_response(read_events(spark, data_dir, "payload"))
 
 
+def issue_label_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many issues carry each label, and how often and how fast they are closed."""
+    return workflow.issue_label_resolution(read_events(spark, data_dir, "payload"))
+
+
 def language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly share of programming languages among opened pull requests."""
     return workflow.language_trend(read_events(spark, data_dir, "payload"))

@@ -73,7 +73,8 @@ def trending_repos(events: DataFrame, places: int = 100, days: int = 7) -> DataF
         .agg(F.count_if(age < days).alias("recent_stars"), F.count_if(age >= days).alias("previous_stars"))
         .withColumn("gain", F.col("recent_stars") - F.col("previous_stars"))
     )
-    return top_rows(repos.where(F.col("gain") > 0), [F.desc("gain"), "repo_name"], places).select("place", *repos.columns)
+    rising = top_rows(repos.where(F.col("gain") > 0), [F.desc("gain"), "repo_name"], places)
+    return rising.select("place", *repos.columns)
 
 
 def related_repos(events: DataFrame, places: int = 5, min_shared: int = 2) -> DataFrame:

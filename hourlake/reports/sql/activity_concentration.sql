@@ -1,4 +1,6 @@
-WITH counts AS (SELECT event_type, count(*) AS x FROM staged_rows WHERE actor_login IS NOT NULL GROUP BY event_type, actor_login),
+WITH counts AS (
+    SELECT event_type, count(*) AS x FROM staged_rows WHERE actor_login IS NOT NULL GROUP BY event_type, actor_login
+),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY event_type ORDER BY x) AS i FROM counts),
 summed AS (
     SELECT

@@ -1,7 +1,8 @@
 WITH RECURSIVE pairs AS (
     SELECT DISTINCT actor_login, repo_id
     FROM staged_rows
-    WHERE event_type IN ('PushEvent', 'PullRequestEvent') AND NOT ends_with(actor_login, '[bot]') AND repo_id IS NOT NULL
+    WHERE event_type IN ('PushEvent', 'PullRequestEvent') AND NOT ends_with(actor_login, '[bot]')
+        AND repo_id IS NOT NULL
 ), spread (repo_id, component) AS (
     SELECT repo_id, min(actor_login) FROM pairs GROUP BY repo_id
     UNION

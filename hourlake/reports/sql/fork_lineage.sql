@@ -4,7 +4,9 @@ WITH RECURSIVE links AS (
     WHERE event_type = 'ForkEvent' AND forkee_id <> repo_id
     GROUP BY forkee_id
 ), rooted AS (
-    SELECT fork_id, parent_id AS root_id, 1::BIGINT AS depth FROM links WHERE parent_id NOT IN (SELECT fork_id FROM links)
+    SELECT fork_id, parent_id AS root_id, 1::BIGINT AS depth
+    FROM links
+    WHERE parent_id NOT IN (SELECT fork_id FROM links)
     UNION ALL
     SELECT links.fork_id, root_id, depth + 1 FROM links JOIN rooted ON parent_id = rooted.fork_id
 )

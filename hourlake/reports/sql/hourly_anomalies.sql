@@ -7,5 +7,6 @@ WITH hours AS (
         median(coalesce(events, 0)) OVER (PARTITION BY dayofweek(hour_start), hour(hour_start)) AS expected
     FROM hours LEFT JOIN hourly_counts USING (hour_start)
 )
-SELECT *, CASE WHEN events > 3 * expected THEN 'spike' WHEN 3 * events < expected THEN 'dip' ELSE 'normal' END AS verdict
+SELECT *, CASE WHEN events > 3 * expected THEN 'spike' WHEN 3 * events < expected THEN 'dip' ELSE 'normal'
+    END AS verdict
 FROM levels

@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT DISTINCT actor_login, event_date, min(event_date) OVER (PARTITION BY actor_login) AS first_date FROM staged_rows
+    SELECT DISTINCT actor_login, event_date, min(event_date) OVER (PARTITION BY actor_login) AS first_date
+    FROM staged_rows
 )
 SELECT
     day AS event_date,

@@ -1,5 +1,7 @@
 WITH counts AS (
-    SELECT date_trunc('week', event_date)::DATE AS week_start, event_type, count(*) AS events FROM staged_rows GROUP BY ALL
+    SELECT date_trunc('week', event_date)::DATE AS week_start, event_type, count(*) AS events
+    FROM staged_rows
+    GROUP BY ALL
 ), shares AS (
     SELECT
         *,

@@ -11,11 +11,14 @@ from hourlake.functions.shares import percent, sum_if
 from hourlake.functions.time import HOUR, month_start, slot_start, week_start
 from hourlake.operators.calendar import fill_days, fill_steps
 from hourlake.operators.ranking import most_frequent
-from hourlake.plans.members import member_counts, total_events, unique_actors, unique_repos
+from hourlake.plans.members import member_counts, total_events
 from hourlake.plans.profiling import events_per_hour
 from hourlake.schema import BOT_SUFFIX
 
 HOURS_PER_WEEK = 168
+ROLLUP_KEY = ("grain", "period_start", "event_type")
+
+_CELLS = [(grain, per_type) for per_type in (False, True) for grain in ("week", "month", "all")]
 
 
 def calendar_trend(events: DataFrame) -> DataFrame:
@@ -37,39 +40,61 @@ def with_periods(dated: DataFrame) -> DataFrame:
     return dated.withColumns({"week": week_start("event_date"), "month": month_start("event_date")})
 
 
-def rollup_cells() -> Column:
-    """The six cells that a row with `week`, `month` and `event_type` counts in; a null type means all types."""
-    periods = {"week": F.col("week"), "month": F.col("month"), "all": F.lit(None).cast("date")}
+def in_rollup_cells(rows: DataFrame, *values: str) -> DataFrame:
+    """Repeat the `values` of a row with `week`, `month` and `event_type` for the six cells that it counts in.
+
+    A null type stands for all types. `cell` is the position in _CELLS.
+    """
+    starts = {"week": F.col("week"), "month": F.col("month"), "all": F.lit(None).cast("date")}
     cells = (
-        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), event_type.alias("event_type"))
-        for grain, start in periods.items()
-        for event_type in (F.col("event_type"), F.lit(None).cast("string"))
+        F.struct(
+            F.lit(grain).alias("grain"),
+            starts[grain].alias("period_start"),
+            F.when(F.lit(per_type), F.col("event_type")).alias("event_type"),
+        )
+        for grain, per_type in _CELLS
     )
-    return F.inline(F.array(*cells))
+    return rows.select(F.posexplode(F.array(*cells)).alias("cell", "key"), *values).select("cell", "key.*", *values)
+
+
+def _is_first_appearance(grain: str, per_type: bool) -> Column:
+    member = ["is_actor", "member", "event_type"] if per_type else ["is_actor", "member"]
+    period = F.lit(grain) if grain == "all" else F.col(grain)
+    period_before = F.lag(period).over(Window.partitionBy(*member).orderBy("week", "month"))
+    return F.col("member").isNotNull() & ~period_before.eqNullSafe(period)
 
 
 def activity_rollup(events: DataFrame) -> DataFrame:
     """Events and exact distinct counts by week, month and all history, per type and overall.
 
-    Events are reduced to one row per member, type and period before they fan out to the six cells.
+    A member counts for a cell where it first appears in it. Marking those appearances among each
+    member's own weeks and types turns distinct counts into sums, so only totals fan out to the cells.
     """
-    cell = ["grain", "period_start", "event_type"]
-    pieces = member_counts(with_periods(events), ["week", "month", "event_type"])
-    in_cells = (
-        pieces.select(rollup_cells(), "is_actor", "member", "events")
-        .groupBy(*cell, "is_actor", "member")
-        .agg(F.sum("events").alias("events"))
+    piece = ["week", "month", "event_type"]
+    marks = {f"first_in_{cell}": _is_first_appearance(*kind) for cell, kind in enumerate(_CELLS)}
+    totals = (
+        member_counts(with_periods(events), piece)
+        .repartition("is_actor", "member")
+        .withColumns(marks)
+        .groupBy(*piece, "is_actor")
+        .agg(F.sum("events").alias("events"), F.array(*map(F.count_if, marks)).alias("newcomers"))
     )
-    return in_cells.groupBy(*cell).agg(
-        total_events().alias("total_events"),
-        unique_actors().alias("unique_actors"),
-        unique_repos().alias("unique_repos"),
+    newcomers = F.col("newcomers")[F.col("cell")]
+    return (
+        in_rollup_cells(totals, "is_actor", "events", "newcomers")
+        .groupBy(*ROLLUP_KEY)
+        .agg(
+            total_events().alias("total_events"),
+            sum_if(F.col("is_actor"), newcomers).alias("unique_actors"),
+            sum_if(~F.col("is_actor"), newcomers).alias("unique_repos"),
+        )
     )
 
 
 def weekly_type_shift(events: DataFrame) -> DataFrame:
     """Each type's share and rank in each week, beside its share in the calendar week before."""
-    counts = events.groupBy(week_start("event_date").alias("week_start"), "event_type").agg(F.count("*").alias("events"))
+    week = week_start("event_date").alias("week_start")
+    counts = events.groupBy(week, "event_type").agg(F.count("*").alias("events"))
     in_week = Window.partitionBy("week_start")
     shares = counts.withColumns(
         {

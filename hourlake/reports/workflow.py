@@ -104,6 +104,46 @@ def issue_first_response(events: DataFrame) -> DataFrame:
     return answered.withColumn("wait_hours", hours_between("opened_at", "first_response_at"))
 
 
+def issue_label_resolution(events: DataFrame) -> DataFrame:
+    """Per label: the opened issues that ever carried it, how many ended closed, and how long those took.
+
+    As for pull requests, the latest action decides and a closing wins a tie.
+    """
+    steps = (
+        parsed_repo_events(events, "IssuesEvent")
+        .select(
+            "repo_id",
+            "created_at",
+            json_integer("issue.number").alias("number"),
+            json_string("action").alias("action"),
+            F.explode_outer(json_elements("issue.labels")).alias("entry"),
+        )
+        .withColumn("label", json_string("name", "entry"))
+        .dropna(subset="number")
+    )
+    action = F.col("action")
+    by_label = steps.groupBy(*_THREAD, "label").agg(
+        F.min(_time_if(action == "opened")).alias("opened_at"),
+        F.max(_time_if(action.isin("opened", "reopened"))).alias("last_opening"),
+        F.max(_time_if(action == "closed")).alias("last_closing"),
+    )
+    # The window holds one row for each label of one issue.
+    issue = Window.partitionBy(*_THREAD)
+    labelled = by_label.select(
+        "repo_id",
+        "label",
+        F.min("opened_at").over(issue).alias("opened_at"),
+        *(F.max(name).over(issue).alias(name) for name in ("last_opening", "last_closing")),
+    ).dropna(subset=["label", "opened_at"])
+    hours = F.when(F.col("last_closing") >= F.col("last_opening"), hours_between("opened_at", "last_closing"))
+    return labelled.groupBy("label").agg(
+        F.count("*").alias("issues"),
+        F.count_distinct("repo_id").alias("repos"),
+        F.count(hours).alias("closed_issues"),
+        F.avg(hours).alias("mean_hours_to_close"),
+    )
+
+
 def language_trend(events: DataFrame) -> DataFrame:
     """Each programming language's share of the pull requests opened in each week."""
     opened = (

@@ -71,11 +71,6 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def new_work_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path below the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that losing an executor loses none of them."""
     shared_folder(rows.sparkSession)

@@ -22,9 +22,6 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-# Matches every line whose payload could be a JSON string, even if escapes disguise the key.
-_MAY_HOLD_STRING_PAYLOAD = r'"payload"\s*:\s*"|\\u00[67]'
-
 
 def parse_lines(lines: DataFrame, with_payload: bool = True) -> DataFrame:
     """Add `verdict` and the declared event fields to rows that have a `line`.
@@ -89,7 +86,11 @@ def _is_one_object(line: Column) -> Column:
 
 
 def _payload_json(line: Column, text: Column) -> Column:
-    """The payload as JSON text. Spark keeps any value as such but a string, which loses its quotes."""
+    """The payload as JSON text. Spark keeps any value as such but a string, which loses its quotes.
+
+    A line is parsed again only if the key is followed by a quote, or may be spelled with escapes.
+    """
+    may_be_string = line.rlike(r'"payload"\s*:\s*"') | line.contains("\\u006") | line.contains("\\u007")
     value = F.from_json(line, "payload variant")["payload"]
-    is_string = line.rlike(_MAY_HOLD_STRING_PAYLOAD) & (F.schema_of_variant(value) == "STRING")
-    return F.when(is_string, F.to_json(value)).otherwise(text)
+    quoted = F.when(may_be_string, F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)))
+    return F.coalesce(quoted, text)

@@ -5,16 +5,21 @@ picks them up by opening them again. Each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourlake.session import session_settings, shuffle_partitions
 from hourlake.sources.storage import Folder, WorkFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Hashing a few dozen days into as many tasks as there are cores gives some tasks twice their share.
+_MIN_WRITE_BUCKETS = 128
+
 
 def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -24,13 +29,29 @@ def columns_ddl(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
+def _require_own_table(spark: SparkSession, name: str, is_own: Callable[[dict], bool]) -> None:
+    """Refuse a name that the catalog gives to some other table, whose data a write could destroy."""
+    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    if description["type"] != "EXTERNAL" or not is_own(description):
+        raise ValueError(f"{name} already names a table with another location or layout")
+
+
+def list_files_once(table: DataFrame) -> None:
+    """Fill the session's cache of a table's file listing, which concurrent readers would each build anew."""
+    spark = table.sparkSession
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        table.inputFiles()
+
+
 class SnapshotTable:
     """A table that is always replaced whole, such as a mart.
 
     Writes alternate between two folders, and the name moves to the new one only when it is complete.
     Readers never see half a result, a failed write leaves the previous one in place, and the new
-    rows may be computed from the old. The ids of the batches applied so far are committed together
-    with the rows, which lets an update tell whether it has run before.
+    rows may be computed from the old. A scan that has started survives one replacement. The ids of
+    the batches applied so far are committed together with the rows, which lets an update tell whether
+    it has run before.
     """
 
     _SLOTS = ("a", "b")
@@ -42,6 +63,9 @@ class SnapshotTable:
         self._folder = Folder(spark, location)
         self._version = -1
         self.applied_batches: tuple[str, ...] = ()
+        if spark.catalog.tableExists(name):
+            slots = [f"{self._folder.uri}/{slot}" for slot in self._SLOTS]
+            _require_own_table(spark, name, lambda table: unquote(table["location"]) in slots)
         texts = [self._folder.read_text(f"{slot}/{self._COMMIT}") for slot in self._SLOTS]
         commits = [json.loads(text) for text in texts if text]
         if commits:
@@ -142,9 +166,15 @@ class PartitionedTable:
         return [row[0] for row in names.collect()]
 
     def files(self) -> DataFrame:
-        """One row per data file: the partition columns, `partition` and `size_bytes`."""
-        file = [F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("size_bytes")]
-        return self.read().select(*self.partition_by, *file).distinct().withColumn("partition", self.partition_name())
+        """The partition columns, `partition` and `size_bytes` of each data file, from the listing alone."""
+        folders = [f"{self._folder.uri}/{name}" for name in self.partitions()]
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+        values = (
+            F.regexp_extract("path", f".*/{column}=([^/]*)/", 1).try_cast(self.schema[column].dataType).alias(column)
+            for column in self.partition_by
+        )
+        files = listing.select(*values, F.col("length").alias("size_bytes"))
+        return files.withColumn("partition", self.partition_name())
 
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
@@ -178,6 +208,7 @@ class PartitionedTable:
 
     def _declare(self) -> None:
         if self.spark.catalog.tableExists(self.name):
+            _require_own_table(self.spark, self.name, self._is_declared_as_here)
             return
         has_files = self._folder.exists()
         self.spark.sql(
@@ -188,6 +219,13 @@ class PartitionedTable:
         if has_files:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _is_declared_as_here(self, table: dict) -> bool:
+        return (
+            unquote(table["location"]) == self._folder.uri
+            and tuple(table.get("partition_columns", ())) == self.partition_by
+            and table.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic"
+        )
+
     def _finish_stopped_rewrites(self) -> None:
         for name in self._journal.names():
             entry = Folder(self.spark, f"{self._journal.uri}/{name}")
@@ -215,7 +253,8 @@ class PartitionedTable:
             grouped = grouped.repartition(sum(file_counts.values()), *self.partition_by, "file")
         else:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            grouped = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+            buckets = max(shuffle_partitions(self.spark), _MIN_WRITE_BUCKETS)
+            grouped = rows.select(*self.schema.names).hint("rebalance", buckets, *self.partition_by)
         return grouped.select(*self.schema.names).sortWithinPartitions(*self.partition_by, *self.cluster_by)
 
     def _clear_unwritten(self, rows: DataFrame, partitions: Collection[str]) -> None:

@@ -39,7 +39,8 @@ def load_lines(lake: Lake, warehouse: Warehouse, files_per_batch: int = 24, ever
         batch = F.lit(batch_id).cast("long")
         with parsed_once(lines) as parsed:
             table.overwrite(with_event_date(good_rows(parsed)).withColumn("batch_id", batch))
-            quarantine.overwrite(parsed.where(is_malformed()).withColumns({"reason": F.col("verdict"), "batch_id": batch}))
+            rejected = parsed.where(is_malformed()).withColumnRenamed("verdict", "reason")
+            quarantine.overwrite(rejected.withColumn("batch_id", batch))
 
     with resumable(lake.stream_lines(files_per_batch), warehouse, "load_lines", every) as writer:
         return writer.foreachBatch(store).start()
@@ -47,9 +48,8 @@ def load_lines(lake: Lake, warehouse: Warehouse, files_per_batch: int = 24, ever
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """What the streaming load has stored for each source day, and how much of it belongs to other days."""
-    loaded = streamed_raw_table(warehouse).read().select(
-        "source_date", is_event().alias("is_event"), (F.col("event_date") != F.col("source_date")).alias("off_day")
-    )
+    off_day = (F.col("event_date") != F.col("source_date")).alias("off_day")
+    loaded = streamed_raw_table(warehouse).read().select("source_date", is_event().alias("is_event"), off_day)
     rejected = streamed_quarantine(warehouse).read().select("source_date", "reason")
     return (
         loaded.unionByName(rejected, allowMissingColumns=True)

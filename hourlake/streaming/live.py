@@ -26,7 +26,7 @@ STAR_BURSTS = "live_star_bursts"
 PULL_REQUEST_BACKLOG = "live_pull_request_backlog"
 
 
-def _upsert_into(warehouse: Warehouse, name: str, rows: DataFrame, keys: list[str], every: str | None) -> StreamingQuery:
+def _maintain(warehouse: Warehouse, name: str, rows: DataFrame, keys: list[str], every: str | None) -> StreamingQuery:
     table = warehouse.mart(name)
     return start_updates(rows, warehouse, name, lambda changes: table.upsert(changes, keys), every)
 
@@ -47,7 +47,7 @@ def daily_activity(raw: DataFrame, warehouse: Warehouse, every: str | None = Non
             F.count("event_type").alias("total_events"),
             unique_actors().alias("unique_actors"),
             unique_repos().alias("unique_repos"),
-            *type_counters(),
+            *type_counters(F.lit(1)),
         )
     )
     mart = warehouse.mart(DAILY_ACTIVITY)
@@ -66,7 +66,7 @@ def hourly_type_counts(raw: DataFrame, warehouse: Warehouse, every: str | None =
         .agg(F.count("*").alias("events"), F.max("created_at").alias("last_event_at"))
         .select(F.col("window.start").alias("window_start"), "event_type", "events", "last_event_at")
     )
-    return _upsert_into(warehouse, HOURLY_TYPE_COUNTS, counts, ["window_start", "event_type"], every)
+    return _maintain(warehouse, HOURLY_TYPE_COUNTS, counts, ["window_start", "event_type"], every)
 
 
 def quality_counters(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -79,7 +79,7 @@ def quality_counters(raw: DataFrame, warehouse: Warehouse, every: str | None = N
         F.count_if(~is_event()).alias("dropped_rows"),
         F.count_if(is_unaccepted("type", ACCEPTED_TYPES)).alias("unaccepted_rows"),
     )
-    return _upsert_into(warehouse, QUALITY_COUNTERS, counters, ["source_date"], every)
+    return _maintain(warehouse, QUALITY_COUNTERS, counters, ["source_date"], every)
 
 
 def star_bursts(
@@ -98,7 +98,7 @@ def star_bursts(
     in_windows = star_events(stage(raw)).select("repo_name", F.window("created_at", length, slide), "actor_login")
     stargazers = in_windows.select("repo_name", "window.*", "actor_login").toDF(*keys, "actor_login")
     windows = first_seen(stargazers, stargazers.columns).groupBy(*keys).agg(F.count("*").alias("stargazers"))
-    return _upsert_into(warehouse, STAR_BURSTS, windows.where(F.col("stargazers") >= min_stargazers), keys, every)
+    return _maintain(warehouse, STAR_BURSTS, windows.where(F.col("stargazers") >= min_stargazers), keys, every)
 
 
 def pull_request_backlog(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

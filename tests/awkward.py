@@ -54,15 +54,16 @@ def _payload(rng: random.Random):
         wrong_or({"sha": wrong_or(rng.choice("abcdef")), "author": wrong_or({"name": wrong_or(rng.choice(LOGINS))})})
         for _ in range(rng.randint(0, 3))
     ]
-    language = wrong_or(rng.choice(["Go", "go", "", None]))
+    labels = [wrong_or({"name": wrong_or(rng.choice(["bug", "Bug", "", "docs"]))}) for _ in range(rng.randint(0, 2))]
+    base = {"repo": {"language": wrong_or(rng.choice(["Go", "go", "", None]))}}
     fields = {
         "action": wrong_or(rng.choice(["opened", "opened", "closed", "reopened", "Opened"])),
         "number": wrong_or(number),
         "size": wrong_or(rng.randint(0, 30)),
         "commits": wrong_or(commits),
-        "issue": wrong_or({"number": wrong_or(number)}),
+        "issue": wrong_or({"number": wrong_or(number), "labels": wrong_or(labels)}),
         "forkee": wrong_or({"id": wrong_or(rng.randint(1, 60))}),
-        "pull_request": {"number": number, "merged": wrong_or(rng.random() < 0.5), "base": {"repo": {"language": language}}},
+        "pull_request": {"number": number, "merged": wrong_or(rng.random() < 0.5), "base": base},
         rng.choice(["a.b", "", "Action", "é"]): None,
     }
     return rng.choice([None, [], 0, "text", '{"action":"opened"}', {}]) if rng.random() < 0.08 else fields
@@ -92,7 +93,8 @@ def raw_events(rng: random.Random, count: int = 1500) -> list[dict]:
         created_at = event["created_at"] and instant(event["created_at"])
         source_date = (created_at.date() if created_at else rng.choice(DAYS)) + timedelta(rng.choice([0] * 8 + [1, -1]))
         payload = None if event["payload"] is None else json.dumps(event["payload"], ensure_ascii=rng.random() < 0.5)
-        rows += [event | {"created_at": created_at, "source_date": source_date, "payload": payload}] * rng.choice([1] * 9 + [3])
+        row = event | {"created_at": created_at, "source_date": source_date, "payload": payload}
+        rows += [row] * rng.choice([1] * 9 + [3])
     rng.shuffle(rows)
     return rows
 
@@ -120,7 +122,7 @@ def archive_lines(rng: random.Random) -> list[dict]:
 
 def tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
-    written = instant("2026-01-15T06:04:00")
+    written, first_run = instant("2026-01-15T06:04:00"), instant("2026-03-02T06:00:00")
     names = ["2025-12-31-0", "2025-12-31-03", "2025-12-31-24", "2026-03-01-0", "2026-03-01-3", "2026-03-01-10"]
     names += ["2026-03-02-0", "2026-03-02-3", "2026-03-03-23", "2026-03-05-10"]
     paths = ["2025/12/31/00", "2025/12/31/03", "2025/12/31/24", "2026/03/01/3", "2026/03/01/10", "2026/02/30/00"]
@@ -128,11 +130,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "raw_events": raw_events(rng),
         "archive_lines": archive_lines(rng),
         "source_files": [
-            {"file_name": f"{name}.json.gz", "size_bytes": 5, "published_at": instant("2026-03-02T06:00:00") + timedelta(days=index % 2 * 2)}
+            {"file_name": f"{name}.json.gz", "size_bytes": 5, "published_at": first_run + timedelta(days=index % 2 * 2)}
             for index, name in enumerate(names)
         ],
         "lake_files": [
-            {"lake_path": path, "size_bytes": 5 * (index % 2), "created_at": written + timedelta(microseconds=index - 2)}
+            {"lake_path": path, "size_bytes": index % 2 * 5, "created_at": written + timedelta(microseconds=index - 2)}
             for index, path in enumerate([*(f"raw/{path}.json.gz" for path in paths), "RAW/2026/03/01/00.json.gz"])
         ],
         "run_requests": [

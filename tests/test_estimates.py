@@ -48,7 +48,8 @@ def test_no_login_estimates_as_zero_and_the_empty_one_as_one(spark, tmp_path):
 
 def test_quantiles(spark, data_dir):
     counts = defaultdict(list)
-    actor_days = Counter(tuples(read_events(spark, data_dir).dropna(subset="actor_login"), "event_type", "actor_login", "event_date"))
+    events = read_events(spark, data_dir).dropna(subset="actor_login")
+    actor_days = Counter(tuples(events, "event_type", "actor_login", "event_date"))
     for (event_type, *_), count in actor_days.items():
         counts[event_type].append(count)
     rows = records(queries.approx_actor_quantiles(spark, data_dir))
@@ -86,7 +87,8 @@ def test_heavy_hitters_among_more_names_than_a_sketch_holds(spark):
 
 
 def test_the_sample_is_fair_to_copies_and_repeatable(spark, tmp_path):
-    data_dir = write_data_folder(tmp_path, raw_events=[raw_row()] * 5000 + [raw_row(str(n), "ForkEvent") for n in range(5000)])
+    rows = [raw_row()] * 5000 + [raw_row(str(n), "ForkEvent") for n in range(5000)]
+    data_dir = write_data_folder(tmp_path, raw_events=rows)
     sample = tuples(queries.sampled_type_shares(spark, data_dir))
     assert [estimated for _, _, estimated, _ in sample] == [10 * sampled for _, sampled, _, _ in sample]
     assert all(abs(sampled - 500) <= 3 + 1.5 * math.sqrt(5000) for _, sampled, _, _ in sample)

@@ -43,7 +43,8 @@ def test_only_the_exact_name_counts_as_landed(lake, tmp_path):
     for stray in ("2.json.gz", "02.json.gz.tmp", "02.JSON.GZ"):
         (empty.parent / stray).write_bytes(b"stray")
 
-    assert statuses(land_files(FolderArchive(str(tmp_path / "archive")), lake, [DAY])) == [(1, "existing"), (2, "copied")]
+    landing = land_files(FolderArchive(str(tmp_path / "archive")), lake, [DAY])
+    assert statuses(landing) == [(1, "existing"), (2, "copied")]
     assert empty.read_bytes() == b""
     assert tuples(lake.read_lines([DAY])) == [(DAY, 2, "new")]
 
@@ -69,7 +70,8 @@ def fetch(monkeypatch, tmp_path, answer) -> bool:
         return answer
 
     monkeypatch.setattr(transfer, "urlopen", urlopen)
-    return copy_file(WebArchive("https://archive.example/"), "hour.json.gz", fs.LocalFileSystem(), f"{tmp_path}/00.json.gz")
+    archive = WebArchive("https://archive.example/")
+    return copy_file(archive, "hour.json.gz", fs.LocalFileSystem(), f"{tmp_path}/00.json.gz")
 
 
 def test_a_download_lands_whole(monkeypatch, tmp_path):

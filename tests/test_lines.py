@@ -94,7 +94,8 @@ def test_undeclared_keys_are_dropped_except_in_the_payload(spark):
 
 
 def test_any_payload_keeps_its_value_and_type(spark):
-    payloads = ["text", "", "0", '{"a":1}', "null", 0, 1.0, 2**80, True, [], {"payload": "inner"}, {"a": "\u2028\U0001f680"}]
+    payloads = ["text", "", "0", '{"a":1}', "null", 0, 1.0, 2**80, True]
+    payloads += [[], {"payload": "inner"}, {"a": "\u2028\U0001f680"}]
     lines = [event_line(payload=payload) for payload in payloads]
     values = [json.loads(row["payload"]) for row in parsed(spark, lines)]
     assert [(type(value), value) for value in values] == [(type(payload), payload) for payload in payloads]
@@ -123,6 +124,7 @@ def test_random_damage_is_judged_as_a_strict_parser_would(spark):
     lines = set()
     while len(lines) < 3000:
         start = rng.randrange(len(intact) + 1)
-        lines.add(intact[:start] + "".join(rng.choices('{}[],:"\\ 0e.', k=rng.randint(0, 2))) + intact[start + rng.randint(0, 3) :])
+        inserted = "".join(rng.choices('{}[],:"\\ 0e.', k=rng.randint(0, 2)))
+        lines.add(intact[:start] + inserted + intact[start + rng.randint(0, 3) :])
     for row in parsed(spark, sorted(lines)):
         assert row["verdict"] == (GOOD if _is_strict_object(row["line"]) else NOT_AN_OBJECT), row["line"]

@@ -21,7 +21,8 @@ def built(warehouse, rows):
 
 
 def test_staging_drops_only_rows_without_id_type_or_time(spark):
-    rows = [raw_row(id=None), raw_row(type=None), raw_row(at=None), raw_row("", "", login=None, repo=None, public=False)]
+    barely = raw_row("", "", login=None, repo=None, public=False)
+    rows = [raw_row(id=None), raw_row(type=None), raw_row(at=None), barely]
     assert tuples(staged(spark, rows), "event_id", "event_type", "actor_login", "repo_id", "public") == [
         ("", "", None, None, False)
     ]

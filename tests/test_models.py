@@ -105,8 +105,8 @@ def test_segments_are_tight_and_repeatable(events):
 
 def test_fewer_profiles_than_segments(spark):
     rows = [raw_row(login="a")] * 5 + [raw_row(login="b")] * 7 + [raw_row(login="c", type="ForkEvent")] * 5
-    found = tuples(segment_actors(staged(spark, [*rows, raw_row(login="too quiet")])).rows, "actor_login", "segment", "distance")
-    assert found == [("a", 1, 0.0), ("b", 1, 0.0), ("c", 0, 0.0)]
+    found = segment_actors(staged(spark, [*rows, raw_row(login="too quiet")])).rows
+    assert tuples(found, "actor_login", "segment", "distance") == [("a", 1, 0.0), ("b", 1, 0.0), ("c", 0, 0.0)]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -114,7 +114,10 @@ def test_recommendations_are_full_lists_of_unstarred_repositories(spark, request
     events = read_events(spark, request.getfixturevalue(folder))
     earlier, later = defaultdict(set), set()
     for login, repo, day in tuples(star_events(events), "actor_login", "repo_name", "event_date"):
-        earlier[login].add(repo) if day < CUTOFF else later.add((login, repo))
+        if day < CUTOFF:
+            earlier[login].add(repo)
+        else:
+            later.add((login, repo))
     popularity = Counter(repo for repos in earlier.values() for repo in repos)
     catalogue = sorted(popularity, key=lambda repo: (-popularity[repo], repo))
 
@@ -149,13 +152,18 @@ def test_communities_partition_the_repositories_and_predict_unseen_activity(even
     community = {row["repo_name"]: row["community"] for row in rows}
     sizes = Counter(community.values())
     assert len(rows) == len(community) == history.select("repo_name").dropna().distinct().count()
-    assert all(community[row["community"]] == row["community"] and row["community_repos"] == sizes[row["community"]] for row in rows)
+    assert all(community[name] == name for name in sizes)
+    assert all(row["community_repos"] == sizes[row["community"]] for row in rows)
     assert max(sizes.values()) < len(rows) / 3
 
     known, homes = set(tuples(actor_repo_edges(history))), defaultdict(Counter)
     for login, repo in sorted(known):
         homes[login][community[repo]] += 1
-    unseen = [(homes[login].most_common(1)[0][0], community[repo]) for login, repo in sorted(set(tuples(actor_repo_edges(events))) - known) if login in homes and repo in community]
+    unseen = [
+        (homes[login].most_common(1)[0][0], community[repo])
+        for login, repo in set(tuples(actor_repo_edges(events))) - known
+        if login in homes and repo in community
+    ]
     visited = Counter(there for _, there in unseen)
     by_chance = sum(visited[home] for home, _ in unseen) / len(unseen)
     assert sum(home == there for home, there in unseen) > 2 * by_chance

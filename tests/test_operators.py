@@ -50,7 +50,8 @@ def test_a_lookup_join_equals_a_plain_one(spark, hot_keys, how):
 
 
 def test_hot_rows_are_not_gathered_in_one_task(spark, many_tasks):
-    facts = spark.range(180_000, numPartitions=6).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    facts = spark.range(180_000, numPartitions=6).select(key.alias("key"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup_join(facts, facts.groupBy("key").count(), ["key"])
         per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -76,7 +77,8 @@ def test_long_gaps_are_filled(spark):
 
 def test_sessions(spark, either_path):
     rng = random.Random(1)
-    pauses = [timedelta(minutes=minutes) for minutes in (0, 1, 29, 30, 30, 61)] + [timedelta(minutes=30, microseconds=1)]
+    pauses = [timedelta(minutes=minutes) for minutes in (0, 1, 29, 30, 30, 61)]
+    pauses.append(timedelta(minutes=30, microseconds=1))
     rows, expected = [], []
     for key, count in {"busy": 400, "other": 40, "quiet": 2}.items():
         time, found = START, []
@@ -88,10 +90,8 @@ def test_sessions(spark, either_path):
         rows += [row for session in found for row in session]
         expected += [(key, s[0][1], s[-1][1], len(s), len({item for *_, item in s} - {None})) for s in found]
     rng.shuffle(rows)
-    found = sessions(small_frame(spark, rows, "key string, time timestamp, item string"), "key", "time", "item", 30 * MINUTE)
-    assert [(k, s.timestamp(), e.timestamp(), *n) for k, s, e, *n in tuples(found)] == [
-        (k, s.timestamp(), e.timestamp(), *n) for k, s, e, *n in ordered(expected)
-    ]
+    frame = small_frame(spark, rows, "key string, time timestamp, item string")
+    assert sorted(tuples(sessions(frame, "key", "time", "item", 30 * MINUTE))) == sorted(expected)
 
 
 def test_value_runs(spark, either_path):
@@ -114,7 +114,8 @@ def test_value_runs(spark, either_path):
 def test_roots_of_deep_chains_stars_and_cycles(spark, either_path):
     parents = {node: node - 1 for node in range(1, 71)} | {node: 100 for node in range(101, 120)}
     parents |= {200: 201, 201: 202, 202: 200, 203: 200, 204: 203, 210: 211, 211: 210}
-    expected = [(n, p, 0, n) if n <= 70 else (n, p, 100, 1) if n < 200 else (n, p, None, None) for n, p in parents.items()]
+    ends = {node: (0, node) for node in range(1, 71)} | {node: (100, 1) for node in range(101, 120)}
+    expected = [(node, parent, *ends.get(node, (None, None))) for node, parent in parents.items()]
     links = small_frame(spark, parents.items(), "node bigint, parent bigint")
     assert tuples(find_roots(links)) == ordered(expected)
 
@@ -164,7 +165,8 @@ def test_communities_survive_hubs_and_do_not_depend_on_partitioning(spark, reque
     main_labels = [Counter(labels[group * 12 + n] for n in range(12)).most_common(1)[0] for group in range(4)]
     assert len({label for label, _ in main_labels}) == 4
     assert sum(count for _, count in main_labels) >= 40
-    request.getfixturevalue("many_tasks"), request.getfixturevalue("hot_keys")
+    for fixture in ("many_tasks", "hot_keys"):
+        request.getfixturevalue(fixture)
     assert dict(tuples(communities(frame.repartition(5), 4), "right", "label")) == labels
 
 

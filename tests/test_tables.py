@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from hourlake.plans.maintenance import compact, compaction_report, deduplicate_events, merge_events
 from hourlake.plans.staging import publish_staging
-from hourlake.session import session_settings, small_frame
+from hourlake.session import session_settings, small_frame, unique_name
 from hourlake.sources.raw import RawTable
+from hourlake.sources.warehouse import Warehouse
 from tests.support import DAY, plan_of, raw_frame, raw_row, reopened, staged, tuples
 
 TYPES = ["WatchEvent", "PushEvent", "ForkEvent"]
 
 
 def mixed_rows(count=60):
-    return [raw_row(str(n), TYPES[n % 3], f"2026-03-0{1 + n % 2}T10:00:00", payload=f'{{"n":{n}}}') for n in range(count)]
+    return [raw_row(str(n), TYPES[n % 3], f"2026-03-0{1 + n % 2}T10:00:00", payload=f"[{n}]") for n in range(count)]
 
 
 def data_files(folder: Path) -> list[Path]:
@@ -29,7 +30,8 @@ def assert_clustered(folder: Path):
 
 
 def failing(rows, column):
-    return rows.withColumn(column, F.when(F.col(column).isNotNull(), F.raise_error("planned stop")).otherwise(F.col(column)))
+    stop = F.when(F.col(column).isNotNull(), F.raise_error("planned stop"))
+    return rows.withColumn(column, stop.otherwise(F.col(column)))
 
 
 def test_a_snapshot_outlives_a_failed_replacement_and_a_new_catalog(spark, warehouse):
@@ -53,6 +55,24 @@ def test_a_snapshot_can_change_its_columns_and_be_upserted(spark, warehouse):
     assert tuples(spark.table(table.name)) == [("a", 1), ("b", None), ("c", 4), (None, 5)]
 
 
+def test_a_name_that_belongs_to_another_table_is_refused(spark, warehouse, tmp_path):
+    spark.range(1).write.saveAsTable(warehouse.relation("marts", "theirs"))
+    warehouse.raw_table(load_key=None)
+    elsewhere = Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.name)
+    for open_table in (lambda: warehouse.mart("theirs"), warehouse.raw_table, lambda: elsewhere.raw_table(None)):
+        with pytest.raises(ValueError, match="already names a table"):
+            open_table()
+    assert spark.table(warehouse.relation("marts", "theirs")).count() == 1
+
+
+def test_a_warehouse_in_a_folder_with_awkward_characters(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's a folder"), unique_name("test"))
+    for _ in range(2):
+        warehouse.raw_table().append_events(raw_frame(spark, [raw_row()]))
+        warehouse.mart("ids").replace(warehouse.raw_table().read().select("id"))
+    assert tuples(warehouse.mart("ids").read()) == [("1",)] * 2
+
+
 @pytest.mark.parametrize("load_key", [None, "source_date"])
 def test_appends_are_partitioned_by_event_day_and_clustered_by_type(spark, warehouse, tmp_path, load_key):
     warehouse.raw_table(load_key).append_events(raw_frame(spark, mixed_rows()).repartition(3))
@@ -148,14 +168,16 @@ def test_a_merge_moves_rows_between_days_and_can_be_repeated(spark, warehouse, t
     stored = [raw_row("moved"), raw_row("moved", at=None), raw_row(None, at="2026-03-05T00:00:00")]
     table.append_events(raw_frame(spark, stored))
     [untouched] = [path for path in data_files(tmp_path) if "03-05" in str(path)]
-    changes = raw_frame(spark, [raw_row(id, at="2026-03-02T00:00:00", login=None, payload="[1]") for id in ("moved", "")])
+    change = raw_row("moved", at="2026-03-02T00:00:00", login=None, payload="[1]")
+    changes = raw_frame(spark, [change, change | {"id": ""}])
+    shown = ("id", "event_date", "actor.login", "payload")
 
     assert tuples(merge_events(table, changes)) == [("", "inserted"), ("moved", "updated")]
-    merged = tuples(table.read(), "id", "event_date", "actor.login", "payload")
+    merged = tuples(table.read(), *shown)
     second = date(2026, 3, 2)
     assert merged == [("", second, None, "[1]"), ("moved", second, None, "[1]"), (None, date(2026, 3, 5), "ada", None)]
     merge_events(table, changes)
-    assert tuples(reopened(warehouse).raw_table(load_key).read(), "id", "event_date", "actor.login", "payload") == merged
+    assert tuples(reopened(warehouse).raw_table(load_key).read(), *shown) == merged
     assert untouched.exists()
 
 
