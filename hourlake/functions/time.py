@@ -58,6 +58,11 @@ def hours_between(start: str, end: str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / HOUR
 
 
+def distinct_hours(hour: str) -> Column:
+    """An aggregate: how many hours of the day occur. A bit for each spares the shuffle of a distinct count."""
+    return F.bit_count(F.bit_or(F.expr(f"shiftleft(1, CAST({hour} AS INT))"))).cast("long")
+
+
 def days_between(first: date, last: date) -> list[date]:
     """The days of an inclusive range."""
     if last < first:

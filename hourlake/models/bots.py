@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.functions.time import DAY, HOUR, MINUTE
+from hourlake.functions.time import DAY, HOUR, MINUTE, distinct_hours
 from hourlake.models.scoring import LogisticScorer, Scored, area_under_roc
 from hourlake.reports.actors import with_login
 from hourlake.schema import TYPE_COUNTERS
@@ -39,7 +39,7 @@ def behaviour(events: DataFrame) -> DataFrame:
         "volume": F.log(F.count("*")),
         "repos": F.log1p(F.count_distinct("repo_id")),
         "lifetime": F.log1p((F.max(time) - F.min(time)) / DAY),
-        "hours_of_day": F.log(F.bit_count(F.bit_or(F.expr("shiftleft(1, CAST(event_hour AS INT))")))),
+        "hours_of_day": F.log(distinct_hours("event_hour")),
         "day_rhythm": _day_rhythm(),
         "on_the_hour": _share(on_the_hour),
         "on_the_quarter": _share(on_the_quarter),

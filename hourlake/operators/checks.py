@@ -1,5 +1,6 @@
 """Declarative data checks on one column each, and a report over many of them."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -7,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.functions.shares import sum_if
+
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
@@ -38,11 +41,6 @@ def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(any_null).select(F.explode(names).alias("column_name"), "*")
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once, with their `count`."""
-    return rows.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
-
-
 def is_unaccepted(column: str, accepted: Sequence[str]) -> Column:
     """Whether a value is outside the list. A null is left to the not-null rule."""
     return F.col(column).isNotNull() & ~F.col(column).isin(list(accepted))
@@ -52,36 +50,45 @@ def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     """One row per check with its failures and status, as a single plan in which every check runs.
 
     A failure is a row with a null, a distinct value that repeats, or a distinct value that is not
-    accepted. A relation's not-null checks share one scan.
+    accepted. All checks on a relation share one scan.
     """
-    parts = []
-    for model, rows in relations.items():
-        own = [check for check in checks if check.model == model]
-        null_checks = [check for check in own if check.rule == NOT_NULL]
-        if null_checks:
-            outcomes = [_outcome(check, F.count_if(F.col(check.column).isNull())) for check in null_checks]
-            parts.append(rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes")))
-        for check in own:
-            if check.rule != NOT_NULL:
-                parts.append(_bad_values(rows, check).agg(_outcome(check, F.count("*")).alias("row")).select("row.*"))
-    unknown = {check.model for check in checks} - set(relations)
-    if unknown:
-        raise KeyError(f"No relation for the checks on {sorted(unknown)}")
+    by_model = defaultdict(list)
+    for check in checks:
+        by_model[check.model].append(check)
+    outcomes = (_run_on(relations[model], own) for model, own in by_model.items())
     status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return reduce(DataFrame.unionByName, parts).withColumn("status", status)
-
-
-def _bad_values(rows: DataFrame, check: Check) -> DataFrame:
-    if check.rule == UNIQUE:
-        return repeated_values(rows, check.column)
-    return rows.where(is_unaccepted(check.column, check.accepted)).select(check.column).distinct()
-
-
-def _outcome(check: Check, failures: Column) -> Column:
+    return reduce(DataFrame.unionByName, outcomes).withColumn("status", status)
+
+
+def _run_on(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row hands its value to the checks that it might fail, and the values are counted per check."""
+    columns = sorted({check.column for check in checks if check.rule != NOT_NULL})
+    cells = []
+    for number, check in enumerate(checks):
+        cells.append(F.when(_may_fail(check), number))
+        cells += [F.col(column) if column == check.column else F.lit(None) for column in columns]
+    names = ["check", *(f"value_{position}" for position in range(len(columns)))]
+    suspects = rows.select(F.stack(F.lit(len(checks)), *cells).alias(*names)).where(F.col("check").isNotNull())
+    outcomes = F.array(*(_outcome(check, F.col("check") == number) for number, check in enumerate(checks)))
+    return suspects.groupBy(*names).count().agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _may_fail(check: Check) -> Column:
+    if check.rule == ACCEPTED_VALUES:
+        return is_unaccepted(check.column, check.accepted)
+    return F.isnull(check.column) if check.rule == NOT_NULL else F.isnotnull(check.column)
+
+
+def _outcome(check: Check, is_its_value: Column) -> Column:
+    failures = {
+        NOT_NULL: sum_if(is_its_value, "count"),
+        UNIQUE: F.count_if(is_its_value & (F.col("count") > 1)),
+        ACCEPTED_VALUES: F.count_if(is_its_value),
+    }
     return F.struct(
         F.lit(check.model).alias("model"),
         F.lit(check.column).alias("column_name"),
         F.lit(check.rule).alias("check_name"),
         F.lit(check.severity).alias("severity"),
-        failures.alias("failures"),
+        failures[check.rule].alias("failures"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.time import HOUR, time_slot
 from hourlake.operators.skew import HotKeys
+from hourlake.session import checkpoint
 
 
 def value_runs(history: DataFrame, key: str, time: str, value: str, hot: HotKeys) -> DataFrame:
@@ -29,7 +30,7 @@ def value_runs(history: DataFrame, key: str, time: str, value: str, hot: HotKeys
         )
     )
     if hot:
-        changes = _joined_across_pieces(changes, key, time, value)
+        changes = _joined_across_pieces(checkpoint(changes), key, time, value)
     runs = changes.select(key, "position", value, time, "next_change")
     return runs.toDF(key, "version", value, "valid_from", "valid_to")
 

@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.functions.time import distinct_hours
 from hourlake.schema import RAW_SCHEMA
 from hourlake.sources.lake import Lake
 from hourlake.sources.lines import BLANK, is_good, is_malformed, parse_lines
@@ -18,6 +19,7 @@ from hourlake.sources.raw import RawTable
 log = logging.getLogger(__name__)
 
 MALFORMED_LINE_BUDGET = 100
+_DAYS_PER_WRITE = 31
 
 LOADED = "loaded"
 NO_FILES = "no_files"
@@ -38,7 +40,7 @@ class DayLoad:
 def audit_lines(parsed: DataFrame, budget: int = MALFORMED_LINE_BUDGET) -> DataFrame:
     """Each day's good, blank and malformed lines. The budget covers the whole day, not each file."""
     days = parsed.groupBy("source_date").agg(
-        F.bit_count(F.bit_or(F.expr("shiftleft(1, source_hour)"))).cast("long").alias("files"),
+        distinct_hours("source_hour").alias("files"),
         F.count("*").alias("total_lines"),
         F.count_if(F.col("verdict") == BLANK).alias("blank_lines"),
         F.count_if(is_good()).alias("good_lines"),
@@ -72,9 +74,16 @@ def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
 def load_days(lake: Lake, table: RawTable, days: Sequence[date], budget: int = MALFORMED_LINE_BUDGET) -> list[DayLoad]:
     """Replace each day in the raw table with the well-formed lines of its landed files.
 
-    All days share one scan and one write, and the budget is applied before anything is written. A
-    day without files or over budget does not stop the others. Loading twice equals loading once.
+    The budget is applied before anything is written, and a day without files or over budget does not
+    stop the others. Loading twice equals loading once. Up to a month of days share one scan and one
+    write, which bounds the executors' disk use and what a failure costs.
     """
+    days = sorted(set(days))
+    groups = (days[start : start + _DAYS_PER_WRITE] for start in range(0, len(days), _DAYS_PER_WRITE))
+    return [load for group in groups for load in _load_together(lake, table, group, budget)]
+
+
+def _load_together(lake: Lake, table: RawTable, days: Sequence[date], budget: int) -> list[DayLoad]:
     with parsed_once(lake.read_lines(days)) as parsed:
         audits = {row.source_date: row for row in audit_lines(parsed, budget).collect()}
         accepted = [day for day, audit in audits.items() if audit.within_budget]
@@ -82,7 +91,7 @@ def load_days(lake: Lake, table: RawTable, days: Sequence[date], budget: int = M
             table.replace_source_days(good_rows(parsed), accepted)
 
     loads = []
-    for day in sorted(set(days)):
+    for day in days:
         audit = audits.get(day)
         if audit is None:
             loads.append(DayLoad(day, NO_FILES))

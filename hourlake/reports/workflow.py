@@ -170,23 +170,26 @@ def language_trend(events: DataFrame) -> DataFrame:
 def contribution_funnel(events: DataFrame) -> DataFrame:
     """Per repository: who starred it, who of those then forked it, and who of those then proposed a change."""
     pair = ["repo_id", "actor_login"]
-    events = events.dropna(subset=pair)
-    stars = events.where(_is("WatchEvent")).groupBy(*pair).agg(F.min("created_at").alias("starred_at"))
-    forks = (
-        lookup_join(events.where(_is("ForkEvent")).select(*pair, "created_at"), stars, pair)
-        .where(F.col("created_at") >= F.col("starred_at"))
-        .groupBy(*pair)
-        .agg(F.min("created_at").alias("forked_at"))
+    steps = events.where(F.col("event_type").isin("WatchEvent", "ForkEvent", "PullRequestEvent")).dropna(subset=pair)
+    steps = with_parsed_payload(steps.withColumn("payload", F.when(_is("PullRequestEvent"), F.col("payload"))))
+    # Which fork counts depends on the star, so each fork keeps a row. All else folds into one row per pair.
+    folded = checkpoint(
+        steps.groupBy(*pair, _time_if(_is("ForkEvent")).alias("fork_time")).agg(
+            F.min(_time_if(_is("WatchEvent"))).alias("starred_at"),
+            F.max(_time_if(json_string("action") == "opened")).alias("last_proposal"),
+        )
     )
-    proposals = (
-        parsed_repo_events(events, "PullRequestEvent")
-        .where(json_string("action") == "opened")
+    stars = folded.drop("fork_time").dropna(subset="starred_at")
+    forkers = (
+        lookup_join(folded.select(*pair, "fork_time").dropna(), stars, pair)
+        .where(F.col("fork_time") >= F.col("starred_at"))
         .groupBy(*pair)
-        .agg(F.max("created_at").alias("last_proposal"))
+        .agg(F.bool_or(F.col("last_proposal") >= F.col("fork_time")).alias("proposed"))
+        .withColumn("forked", F.lit(True))
     )
-    steps = stars.join(forks, pair, "left").join(proposals, pair, "left")
-    return steps.groupBy("repo_id").agg(
+    reached = stars.unionByName(forkers, allowMissingColumns=True)
+    return reached.groupBy("repo_id").agg(
         F.count("starred_at").alias("starred"),
-        F.count("forked_at").alias("forked"),
-        F.count_if(F.col("last_proposal") >= F.col("forked_at")).alias("proposed"),
+        F.count("forked").alias("forked"),
+        F.count_if("proposed").alias("proposed"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hourlake.schema import RAW_SCHEMA
-from hourlake.session import session_settings
+from hourlake.session import SHUFFLE_SETTING, session_settings, shuffle_partitions
 from hourlake.sources.warehouse import Warehouse
 
 # State such as every event id seen so far outgrows the heap, and only its changes need uploading.
@@ -34,8 +34,9 @@ def resumable(rows: DataFrame, warehouse: Warehouse, name: str, every: str | Non
     With an interval such as "5 minutes" the job keeps running. Without one it takes what has
     arrived and stops, which suits a scheduler.
     """
+    spark = rows.sparkSession
     writer = rows.writeStream.option("checkpointLocation", warehouse.stream_progress(name))
-    with session_settings(rows.sparkSession, _STATE_SETTINGS):
+    with session_settings(spark, {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(spark))}):
         yield writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 

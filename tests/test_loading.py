@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from hourlake.functions.time import days_between
 from hourlake.plans.audits import quarantine_bad_lines
 from hourlake.plans.loading import LOADED, NO_FILES, OVER_BUDGET, DayLoad, load_day, load_days
 from tests.support import event_line, put_in_lake, reopened, tuples
@@ -61,6 +62,15 @@ def test_a_reload_removes_what_the_files_no_longer_hold(lake, warehouse, put):
     assert stored(table) == [("own", FIRST, FIRST)]
 
 
+def test_a_range_longer_than_one_write(lake, warehouse, put):
+    days = days_between(FIRST, date(2026, 4, 2))
+    for day in (days[0], days[30], days[31]):
+        put(day, 0, [event_line(str(day))])
+    loads = load_days(lake, warehouse.raw_table(), days[::-1])
+    assert [load.source_date for load in loads] == days
+    assert sum(load.rows_loaded for load in loads) == warehouse.raw_table().read().count() == 3
+
+
 def test_a_cut_off_file_fails_the_load_and_changes_nothing(lake, warehouse, put):
     table = warehouse.raw_table()
     put(FIRST, 0, [event_line("a")])

@@ -6,7 +6,7 @@ import pytest
 
 from hourlake.operators.checks import NOT_NULL, UNIQUE, Check, check_report
 from hourlake.plans import marts, queries
-from hourlake.plans.quality import ChecksFailed, run_checks
+from hourlake.plans.quality import CHECKS, ChecksFailed, run_checks
 from hourlake.plans.staging import read_events
 from hourlake.schema import TYPE_COUNTERS
 from hourlake.session import small_frame
@@ -112,3 +112,9 @@ def test_nulls_fail_only_the_not_null_rule(spark):
     rows = small_frame(spark, [(None,), (None,), ("a",)], "value string")
     report = check_report({"rows": rows}, [Check("rows", "value", NOT_NULL), Check("rows", "value", UNIQUE)])
     assert tuples(report, "check_name", "failures", "status") == [("not_null", 2, "error"), ("unique", 0, "pass")]
+    assert tuples(check_report({"rows": rows}, [Check("rows", "value", NOT_NULL)]), "failures") == [(2,)]
+
+
+def test_the_checks_on_staging_share_one_scan(spark, sample_dir):
+    checks = [check for check in CHECKS if check.model == "staging"]
+    assert plan_of(check_report({"staging": read_events(spark, sample_dir)}, checks)).count("ReadSchema") == 1
