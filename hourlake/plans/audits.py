@@ -6,15 +6,11 @@ from pyspark.sql.types import StructType
 
 from hourlake.functions.payload import with_evaluated
 from hourlake.schema import EVENT_SCHEMA
-from hourlake.sources.lines import is_good, is_malformed, parse_lines
+from hourlake.sources.lines import is_good, is_malformed, parse_lines, source_days
 from hourlake.sources.tables import PartitionedTable
 from hourlake.sources.warehouse import RAW, Warehouse
 
 
-def _source_days(lines: DataFrame) -> list:
-    return [row.source_date for row in lines.select("source_date").distinct().collect()]
-
-
 def quarantine_bad_lines(warehouse: Warehouse, lines: DataFrame) -> PartitionedTable:
     """Keep the malformed ones among whole days of lines, unchanged and with a reason.
 
@@ -24,7 +20,9 @@ def quarantine_bad_lines(warehouse: Warehouse, lines: DataFrame) -> PartitionedT
     rows = malformed.select(*lines.columns, F.col("verdict").alias("reason"))
     table = warehouse.partitioned(RAW, "quarantine", rows.schema, ["source_date"], cluster_by=["source_hour"])
     earlier = set(table.partitions())
-    table.replace(rows, earlier and earlier.intersection(table.partitions_of(lines)))
+    if earlier:
+        earlier &= set(table.partitions_of(lines))
+    table.replace(rows, earlier)
     return table
 
 
@@ -60,7 +58,7 @@ def reconcile_loads(lines: DataFrame, raw: DataFrame) -> DataFrame:
     expected = parse_lines(lines.select("source_date", "line"), with_payload=False).select(
         "source_date", "id", is_good().cast("int").alias("expected"), F.lit(0).alias("stored")
     )
-    stored = raw.where(F.col("source_date").isin(_source_days(lines))).select(
+    stored = raw.where(F.col("source_date").isin(source_days(lines))).select(
         "source_date", "id", F.lit(0).alias("expected"), F.lit(1).alias("stored")
     )
     ids = (

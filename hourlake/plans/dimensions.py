@@ -1,6 +1,6 @@
 """Tables keyed by id. The marts count logins and names, so a rename counts twice there; these relate the two."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.operators.history import value_runs
@@ -17,19 +17,19 @@ def apply_to_actor_dimension(warehouse: Warehouse, batch: DataFrame, batch_id: s
     arrive. Each table records the batch as it commits, so a rerun does only what is left.
     """
     logins = warehouse.snapshot(STATE, "actor_logins")
-    if batch_id not in logins.applied_batches:
+    if batch_id not in logins.applied_batches():
         uses = batch.where(F.col("actor_id").isNotNull()).select(
             "actor_id",
             "actor_login",
             F.col("created_at").alias("first_seen"),
             F.col("created_at").alias("last_seen"),
             F.lit(1).cast("long").alias("events"),
-            F.lit(len(logins.applied_batches)).alias("last_batch"),
+            F.lit(len(logins.applied_batches())).alias("last_batch"),
         )
         logins.replace(logins.with_stored(uses).groupBy("actor_id", "actor_login").agg(*_activity()), batch_id)
 
     actors = warehouse.snapshot(MARTS, "actors")
-    if batch_id not in actors.applied_batches:
+    if batch_id not in actors.applied_batches():
         latest_use = F.max(F.when(F.col("actor_login").isNotNull(), F.struct("last_seen", "actor_login")))
         accounts = (
             logins.read()
@@ -40,12 +40,12 @@ def apply_to_actor_dimension(warehouse: Warehouse, batch: DataFrame, batch_id: s
                 *_activity(),
             )
         )
-        changed = accounts.where(F.col("last_batch") >= len(actors.applied_batches)).drop("last_batch")
+        changed = accounts.where(F.col("last_batch") >= len(actors.applied_batches())).drop("last_batch")
         actors.upsert(changed, ["actor_id"], batch_id)
     return actors
 
 
-def _activity() -> list:
+def _activity() -> list[Column]:
     return [
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

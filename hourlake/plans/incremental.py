@@ -41,9 +41,10 @@ def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str)
     a partition left by a stopped attempt is ignored and replaced.
     """
     summary = warehouse.mart("running_type_summary")
-    if batch_id in summary.applied_batches:
+    applied = summary.applied_batches()
+    if batch_id in applied:
         return summary
-    number = len(summary.applied_batches)
+    number = len(applied)
 
     seen = members(batch, ["event_type"]).where(F.col("member").isNotNull()).distinct()
     numbered = seen.withColumn("batch", F.lit(number))

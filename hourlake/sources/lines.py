@@ -1,5 +1,7 @@
 """Parse the lines of hourly files against the declared schema, and tell good lines from bad ones."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -66,6 +68,11 @@ def is_malformed() -> Column:
     return F.col("verdict").isin(NOT_AN_OBJECT, WRONG_TYPE)
 
 
+def source_days(rows: DataFrame) -> list[date]:
+    """The days of the files that some lines or raw rows came from, in order."""
+    return sorted(row.source_date for row in rows.select("source_date").distinct().collect())
+
+
 def _seal(line: Column) -> Column:
     return F.xxhash64(line).cast("string")
 

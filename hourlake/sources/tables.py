@@ -6,16 +6,18 @@ picks them up by opening them again. Each table expects one writer at a time.
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourlake.session import session_settings, shuffle_partitions
+from hourlake.session import session_settings, shuffle_partitions, small_frame
 from hourlake.sources.storage import Folder, WorkFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SLOTS = ("a", "b")
 
 # Hashing a few dozen days into as many tasks as there are cores gives some tasks twice their share.
 _MIN_WRITE_BUCKETS = 128
@@ -29,11 +31,15 @@ def columns_ddl(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
-def _require_own_table(spark: SparkSession, name: str, is_own: Callable[[dict], bool]) -> None:
-    """Refuse a name that the catalog gives to some other table, whose data a write could destroy."""
-    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-    if description["type"] != "EXTERNAL" or not is_own(description):
+def _describe_own(spark: SparkSession, name: str, is_own: Callable[[dict], bool]) -> dict | None:
+    """The catalog's entry for a name, if any. Some other table is refused, as a write could destroy its data."""
+    if not spark.catalog.tableExists(name):
+        return None
+    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    entry["location"] = unquote(entry.get("location", ""))
+    if entry["type"] != "EXTERNAL" or not is_own(entry):
         raise ValueError(f"{name} already names a table with another location or layout")
+    return entry
 
 
 def list_files_once(table: DataFrame) -> None:
@@ -44,6 +50,19 @@ def list_files_once(table: DataFrame) -> None:
         table.inputFiles()
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The marker of a complete version of a snapshot table."""
+
+    version: int
+    columns: str
+    batches: list[str]
+
+    @property
+    def slot(self) -> str:
+        return _SLOTS[self.version % len(_SLOTS)]
+
+
 class SnapshotTable:
     """A table that is always replaced whole, such as a mart.
 
@@ -54,39 +73,29 @@ class SnapshotTable:
     it has run before.
     """
 
-    _SLOTS = ("a", "b")
-    _COMMIT = "_COMMIT"
-
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
         self._folder = Folder(spark, location)
-        self._version = -1
-        self.applied_batches: tuple[str, ...] = ()
-        if spark.catalog.tableExists(name):
-            slots = [f"{self._folder.uri}/{slot}" for slot in self._SLOTS]
-            _require_own_table(spark, name, lambda table: unquote(table["location"]) in slots)
-        texts = [self._folder.read_text(f"{slot}/{self._COMMIT}") for slot in self._SLOTS]
-        commits = [json.loads(text) for text in texts if text]
-        if commits:
-            self._publish(max(commits, key=lambda commit: commit["version"]))
+        self._publish_latest()
 
     def exists(self) -> bool:
-        return self._version >= 0
+        return self._latest() is not None
+
+    def applied_batches(self) -> list[str]:
+        latest = self._latest()
+        return latest.batches if latest else []
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        commit = {
-            "version": self._version + 1,
-            "columns": columns_ddl(rows.schema),
-            "batches": self.applied_batches if batch_id is None else (*self.applied_batches, batch_id),
-        }
-        slot = self._slot(commit["version"])
-        rows.write.mode("overwrite").parquet(f"{self._folder.uri}/{slot}")
-        self._folder.write_text(f"{slot}/{self._COMMIT}", json.dumps(commit))
-        self._publish(commit)
+        previous = self._publish_latest() or _Commit(-1, "", [])
+        batches = previous.batches if batch_id is None else [*previous.batches, batch_id]
+        commit = _Commit(previous.version + 1, columns_ddl(rows.schema), batches)
+        rows.write.mode("overwrite").parquet(f"{self._folder.uri}/{commit.slot}")
+        self._folder.write_text(f"{commit.slot}/_COMMIT", json.dumps(asdict(commit)))
+        self._publish_latest()
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """`rows` together with the same columns of whatever the table holds."""
@@ -108,18 +117,27 @@ class SnapshotTable:
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
         self.replace(self.merged(changes, keys), batch_id)
 
-    def _slot(self, version: int) -> str:
-        return self._SLOTS[version % len(self._SLOTS)]
-
-    def _publish(self, commit: dict) -> None:
-        self._version, self.applied_batches = commit["version"], tuple(commit["batches"])
-        location = sql_string(f"{self._folder.uri}/{self._slot(self._version)}")
-        if self.spark.catalog.tableExists(self.name):
-            if columns_ddl(self.read().schema) == commit["columns"]:
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-                return
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.sql(f"CREATE TABLE {self.name} ({commit['columns']}) USING parquet LOCATION {location}")
+    def _latest(self) -> _Commit | None:
+        markers = (self._folder.read_text(f"{slot}/_COMMIT") for slot in _SLOTS)
+        commits = [_Commit(**json.loads(marker)) for marker in markers if marker]
+        return max(commits, key=lambda commit: commit.version, default=None)
+
+    def _publish_latest(self) -> _Commit | None:
+        """Point the name at the latest complete version, unless it is there already."""
+        folders = {slot: f"{self._folder.uri}/{slot}" for slot in _SLOTS}
+        entry = _describe_own(self.spark, self.name, lambda entry: entry["location"] in folders.values())
+        latest = self._latest()
+        if latest is None or (entry and entry["location"] == folders[latest.slot]):
+            return latest
+        location = sql_string(folders[latest.slot])
+        if entry and columns_ddl(self.read().schema) == latest.columns:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+        else:
+            if entry:
+                self.spark.sql(f"DROP TABLE {self.name}")
+            definition = f"({latest.columns}) USING parquet LOCATION {location}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
+        return latest
 
 
 class PartitionedTable:
@@ -150,13 +168,14 @@ class PartitionedTable:
         self._finish_stopped_rewrites()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        self._finish_stopped_rewrites()
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self.partition_name().isin(list(partitions)))
 
     def partition_name(self) -> Column:
         """The folder name of each row's partition."""
-        values = (F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)) for column in self.partition_by)
-        return F.format_string("/".join(f"{column}=%s" for column in self.partition_by), *values)
+        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.partition_by}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
 
     def partitions(self) -> list[str]:
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
@@ -177,10 +196,12 @@ class PartitionedTable:
         return files.withColumn("partition", self.partition_name())
 
     def append(self, rows: DataFrame) -> None:
+        self._finish_stopped_rewrites()
         self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. The old files stay until all new ones are written."""
+        self._finish_stopped_rewrites()
         self._insert(rows, overwrite=True)
 
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -197,8 +218,8 @@ class PartitionedTable:
         """Replace `partitions` with rows computed from them, in at most `file_counts` files each.
 
         Spark swaps partitions one by one, and a stop during the swap could lose the only copy of
-        their rows. So the rows are first saved to a journal, from which the next opening of the
-        table finishes the work.
+        their rows. So the rows are first saved to a journal, from which the next use of the table
+        finishes the work.
         """
         entry = WorkFolder(self.spark, self._journal.uri, "rewrite")
         rows.select(*self.schema.names).write.parquet(f"{entry.uri}/rows")
@@ -207,8 +228,7 @@ class PartitionedTable:
         entry.discard()
 
     def _declare(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            _require_own_table(self.spark, self.name, self._is_declared_as_here)
+        if _describe_own(self.spark, self.name, self._is_declared_as_here):
             return
         has_files = self._folder.exists()
         self.spark.sql(
@@ -219,11 +239,11 @@ class PartitionedTable:
         if has_files:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _is_declared_as_here(self, table: dict) -> bool:
+    def _is_declared_as_here(self, entry: dict) -> bool:
         return (
-            unquote(table["location"]) == self._folder.uri
-            and tuple(table.get("partition_columns", ())) == self.partition_by
-            and table.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic"
+            entry["location"] == self._folder.uri
+            and tuple(entry.get("partition_columns", ())) == self.partition_by
+            and entry.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic"
         )
 
     def _finish_stopped_rewrites(self) -> None:
@@ -248,9 +268,11 @@ class PartitionedTable:
         if file_counts:
             # A row's place in its journal file is the same on every attempt, and differs between copies.
             position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            counts = F.from_json(F.lit(json.dumps(file_counts)), "map<string, int>")
-            grouped = rows.withColumn("file", F.pmod(position, counts[self.partition_name()]))
-            grouped = grouped.repartition(sum(file_counts.values()), *self.partition_by, "file")
+            placed = rows.withColumns({"partition": self.partition_name(), "position": position})
+            # One row per partition bounds the broadcast.
+            counts = F.broadcast(small_frame(self.spark, file_counts.items(), "partition string, files int"))
+            file = F.pmod("position", "files")
+            grouped = placed.join(counts, "partition", "left").repartition(sum(file_counts.values()), "partition", file)
         else:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             buckets = max(shuffle_partitions(self.spark), _MIN_WRITE_BUCKETS)

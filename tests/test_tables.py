@@ -44,7 +44,21 @@ def test_a_snapshot_outlives_a_failed_replacement_and_a_new_catalog(spark, wareh
 
     for opened in (table, reopened(warehouse).mart("numbers")):
         assert tuples(opened.read()) == [(1,), (2,)]
-        assert opened.applied_batches == ("first",)
+        assert opened.applied_batches() == ["first"]
+
+
+def test_two_handles_on_a_snapshot_take_turns(spark, warehouse):
+    one, other = warehouse.mart("numbers"), warehouse.mart("numbers")
+    for number, table in enumerate([one, other, one, one]):
+        table.replace(table.with_stored(spark.range(number, number + 1)), batch_id=str(number))
+    assert tuples(other.read()) == [(0,), (1,), (2,), (3,)]
+    assert other.applied_batches() == ["0", "1", "2", "3"]
+
+
+def test_a_name_that_was_left_behind_catches_up(spark, warehouse):
+    warehouse.mart("numbers").replace(spark.range(1))
+    reopened(warehouse).mart("numbers").replace(spark.range(2))
+    assert warehouse.mart("numbers").read().count() == 2
 
 
 def test_a_snapshot_can_change_its_columns_and_be_upserted(spark, warehouse):
@@ -143,7 +157,10 @@ def test_compaction_never_adds_files(fragmented):
     assert report.where("files_after > files_before OR files_after > 2").isEmpty()
 
 
-def test_a_rewrite_that_stops_while_swapping_partitions_is_finished_later(warehouse, fragmented, tmp_path, monkeypatch):
+@pytest.mark.parametrize("new_application", [True, False])
+def test_a_rewrite_that_stops_while_swapping_partitions_is_finished_later(
+    warehouse, fragmented, tmp_path, monkeypatch, new_application
+):
     rows = tuples(fragmented.read())
 
     def lose_a_partition_and_stop(*args, **kwargs):
@@ -156,10 +173,11 @@ def test_a_rewrite_that_stops_while_swapping_partitions_is_finished_later(wareho
         with pytest.raises(InterruptedError):
             compact(fragmented)
 
-    recovered = reopened(warehouse).raw_table(load_key=None)
-    assert tuples(recovered.read()) == rows
-    recovered.append_events(raw_frame(recovered.spark, [raw_row("later")]))
-    assert reopened(warehouse).raw_table(load_key=None).read().count() == len(rows) + 1
+    table = reopened(warehouse).raw_table(load_key=None) if new_application else fragmented
+    table.append_events(raw_frame(table.spark, [raw_row("later")]))
+    stored = reopened(warehouse).raw_table(load_key=None).read()
+    assert tuples(stored.where("id != 'later'")) == rows
+    assert stored.count() == len(rows) + 1
 
 
 @pytest.mark.parametrize("load_key", [None, "source_date"])
