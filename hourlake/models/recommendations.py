@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.operators.neighbours import nearest_sets
 from hourlake.operators.ranking import rank_all, top_per_group
-from hourlake.operators.similarity import nearest_sets
 from hourlake.operators.skew import lookup_join
 from hourlake.reports.repos import memberships, star_events
 from hourlake.session import checkpoint, shuffle_partitions

@@ -1,140 +1,28 @@
-"""Exact Jaccard similarity between sets, without comparing all pairs.
+"""All pairs of sets above a Jaccard threshold, exactly and without comparing all pairs.
 
-Both operators take rows of `item` and `member`; an item's set is its distinct members. Pairs are
-found through shared members, so the danger is a member that belongs to a great many sets. Each
-operator has an exact way to leave such members out of the pairing.
+It uses prefix, length and position filters (Xiao et al., "Efficient similarity joins for near
+duplicate detection", 2008). With members ordered from rare to common, two sets that overlap enough
+must share one of their first few, so a member that is in many sets is hardly ever joined on. The
+pairs that survive are then compared in full.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.operators.ranking import top_per_group
-from hourlake.operators.skew import MAX_HOT_KEYS, HotKeys, lookup_join
-from hourlake.session import checkpoint, shuffle_partitions
+from hourlake.operators.pairing import blocks_for, meet
+from hourlake.operators.skew import HotKeys, lookup_join
+from hourlake.session import checkpoint
 
-HEAVY_DEGREE = 256
-_MASK_BITS = 64
-_ROWS_PER_BLOCK = 1_000
-_MAX_BLOCKS = 32
 _RANKS_PER_DEGREE = 64
 _MEMBERS_PER_CHUNK = 1_024
 
-_MASKED_ITEM = ("item", "size", "mask")
-_PAIR = ("item", "size", "partner", "partner_size")
-
-
-def nearest_sets(memberships: DataFrame, count: int, min_shared: int, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
-    """Each item's `count` most similar others among those sharing at least `min_shared` members.
-
-    Returns `item`, `size`, `partner`, `partner_size`, `shared`, `jaccard` and `place`. Ties go to the
-    partner that sorts first.
-
-    The 64 heaviest members are not paired. They become a bit mask on each item, which completes the
-    overlap of the pairs that other members find. Pairs with nothing else in common are covered by
-    `_partners_by_mask`.
-    """
-    rows = checkpoint(memberships.select("item", "member").distinct())
-    degrees = rows.groupBy("member").count().where(F.col("count") > heavy_degree)
-    heaviest = [row.member for row in degrees.orderBy(F.desc("count"), "member").limit(MAX_HOT_KEYS).collect()]
-    masked, blocked = heaviest[:_MASK_BITS], heaviest[_MASK_BITS:]
-
-    is_masked = F.col("member").isin(masked)
-    items = (
-        rows.groupBy("item")
-        .agg(F.count("*").alias("size"), F.bit_or(_bit_of_member(masked)).alias("mask"))
-        .where(F.col("size") >= min_shared)
-    )
-    ordinary = lookup_join(rows.where(~is_masked), items, ["item"])
-    blocks = F.when(F.col("member").isin(blocked), _MAX_BLOCKS).otherwise(1)
-    one, other = F.col("one"), F.col("other")
-    pairs = (
-        _meet(ordinary, ordinary, "member", blocks, _MASKED_ITEM)
-        .where(one["item"] < other["item"])
-        .select("one.*", "other.*")
-        .toDF("item", "size", "mask", "partner", "partner_size", "partner_mask")
-        .groupBy("item", "size", "mask", "partner", "partner_size", "partner_mask")
-        .count()
-        .withColumn("shared", F.col("count") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))))
-        .where(F.col("shared") >= min_shared)
-    )
-    candidates = pairs.select(F.stack(F.lit(2), *_PAIR, *_PAIR[2:], *_PAIR[:2]).alias(*_PAIR), "shared")
-    if len(masked) >= min_shared:
-        candidates = (
-            candidates.unionByName(_partners_by_mask(items, count, min_shared))
-            .groupBy(*_PAIR)
-            .agg(F.max("shared").alias("shared"))
-        )
-    union = F.col("size") + F.col("partner_size") - F.col("shared")
-    scored = candidates.withColumn("jaccard", F.col("shared") / union)
-    return top_per_group(scored, ["item"], [F.desc("jaccard"), "partner"], count)
-
-
-def _shifted(value: int, bits: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(value).cast("long"), bits.cast("int"))
-
-
-def _bit_of_member(masked: Sequence) -> Column:
-    if not masked:
-        return F.lit(0).cast("long")
-    position = F.array_position(F.lit(list(masked)), F.col("member")) - 1
-    return F.when(F.col("member").isin(list(masked)), _shifted(1, position)).otherwise(0)
-
-
-def _partners_by_mask(items: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """For each item, the only partners that can make its list on heavy members alone.
-
-    At equal overlap a smaller set is more similar. So among the items with one mask, and again among
-    those with one overlap, the first `count + 1` by size and name beat all the rest, even if one of
-    them is the item itself. A million items that share the same few bots are thus one class with a
-    handful of representatives.
-    """
-    eligible = checkpoint(items.where(F.bit_count("mask") >= min_shared))
-    smallest_first = ["size", "item"]
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.bit_get("mask", bit) == 1)
-    representatives = top_per_group(eligible, ["mask"], smallest_first, count + 1)
-    representatives = representatives.withColumn("bit", F.explode(set_bits))
-    classes = representatives.where(F.col("place") == 1)
-
-    one, other = F.col("one"), F.col("other")
-    common = one["mask"].bitwiseAND(other["mask"])
-    is_lowest_common_bit = common.bitwiseAND(F.bitwise_not(_shifted(-1, F.col("bit")))) == 0
-    offers = (
-        _meet(classes, representatives, "bit", F.lit(_MAX_BLOCKS), _MASKED_ITEM)
-        .where(is_lowest_common_bit & (F.bit_count(common) >= min_shared))
-        .select(one["mask"].alias("mask"), F.bit_count(common).cast("long").alias("shared"), "other.item", "other.size")
-    )
-    shortlists = (
-        top_per_group(offers, ["mask", "shared"], smallest_first, count + 1)
-        .groupBy("mask")
-        .agg(F.collect_list(F.struct("item", "size", "shared")).alias("shortlist"))
-    )
-    offered = lookup_join(eligible, shortlists, ["mask"]).withColumn("offer", F.explode("shortlist"))
-    return offered.select("item", "size", "offer.*").toDF(*_PAIR, "shared").where(F.col("item") != F.col("partner"))
-
-
-def _meet(one: DataFrame, other: DataFrame, key: str, blocks: Column, fields: Sequence[str]) -> DataFrame:
-    """Join on `key`, giving each side's `fields` as a struct, with each key's work cut into `blocks` tasks.
-
-    The output can be far larger than the input, so the number of tasks is fixed rather than left to
-    adaptive execution, which would size them by the input.
-    """
-    tasks = shuffle_partitions(one.sparkSession)
-    copies = one.select(key, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.struct(*fields).alias("one"))
-    shares = other.select(key, F.pmod(F.hash("item"), blocks).alias("block"), F.struct(*fields).alias("other"))
-    keys = [key, "block"]
-    return copies.repartition(tasks, *keys).join(shares.repartition(tasks, *keys).hint("merge"), keys)
-
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """All pairs of sets of at least `min_size` members whose Jaccard similarity reaches `threshold`.
+    """The pairs of sets of at least `min_size` members whose Jaccard similarity reaches `threshold`.
 
-    Returns `item_a` < `item_b`, `shared` and `jaccard`. It uses prefix, length and position filters
-    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). With members
-    ordered from rare to common, two sets that overlap enough must share one of their first few, so
-    a member that is in many sets is hardly ever paired. The survivors are then compared in full.
+    Takes rows of `item` and `member`. Returns `item_a` < `item_b`, `shared` and `jaccard`.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
@@ -145,11 +33,10 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     shareable = members.where(F.col("degree") > 1)
     as_larger = shareable.where(remaining * below >= size * above)
     as_smaller = shareable.where(remaining * (above + below) >= size * 2 * above)
-    blocks = F.least(F.ceil(F.col("degree") / _ROWS_PER_BLOCK), F.lit(_MAX_BLOCKS)).cast("int")
     larger, smaller = F.col("one"), F.col("other")
     best_overlap = F.least(larger["remaining"], smaller["remaining"])
     candidates = checkpoint(
-        _meet(as_larger, as_smaller, "member", blocks, ["size", "item", "remaining"])
+        meet(as_larger, as_smaller, "member", blocks_for(F.col("degree")), ["size", "item", "remaining"])
         .where(F.struct(smaller["size"], smaller["item"]) < F.struct(larger["size"], larger["item"]))
         .where(best_overlap * (above + below) >= (larger["size"] + smaller["size"]) * above)
         .select(
@@ -197,7 +84,8 @@ def _ordered_members(memberships: DataFrame, min_size: int) -> DataFrame:
 
 def _chunk_count(size: str) -> Column:
     """A power of two, so that a larger set's chunks subdivide those of a smaller one."""
-    return _shifted(1, F.ceil(F.log2(F.greatest(F.col(size) / _MEMBERS_PER_CHUNK, F.lit(1.0)))))
+    doublings = F.ceil(F.log2(F.greatest(F.col(size) / _MEMBERS_PER_CHUNK, F.lit(1.0))))
+    return F.pow(2, doublings).cast("long")
 
 
 def _with_overlap(candidates: DataFrame, members: DataFrame) -> DataFrame:

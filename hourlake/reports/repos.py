@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.shares import percent
 from hourlake.functions.time import month_start
+from hourlake.operators.neighbours import nearest_sets
 from hourlake.operators.ranking import most_frequent, top_per_group, top_rows
-from hourlake.operators.similarity import nearest_sets, similar_sets
+from hourlake.operators.similarity import similar_sets
 from hourlake.plans.members import member_counts, total_events, unique_actors, unique_repos
 from hourlake.reports.trends import is_declared_bot
 

@@ -11,16 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourlake.functions.time import MINUTE
-from hourlake.operators import similarity
+from hourlake.operators import neighbours, pairing, similarity
 from hourlake.operators.bipartite import page_rank
 from hourlake.operators.calendar import fill_steps
 from hourlake.operators.communities import communities
 from hourlake.operators.components import connected_components
 from hourlake.operators.forest import find_roots
 from hourlake.operators.history import value_runs
+from hourlake.operators.neighbours import nearest_sets
 from hourlake.operators.ranking import rank_all, top_per_group
 from hourlake.operators.sessions import sessions
-from hourlake.operators.similarity import nearest_sets, similar_sets
+from hourlake.operators.similarity import similar_sets
 from hourlake.operators.skew import HotKeys, lookup_join
 from hourlake.session import session_settings, small_frame
 from tests.support import instant, plan_of, tuples
@@ -186,8 +187,12 @@ def membership_frame(spark, sets):
     return small_frame(spark, rows + rows[:20], "item string, member string")
 
 
-@pytest.mark.parametrize(("heavy", "heavy_degree", "min_shared"), [(4, 999, 2), (4, 20, 2), (4, 20, 1), (90, 3, 2)])
-def test_nearest_sets(spark, heavy, heavy_degree, min_shared):
+@pytest.mark.parametrize(
+    ("heavy", "heavy_degree", "min_shared"), [(4, 999, 2), (4, 20, 2), (4, 20, 1), (90, 3, 2), (90, 1, 3)]
+)
+def test_nearest_sets(spark, monkeypatch, either_path, heavy, heavy_degree, min_shared):
+    monkeypatch.setattr(neighbours, "MAX_HEAVY_MEMBERS", 150)
+    monkeypatch.setattr(pairing, "_ROWS_PER_BLOCK", 10)
     sets = random_sets(6, heavy)
     expected = []
     for item, own in sets.items():
@@ -201,7 +206,7 @@ def test_nearest_sets(spark, heavy, heavy_degree, min_shared):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 3), Fraction(1)])
 def test_similar_sets(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "_MEMBERS_PER_CHUNK", 4)
-    monkeypatch.setattr(similarity, "_ROWS_PER_BLOCK", 10)
+    monkeypatch.setattr(pairing, "_ROWS_PER_BLOCK", 10)
     sets = random_sets(7, heavy=4)
     eligible = sorted((item, members) for item, members in sets.items() if len(members) >= 2)
     expected = [
