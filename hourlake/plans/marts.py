@@ -91,7 +91,9 @@ class Mart:
         warehouse.mart(self.name).replace(self.compute(events))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.mart(self.name).read().orderBy(list(self.ascending), ascending=list(self.ascending.values()))
+        # A mart has a row per day, type or cell, and one partition sorts that without a shuffle.
+        rows = warehouse.mart(self.name).read().coalesce(1)
+        return rows.orderBy(list(self.ascending), ascending=list(self.ascending.values()))
 
 
 DAILY = Mart("daily_activity", daily_activity, "total_events", {"event_date": True})

@@ -72,20 +72,16 @@ def repo_influence_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
     return page_rank(actor_repo_edges(events), iterations).toDF("repo_name", "actors", "score")
 
 
-def repo_ecosystems(events: DataFrame, iterations: int = 4) -> DataFrame:
-    """The `community` of every `repo_name`, named after its repository with the most people.
+def with_ecosystem(repos: DataFrame, events: DataFrame, iterations: int = 4) -> DataFrame:
+    """Add each `repo_name`'s `actors` and its `community`, named after the repository with the most people.
 
     A repository that only bots or unknown actors touched is a community by itself.
     """
     labels = communities(actor_repo_edges(events), iterations).withColumnRenamed(RIGHT, "repo_name")
     leaders = labels.groupBy("label").agg(most_frequent(F.col("repo_name"), F.col("degree")).alias("community"))
-    named = lookup_join(labels, leaders, ["label"])
-    repos = events.select("repo_name").dropna().distinct()
-    return repos.join(named, "repo_name", "left").select(
-        "repo_name",
-        F.coalesce("community", "repo_name").alias("community"),
-        F.coalesce("degree", F.lit(0)).alias("actors"),
-    )
+    named = lookup_join(labels, leaders, ["label"]).select("repo_name", "community", F.col("degree").alias("actors"))
+    joined = repos.dropna(subset="repo_name").join(named, "repo_name", "left").fillna(0, "actors")
+    return joined.withColumn("community", F.coalesce("community", "repo_name"))
 
 
 def repo_communities(events: DataFrame, days: int = 7) -> DataFrame:
@@ -101,7 +97,7 @@ def repo_communities(events: DataFrame, days: int = 7) -> DataFrame:
             F.count_if(age.between(days, 2 * days - 1)).alias("previous"),
         )
     )
-    repos = checkpoint(repo_ecosystems(events).join(activity, "repo_name"))
+    repos = checkpoint(with_ecosystem(activity, events))
     totals = repos.groupBy("community").agg(
         F.count("*").alias("community_repos"),
         F.sum("events").alias("community_events"),
@@ -116,7 +112,7 @@ def community_weekly_trend(events: DataFrame) -> DataFrame:
     """Each ecosystem's events and active repositories per week, beside its events in the week before."""
     weeks = events.groupBy("repo_name", week_start("event_date").alias("week_start")).count()
     trend = (
-        weeks.join(repo_ecosystems(events), "repo_name")
+        with_ecosystem(weeks, events)
         .groupBy("community", "week_start")
         .agg(F.sum("count").alias("events"), F.count("*").alias("active_repos"))
     )
