@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hourlake.plans import marts
+from hourlake.plans.landing import land_files
 from hourlake.schema import RAW_SCHEMA
 from hourlake.session import unique_name
 from hourlake.sources.tables import PartitionedTable, SnapshotTable
+from hourlake.sources.transfer import FolderArchive
 from hourlake.streaming import ingest, live
 from hourlake.streaming.runner import read_raw_stream
 from tests import awkward
@@ -21,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     event_line,
     instant,
+    offer,
     put_in_lake,
     raw_row,
     records,
@@ -120,6 +123,18 @@ def test_an_id_passes_once_and_its_row_never_changes(warehouse, stream):
     assert tuples(rows.where(F.col("event_id") == "a")) == first
 
 
+def test_a_running_load_picks_up_files_that_land_after_it_started(lake, warehouse, tmp_path):
+    query = ingest.load_lines(lake, warehouse, every="1 second")
+    try:
+        query.processAllAvailable()
+        published = offer(tmp_path / "archive", DAY, 5, [event_line()])
+        land_files(FolderArchive(str(published.parent)), lake, [DAY])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(ingest.load_summary(warehouse), "source_date", "rows_loaded") == [(DAY, 1)]
+
+
 def test_a_load_that_stops_between_its_two_outputs_stores_every_line_once(lake, warehouse, tmp_path, monkeypatch):
     def load(warehouse):
         ingest.load_lines(lake, warehouse, files_per_batch=1).awaitTermination()
