@@ -27,15 +27,19 @@ def type_counters(events_in_row: Column, counters: Mapping[str, str] = TYPE_COUN
     return [sum_if(F.col("event_type") == counted, events_in_row).alias(name) for name, counted in counters.items()]
 
 
-def daily_counts(events: DataFrame) -> DataFrame:
-    """The part of the daily mart that each date determines by itself.
+def _tallies(events: DataFrame, key: str, *parts: str) -> DataFrame:
+    """One scan's `count` per key and each of `parts` in turn, with the other parts null.
 
-    One scan is counted by type, by login and by name. Plain distinct counts would do the same, but
-    drag all nine counters through the shuffle beside every login and name.
+    Counting a part's rows then gives its distinct values. Plain distinct counts would do the same, but
+    drag every other aggregate through the shuffle beside each login and name.
     """
-    parts = ("event_type", "actor_login", "repo_name")
-    counts = events.groupingSets([("event_date", part) for part in parts], "event_date", *parts).count()
-    return counts.groupBy("event_date").agg(
+    return events.groupingSets([(key, part) for part in parts], key, *parts).count()
+
+
+def daily_counts(events: DataFrame) -> DataFrame:
+    """The part of the daily mart that each date determines by itself."""
+    tallies = _tallies(events, "event_date", "event_type", "actor_login", "repo_name")
+    return tallies.groupBy("event_date").agg(
         sum_if(F.col("event_type").isNotNull(), "count").alias("total_events"),
         F.count("actor_login").alias("unique_actors"),
         F.count("repo_name").alias("unique_repos"),
@@ -61,10 +65,11 @@ def with_share_of_total(counts: DataFrame) -> DataFrame:
 
 def event_type_summary(events: DataFrame) -> DataFrame:
     """Per type, over all history: events, reach, first and last date, and share of all events."""
-    counts = events.groupBy("event_type").agg(
-        F.count("*").alias("event_count"),
-        F.count_distinct("actor_login").alias("unique_actors"),
-        F.count_distinct("repo_name").alias("unique_repos"),
+    tallies = _tallies(events, "event_type", "event_date", "actor_login", "repo_name")
+    counts = tallies.groupBy("event_type").agg(
+        sum_if(F.col("event_date").isNotNull(), "count").alias("event_count"),
+        F.count("actor_login").alias("unique_actors"),
+        F.count("repo_name").alias("unique_repos"),
         F.min("event_date").alias("first_seen_date"),
         F.max("event_date").alias("last_seen_date"),
     )

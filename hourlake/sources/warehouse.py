@@ -1,6 +1,7 @@
 """The namespaces that the jobs publish to, and the folders behind them."""
 
 import re
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,7 @@ class Warehouse:
         self.root = Folder(spark, root).uri
         self.name = name
         self._layers: set[str] = set()
+        self._creating = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -42,9 +44,11 @@ class Warehouse:
     def relation(self, layer: str, name: str) -> str:
         """The full name of a table or view, after making sure that its namespace exists."""
         namespace = f"{self.name}_{layer}"
-        if layer not in self._layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_string(f'{self.root}/{layer}')}")
-            self._layers.add(layer)
+        with self._creating:
+            if layer not in self._layers:
+                location = sql_string(f"{self.root}/{layer}")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
+                self._layers.add(layer)
         return f"{namespace}.{name}"
 
     def location(self, layer: str, name: str) -> str:
