@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourlake.operators.bipartite import LEFT, RIGHT, Side, sides_of
 from hourlake.operators.skew import HotKeys
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, checkpoint_pass
 
 _VOTE_UNITS = 1_000_000
 
@@ -31,8 +31,8 @@ def communities(edges: DataFrame, iterations: int) -> DataFrame:
     with sides_of(checkpoint(edges), edge_count) as sides:
         graph = _Graph(sides, {LEFT: max(lefts, 1), RIGHT: max(rights, 1)}, max(edge_count, 1))
         for iteration in range(1, iterations + 1):
-            left_labels = graph.vote(RIGHT, right_labels)
-            right_labels = graph.vote(LEFT, left_labels)
+            left_labels = checkpoint_pass(graph.vote(RIGHT, right_labels), 2 * iteration - 1)
+            right_labels = checkpoint_pass(graph.vote(LEFT, left_labels), 2 * iteration)
             if iteration == iterations // 2:
                 right_labels = graph.merge(left_labels, right_labels)
     return right_labels
@@ -69,7 +69,7 @@ class _Graph:
         links_by_chance = degree * (F.col("volume") / self.edge_count)
         surplus = F.col("votes") * (1 - links_by_chance / F.col("links"))
         best = F.max_by("label", F.struct(surplus, F.xxhash64("label")))
-        return checkpoint(tallies.groupBy(side.target, "degree").agg(best.alias("label")))
+        return tallies.groupBy(side.target, "degree").agg(best.alias("label"))
 
     def merge(self, left_labels: DataFrame, right_labels: DataFrame) -> DataFrame:
         """Move each community into the neighbour that gains most modularity by it, if that one is larger."""

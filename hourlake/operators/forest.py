@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.operators.skew import HotKeys
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, checkpoint_pass
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -32,15 +32,14 @@ def find_roots(links: DataFrame) -> DataFrame:
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "settled").alias("next")
         )
         jumped = HotKeys.find(pending, ["ancestor"], pending_count).join(pending, known, "left")
-        state = checkpoint(
-            jumped.select(
-                "node",
-                "parent",
-                F.coalesce("next.ancestor", "ancestor").alias("ancestor"),
-                (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-                F.coalesce("next.settled", F.lit(True)).alias("settled"),
-            )
+        advanced = jumped.select(
+            "node",
+            "parent",
+            F.coalesce("next.ancestor", "ancestor").alias("ancestor"),
+            (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
+            F.coalesce("next.settled", F.lit(True)).alias("settled"),
         )
+        state = checkpoint_pass(advanced, len(settled) + 1)
         settled.append(state.where("settled"))
         pending = state.where(~F.col("settled"))
         before, pending_count = pending_count, pending.count()

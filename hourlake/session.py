@@ -19,6 +19,8 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+_PLAIN_CHECKPOINT_PASSES = 8
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -78,6 +80,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def checkpoint_pass(rows: DataFrame, number: int) -> DataFrame:
+    """The same for a numbered pass of a loop that joins its result to itself.
+
+    A checkpoint inherits its plan's size estimate, and a self-join squares that in every pass, until
+    planning stalls on numbers with millions of digits. So later passes go through Parquet files, which
+    cost a little more but have their true size.
+    """
+    if number <= _PLAIN_CHECKPOINT_PASSES:
+        return checkpoint(rows)
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/{unique_name('pass')}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks for a shuffle that adaptive execution will not resize.
 

@@ -121,6 +121,16 @@ def test_roots_of_deep_chains_stars_and_cycles(spark, either_path):
     assert tuples(find_roots(links)) == ordered(expected)
 
 
+def test_size_estimates_stop_growing_with_depth(spark):
+    def estimate(depth):
+        chain = spark.range(1, depth + 1).select(F.col("id").alias("node"), (F.col("id") - 1).alias("parent"))
+        roots = find_roots(chain)
+        assert roots.where("root = 0 AND depth = node").count() == depth
+        return roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+    assert estimate(4000).bit_length() < 1.5 * estimate(600).bit_length()
+
+
 def test_components_across_many_tasks(spark, many_tasks, either_path):
     rng = random.Random(3)
     chain = [(node, node + 1) for node in range(1000, 1400)]
