@@ -1,9 +1,9 @@
 """The operators applied to the whole tables of a data folder. Each query takes `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, simhash, substrings
+from hourlake.llm import bpe, extraction, language, nn_descent, packing, pii, pivot_index, quality, simhash, substrings
 from hourlake.llm.frames import text_of
 from hourlake.sources.dataset import table_path
 
@@ -12,6 +12,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def fold_of_document(folds: int) -> Column:
+    """A stable split of the documents by id, for holding some out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The quality model of the folder's labels, without the fifth of them that is held out."""
+    return quality.fit(docs, read_table(spark, data_dir, "labels").where(fold_of_document(5) != 0))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the text that comes back."""
     vocabulary = bpe.load_vocabulary(spark)
@@ -24,6 +34,33 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product, in 1/1024ths, for every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return pivot_index.search(pivot_index.build_index(vectors, scale=1_024), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nn_descent.near_duplicates(vectors, nn_descent.Descent(threshold=0.95)).rows
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and digest of base spans, and all its spans as `kind:start:end`."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_spans(docs, pii.fit(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base_digest = F.sha2(listed(F.filter("pii", lambda span: span.base)), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, pii.BASE_KINDS), base_digest, listed(F.col("pii")).alias("spans"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group of fingerprints within 3 bits."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
@@ -35,3 +72,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"), window=13)
     kept_words = F.trim(F.regexp_replace(text_of("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its markup and surroundings."""
+    pages = extraction.extract_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, whether it passes, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.score(docs, fit_quality(spark, docs, data_dir)).select(
+        "doc_id",
+        (fold_of_document(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= quality.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of_document(4) == 2
+    predicted = language.predict(docs, language.fit(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the BPE tokens of every document go in sequences of 512 to 8,192 tokens."""
+    return packing.pack(bpe.count_tokens(read_table(spark, data_dir, "documents"), bpe.load_vocabulary(spark)))
