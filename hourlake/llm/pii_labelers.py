@@ -6,6 +6,8 @@ however long a run of letters or digits is.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +67,10 @@ def _is_iban(surface: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(rotated, F.lit("."), 0), F.lit(0), append) == 1
 
 
+def _has_any(text: Column, characters: str) -> Column:
+    return reduce(or_, map(text.contains, characters))
+
+
 def _matching(pattern: str) -> Callable[[Column], Column]:
     return lambda surface: surface.rlike(pattern)
 
@@ -91,8 +97,8 @@ class Kind:
 TRIGGERS = {
     "at_sign": lambda text: text.contains("@"),
     "digit": lambda text: text.rlike("[0-9]"),
-    "assignment": lambda text: text.contains("=") | text.contains(":"),
-    "bracket": lambda text: text.contains("(") | text.contains("["),
+    "assignment": lambda text: _has_any(text, "=:") & text.rlike(rf"""[=:](?<=(?i:{_SECRET_NAMES})["']? ?.)"""),
+    "spelled_at": lambda text: _has_any(text, "([") & text.rlike(r"[\[(](?:at|AT)[\])]"),
     "any": lambda text: text != "",
 }
 
@@ -168,7 +174,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        rf"""(?<=[=:]|[=:][ "']|[=:] ["']){_ASSIGNED}""",
+        rf"""(?<=[=: "'])(?<=[=:]|[=:][ "']|[=:] ["']){_ASSIGNED}""",
         "assignment",
         _matching(r"^(?=[^0-9]*+[0-9])(?=\P{L}*+\p{L})[^(\[{]*+$"),
         _SECRET_NAMES,
@@ -177,7 +183,7 @@ KINDS = (
     Kind(
         "spelled_email",
         rf"(?<!{_LOCAL}){_LOCAL}++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
-        "bracket",
+        "spelled_at",
         _matching(r"[. \])][A-Za-z]{2,6}$"),
         _MAIL_CUES,
         known=rf"(?i)(?:{_MAIL_PROVIDERS}){_DOT}",
