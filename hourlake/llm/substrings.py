@@ -4,7 +4,8 @@
    the same batch holds is settled there, so a passage shared by a third of the corpus leaves a batch once.
 2. The other windows are shuffled to buckets, packed in one parcel per batch and bucket. The number of
    buckets grows with the corpus, and each finds the windows that are not in their hash's first document.
-3. A document's repeated windows merge into maximal intervals, which are cut from its text.
+3. Those travel, again in parcels, to their document's bucket, where they merge into maximal intervals.
+   The intervals are stored, joined to the texts and cut out.
 
 A window has two independent 64-bit hashes: one picks its bucket and the other is compared there. The
 chance of a false repeat is thus about 1e-13 per window, whatever the size of the corpus.
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import bound_batches, store, text_of, with_fields
@@ -27,7 +28,7 @@ from hourlake.session import unique_name
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 _PARCELS = "bucket int, windows int, hashes binary, places binary"
-_REPEATS = "doc_id bigint, version bigint, starts array<int>"
+_INTERVALS = "doc_id bigint, version bigint, removed array<struct<start: bigint, end: bigint>>"
 _CUT = "text string, n_words bigint, n_removed bigint"
 
 
@@ -47,7 +48,6 @@ def remove_repeats(
     intervals = store(repeated_intervals(docs, window, id_column, text_column, bucket_bytes), "intervals")
     owner, version, removed, cut_text = (unique_name(name) for name in ("owner", "version", "removed", "text"))
     same_row = (F.col(id_column) == F.col(owner)) & (_version(text_column) == F.col(version))
-    # Joining on the id and version alone lets adaptive execution split a much-repeated row.
     joined = docs.join(intervals.toDF(owner, version, removed).hint("shuffle_hash"), same_row, "left")
     joined = joined.withColumn("removed", F.coalesce(removed, F.array())).drop(owner, version, removed)
 
@@ -68,10 +68,12 @@ def repeated_intervals(docs: DataFrame, window: int, id_column: str, text_column
     corpus_bytes = docs.select(F.sum(F.octet_length(text_column))).first()[0] or 0
     buckets = corpus_bytes // bucket_bytes + 1
 
-    parcels = texts.mapInArrow(partial(_send_windows, window, buckets), _PARCELS)
-    repeats = parcels.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_find_repeats, _REPEATS)
-    starts = repeats.groupBy("doc_id", "version").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-    return starts.select("doc_id", "version", _merge_windows(F.col("starts"), window).alias("removed"))
+    def in_buckets(parcels: DataFrame) -> GroupedData:
+        return parcels.repartition(buckets, "bucket").groupBy("bucket")
+
+    windows = texts.mapInArrow(partial(_send_windows, window, buckets), _PARCELS)
+    repeats = in_buckets(windows).applyInArrow(lambda parcels: _find_repeats(parcels, buckets), _PARCELS)
+    return in_buckets(repeats).applyInArrow(lambda parcels: _merge_windows(parcels, window), _INTERVALS)
 
 
 def _version(text_column: str) -> Column:
@@ -79,13 +81,6 @@ def _version(text_column: str) -> Column:
     return F.crc32(text_of(text_column).cast("binary")) % 2**16
 
 
-def _merge_windows(starts: Column, window: int) -> Column:
-    """The maximal intervals that windows at the sorted `starts` cover; touching ones merge."""
-    opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(starts, i - 1) + window, F.lit(True)))
-    closing = F.filter(starts, lambda start, i: F.coalesce(start + window < F.get(starts, i + 1), F.lit(True)))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")))
-
-
 def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
     """The polynomial hash of every run of `window` tokens, in constant time each, from prefix sums."""
     prefixes = np.zeros(len(tokens) + 1, np.uint64)
@@ -96,7 +91,8 @@ def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
 
 def _send_windows(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.sort_by("doc_id")
+        batch = batch.sort_by([("doc_id", "ascending"), ("version", "ascending")])
+        batch = batch.take(run_offsets(batch["doc_id"].to_numpy(), batch["version"].to_numpy())[:-1])
         words = Words.find(Ragged.of_bytes(batch["text"]))
         counts = np.maximum(np.diff(words.offsets) - window + 1, 0)
         if not counts.any():
@@ -110,13 +106,19 @@ def _send_windows(window: int, buckets: int, batches: Iterator[pa.RecordBatch])
         places = np.stack([batch["doc_id"].to_numpy()[rows], batch["version"].to_numpy()[rows], positions])
         places[2] -= words.offsets[rows]
         settled = _is_repeat(hashes, places[0])
-        # Settled windows need no counting, so they travel without hashes to a bucket chosen by document.
-        routes = np.where(settled, places[0] % buckets, (routes >> np.uint64(32)).astype(np.int64) % buckets)
-        yield _parcels((routes * 2 + settled).astype(np.min_scalar_type(2 * buckets)), hashes, places)
+        # Settled windows need no counting, so they travel without hashes to their document's bucket.
+        routes = np.where(settled, _home_bucket(places[0], buckets), (routes >> np.uint64(32)) % np.uint64(buckets))
+        yield _parcels(routes, settled, hashes, places)
+
 
+def _home_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (doc_ids.view(np.uint64) * np.uint64(_BASES[0]) >> np.uint64(32)) % np.uint64(buckets)
 
-def _parcels(routes: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(routes, kind="stable")
+
+def _parcels(buckets: np.ndarray, settled: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One row for the settled windows of each bucket, and one for its others."""
+    routes = buckets * np.uint64(2) + settled
+    order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
     routes, hashes, places = routes[order], hashes[order], places.take(order, axis=1)
     edges = run_offsets(routes)
     parts = [slice(*bounds) for bounds in zip(edges[:-1], edges[1:], strict=True)]
@@ -151,18 +153,35 @@ def _is_repeat(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _find_repeats(parcels: pa.Table) -> pa.Table:
-    sizes = parcels["windows"].to_numpy()
-    places = np.concatenate([_unpack(*parcel) for parcel in zip(parcels["places"].to_pylist(), sizes.tolist())], axis=1)
-    counted = np.repeat(parcels["hashes"].is_valid().to_numpy(), sizes)
+def _places(parcels: pa.Table) -> np.ndarray:
+    return np.hstack(list(map(_unpack, parcels["places"].to_pylist(), parcels["windows"].to_pylist())))
+
+
+def _find_repeats(parcels: pa.Table, buckets: int) -> pa.Table:
+    """The repeated windows of one bucket, in parcels by document."""
+    places = _places(parcels)
+    counted = np.repeat(parcels["hashes"].is_valid().to_numpy(), parcels["windows"].to_numpy())
     repeated = ~counted
     if counted.any():
         hashes = Ragged.of_bytes(parcels["hashes"].drop_null().combine_chunks()).values.view(np.uint64)
         repeated[counted] = _is_repeat(hashes, places[0][counted])
-    doc_ids, versions, starts = places[:, repeated]
-    edges = run_offsets(doc_ids, versions)
-    starts = Ragged(starts.astype(np.int32), edges).to_lists()
-    return pa.table({"doc_id": doc_ids[edges[:-1]], "version": versions[edges[:-1]], "starts": starts})
+    places = places[:, repeated]
+    settled = np.ones(places.shape[1], bool)
+    return pa.Table.from_batches([_parcels(_home_bucket(places[0], buckets), settled, places[0], places)])
+
+
+def _merge_windows(parcels: pa.Table, window: int) -> pa.Table:
+    """The maximal intervals that the repeated windows of each document cover; touching ones merge."""
+    places = _places(parcels)
+    doc_ids, versions, starts = places[:, np.lexsort(places[::-1])]
+    after_gaps = np.cumsum(np.diff(starts, prepend=0) > window)
+    edges = run_offsets(doc_ids, versions, after_gaps)
+    first, last = edges[:-1], edges[1:] - 1
+    intervals = pa.record_batch({"start": starts[first], "end": starts[last] + window}).to_struct_array()
+    documents = run_offsets(doc_ids[first], versions[first])
+    owners = first[documents[:-1]]
+    removed = pa.ListArray.from_arrays(documents.astype(np.int32), intervals)
+    return pa.table({"doc_id": doc_ids[owners], "version": versions[owners], "removed": removed})
 
 
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
