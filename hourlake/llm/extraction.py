@@ -41,7 +41,7 @@ def extract_text(pages: DataFrame, html_column: str = "html", output: str = "tex
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     parser = LineParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     lines, elements = parser.lines, parser.elements
     furniture = _furniture(lines, elements)

@@ -9,41 +9,39 @@ import numpy as np
 
 from hourlake.llm.training import sigmoid
 
-# Pseudo-counts of the votes -1, 0 and 1 on a false and on a true span: labelers beat chance until the
-# corpus says otherwise. They also fix which of the two classes is "true".
-_VOTE_PRIOR = np.array([[4.0, 15.0, 1.0], [1.0, 15.0, 4.0]])
+# Pseudo-counts of right and wrong votes: a labeler beats chance until the corpus says otherwise.
+_PRIOR_RIGHT, _PRIOR_WRONG = 8, 2
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 
 class LabelModel(NamedTuple):
-    """`reliability[labeler, truth, vote + 1]` is a vote's probability; `posterior`, that each pattern is true."""
+    """How often each labeler is right when it votes, and the probability that each pattern is a true span."""
 
-    reliability: np.ndarray
+    accuracies: np.ndarray
     posterior: np.ndarray
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, truth: np.ndarray) -> LabelModel:
-    """Fit the model of Dawid and Skene (1979) to the patterns `votes`, each seen `counts` times.
+    """Fit the one-coin model of Dawid and Skene (1979) to the patterns `votes`, each seen `counts` times.
 
-    `truth` is 0 or 1 where a pattern's class is known, and NaN elsewhere. Two constraints keep a corpus that
-    has little but true spans from turning the model over: both classes are equally likely beforehand, and
-    abstaining tells nothing. What is estimated is thus how often each labeler is right when it votes.
+    Votes are -1, 0 or 1. `truth` is 0 or 1 where a pattern's class is known, and NaN elsewhere. Three
+    constraints keep a corpus that has little but true spans from turning the model over: both classes are
+    equally likely beforehand, abstaining tells nothing, and no labeler is worse than chance.
     """
-    cast = np.stack([votes == vote for vote in (-1, 0, 1)], axis=2)
     posterior = np.where(np.isnan(truth), sigmoid(2.0 * votes.sum(axis=1)), truth)
+    cast = counts @ (votes != 0) + _PRIOR_RIGHT + _PRIOR_WRONG
     for _ in range(_MAX_STEPS):
-        membership = np.stack([1 - posterior, posterior], axis=1) * counts[:, None]
-        tallies = np.einsum("pc,plv->lcv", membership, cast) + _VOTE_PRIOR
-        abstaining = tallies[:, :, 1].sum(axis=1) / tallies.sum(axis=(1, 2))
-        right, wrong = tallies[:, 0, 0] + tallies[:, 1, 2], tallies[:, 0, 2] + tallies[:, 1, 0]
-        accuracy = np.maximum(right / (right + wrong), 0.5)
-        on_true = np.stack([(1 - abstaining) * (1 - accuracy), abstaining, (1 - abstaining) * accuracy], axis=1)
-
-        updated = np.where(np.isnan(truth), sigmoid(votes @ np.log(accuracy / (1 - accuracy))), truth)
+        right = (counts * posterior) @ (votes > 0) + (counts * (1 - posterior)) @ (votes < 0) + _PRIOR_RIGHT
+        accuracies = np.maximum(right / cast, 0.5)
+        updated = np.where(np.isnan(truth), sigmoid(votes @ log_odds(accuracies)), truth)
         converged, posterior = np.abs(updated - posterior).max(initial=0) < _TOLERANCE, updated
         if converged:
             break
-    return LabelModel(np.stack([on_true[:, ::-1], on_true], axis=1), posterior)
+    return LabelModel(accuracies, posterior)
+
+
+def log_odds(probabilities: np.ndarray) -> np.ndarray:
+    return np.log(probabilities / (1 - probabilities))
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:

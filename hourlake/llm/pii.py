@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import text_of
-from hourlake.llm.label_model import LabelModel, estimate_reliabilities, fit_logistic
+from hourlake.llm.label_model import estimate_reliabilities, fit_logistic, log_odds
 from hourlake.llm.pii_labelers import KINDS, LABELERS, SHAPES, TRIGGERS, Kind, shapes, votes
 from hourlake.llm.spans import let, matches, replace_spans
 
@@ -52,18 +52,11 @@ def fit(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
 
     is_base = np.array([kind.base for kind in KINDS])[kinds]
     labels = estimate_reliabilities(cast, counts, np.where(is_base & (cast[:, 0] > 0), 1, np.nan))
-    accuracies = _accuracies(labels)
-    prior = np.concatenate([np.log(accuracies / (1 - accuracies)), np.zeros(len(SHAPES) + len(KINDS))])
+    prior = np.concatenate([log_odds(labels.accuracies), np.zeros(len(SHAPES) + len(KINDS))])
     features = np.hstack([cast, forms, np.eye(len(KINDS))[kinds]])
-    weights = fit_logistic(features, labels.posterior, counts, prior).tolist()
-    return SpanClassifier(
-        tuple(weights[: -len(KINDS)]), tuple(weights[-len(KINDS) :]), dict(zip(LABELERS, accuracies.tolist()))
-    )
-
-
-def _accuracies(labels: LabelModel) -> np.ndarray:
-    on_true = labels.reliability[:, 1]
-    return on_true[:, 2] / (on_true[:, 0] + on_true[:, 2])
+    weights = tuple(fit_logistic(features, labels.posterior, counts, prior).tolist())
+    accuracies = dict(zip(LABELERS, labels.accuracies.tolist(), strict=True))
+    return SpanClassifier(weights[: -len(KINDS)], weights[-len(KINDS) :], accuracies)
 
 
 def find_spans(
