@@ -61,7 +61,9 @@ def encode_batch(vocabulary: Vocabulary, texts: pa.Array) -> tuple[Ragged, np.nd
     return vocabulary.encode_words(spellings), words, np.searchsorted(word_offsets, raw.offsets)
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", output: str = "decoded") -> DataFrame:
+def decode(
+    rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", output: str = "decoded"
+) -> DataFrame:
     """Add the text of each list of ids, special tokens included, in place of any column named `output`.
 
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not UTF-8

@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import blocks_for, each_block
@@ -46,12 +46,14 @@ def count_links_exactly(members: DataFrame, width: int, threshold: float, tile_r
         is_link |= everyone["node"].to_numpy()[:, None] == rim["node"].to_numpy()
         core_weights = everyone["weight"].to_numpy() * everyone["core"].to_numpy()
         nodes = np.concatenate([everyone["node"].to_numpy(), rim["node"].to_numpy()])
-        return pa.table({"node": nodes, "links": np.concatenate([is_link @ rim["weight"].to_numpy(), core_weights @ is_link])})
+        to_rim, to_core = is_link @ rim["weight"].to_numpy(), core_weights @ is_link
+        return pa.table({"node": nodes, "links": np.concatenate([to_rim, to_core])})
 
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def side(rows: DataFrame, own: str, other: str) -> GroupedData:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")).cast("int"))
         dealt = dealt.withColumn(other, each_block(F.col(f"{other}_blocks")))
-        return dealt.select("component", "row", "rim", "node", "weight", "core", "vector").groupBy("component", "row", "rim")
+        tile = ("component", "row", "rim")
+        return dealt.select(*tile, "node", "weight", "core", "vector").groupBy(*tile)
 
     with_rim = members.where(F.col("rim_blocks") > 0)
     tiles = side(with_rim, "row", "rim").cogroup(side(with_rim.where(~F.col("core")), "rim", "row"))

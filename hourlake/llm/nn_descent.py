@@ -74,7 +74,7 @@ def near_duplicates(
     a row is kept. Shorter vectors count as padded with zeros. A repeated row is returned as often as it occurs,
     and links with its repeats. Other columns are not read.
     """
-    rows = bound_batches(vectors).select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    rows = bound_batches(vectors).select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     usable = F.col("id").isNotNull() & is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     # Two hashes stand for a vector, so that only one copy of it is shuffled.
     twin = F.when(usable, F.struct(F.xxhash64("vector").alias("a"), F.hash("vector").alias("b")))
@@ -150,9 +150,10 @@ def _neighbourhoods(points: DataFrame, graph: DataFrame, descent: Descent) -> Da
         F.count_if(F.col("cosine") >= descent.threshold).alias("links"),
     )
     # A hub with the longest lists full of links has nothing to add to the exact count of its component.
-    entries = hubs.where(F.col("fresh") & (F.col("links") < 2 * descent.max_neighbours)).select("hub", F.inline("members"))
-    entries = entries.join(points.select("node", "vector"), "node")
-    return entries.groupBy("hub").agg(F.collect_list(F.struct("node", "fresh", "vector")).alias("members")).select("members")
+    active = hubs.where(F.col("fresh") & (F.col("links") < 2 * descent.max_neighbours))
+    entries = active.select("hub", F.inline("members")).join(points.select("node", "vector"), "node")
+    members = F.collect_list(F.struct("node", "fresh", "vector")).alias("members")
+    return entries.groupBy("hub").agg(members).select("members")
 
 
 def _best_lists(edges: DataFrame, descent: Descent) -> DataFrame:

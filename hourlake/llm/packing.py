@@ -122,8 +122,8 @@ def fill_sequences(
     `docs` has the token ids that were counted for `pack`, in one row per non-null id.
     """
     tokens = docs.select(id_column, F.col(ids_column).alias("tokens"))
-    plans = placements.where(F.col("sequence_id").isNotNull()).groupBy(id_column, "copy")
-    plans = plans.agg(F.collect_list(F.struct("sequence_id", "capacity", "position", "start", "n_tokens")).alias("plan"))
+    plan = F.collect_list(F.struct("sequence_id", "capacity", "position", "start", "n_tokens")).alias("plan")
+    plans = placements.where(F.col("sequence_id").isNotNull()).groupBy(id_column, "copy").agg(plan)
     # Slicing before exploding keeps a long document from being copied once per piece.
     sliced = F.transform(
         "plan", lambda piece: piece.withField("tokens", F.slice("tokens", piece.start.cast("int") + 1, piece.n_tokens))

@@ -12,15 +12,14 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourlake.llm.spans import let
-
 # Common given names in English, German, French and Spanish.
 GIVEN_NAMES = """
     Alice Amanda Ana Andreas Andrew Anna Anthony Antonio Barbara Bob Brian Camille Carlos Carmen Catherine Charles
-    Christopher Claire Daniel David Elizabeth Emily Emma Francisco François Hans Isabel Isabelle Jacques James Jane Javier
-    Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Kevin Klaus Laura Linda Lisa Lucía Luis Lukas Manuel
-    Margaret Maria María Marie Mary Matthew Michael Michel Miguel Monika Nancy Nathalie Nicolas Olivia Patricia Paul Peter
-    Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Steven Susan Thomas Ursula William Wolfgang
+    Christopher Claire Daniel David Elizabeth Emily Emma Francisco François Hans Isabel Isabelle Jacques James Jane
+    Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Kevin Klaus Laura Linda Lisa Lucía Luis
+    Lukas Manuel Margaret Maria María Marie Mary Matthew Michael Michel Miguel Monika Nancy Nathalie Nicolas Olivia
+    Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Steven Susan Thomas Ursula William
+    Wolfgang
 """.split()
 _TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.?|name is|Name:"
 # Words that make a name that of a place, an institution or a document.
@@ -53,7 +52,8 @@ def _is_address(surface: Column) -> Column:
 
 
 def _is_card(surface: Column) -> Column:
-    return let(_digits(surface), lambda digits: F.length(digits).between(13, 19) & F.call_function("luhn_check", digits))
+    digits = _digits(surface)
+    return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
 
 
 def _is_iban(surface: Column) -> Column:
@@ -80,7 +80,8 @@ class Kind:
     """One kind of personal data. A `base` kind's match counts exactly if it is well-formed.
 
     `known` and `known_other` are gazetteers of surfaces that are and are not personal, `cues` are words that
-    announce the kind, and a text is searched only if it has the `trigger`.
+    announce the kind, and a text is searched only if it has the `trigger`. The form of a `loose` kind is
+    merely typical, so a span without it is not voted against.
     """
 
     name: str
@@ -91,6 +92,7 @@ class Kind:
     known: str = "(?!)"
     known_other: str = "(?!)"
     base: bool = False
+    loose: bool = False
 
 
 # Quick tests that rule out most texts before the slower patterns run.
@@ -142,12 +144,14 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?<![\w+.-])(?<![0-9] )(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}|0[1-9](?:[ /-]?[0-9]){7,10})"
+        r"(?<![\w+.-])(?<![0-9] )"
+        r"(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}|0[1-9](?:[ /-]?[0-9]){7,10})"
         r"(?![ .-]?[0-9]|\w)",
         "digit",
         _matching(r"^(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$|^0[1-9](?: [0-9]{2}){4}$"),
         _PHONE_CUES,
         known_other=r"^\(?8(?:00|77|88)",
+        loose=True,
     ),
     Kind(
         "national_id",
@@ -198,6 +202,7 @@ KINDS = (
         "author|contact|dear|dr|frau|herr|mme|mr|mrs|ms|name|prof|signed|sra?",
         known=f"^(?:{'|'.join(GIVEN_NAMES)}) (?!(?:{_NOT_SURNAMES})$)",
         known_other=f" (?:{_NOT_SURNAMES})$",
+        loose=True,
     ),
 )
 
@@ -213,9 +218,8 @@ def votes(kind: Kind, span: Column) -> Column:
     is_announced = span["before"].rlike(rf"(?iu)(?<!\p{{L}})(?:{kind.cues})(?!\p{{L}})")
     is_countered = span["before"].rlike(rf"(?i)\b(?:{_COUNTER_CUES})\b\W*(?:(?:id|no|number)\W*)?$")
     is_countered |= span["after"].rlike(rf"(?i)^ ?(?:{_UNITS})\b")
-    # A base kind's form is a test that a true span cannot fail; the other forms are merely typical.
     return F.array(
-        F.when(kind.is_well_formed(surface), 1).otherwise(-1 if kind.base else 0),
+        F.when(kind.is_well_formed(surface), 1).otherwise(0 if kind.loose else -1),
         -is_filler.cast("int"),
         surface.rlike(kind.known).cast("int"),
         -surface.rlike(kind.known_other).cast("int"),

@@ -149,7 +149,7 @@ def _keyed(points: DataFrame, pivots: np.ndarray) -> DataFrame:
         rows = _at_width(vectors, pivots.shape[1])
         nearest = _nearest(rows, pivots)
         distances, norms = np.linalg.norm(rows - pivots[nearest], axis=1), np.linalg.norm(rows, axis=1)
-        return pa.record_batch({"pivot": nearest.astype(np.int32), "distance": distances, "norm": norms}).to_struct_array()
+        return pa.StructArray.from_arrays([nearest.astype(np.int32), distances, norms], ["pivot", "distance", "norm"])
 
     return with_fields(points, key("vector"), ["pivot", "distance", "norm"])
 

@@ -122,11 +122,12 @@ def _parcels(buckets: np.ndarray, settled: np.ndarray, hashes: np.ndarray, place
     routes, hashes, places = routes[order], hashes[order], places.take(order, axis=1)
     edges = run_offsets(routes)
     parts = [slice(*bounds) for bounds in zip(edges[:-1], edges[1:], strict=True)]
+    unsettled = [None if routes[part.start] % 2 else hashes[part].tobytes() for part in parts]
     return pa.record_batch(
         {
             "bucket": (routes[edges[:-1]] // 2).astype(np.int32),
             "windows": np.diff(edges).astype(np.int32),
-            "hashes": pa.array([None if routes[part.start] % 2 else hashes[part].tobytes() for part in parts], "binary"),
+            "hashes": pa.array(unsettled, "binary"),
             "places": pa.array([_pack(places[:, part]) for part in parts], "binary"),
         }
     )

@@ -34,7 +34,8 @@ def test_the_field_agrees_with_enumerating_all_labellings():
     beliefs = crf.forward_backward(features @ start["emissions"], start["transitions"], offsets)
     assert beliefs.marginals == pytest.approx(chances(start) @ paths)
     observed = (paths == labels).all(axis=1)
-    assert_is_gradient(crf.gradient(start, features, labels, offsets), lambda w: -np.log(chances(w)[observed][0]), start)
+    slopes = crf.gradient(start, features, labels, offsets)
+    assert_is_gradient(slopes, lambda weights: -np.log(chances(weights)[observed][0]), start)
 
 
 def test_line_features():

@@ -18,7 +18,8 @@ TEXT = f"Title\n{ONE}\nPart\nShort.\nFirst\nSecond\n{TWO}\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}<footer>{OTHER}</footer></article>"
+    "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main>"
+    f"<article>{BODY}<footer>{OTHER}</footer></article>"
     f"<section id=comments><article><p>{ONE}{ONE}{TWO}</p></article></section></main><aside>{TWO}</aside>",
     "classes": f'<div class="cookie-notice">{OTHER}</div><div class="page has-sidebar"><div class="post">{BODY}'
     f'<div class="adSlot">{OTHER}</div></div><div class="sidebar">{OTHER}</div></div>',

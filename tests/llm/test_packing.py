@@ -38,7 +38,8 @@ def test_a_sequence_shrinks_to_its_contents():
 
 def test_odd_rows_are_packed_whole_whatever_their_order(spark):
     rng = random.Random(7)
-    rows = [(n, rng.randrange(40)) for n in range(300)] + [(1_000, 5_000), (1_001, None), (None, 3), *[(1_002, 7)] * 150]
+    rows = [(n, rng.randrange(40)) for n in range(300)]
+    rows += [(1_000, 5_000), (1_001, None), (None, 3), *[(1_002, 7)] * 150]
     docs = with_clashing_columns(small_frame(spark, rows, "doc_id bigint, n_tokens int"), "copy", "start", "shard")
     packed = packing.pack(docs, COSTS, shard_pieces=200)
     lengths = Counter()

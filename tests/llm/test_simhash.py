@@ -52,7 +52,8 @@ def test_odd_rows_equal_brute_force(spark, hot_keys):
     ids, known = [doc_id for doc_id, _ in rows], {text: fingerprint(text) for _, text in rows}
     prints = [known[text] for _, text in rows]
     result = tuples(simhash.near_duplicates(with_clashing_columns(documents(spark, rows), "fingerprint")))
-    assert sorted((i, bits % 2**64, group) for i, bits, group in result) == sorted(zip(ids, prints, grouped(ids, prints)))
+    unsigned = [(doc_id, bits % 2**64, group) for doc_id, bits, group in result]
+    assert sorted(unsigned) == sorted(zip(ids, prints, grouped(ids, prints)))
 
 
 def test_one_row_of_each_group_stays(spark):

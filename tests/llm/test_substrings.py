@@ -60,5 +60,6 @@ def test_a_corpus_without_repeats_is_unchanged(spark, rows):
 
 def test_the_query_equals_brute_force(spark, sample_dir):
     rows = tuples(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    expected = [(*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in kept_words(rows, 13)]
+    cut = kept_words(rows, 13)
+    expected = [(*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in cut]
     assert tuples(queries.repeated_passages(spark, sample_dir)) == sorted(expected, key=repr)
