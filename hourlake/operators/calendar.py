@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourlake.session import shuffle_partitions
+
 _STEPS_PER_BLOCK = 10_000
 
 
@@ -13,12 +15,15 @@ def fill_steps(series: DataFrame, step: str, by: Sequence[str] = (), until: str
 
     `series` is an aggregate with one row per step, such as a day or hour number, in each group `by`;
     its other columns are counts. It can be carried on to the step in the column `until`. Gaps are
-    laid out in blocks, since one wrong timestamp can open a gap of millennia.
+    laid out in blocks that are spread over the cluster, since one wrong timestamp can open a gap
+    of millennia.
     """
     counts = [name for name in series.columns if name not in (step, until, *by)]
     before_next = F.lead(step).over(Window.partitionBy(*by).orderBy(step)) - 1
     spans = series.withColumn("span_end", F.coalesce(before_next, F.col(until or step)))
     blocks = spans.withColumn("block", F.explode(F.sequence(step, "span_end", F.lit(_STEPS_PER_BLOCK))))
+    # The blocks are tiny until they are exploded, so adaptive execution would gather them in one task.
+    blocks = blocks.repartition(shuffle_partitions(series.sparkSession), *by, "block")
     block_end = F.least(F.col("block") + (_STEPS_PER_BLOCK - 1), F.col("span_end"))
     steps = blocks.withColumn("filled", F.explode(F.sequence("block", block_end)))
     is_given = F.col("filled") == F.col(step)

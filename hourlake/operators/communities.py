@@ -2,24 +2,42 @@
 
 The two kinds take turns to adopt the label that their neighbours hold most, beyond what its size
 would give by chance, so no label can flood the graph through a hub (Barber and Clark, 2009). Moving
-single nodes can leave a community split in two, so halfway whole communities may merge (Liu and
-Murata, 2010). Sums are integers, so the result does not depend on partitioning.
+single nodes can leave a community split in two, so whenever they have settled, whole communities may
+merge (Liu and Murata, 2010). Both go on for as long as they raise the modularity. Sums are integers,
+so the result does not depend on partitioning.
 """
 
+import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.operators.bipartite import LEFT, RIGHT, Side, sides_of
+from hourlake.operators.forest import find_roots
 from hourlake.operators.skew import HotKeys
 from hourlake.session import checkpoint, checkpoint_pass
 
+log = logging.getLogger(__name__)
+
 _VOTE_UNITS = 1_000_000
 
 
-def communities(edges: DataFrame, iterations: int) -> DataFrame:
-    """`right`, `degree` and `label` for the distinct edges `left`, `right`; equal labels mark a community."""
+@dataclass(frozen=True)
+class Partition:
+    """`labels` has `right`, `degree` and `label`; equal labels mark a community."""
+
+    labels: DataFrame
+    modularity: float
+    sweeps: int
+
+
+def communities(edges: DataFrame, tolerance: float = 0.002) -> Partition:
+    """Partition the distinct edges `left`, `right`, until neither step gains `tolerance` in modularity.
+
+    Modularity is at most 1, so this ends on any graph. The best partition that was seen is returned.
+    """
     pairs = checkpoint(edges.select(LEFT, RIGHT).distinct())
     edge_count, lefts, rights = pairs.agg(F.count("*"), F.count_distinct(LEFT), F.count_distinct(RIGHT)).first()
     degrees = {kind: pairs.groupBy(kind).agg(F.count("*").alias("degree")) for kind in (LEFT, RIGHT)}
@@ -30,12 +48,24 @@ def communities(edges: DataFrame, iterations: int) -> DataFrame:
     right_labels = degrees[RIGHT].withColumn("label", F.col(RIGHT))
     with sides_of(checkpoint(edges), edge_count) as sides:
         graph = _Graph(sides, {LEFT: max(lefts, 1), RIGHT: max(rights, 1)}, max(edge_count, 1))
-        for iteration in range(1, iterations + 1):
-            left_labels = checkpoint_pass(graph.vote(RIGHT, right_labels), 2 * iteration - 1)
-            right_labels = checkpoint_pass(graph.vote(LEFT, left_labels), 2 * iteration)
-            if iteration == iterations // 2:
+        best, just_merged = Partition(right_labels, -1.0, 0), False
+        for sweep in count(1):
+            left_labels = checkpoint_pass(graph.vote(RIGHT, right_labels), 2 * sweep - 1)
+            right_labels = checkpoint_pass(graph.vote(LEFT, left_labels), 2 * sweep)
+            modularity = graph.modularity(right_labels)
+            log.info("Communities after sweep %d: modularity %.4f", sweep, modularity)
+            settled = modularity < best.modularity + tolerance
+            if modularity > best.modularity:
+                best = Partition(right_labels.select(RIGHT, "degree", "label"), modularity, sweep)
+            if settled and just_merged:
+                return best
+            if just_merged := settled:
                 right_labels = graph.merge(left_labels, right_labels)
-    return right_labels
+
+
+def follow_moves(moves: DataFrame) -> DataFrame:
+    """Where each `label` ends up, as `new_label`, if the one that it moves into moves on as well."""
+    return find_roots(moves.toDF("node", "parent")).select("node", "root").toDF("label", "new_label")
 
 
 @dataclass(frozen=True)
@@ -55,7 +85,7 @@ class _Graph:
         A vote counts less from a neighbour with few other edges, which mostly echoes the node's own
         label, and from one that touches nearly everything.
         """
-        side, degree = self.sides[source], F.col("degree")
+        side, degree, labels = self.sides[source], F.col("degree"), labels.select(source, "degree", "label")
         volumes = labels.groupBy("label").agg(F.sum(degree).alias("volume"))
         weight = (1.001 - 1 / degree) * (1.001 - degree / self.node_counts[side.target])
         voters = self._join_on_label(source, labels, volumes).select(
@@ -68,8 +98,14 @@ class _Graph:
         )
         links_by_chance = degree * (F.col("volume") / self.edge_count)
         surplus = F.col("votes") * (1 - links_by_chance / F.col("links"))
-        best = F.max_by("label", F.struct(surplus, F.xxhash64("label")))
-        return tallies.groupBy(side.target, "degree").agg(best.alias("label"))
+        best = F.max_by(F.struct("label", "links", "volume"), F.struct(surplus, F.xxhash64("label")))
+        return tallies.groupBy(side.target, "degree").agg(best.alias("best")).select(side.target, "degree", "best.*")
+
+    def modularity(self, voted: DataFrame) -> float:
+        """The share of edges within communities, less the share that chance would put there."""
+        by_chance = F.sum(F.col("degree").cast("decimal(19)") * F.col("volume"))
+        inside, expected = voted.agg(F.sum("links"), by_chance).first()
+        return (inside or 0) / self.edge_count - int(expected or 0) / self.edge_count**2
 
     def merge(self, left_labels: DataFrame, right_labels: DataFrame) -> DataFrame:
         """Move each community into the neighbour that gains most modularity by it, if that one is larger."""
@@ -93,6 +129,6 @@ class _Graph:
         )
         gain = F.col("count") - one[LEFT] / self.edge_count * other[RIGHT] - other[LEFT] / self.edge_count * one[RIGHT]
         best = between.where(gain > 0).groupBy("one").agg(F.max_by(other, F.struct(gain, other)).alias("other"))
-        moves = checkpoint(best.where(one < other).select("one.label", other["label"].alias("new_label")))
+        moves = follow_moves(best.where(one < other).select("one.label", other["label"].alias("new_label")))
         moved = self._join_on_label(RIGHT, right_labels, moves, "left")
         return checkpoint(moved.select(RIGHT, "degree", F.coalesce("new_label", "label").alias("label")))

@@ -1,26 +1,25 @@
 """Each set's nearest neighbours by Jaccard similarity, exactly.
 
-Neighbours are found through shared members, and a member of n sets would yield n^2 pairs. So only
-light members are paired. Each set carries a signature, the sorted ranks of its heavy members, which
-completes the overlap of those pairs. Sets that have nothing but heavy members in common are compared
-by class of equal signatures.
+Neighbours are found through shared members, and a member of n sets would yield n^2 pairs. So only light
+members are paired, however many heavy ones there are. Those pairs give each set a floor: a similarity that
+its last neighbour is sure to reach. Heavy members, listed in a set's signature, then count only where they
+could still lift a partner over that floor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.operators.pairing import blocks_for, meet
-from hourlake.operators.ranking import top_per_group
-from hourlake.operators.skew import lookup_join
-from hourlake.session import checkpoint, small_frame
+from hourlake.operators.ranking import rank_all, top_per_group
+from hourlake.operators.skew import HotKeys, lookup_join
+from hourlake.session import checkpoint
 
 HEAVY_DEGREE = 256
 
-# Bounds a signature and what is broadcast. Any further heavy members are paired like light ones.
-MAX_HEAVY_MEMBERS = 1_024
-
 _SET = ("item", "size", "signature")
 _PAIR = ("item", "size", "partner", "partner_size")
+# Keeps rounding from pruning a partner that ties with the floor.
+_SLACK = 1e-9
 
 
 def nearest_sets(memberships: DataFrame, count: int, min_shared: int, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
@@ -30,45 +29,70 @@ def nearest_sets(memberships: DataFrame, count: int, min_shared: int, heavy_degr
     `jaccard` and `place`. Ties go to the partner that sorts first.
     """
     rows = checkpoint(memberships.select("item", "member").distinct())
-    degrees = rows.groupBy("member").count().where(F.col("count") > heavy_degree)
-    heaviest = degrees.orderBy(F.desc("count"), "member").limit(MAX_HEAVY_MEMBERS).collect()
-    heavy = small_frame(
-        rows.sparkSession,
-        [(member, degree, rank) for rank, (member, degree) in enumerate(heaviest)],
-        f"member {rows.schema['member'].dataType.simpleString()}, degree bigint, rank int",
-    )
-    rows = rows.join(F.broadcast(heavy), "member", "left")
-    sets = (
+    degrees = rows.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > heavy_degree)
+    heavy = rank_all(degrees, [F.desc("degree"), "member"]).withColumnRenamed("place", "rank")
+    rows = checkpoint(lookup_join(rows, heavy, ["member"], "left"))
+    sets = checkpoint(
         rows.groupBy("item")
         .agg(F.count("*").alias("size"), F.sort_array(F.collect_list("rank")).alias("signature"))
         .where(F.col("size") >= min_shared)
     )
 
-    light = lookup_join(rows.where(F.isnull("rank")), sets, ["item"])
-    own, theirs = F.col("one.signature"), F.col("other.signature")
-    both_have_any = (F.size(own) > 0) & (F.size(theirs) > 0)
-    heavy_shared = F.when(both_have_any, F.size(F.array_intersect(own, theirs))).otherwise(0)
-    pairs = (
-        meet(light, light, "member", F.lit(1), _SET)
-        .where(F.col("one.item") < F.col("other.item"))
-        .select("one.item", "one.size", "other.item", "other.size", heavy_shared)
-        .toDF(*_PAIR, "heavy_shared")
-        .groupBy(*_PAIR, "heavy_shared")
-        .agg((F.count("*") + F.col("heavy_shared")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-    candidates = pairs.select(F.stack(F.lit(2), *_PAIR, *_PAIR[2:], *_PAIR[:2]).alias(*_PAIR), "shared")
-    if len(heaviest) >= min_shared:
+    candidates = _light_pairs(rows, sets, min_shared, heavy_degree)
+    if not heavy.isEmpty():
+        candidates = checkpoint(candidates)
+        floors = _best(candidates, count, min_shared).where(F.col("place") == count)
+        floors = floors.select("item", (F.col("jaccard") - _SLACK).alias("floor"))
+        sets = checkpoint(sets.join(floors, "item", "left").fillna(0, "floor"))
         candidates = (
-            candidates.unionByName(_partners_by_signature(sets, heavy, count, min_shared))
+            _with_heavy_overlap(candidates, sets)
+            .unionByName(_partners_by_signature(sets, heavy, count, min_shared))
             .groupBy(*_PAIR)
             .agg(F.max("shared").alias("shared"))
         )
-    union = F.col("size") + F.col("partner_size") - F.col("shared")
-    scored = candidates.withColumn("jaccard", F.col("shared") / union)
+    return _best(candidates, count, min_shared)
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("partner_size") - shared)
+
+
+def _best(candidates: DataFrame, count: int, min_shared: int) -> DataFrame:
+    eligible = candidates.where(F.col("shared") >= min_shared).select(*_PAIR, "shared")
+    scored = eligible.withColumn("jaccard", _jaccard(F.col("shared")))
     return top_per_group(scored, ["item"], [F.desc("jaccard"), "partner"], count)
 
 
+def _light_pairs(rows: DataFrame, sets: DataFrame, min_shared: int, heavy_degree: int) -> DataFrame:
+    """Both directions of the pairs with light members `shared`, and the most heavy ones that they could add."""
+    sizes = sets.select("item", "size", F.size("signature").alias("heavy"))
+    light = lookup_join(rows.where(F.isnull("rank")), sizes, ["item"])
+    pairs = (
+        meet(light, light, "member", blocks_for(F.lit(heavy_degree)), sizes.columns)
+        .where(F.col("one.item") < F.col("other.item"))
+        .select("one.item", "one.size", "other.item", "other.size", F.least("one.heavy", "other.heavy"))
+        .toDF(*_PAIR, "headroom")
+        .groupBy(*_PAIR, "headroom")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") + F.col("headroom") >= min_shared)
+    )
+    return pairs.select(F.stack(F.lit(2), *_PAIR, *_PAIR[2:], *_PAIR[:2]).alias(*_PAIR), "shared", "headroom")
+
+
+def _with_heavy_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The full overlap of the pairs that could reach their item's floor. Only those get signatures."""
+    hot_items = HotKeys.find(pairs, ["item"])
+    floored = hot_items.join(pairs, sets.select("item", "floor"))
+    hopeful = checkpoint(floored.where(_jaccard(F.col("shared") + F.col("headroom")) >= F.col("floor")))
+    unsettled = hopeful.where(F.col("headroom") > 0)
+    signed = HotKeys.find(unsettled, ["partner"]).join(
+        hot_items.join(unsettled, sets.select("item", "signature")),
+        sets.select(F.col("item").alias("partner"), F.col("signature").alias("theirs")),
+    )
+    shared = F.col("shared") + F.size(F.array_intersect("signature", "theirs"))
+    return signed.select(*_PAIR, shared.alias("shared")).union(hopeful.where("headroom = 0").select(*_PAIR, "shared"))
+
+
 def _partners_by_signature(sets: DataFrame, heavy: DataFrame, count: int, min_shared: int) -> DataFrame:
     """For each item, the only partners that can make its list on heavy members alone.
 
@@ -77,21 +101,26 @@ def _partners_by_signature(sets: DataFrame, heavy: DataFrame, count: int, min_sh
     of them is the item itself. A million items that share the same few bots are thus one class with
     a handful of representatives.
 
-    Two classes meet once, at the rarest member that they share. As they share `min_shared`, that is
-    never one of the `min_shared - 1` heaviest of either, and those need not be joined on.
+    An item with floor f needs an overlap of at least f times its size, and a partner no larger than its
+    size over f. Two classes meet once, at the rarest member that they share. If they must share n, that
+    is never one of the n - 1 heaviest, and those need not be joined on.
     """
-    smallest_first = ["size", "item"]
-    eligible = checkpoint(sets.where(F.size("signature") >= min_shared))
-    representatives = checkpoint(
-        top_per_group(eligible, ["signature"], smallest_first, count + 1)
-        .withColumn("rank", F.explode(F.slice("signature", min_shared, MAX_HEAVY_MEMBERS)))
-        .join(F.broadcast(heavy), "rank")
-    )
-    classes = representatives.where(F.col("place") == 1)
+    smallest_first, length = ["size", "item"], F.size("signature")
+    need = F.greatest(F.ceil(F.col("floor") * F.col("size")), F.lit(min_shared)).cast("int")
+    seekers = sets.withColumn("need", need).where(F.col("need") <= length)
+    largest = F.when(F.col("floor") > 0, F.col("size") / F.col("floor")).otherwise(float("inf"))
+    classes = seekers.groupBy("signature").agg(F.min("need").alias("need"), F.max(largest).alias("size"))
+    representatives = top_per_group(sets.where(length >= min_shared), ["signature"], smallest_first, count + 1)
+
+    def by_rank(rows: DataFrame, first: Column) -> DataFrame:
+        ranks = checkpoint(rows.withColumn("rank", F.explode(F.slice("signature", first, length))))
+        return lookup_join(ranks, heavy, ["rank"])
 
     common = F.array_intersect("one.signature", "other.signature")
+    asking = by_rank(classes.withColumn("item", F.lit(None).cast(sets.schema["item"].dataType)), F.col("need"))
     offers = (
-        meet(classes, representatives, "rank", blocks_for(F.col("degree")), _SET)
+        meet(asking, by_rank(representatives, F.lit(min_shared)), "rank", blocks_for(F.col("degree")), _SET)
+        .where(F.col("other.size") <= F.col("one.size"))
         .where((F.size(common) >= min_shared) & (F.array_max(common) == F.col("rank")))
         .select("one.signature", F.size(common).cast("long").alias("shared"), "other.item", "other.size")
     )
@@ -100,5 +129,5 @@ def _partners_by_signature(sets: DataFrame, heavy: DataFrame, count: int, min_sh
         .groupBy("signature")
         .agg(F.collect_list(F.struct("item", "size", "shared")).alias("shortlist"))
     )
-    offered = lookup_join(eligible, shortlists, ["signature"]).withColumn("offer", F.explode("shortlist"))
+    offered = lookup_join(seekers, shortlists, ["signature"]).withColumn("offer", F.explode("shortlist"))
     return offered.select("item", "size", "offer.*").toDF(*_PAIR, "shared").where(F.col("item") != F.col("partner"))

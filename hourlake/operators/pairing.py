@@ -1,4 +1,4 @@
-"""Join the rows that share a key to one another, for keys whose groups are known to be manageable."""
+"""Join the rows that share a key to one another, in cells of bounded size however large the key's group."""
 
 from collections.abc import Sequence
 
@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from hourlake.session import shuffle_partitions
 
 _ROWS_PER_BLOCK = 1_000
-_MAX_BLOCKS = 32
 
 
 def blocks_for(group_size: Column) -> Column:
-    """Into how many tasks to cut the work of a group of at most that size."""
-    return F.least(F.ceil(group_size / _ROWS_PER_BLOCK), F.lit(_MAX_BLOCKS)).cast("int")
+    """Into how many blocks to cut each side of a group of at most that size."""
+    return F.greatest(F.ceil(group_size / _ROWS_PER_BLOCK), F.lit(1)).cast("int")
 
 
 def meet(one: DataFrame, other: DataFrame, key: str, blocks: Column, fields: Sequence[str]) -> DataFrame:
     """Join on `key`, giving each side's `fields` as the structs `one` and `other`.
 
-    Each key's work is cut into `blocks` tasks. The output can be far larger than the input, so the
-    number of tasks is fixed rather than left to adaptive execution, which would size them by the input.
+    Both sides of a key are cut into `blocks`, and every two blocks meet in a cell of their own. The output
+    can be far larger than the input, so the number of tasks is fixed rather than left to adaptive
+    execution, which would size them by the input.
     """
-    tasks = shuffle_partitions(one.sparkSession)
-    copies = one.select(key, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.struct(*fields).alias("one"))
-    shares = other.select(key, F.pmod(F.hash(*fields), blocks).alias("block"), F.struct(*fields).alias("other"))
-    keys = [key, "block"]
-    return copies.repartition(tasks, *keys).join(shares.repartition(tasks, *keys).hint("merge"), keys)
+    cell = [key, "one_block", "other_block"]
+
+    def side(rows: DataFrame, name: str, opposite: str) -> DataFrame:
+        own = F.pmod(F.hash(*fields), blocks).alias(f"{name}_block")
+        every = F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{opposite}_block")
+        placed = rows.select(key, own, every, F.struct(*fields).alias(name))
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell)
+
+    return side(one, "one", "other").join(side(other, "other", "one").hint("merge"), cell)

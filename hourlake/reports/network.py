@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.payload import json_integer
 from hourlake.functions.time import week_start
 from hourlake.operators.bipartite import LEFT, RIGHT, page_rank
+from hourlake.operators.calendar import fill_steps
 from hourlake.operators.communities import communities
 from hourlake.operators.components import connected_components
 from hourlake.operators.forest import find_roots
@@ -15,6 +16,9 @@ from hourlake.reports.repos import by_people
 from hourlake.reports.workflow import parsed_repo_events
 from hourlake.session import checkpoint
 
+# 1970-01-05 as a day number.
+_FIRST_MONDAY = 4
+
 
 def fork_lineage(events: DataFrame) -> DataFrame:
     """Each fork with its parent, its original repository, its depth and the size of that network.
@@ -72,12 +76,12 @@ def repo_influence_rank(events: DataFrame, iterations: int = 20) -> DataFrame:
     return page_rank(actor_repo_edges(events), iterations).toDF("repo_name", "actors", "score")
 
 
-def with_ecosystem(repos: DataFrame, events: DataFrame, iterations: int = 4) -> DataFrame:
+def with_ecosystem(repos: DataFrame, events: DataFrame) -> DataFrame:
     """Add each `repo_name`'s `actors` and its `community`, named after the repository with the most people.
 
     A repository that only bots or unknown actors touched is a community by itself.
     """
-    labels = communities(actor_repo_edges(events), iterations).withColumnRenamed(RIGHT, "repo_name")
+    labels = communities(actor_repo_edges(events)).labels.withColumnRenamed(RIGHT, "repo_name")
     leaders = labels.groupBy("label").agg(most_frequent(F.col("repo_name"), F.col("degree")).alias("community"))
     named = lookup_join(labels, leaders, ["label"]).select("repo_name", "community", F.col("degree").alias("actors"))
     joined = repos.dropna(subset="repo_name").join(named, "repo_name", "left").fillna(0, "actors")
@@ -109,12 +113,21 @@ def repo_communities(events: DataFrame, days: int = 7) -> DataFrame:
 
 
 def community_weekly_trend(events: DataFrame) -> DataFrame:
-    """Each ecosystem's events and active repositories per week, beside its events in the week before."""
-    weeks = events.groupBy("repo_name", week_start("event_date").alias("week_start")).count()
-    trend = (
-        with_ecosystem(weeks, events)
-        .groupBy("community", "week_start")
+    """Each ecosystem's events and active repositories per week, beside its events in the week before.
+
+    An ecosystem has a row for every week from its first to the latest of all, so a fall to zero shows.
+    """
+    week = F.floor((F.unix_date(week_start("event_date")) - _FIRST_MONDAY) / 7).alias("week")
+    active = (
+        with_ecosystem(events.groupBy("repo_name", week).count(), events)
+        .groupBy("community", "week")
         .agg(F.sum("count").alias("events"), F.count("*").alias("active_repos"))
     )
-    week_before = Window.partitionBy("community").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    return trend.withColumn("previous_events", F.coalesce(F.sum("events").over(week_before), F.lit(0)))
+    trend = fill_steps(active.withColumn("latest", events.agg(F.max(week)).scalar()), "week", ["community"], "latest")
+    return trend.select(
+        "community",
+        F.date_from_unix_date((F.col("week") * 7 + _FIRST_MONDAY).cast("int")).alias("week_start"),
+        "events",
+        "active_repos",
+        F.lag("events", 1, 0).over(Window.partitionBy("community").orderBy("week")).alias("previous_events"),
+    )

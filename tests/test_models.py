@@ -176,9 +176,15 @@ def test_the_weekly_trend_of_two_separate_communities(spark):
     rows = [push(login, repo, 2) for login in ("a", "b") for repo in ("x/1", "x/2")]
     rows += [push("a", "x/2", 9), push("c", "y/1", 9), push("c", "y/1", 23), push("ci[bot]", "z/1", 2)]
     assert tuples(community_weekly_trend(staged(spark, rows))) == [
+        ("x/1", date(2026, 3, 16), 0, 0, 1),
         ("x/1", date(2026, 3, 2), 4, 2, 0),
+        ("x/1", date(2026, 3, 23), 0, 0, 0),
         ("x/1", date(2026, 3, 9), 1, 1, 4),
+        ("y/1", date(2026, 3, 16), 0, 0, 1),
         ("y/1", date(2026, 3, 23), 1, 1, 0),
         ("y/1", date(2026, 3, 9), 1, 1, 0),
+        ("z/1", date(2026, 3, 16), 0, 0, 0),
         ("z/1", date(2026, 3, 2), 1, 1, 0),
+        ("z/1", date(2026, 3, 23), 0, 0, 0),
+        ("z/1", date(2026, 3, 9), 0, 0, 1),
     ]

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourlake.functions.time import MINUTE
-from hourlake.operators import neighbours, pairing, similarity
+from hourlake.operators import pairing, similarity
 from hourlake.operators.bipartite import page_rank
 from hourlake.operators.calendar import fill_steps
-from hourlake.operators.communities import communities
+from hourlake.operators.communities import communities, follow_moves
 from hourlake.operators.components import connected_components
 from hourlake.operators.forest import find_roots
 from hourlake.operators.history import value_runs
@@ -171,14 +171,35 @@ def test_communities_survive_hubs_and_do_not_depend_on_partitioning(spark, reque
     edges = [(left, left // 50 * 12 + right) for left in range(200) for right in rng.sample(range(12), 5)]
     edges += [(left, 99) for left in range(200)] + [(999, right) for right in range(48)]
     frame = small_frame(spark, edges, "left int, right int")
-    labels = dict(tuples(communities(frame, 4), "right", "label"))
+    labels = dict(tuples(communities(frame).labels, "right", "label"))
 
     main_labels = [Counter(labels[group * 12 + n] for n in range(12)).most_common(1)[0] for group in range(4)]
     assert len({label for label, _ in main_labels}) == 4
     assert sum(count for _, count in main_labels) >= 40
     for fixture in ("many_tasks", "hot_keys"):
         request.getfixturevalue(fixture)
-    assert dict(tuples(communities(frame.repartition(5), 4), "right", "label")) == labels
+    assert dict(tuples(communities(frame.repartition(5)).labels, "right", "label")) == labels
+
+
+def test_communities_take_as_many_sweeps_as_the_graph_needs(spark):
+    ring = [(left, (left + step) % 120) for left in range(120) for step in range(4)]
+    partition = communities(small_frame(spark, ring, "left int, right int"))
+    assert partition.sweeps > 4
+    assert partition.modularity > 0.7
+
+
+def test_a_chain_of_merges_ends_in_its_last_community(spark):
+    moves = small_frame(spark, [("a", "b"), ("b", "c"), ("x", "y")], "label string, new_label string")
+    assert tuples(follow_moves(moves)) == [("a", "c"), ("b", "c"), ("x", "y")]
+
+
+def test_no_cell_of_a_pairing_grows_with_its_key(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "_ROWS_PER_BLOCK", 5)
+    rows = spark.range(400).withColumn("key", F.col("id") % 1)
+    pairs = pairing.meet(rows, rows, "key", pairing.blocks_for(F.lit(400)), ["id"])
+    cells = pairs.groupBy("one_block", "other_block").count()
+    assert cells.agg(F.sum("count") == 400**2, F.max("count") < 250).first() == (True, True)
+    assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400**2 / 3
 
 
 def random_sets(seed: int, heavy: int) -> dict[str, set[str]]:
@@ -198,12 +219,14 @@ def membership_frame(spark, sets):
 
 
 @pytest.mark.parametrize(
-    ("heavy", "heavy_degree", "min_shared"), [(4, 999, 2), (4, 20, 2), (4, 20, 1), (90, 3, 2), (90, 1, 3)]
+    ("heavy", "heavy_degree", "min_shared"),
+    [(4, 999, 2), (4, 20, 2), (4, 20, 1), (90, 3, 2), (90, 1, 3), (1_500, 4, 2)],
 )
 def test_nearest_sets(spark, monkeypatch, either_path, heavy, heavy_degree, min_shared):
-    monkeypatch.setattr(neighbours, "MAX_HEAVY_MEMBERS", 150)
     monkeypatch.setattr(pairing, "_ROWS_PER_BLOCK", 10)
     sets = random_sets(6, heavy)
+    degrees = Counter(member for members in sets.values() for member in members)
+    assert heavy < 1_024 or sum(degree > heavy_degree for degree in degrees.values()) > 1_024
     expected = []
     for item, own in sets.items():
         others = [(-len(own & s) / len(own | s), name, len(own & s)) for name, s in sets.items() if name != item]
