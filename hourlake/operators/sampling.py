@@ -1,19 +1,27 @@
 """A random sample that comes out the same on every run."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.session import shuffle_partitions
+
 _DRAWS = 1 << 40
+_COPIES_PER_BLOCK = 10_000
 
 
-def repeatable_sample(rows: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
-    """Keep each row with chance `fraction`, decided by a hash of the seed and its `identity` columns.
+def repeatable_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row with chance `fraction`, by a hash of the seed, its values and its number among equal rows.
 
-    Unlike `DataFrame.sample`, the choice does not depend on how the input is split into tasks. Rows
-    with equal identities are kept or dropped together, so it should tell copies apart.
+    Unlike `DataFrame.sample`, the choice depends on the rows alone: not on their order, their files or how
+    they are split into tasks. Equal rows are counted before the shuffle, and a great many are numbered in
+    blocks that are spread over the cluster.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
-    return rows.where(F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(_DRAWS)) < int(fraction * _DRAWS))
+    counted = rows.groupBy(F.struct("*").alias("row")).agg(F.count("*").alias("copies"))
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_BLOCK))))
+    further = blocks.where("first > 1").repartition(shuffle_partitions(rows.sparkSession), "row", "first")
+    last = F.least(F.col("first") + (_COPIES_PER_BLOCK - 1), F.col("copies"))
+    copies = blocks.where("first = 1").union(further).select("row", F.explode(F.sequence("first", last)).alias("copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "row", "copy"), F.lit(_DRAWS))
+    return copies.where(draw < int(fraction * _DRAWS)).select("row.*")

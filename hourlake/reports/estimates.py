@@ -94,10 +94,10 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001)
     )
 
 
-def sampled_type_shares(events: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
+def sampled_type_shares(events: DataFrame, fraction: float, seed: int) -> DataFrame:
     """The type distribution of a repeatable sample, scaled up to all events."""
     sampled = F.col("sampled_events")
-    sample = repeatable_sample(events, fraction, seed, identity)
+    sample = repeatable_sample(events.select("event_id", "event_type"), fraction, seed)
     types = sample.groupBy("event_type").agg(F.count("*").alias("sampled_events"))
     return types.withColumns(
         {

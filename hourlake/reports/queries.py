@@ -134,9 +134,8 @@ def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_type_shares(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """The type distribution of a repeatable sample. A row's place in its file tells its copies apart."""
-    events = read_events(spark, data_dir, "_metadata.file_name", "_metadata.row_index")
-    return estimates.sampled_type_shares(events, fraction, seed, identity=["event_id", "file_name", "row_index"])
+    """The type distribution of a sample that depends on the rows and the seed alone."""
+    return estimates.sampled_type_shares(read_events(spark, data_dir), fraction, seed)
 
 
 def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,8 @@ def test_the_sample_is_fair_to_copies_and_repeatable(spark, tmp_path):
     assert [estimated for _, _, estimated, _ in sample] == [10 * sampled for _, sampled, _, _ in sample]
     assert all(abs(sampled - 500) <= 3 + 1.5 * math.sqrt(5000) for _, sampled, _, _ in sample)
     assert sum(share for *_, share in sample) == pytest.approx(100)
-    assert tuples(queries.sampled_type_shares(spark, data_dir)) == sample
+    relaid = tmp_path / "relaid"
+    spark.read.parquet(f"{data_dir}/raw_events.parquet").repartition(3).write.parquet(f"{relaid}/raw_events.parquet")
+    assert tuples(queries.sampled_type_shares(spark, str(relaid))) == sample
     assert tuples(queries.sampled_type_shares(spark, data_dir, seed=1)) != sample
     assert tuples(queries.sampled_type_shares(spark, data_dir, fraction=1), "sampled_events") == [(5000,)] * 2
