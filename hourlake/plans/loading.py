@@ -24,6 +24,7 @@ _DAYS_PER_WRITE = 31
 LOADED = "loaded"
 NO_FILES = "no_files"
 OVER_BUDGET = "over_budget"
+UNREADABLE = "unreadable"
 
 
 @dataclass(frozen=True)
@@ -57,13 +58,14 @@ def good_rows(parsed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
+def parsed_once(lines: DataFrame, spread: bool = True) -> Iterator[DataFrame]:
     """Parse the lines of gzip files for several uses, keeping the text of malformed lines only.
 
-    A gzip file cannot be split and a day has just 24, so the lines are spread over the cluster
+    A gzip file cannot be split and a day has just 24, so the lines are `spread` over the cluster
     before the costly part. Blocks lost with an executor are parsed again from the lake.
     """
-    parsed = parse_lines(lines.hint("rebalance")).withColumn("line", F.when(is_malformed(), F.col("line")))
+    parsed = parse_lines(lines.hint("rebalance") if spread else lines)
+    parsed = parsed.withColumn("line", F.when(is_malformed(), F.col("line")))
     parsed.persist(StorageLevel.DISK_ONLY)
     try:
         yield parsed
@@ -74,9 +76,9 @@ def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
 def load_days(lake: Lake, table: RawTable, days: Sequence[date], budget: int = MALFORMED_LINE_BUDGET) -> list[DayLoad]:
     """Replace each day in the raw table with the well-formed lines of its landed files.
 
-    The budget is applied before anything is written, and a day without files or over budget does not
-    stop the others. Loading twice equals loading once. Up to a month of days share one scan and one
-    write, which bounds the executors' disk use and what a failure costs.
+    Files are verified and the budget is applied before anything is written. A day without files, with a
+    damaged one or over budget does not stop the others. Loading twice equals loading once. Up to a month
+    of days share one scan and one write, which bounds the executors' disk use and changes no outcome.
     """
     days = sorted(set(days))
     groups = (days[start : start + _DAYS_PER_WRITE] for start in range(0, len(days), _DAYS_PER_WRITE))
@@ -84,17 +86,24 @@ def load_days(lake: Lake, table: RawTable, days: Sequence[date], budget: int = M
 
 
 def _load_together(lake: Lake, table: RawTable, days: Sequence[date], budget: int) -> list[DayLoad]:
-    with parsed_once(lake.read_lines(days)) as parsed:
+    landed = lake.verify(days)
+    unreadable = {day.source_date: day.files for day in landed if not day.intact}
+    readable = {day.source_date: day.files for day in landed if day.intact}
+    # With a file for every core, the files themselves spread the work.
+    spread = sum(readable.values()) < lake.spark.sparkContext.defaultParallelism
+    with parsed_once(lake.read_lines(list(readable)), spread) as parsed:
         audits = {row.source_date: row for row in audit_lines(parsed, budget).collect()}
-        accepted = [day for day, audit in audits.items() if audit.within_budget]
+        accepted = [day for day in readable if day not in audits or audits[day].within_budget]
         if accepted:
             table.replace_source_days(good_rows(parsed), accepted)
 
     loads = []
     for day in days:
         audit = audits.get(day)
-        if audit is None:
-            loads.append(DayLoad(day, NO_FILES))
+        if day in unreadable:
+            loads.append(DayLoad(day, UNREADABLE, unreadable[day]))
+        elif audit is None:
+            loads.append(DayLoad(day, LOADED, readable[day]) if day in readable else DayLoad(day, NO_FILES))
         else:
             status = LOADED if audit.within_budget else OVER_BUDGET
             loads.append(DayLoad(day, status, audit.files, audit.bad_lines, audit.rows_loaded))

@@ -23,7 +23,7 @@ from hourlake.sources.warehouse import Warehouse
 
 
 class DayFailed(RuntimeError):
-    """A daily run's day had no files or too many malformed lines. No table was changed."""
+    """A daily run's day had no files, a damaged one or too many malformed lines. No table was changed."""
 
     def __init__(self, load: DayLoad):
         self.load = load

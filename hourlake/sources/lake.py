@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.functions.naming import FILE_SUFFIX, LAKE_PREFIX, day_of_lake_file, hour_of_lake_file
+from hourlake.functions.naming import FILE_SUFFIX, LAKE_PREFIX, day_of_lake_file, hour_of_lake_file, lake_path
 from hourlake.session import small_frame
 from hourlake.sources.dataset import TABLE_SCHEMAS
 from hourlake.sources.storage import Folder
-from hourlake.sources.transfer import list_batches
+from hourlake.sources.transfer import list_batches, split_listing, verify_batches
 
 # Only the 24 proper names are read. A stray such as `3.json.gz` would load its hour a second time.
 _HOURLY_FILES = "{[01][0-9],2[0-3]}" + FILE_SUFFIX
+# A listing of the whole lake is spread over its folders of this depth, `raw/YYYY/MM`.
+_MONTH_DEPTH = 3
 
 
 class Lake:
@@ -29,10 +31,29 @@ class Lake:
         Executors list the folders. Spark's `binaryFile` source would leave out empty and hidden
         objects, and those are the ones that an audit has to see.
         """
-        folders = [""] if days is None else [_day_folder(day) for day in sorted(set(days))]
-        rows = small_frame(self.spark, [(folder,) for folder in folders], "folder string")
+        if days is None:
+            folders = split_listing(self.root, _MONTH_DEPTH)
+        else:
+            folders = [(_day_folder(day), True) for day in sorted(set(days))]
+        rows = small_frame(self.spark, folders, "folder string, recursive boolean")
         return rows.mapInArrow(partial(list_batches, self.root), TABLE_SCHEMAS["lake_files"])
 
+    def hourly_objects(self) -> DataFrame:
+        """`source_date`, `source_hour`, `lake_path` and `size_bytes` of the objects that have an hour's proper name."""
+        path = F.col("lake_path")
+        hour = {"source_date": day_of_lake_file(path), "source_hour": hour_of_lake_file(path)}
+        is_proper = F.col("source_hour").between(0, 23) & (path == lake_path("source_date", "source_hour"))
+        return self.listing().withColumns(hour).where(is_proper).drop("created_at")
+
+    def verify(self, days: Sequence[date]) -> list[Row]:
+        """For each of the days that has files: `source_date`, how many `files`, and whether all are `intact`."""
+        hours = [(day, f"{_day_folder(day)}/{hour:02}{FILE_SUFFIX}") for hour in range(24) for day in days]
+        checked = small_frame(self.spark, hours, "source_date date, lake_path string").mapInArrow(
+            partial(verify_batches, self.root), "source_date date, lake_path string, intact boolean"
+        )
+        landed = checked.where(F.col("intact").isNotNull()).groupBy("source_date")
+        return landed.agg(F.count("*").alias("files"), F.bool_and("intact").alias("intact")).collect()
+
     def read_lines(self, days: Sequence[date]) -> DataFrame:
         """`source_date`, `source_hour` and `line` for every line that has landed for these days."""
         return self.read_files([_day_folder(day) for day in sorted(set(days)) if self._folder.has(_day_folder(day))])

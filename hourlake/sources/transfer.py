@@ -3,11 +3,14 @@
 This module travels with its tasks, so it uses nothing of the package at run time.
 """
 
-import shutil
+import hashlib
+import time
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 from contextlib import closing, suppress
 from dataclasses import dataclass
+from http.client import HTTPException
 from typing import BinaryIO, Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -22,6 +25,13 @@ ship_with_tasks(__name__)
 
 CHUNK_BYTES = 8 * 1024 * 1024
 
+# The seconds to wait before each further attempt at a download.
+RETRY_PAUSES = (2.0, 8.0)
+# The statuses under 500 that are worth another attempt: request timeout, too early, too many requests.
+_PASSING_STATUSES = (408, 425, 429)
+# Text can be a thousand times the size of its gzip bytes, so those are inflated in small steps.
+_GZIP_STEP_BYTES = 64 * 1024
+
 
 class Archive(Protocol):
     """Publishes one gzip file per hour."""
@@ -74,29 +84,57 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def copy_file(archive: Archive, file_name: str, files: fs.FileSystem, target: str) -> bool:
-    """Bring one file into the lake unchanged, and say whether it is there now.
+def copy_file(
+    archive: Archive, file_name: str, files: fs.FileSystem, target: str, pauses: Sequence[float] | None = None
+) -> bool:
+    """Bring one file into the lake unchanged, and say whether it is there now. One that is there is left alone."""
+    return files.get_file_info(target).is_file or download(archive, file_name, files, target, pauses)
+
 
-    The bytes go to a hidden name that is renamed once they are complete, so a lost executor or a
-    broken connection never leaves something that a later run would take as landed. A file that an
-    earlier attempt finished is left alone.
+def download(
+    archive: Archive,
+    file_name: str,
+    files: fs.FileSystem,
+    target: str,
+    pauses: Sequence[float] | None = None,
+    sha256: str | None = None,
+) -> bool:
+    """Put the archive's file in place of `target`, and say whether it was offered.
+
+    An error that may pass, such as a 503, a broken connection or a wrong checksum, is followed by a pause
+    and another attempt for each of `pauses`. Then it is raised.
     """
-    if files.get_file_info(target).is_file:
-        return True
+    for pause in RETRY_PAUSES if pauses is None else pauses:
+        try:
+            return _download_once(archive, file_name, files, target, sha256)
+        except (OSError, HTTPException) as error:
+            is_refusal = isinstance(error, HTTPError) and error.code < 500 and error.code not in _PASSING_STATUSES
+            if is_refusal or isinstance(error, PermissionError):
+                raise
+        time.sleep(pause)
+    return _download_once(archive, file_name, files, target, sha256)
+
+
+def _download_once(archive: Archive, file_name: str, files: fs.FileSystem, target: str, sha256: str | None) -> bool:
+    """Write to a hidden name and rename it when complete, so that no stop leaves part of a file in its place."""
     try:
         source, expected_bytes = archive.open(file_name)
     except FileNotFoundError:
         return False
     folder = target.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    draft, digest = f"{folder}/.{uuid.uuid4().hex}.part", hashlib.sha256()
     try:
         with closing(source):
             files.create_dir(folder)
             with files.open_output_stream(draft, compression=None) as sink:
-                shutil.copyfileobj(source, sink, CHUNK_BYTES)
+                while chunk := source.read(CHUNK_BYTES):
+                    sink.write(chunk)
+                    digest.update(chunk if sha256 else b"")
                 copied_bytes = sink.tell()
         if expected_bytes not in (None, copied_bytes):
             raise OSError(f"{file_name} ended after {copied_bytes} of {expected_bytes} bytes")
+        if sha256 not in (None, digest.hexdigest()):
+            raise OSError(f"{file_name} does not have its listed checksum")
         files.move(draft, target)
     except BaseException:
         with suppress(OSError):
@@ -105,6 +143,63 @@ def copy_file(archive: Archive, file_name: str, files: fs.FileSystem, target: st
     return True
 
 
+def _chunks(files: fs.FileSystem, path: str, size: int) -> Iterator[bytes]:
+    with files.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(size):
+            yield chunk
+
+
+def is_intact(files: fs.FileSystem, path: str) -> bool:
+    """Whether a file is one or more whole gzip members with correct checksums, and nothing else."""
+    member = None
+    try:
+        for chunk in _chunks(files, path, _GZIP_STEP_BYTES):
+            while chunk:
+                member = zlib.decompressobj(16 + zlib.MAX_WBITS) if member is None or member.eof else member
+                member.decompress(chunk)
+                chunk = member.unused_data
+    except zlib.error:
+        return False
+    return member is not None and member.eof
+
+
+def verify_batches(lake_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add whether each row's `lake_path` is `intact`; null if there is no such object."""
+    files, root = file_system(lake_root)
+    for batch in batches:
+        infos = files.get_file_info([f"{root}/{path}" for path in batch["lake_path"].to_pylist()])
+        intact = [is_intact(files, info.path) if info.is_file else None for info in infos]
+        yield batch.append_column("intact", pa.array(intact, pa.bool_()))
+
+
+def checksum_batches(lake_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the `found_sha256` of the `lake_path` of each row that is `comparable`."""
+    files, root = file_system(lake_root)
+
+    def checksum(path: str) -> str:
+        digest = hashlib.sha256()
+        for chunk in _chunks(files, f"{root}/{path}", CHUNK_BYTES):
+            digest.update(chunk)
+        return digest.hexdigest()
+
+    for batch in batches:
+        sums = [checksum(row["lake_path"]) if row["comparable"] else None for row in batch.to_pylist()]
+        yield batch.append_column("found_sha256", pa.array(sums, pa.string()))
+
+
+def refetch_batches(
+    archive: Archive, lake_root: str, pauses: Sequence[float], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row's `lake_path` by the archive's `file_name`, if that has the listed `sha256`."""
+    files, root = file_system(lake_root)
+    for batch in batches:
+        repaired = [
+            download(archive, row["file_name"], files, f"{root}/{row['lake_path']}", pauses, row["sha256"])
+            for row in batch.to_pylist()
+        ]
+        yield pa.record_batch({"lake_path": batch["lake_path"], "repaired": pa.array(repaired, pa.bool_())})
+
+
 def copy_batches(archive: Archive, lake_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copy each row's `file_name` to its `lake_path`, and add whether it is `landed`."""
     files, root = file_system(lake_root)
@@ -114,12 +209,24 @@ def copy_batches(archive: Archive, lake_root: str, batches: Iterator[pa.RecordBa
         yield batch.append_column("landed", pa.array(landed, pa.bool_()))
 
 
+def split_listing(lake_root: str, depth: int) -> list[tuple[str, bool]]:
+    """Folders to list, each with whether to descend into it, that together cover the lake once."""
+    files, root = file_system(lake_root)
+    shallow, level = [], [""]
+    for _ in range(depth):
+        shallow += level
+        selectors = (fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True) for folder in level)
+        infos = (info for selector in selectors for info in files.get_file_info(selector))
+        level = [info.path[len(root) + 1 :] for info in infos if info.type == fs.FileType.Directory]
+    return [(folder, False) for folder in shallow] + [(folder, True) for folder in level]
+
+
 def list_batches(lake_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Describe every object below each row's `folder`, empty and hidden ones included."""
+    """Describe the objects in each row's `folder`, and below it if `recursive`; empty and hidden ones too."""
     files, root = file_system(lake_root)
     for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True, recursive=True)
+        for folder, recursive in zip(batch["folder"].to_pylist(), batch["recursive"].to_pylist(), strict=True):
+            selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
             found = [info for info in files.get_file_info(selector) if info.is_file]
             yield pa.record_batch(
                 {

@@ -62,16 +62,33 @@ class Response(io.BytesIO):
         self.headers = {"Content-Length": str(announced)}
 
 
-def fetch(monkeypatch, tmp_path, answer) -> bool:
+def fetch(monkeypatch, tmp_path, *answers, pauses=()) -> bool:
+    """Download with an opener that gives these answers in turn, and fails the test if asked for more."""
+    remaining = list(answers)
+
     def urlopen(url, timeout):
         assert url == "https://archive.example/hour.json.gz"
-        if isinstance(answer, int):
+        if isinstance(answer := remaining.pop(0), int):
             raise HTTPError(url, answer, "made up", {}, None)
         return answer
 
     monkeypatch.setattr(transfer, "urlopen", urlopen)
     archive = WebArchive("https://archive.example/")
-    return copy_file(archive, "hour.json.gz", fs.LocalFileSystem(), f"{tmp_path}/00.json.gz")
+    return copy_file(archive, "hour.json.gz", fs.LocalFileSystem(), f"{tmp_path}/00.json.gz", pauses)
+
+
+def test_passing_errors_are_retried_after_a_pause(monkeypatch, tmp_path):
+    slept = []
+    monkeypatch.setattr(transfer.time, "sleep", slept.append)
+    assert fetch(monkeypatch, tmp_path, 503, Response(b"cut", 5), Response(b"bytes", 5), pauses=None)
+    assert slept == list(transfer.RETRY_PAUSES)
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"00.json.gz": b"bytes"}
+
+
+@pytest.mark.parametrize("answers", [(503, 429, 500), (403,)])
+def test_a_lasting_error_or_a_refusal_fails(monkeypatch, tmp_path, answers):
+    with pytest.raises(HTTPError, match=str(answers[-1])):
+        fetch(monkeypatch, tmp_path, *answers, pauses=(0, 0))
 
 
 def test_a_download_lands_whole(monkeypatch, tmp_path):
@@ -107,3 +124,12 @@ def test_objects_expire_by_their_own_age(lake, tmp_path):
         ("raw/2020/01/01/02.json.gz", 91),
     ]
     assert lake.listing().count() == 3
+
+
+def test_the_listing_covers_every_depth_once(lake, tmp_path):
+    paths = ["top", "raw/.hidden", "raw/2026/03/note", "raw/2026/03/01/00.json.gz", "raw/2026/04/01/deep/er"]
+    for path in paths:
+        (tmp_path / "lake" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "lake" / path).touch()
+    assert tuples(lake.listing(), "lake_path") == sorted(zip(paths))
+    assert tuples(lake.hourly_objects(), "source_date", "source_hour") == [(DAY, 0)]

@@ -6,7 +6,7 @@ import pytest
 
 from hourlake.functions.time import days_between
 from hourlake.plans.audits import quarantine_bad_lines
-from hourlake.plans.loading import LOADED, NO_FILES, OVER_BUDGET, DayLoad, load_day, load_days
+from hourlake.plans.loading import LOADED, NO_FILES, OVER_BUDGET, UNREADABLE, DayLoad, load_day, load_days
 from tests.support import event_line, put_in_lake, reopened, tuples
 
 FIRST, SECOND, THIRD = (date(2026, 3, day) for day in (1, 2, 3))
@@ -71,15 +71,21 @@ def test_a_range_longer_than_one_write(lake, warehouse, put):
     assert sum(load.rows_loaded for load in loads) == warehouse.raw_table().read().count() == 3
 
 
-def test_a_cut_off_file_fails_the_load_and_changes_nothing(lake, warehouse, put):
-    table = warehouse.raw_table()
-    put(FIRST, 0, [event_line("a")])
-    load_day(lake, table, FIRST)
-    damaged = put(FIRST, 1, [event_line(str(number)) for number in range(500)])
+def test_a_cut_off_file_fails_its_own_day_alone(lake, warehouse, put):
+    tables = together, one_by_one = warehouse.raw_table(), warehouse.raw_table(name="one_by_one")
+    put(SECOND, 0, [event_line("earlier")])
+    for table in tables:
+        load_day(lake, table, SECOND)
+    damaged = put(SECOND, 1, [event_line(str(number)) for number in range(500)])
     damaged.write_bytes(damaged.read_bytes()[:-200])
-    with pytest.raises(Exception, match="01.json.gz"):
-        load_day(lake, table, FIRST)
-    assert stored(table) == [("a", FIRST, FIRST)]
+    for day in (FIRST, THIRD):
+        put(day, 0, [event_line("sound")])
+
+    loads = load_days(lake, together, [FIRST, SECOND, THIRD])
+    assert [(load.status, load.files) for load in loads] == [(LOADED, 1), (UNREADABLE, 2), (LOADED, 1)]
+    assert [load_day(lake, one_by_one, day) for day in (FIRST, SECOND, THIRD)] == loads
+    expected = [("earlier", SECOND, FIRST), ("sound", FIRST, FIRST), ("sound", THIRD, FIRST)]
+    assert stored(together) == stored(one_by_one) == expected
 
 
 def test_the_quarantine_follows_the_files(lake, warehouse, put):
