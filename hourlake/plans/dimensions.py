@@ -5,43 +5,46 @@ from pyspark.sql import functions as F
 
 from hourlake.operators.history import value_runs
 from hourlake.operators.skew import HotKeys
+from hourlake.session import checkpoint
+from hourlake.sources.keyed import KeyedTable
 from hourlake.sources.tables import SnapshotTable
 from hourlake.sources.warehouse import MARTS, STATE, Warehouse
 
+_ACTIVITY = "first_seen timestamp, last_seen timestamp, events bigint"
+_LOGIN_COLUMNS = f"actor_id bigint, actor_login string, {_ACTIVITY}"
+_ACTOR_COLUMNS = f"actor_id bigint, current_login string, login_count bigint, {_ACTIVITY}"
 
-def apply_to_actor_dimension(warehouse: Warehouse, batch: DataFrame, batch_id: str) -> SnapshotTable:
+
+def apply_to_actor_dimension(warehouse: Warehouse, batch: DataFrame, batch_id: str) -> KeyedTable:
     """Upsert a batch of events into the table with one row per account, at most once.
 
     Beside it lies a table with a row per account and login. That keeps the number of logins exact,
     and lets the time of each login's latest use decide the current one, in whatever order events
-    arrive. Each table records the batch as it commits, so a rerun does only what is left.
+    arrive. Both are bucketed by account: only the batch's accounts are regrouped, and only their buckets
+    are rewritten. Each table records the batch as it commits, so a rerun does only what is left.
     """
-    logins = warehouse.snapshot(STATE, "actor_logins")
-    if batch_id not in logins.applied_batches():
-        uses = batch.where(F.col("actor_id").isNotNull()).select(
-            "actor_id",
-            "actor_login",
-            F.col("created_at").alias("first_seen"),
-            F.col("created_at").alias("last_seen"),
-            F.lit(1).cast("long").alias("events"),
-            F.lit(len(logins.applied_batches())).alias("last_batch"),
-        )
-        logins.replace(logins.with_stored(uses).groupBy("actor_id", "actor_login").agg(*_activity()), batch_id)
+    logins = warehouse.bucketed(STATE, "actor_logins", _LOGIN_COLUMNS, ["actor_id"])
+    actors = warehouse.bucketed(MARTS, "actors", _ACTOR_COLUMNS, ["actor_id"])
+    if actors.table.has_applied(batch_id):
+        return actors
+    uses = batch.where(F.col("actor_id").isNotNull()).select(
+        "actor_id",
+        "actor_login",
+        F.col("created_at").alias("first_seen"),
+        F.col("created_at").alias("last_seen"),
+        F.lit(1).cast("long").alias("events"),
+    )
+    uses = checkpoint(uses.groupBy("actor_id", "actor_login").agg(*_activity()))
+    is_counted = logins.table.has_applied(batch_id)
+    totals = logins.rows_for(uses.select("actor_id"))
+    if not is_counted:
+        totals = logins.upsert(totals.unionByName(uses).groupBy("actor_id", "actor_login").agg(*_activity()), batch_id)
 
-    actors = warehouse.snapshot(MARTS, "actors")
-    if batch_id not in actors.applied_batches():
-        latest_use = F.max(F.when(F.col("actor_login").isNotNull(), F.struct("last_seen", "actor_login")))
-        accounts = (
-            logins.read()
-            .groupBy("actor_id")
-            .agg(
-                latest_use["actor_login"].alias("current_login"),
-                F.count("actor_login").alias("login_count"),
-                *_activity(),
-            )
-        )
-        changed = accounts.where(F.col("last_batch") >= len(actors.applied_batches())).drop("last_batch")
-        actors.upsert(changed, ["actor_id"], batch_id)
+    latest_use = F.max(F.when(F.col("actor_login").isNotNull(), F.struct("last_seen", "actor_login")))
+    accounts = totals.groupBy("actor_id").agg(
+        latest_use["actor_login"].alias("current_login"), F.count("actor_login").alias("login_count"), *_activity()
+    )
+    actors.upsert(accounts, batch_id)
     return actors
 
 
@@ -50,7 +53,6 @@ def _activity() -> list[Column]:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("events").alias("events"),
-        F.max("last_batch").alias("last_batch"),
     ]
 
 

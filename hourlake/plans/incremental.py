@@ -1,9 +1,11 @@
 """Bring the marts up to date after a load without rebuilding them. The results equal a full rebuild."""
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Collection, Sequence
+from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.plans.marts import DAILY, daily_counts, with_rolling_mean, with_share_of_total
@@ -17,16 +19,32 @@ def touched_dates(events: DataFrame) -> list[date]:
     return sorted(row.event_date for row in events.select("event_date").distinct().collect())
 
 
+def on_dates(events: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The events of some dates. Each run of days is also stated as a range of times, which any scan can use."""
+    dates, one_day = set(dates), timedelta(days=1)
+    firsts = sorted(day for day in dates if day == date.min or day - one_day not in dates)
+    lasts = sorted(day for day in dates if day == date.max or day + one_day not in dates)
+    in_runs = (
+        F.col("created_at").between(_instant(first, time.min), _instant(last, time.max))
+        for first, last in zip(firsts, lasts, strict=True)
+    )
+    return events.where(F.col("event_date").isin(sorted(dates)) & reduce(or_, in_runs, F.lit(False)))
+
+
+def _instant(day: date, clock: time) -> Column:
+    return F.lit(datetime.combine(day, clock, UTC).isoformat()).cast("timestamp")
+
+
 def refresh_daily_mart(warehouse: Warehouse, events: DataFrame, dates: Collection[date]) -> SnapshotTable:
     """Recount `dates` from all `events`, keep the other stored rows, and correct every rolling mean.
 
-    Over the staging view this reads only those dates' partitions. When a load replaced rows, pass
+    This reads only those dates' partitions or row groups. When a load replaced rows, pass
     the dates of the old rows too; a date that has no events left loses its row. Nothing is added to
     stored counts, so a repeat changes nothing.
     """
     mart = warehouse.mart(DAILY.name)
     is_touched = F.col("event_date").isin(list(dates))
-    counts = daily_counts(events.where(is_touched))
+    counts = daily_counts(on_dates(events, dates))
     if mart.exists():
         counts = counts.unionByName(mart.read().where(~is_touched).select(*counts.columns))
     mart.replace(with_rolling_mean(counts))
@@ -44,17 +62,9 @@ def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str)
     applied = summary.applied_batches()
     if batch_id in applied:
         return summary
-    number = len(applied)
-
-    seen = members(batch, ["event_type"]).where(F.col("member").isNotNull()).distinct()
-    numbered = seen.withColumn("batch", F.lit(number))
-    known = warehouse.partitioned(STATE, "type_members", numbered.schema, ["batch"], cluster_by=["event_type"])
-    newcomers = numbered.join(known.read().where(F.col("batch") < number), seen.columns, "left_anti")
-    known.replace(newcomers, {f"batch={number}"}.intersection(known.partitions()))
-
+    seen = members(batch, ["event_type"]).where(F.col("member").isNotNull())
     reach = (
-        known.read()
-        .where(F.col("batch") == number)
+        _newcomers(warehouse, "type_members", seen, len(applied), ["event_type"])
         .groupBy("event_type")
         .agg(unique_actors().alias("unique_actors"), unique_repos().alias("unique_repos"))
     )
@@ -77,3 +87,26 @@ def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str)
     columns = [*totals.columns[:-2], "pct_of_total", *totals.columns[-2:]]
     summary.replace(with_share_of_total(totals).select(*columns), batch_id)
     return summary
+
+
+def apply_to_hourly_activity(warehouse: Warehouse, batch: DataFrame, batch_id: str) -> SnapshotTable:
+    """The same for the running heatmap, whose state is the set of logins seen in each cell."""
+    heatmap, cell = warehouse.mart("running_hourly_activity"), ["event_hour", "event_day_of_week"]
+    applied = heatmap.applied_batches()
+    if batch_id not in applied:
+        seen = batch.select(*cell, "actor_login").dropna()
+        newcomers = _newcomers(warehouse, "cell_logins", seen, len(applied), cell)
+        volume = batch.groupBy(*cell).agg(F.count("*").alias("total_events"))
+        reach = newcomers.groupBy(*cell).agg(F.count("*").alias("unique_actors"))
+        rows = heatmap.with_stored(volume.join(reach, cell, "left").fillna(0))
+        heatmap.replace(rows.groupBy(*cell).sum("total_events", "unique_actors").toDF(*rows.columns), batch_id)
+    return heatmap
+
+
+def _newcomers(warehouse: Warehouse, name: str, seen: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
+    """Store as the partition of batch `number` the rows of `seen` that no earlier batch had, and return them."""
+    numbered = seen.distinct().withColumn("batch", F.lit(number))
+    known = warehouse.partitioned(STATE, name, numbered.schema, ["batch"], cluster_by=keys)
+    newcomers = numbered.join(known.read().where(F.col("batch") < number), seen.columns, "left_anti")
+    known.replace(newcomers, {f"batch={number}"}.intersection(known.partitions()))
+    return known.read().where(F.col("batch") == number)

@@ -47,15 +47,22 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return good_rows(top_per_group(delivered, ["id"], newest_first, 1))
 
 
+def stored_matches(table: RawTable, ids: DataFrame) -> DataFrame:
+    """Each of `ids` that the table holds, with its partitions. Only the matches are aggregated."""
+    # Both sides come straight from storage, so adaptive execution can split a much-repeated id.
+    return table.read().select("id", *table.partition_by).join(ids, "id", "left_semi").distinct()
+
+
 def merge_events(table: RawTable, changes: DataFrame) -> DataFrame:
     """Upsert raw rows with unique ids, and return each `id` with its `origin`: 'updated' or 'inserted'.
 
     A change replaces every stored row of its id, on whichever day. The ids alone are scanned to find
     those days, and only partitions that gain or lose a row are rewritten.
     """
+    table.recover()
     changes = checkpoint(with_event_date(changes))
     changed_ids = changes.select("id")
-    matches = checkpoint(table.read().select("id", *table.partition_by).distinct().join(changed_ids, "id", "left_semi"))
+    matches = checkpoint(stored_matches(table, changed_ids))
     touched = table.partitions_of(matches.unionByName(changes.select(*matches.columns)))
     if touched:
         kept = lookup_join(table.read(touched), changed_ids, ["id"], "left_anti")
@@ -70,6 +77,7 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     No row changes, and sound partitions are not read. Returns the partition columns with
     `files_before`.
     """
+    table.recover()
     sizes = checkpoint(
         table.files()
         .groupBy(*table.partition_by, "partition")

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from hourlake.functions.time import utc_date
 from hourlake.schema import RAW_SCHEMA
@@ -18,18 +18,15 @@ class RawTable(PartitionedTable):
     An hourly file also holds late rows of other days, so the event day alone cannot tell which rows
     a repeated load has to replace. `load_key` can:
 
-    - "source_date" for daily loads, where a day is replaced whole;
-    - "batch_id" for streaming loads, where a micro-batch may be replayed;
+    - "source_date" for daily and streaming loads, where a day is replaced whole;
     - None for a table that is only appended to, merged into and compacted.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, load_key: str | None = "source_date"):
-        if load_key not in ("source_date", "batch_id", None):
+        if load_key not in ("source_date", None):
             raise ValueError(f"Unknown load key {load_key!r}")
         self.load_key = load_key
         fields = [*RAW_SCHEMA, StructField("event_date", DateType())]
-        if load_key == "batch_id":
-            fields.append(StructField("batch_id", LongType()))
         partition_by = ["event_date", load_key] if load_key else ["event_date"]
         super().__init__(spark, name, location, StructType(fields), partition_by, cluster_by=["type"])
 
@@ -40,10 +37,16 @@ class RawTable(PartitionedTable):
         """Make `events` the only rows that were loaded from `days`, whichever event days they fall on."""
         if self.load_key != "source_date":
             raise ValueError(f"{self.name} is not partitioned by source_date")
+        self.recover()
         folders = {f"source_date={day.isoformat()}" for day in days}
         earlier = [name for name in self.partitions() if name.split("/")[-1] in folders]
         self.replace(with_event_date(events.where(F.col("source_date").isin(list(days)))), earlier)
 
+    def last_source_day(self) -> date | None:
+        """The latest day that the table has rows from, by its partitions alone."""
+        days = (name.partition("/source_date=")[2] for name in self.partitions())
+        return max((date.fromisoformat(day) for day in days if day[:1].isdigit()), default=None)
+
     def scan(self, event_type: str, first_day: date, last_day: date) -> DataFrame:
         """One type's rows on a range of days. Other days are not listed, and other types' pages are skipped."""
         in_range = F.col("event_date").between(first_day, last_day)

@@ -47,9 +47,23 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self._files.mkdirs(self._child(name).getParent())
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"Could not write {self.uri}/{name}")
 
+    def settle(self, name: str, text: str) -> str:
+        """The text of a file, which becomes `text` if there is none yet."""
+        if not self.has(name):
+            self.write_text(name, text)
+        return self.read_text(name)
+
+    def move_files(self, target: "Folder") -> None:
+        """Move the visible files into `target`. Repeating this after a stop moves those that are left."""
+        self._files.mkdirs(target._path)
+        for name in self.names():
+            if not name.startswith(("_", ".")) and not self._files.rename(self._child(name), target._child(name)):
+                raise OSError(f"Could not move {self.uri}/{name}")
+
 
 class WorkFolder(Folder):
     """A folder that this run creates under a fresh name, and may therefore remove again."""

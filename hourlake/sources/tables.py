@@ -7,7 +7,7 @@ picks them up by opening them again. Each table expects one writer at a time.
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +145,8 @@ class PartitionedTable:
 
     Opening it declares it if it is absent and keeps whatever it holds. Partitions are known by their
     folder names, such as `event_date=2026-01-07`; their columns are dates or integers.
+
+    Opening and reading write nothing. Every write first finishes what a stopped one left in the journal.
     """
 
     def __init__(
@@ -162,13 +164,11 @@ class PartitionedTable:
         self.cluster_by = tuple(cluster_by)
         data_fields = [field for field in schema if field.name not in self.partition_by]
         self.schema = StructType([*data_fields, *(schema[column] for column in self.partition_by)])
-        self._folder = Folder(spark, location)
-        self._journal = Folder(spark, f"{self._folder.uri}/_journal")
+        self.folder = Folder(spark, location)
+        self._journal = Folder(spark, f"{self.folder.uri}/_journal")
         self._declare()
-        self._finish_stopped_rewrites()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        self._finish_stopped_rewrites()
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self.partition_name().isin(list(partitions)))
 
@@ -186,7 +186,7 @@ class PartitionedTable:
 
     def files(self) -> DataFrame:
         """The partition columns, `partition` and `size_bytes` of each data file, from the listing alone."""
-        folders = [f"{self._folder.uri}/{name}" for name in self.partitions()]
+        folders = [f"{self.folder.uri}/{name}" for name in self.partitions()]
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
         values = (
             F.regexp_extract("path", f".*/{column}=([^/]*)/", 1).try_cast(self.schema[column].dataType).alias(column)
@@ -196,12 +196,26 @@ class PartitionedTable:
         return files.withColumn("partition", self.partition_name())
 
     def append(self, rows: DataFrame) -> None:
-        self._finish_stopped_rewrites()
+        self.recover()
         self._insert(rows, overwrite=False)
 
+    def append_once(self, rows: DataFrame, batch_id: str) -> None:
+        """Append `rows` unless this batch has been. Their files are written to the journal, then moved in."""
+        if self.has_applied(batch_id):
+            return
+        entry = WorkFolder(self.spark, self._journal.uri, "append")
+        self._arranged(rows).write.partitionBy(*self.partition_by).parquet(f"{entry.uri}/rows")
+        written = self.spark.read.schema(self.schema).parquet(f"{entry.uri}/rows")
+        self._commit(entry, {"appended": self.partitions_of(written), "batch_id": batch_id})
+
+    def has_applied(self, batch_id: str) -> bool:
+        """Whether a write with this id has happened. Only the table's writer may ask."""
+        self.recover()
+        return self.folder.has(_batch_marker(batch_id))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. The old files stay until all new ones are written."""
-        self._finish_stopped_rewrites()
+        self.recover()
         self._insert(rows, overwrite=True)
 
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -213,52 +227,73 @@ class PartitionedTable:
         self._clear_unwritten(rows, partitions)
 
     def rewrite(
-        self, rows: DataFrame, partitions: Collection[str], file_counts: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        file_counts: Mapping[str, int] | None = None,
+        batch_id: str | None = None,
     ) -> None:
         """Replace `partitions` with rows computed from them, in at most `file_counts` files each.
 
         Spark swaps partitions one by one, and a stop during the swap could lose the only copy of
-        their rows. So the rows are first saved to a journal, from which the next use of the table
-        finishes the work.
+        their rows. So the rows are first saved to a journal, from which the next writer finishes the
+        work. Call `recover` before reading the rows that are to be rewritten.
         """
         entry = WorkFolder(self.spark, self._journal.uri, "rewrite")
         rows.select(*self.schema.names).write.parquet(f"{entry.uri}/rows")
-        entry.write_text("_PLAN", json.dumps({"partitions": sorted(partitions), "file_counts": file_counts}))
-        self._apply(entry)
-        entry.discard()
+        self._commit(entry, {"partitions": sorted(partitions), "file_counts": file_counts, "batch_id": batch_id})
+
+    def recover(self) -> None:
+        """Finish any write that stopped after its plan was saved. Only the table's writer may call this."""
+        for name in self._journal.names():
+            entry = Folder(self.spark, f"{self._journal.uri}/{name}")
+            if entry.has("_PLAN") and not entry.has("_APPLIED"):
+                self._apply(entry)
 
     def _declare(self) -> None:
         if _describe_own(self.spark, self.name, self._is_declared_as_here):
             return
-        has_files = self._folder.exists()
+        has_files = self.folder.exists()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns_ddl(self.schema)}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self.partition_by)}) "
-            f"LOCATION {sql_string(self._folder.uri)}"
+            f"LOCATION {sql_string(self.folder.uri)}"
         )
         if has_files:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _is_declared_as_here(self, entry: dict) -> bool:
         return (
-            entry["location"] == self._folder.uri
+            entry["location"] == self.folder.uri
             and tuple(entry.get("partition_columns", ())) == self.partition_by
             and entry.get("storage_properties", {}).get("partitionOverwriteMode") == "dynamic"
         )
 
-    def _finish_stopped_rewrites(self) -> None:
-        for name in self._journal.names():
-            entry = Folder(self.spark, f"{self._journal.uri}/{name}")
-            if entry.has("_PLAN") and not entry.has("_APPLIED"):
-                self._apply(entry)
+    def _commit(self, entry: WorkFolder, plan: dict) -> None:
+        entry.write_text("_PLAN", json.dumps(plan))
+        self._apply(entry)
+        entry.discard()
 
     def _apply(self, entry: Folder) -> None:
         plan = json.loads(entry.read_text("_PLAN"))
-        rows = self.spark.read.schema(self.schema).parquet(f"{entry.uri}/rows")
-        self._insert(rows, overwrite=True, file_counts=plan["file_counts"])
-        self._clear_unwritten(rows, plan["partitions"])
+        if "appended" in plan:
+            self._move_in(f"{entry.uri}/rows", plan["appended"])
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(f"{entry.uri}/rows")
+            self._insert(rows, overwrite=True, file_counts=plan["file_counts"])
+            self._clear_unwritten(rows, plan["partitions"])
+        if plan.get("batch_id") is not None:
+            self.folder.settle(_batch_marker(plan["batch_id"]), "")
         entry.write_text("_APPLIED", "")
 
+    def _move_in(self, source: str, partitions: Collection[str]) -> None:
+        for name in partitions:
+            Folder(self.spark, f"{source}/{name}").move_files(Folder(self.spark, f"{self.folder.uri}/{name}"))
+        if partitions:
+            specs = " ".join(f"PARTITION ({_partition_spec(name)})" for name in partitions)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.name)
+
     def _insert(self, rows: DataFrame, overwrite: bool, file_counts: Mapping[str, int] | None = None) -> None:
         self._arranged(rows, file_counts).write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a copy of the session, which would leave ours with old files.
@@ -284,7 +319,15 @@ class PartitionedTable:
             return
         nothing = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
         for name in set(partitions) - set(self.partitions_of(rows)):
-            pairs = (part.split("=") for part in name.split("/"))
-            spec = ", ".join(f"{key} = {'NULL' if value == NULL_PARTITION else repr(value)}" for key, value in pairs)
+            spec = _partition_spec(name)
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
+
+
+def _partition_spec(name: str) -> str:
+    pairs = (part.split("=") for part in name.split("/"))
+    return ", ".join(f"{key} = {'NULL' if value == NULL_PARTITION else repr(value)}" for key, value in pairs)
+
+
+def _batch_marker(batch_id: str) -> str:
+    return f"_batches/{quote(batch_id, safe='')}.applied"

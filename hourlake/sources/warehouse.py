@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from hourlake.schema import RAW_SCHEMA
 from hourlake.session import shared_folder, unique_name
+from hourlake.sources.keyed import KeyedTable
 from hourlake.sources.raw import RawTable
 from hourlake.sources.storage import Folder
 from hourlake.sources.tables import PartitionedTable, SnapshotTable, columns_ddl, sql_string
@@ -78,6 +79,11 @@ class Warehouse:
         table, location = self.relation(layer, name), self.location(layer, name)
         return PartitionedTable(self.spark, table, location, schema, partition_by, cluster_by)
 
+    def bucketed(self, layer: str, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
+        """A table that is upserted by key, partitioned by a hash of the first one."""
+        schema = StructType.fromDDL(f"{columns}, bucket int")
+        return KeyedTable.bucketed(self.partitioned(layer, name, schema, ["bucket"], cluster_by=keys), keys)
+
     def stream_progress(self, name: str) -> str:
         """Where a streaming job keeps its offsets and state."""
         return f"{self.root}/streams/{name}"

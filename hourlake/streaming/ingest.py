@@ -1,5 +1,8 @@
 """Streams that append: loading hourly files as they land, and passing each event id on once."""
 
+from collections.abc import Callable
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from hourlake.plans.loading import good_rows, parsed_once
 from hourlake.plans.staging import is_event, stage
+from hourlake.session import unique_name
 from hourlake.sources.lake import Lake
 from hourlake.sources.lines import is_malformed
-from hourlake.sources.raw import RawTable, with_event_date
+from hourlake.sources.raw import with_event_date
+from hourlake.sources.storage import Folder
 from hourlake.sources.tables import PartitionedTable
 from hourlake.sources.warehouse import RAW, STAGING, Warehouse
 from hourlake.streaming.distinct import first_seen
@@ -18,38 +23,51 @@ from hourlake.streaming.runner import resumable
 FIRST_SEEN_EVENTS = "first_seen_events"
 
 
-def streamed_raw_table(warehouse: Warehouse) -> RawTable:
-    return warehouse.raw_table(load_key="batch_id", name="streamed_events")
-
-
 def streamed_quarantine(warehouse: Warehouse) -> PartitionedTable:
     schema = StructType.fromDDL("source_date date, source_hour int, line string, reason string, batch_id bigint")
     return warehouse.partitioned(RAW, "streamed_quarantine", schema, ["batch_id"], cluster_by=["source_date"])
 
 
-def load_lines(lake: Lake, warehouse: Warehouse, files_per_batch: int = 24, every: str | None = None) -> StreamingQuery:
-    """Load hourly files as they land: well-formed lines to a raw table, malformed ones to a quarantine.
-
-    Each batch owns its partitions in both tables. A batch that is replayed after a stop overwrites
-    them with the same rows, so no line is stored twice and none is lost.
+def load_lines(
+    lake: Lake,
+    warehouse: Warehouse,
+    files_per_batch: int = 24,
+    every: str | None = None,
+    first_day: date | None = None,
+    follow: Callable[[DataFrame, str], None] | None = None,
+) -> StreamingQuery:
+    """Load hourly files as they land: well-formed lines to the raw table, malformed ones to a quarantine.
+
+    It is the table that the daily job fills. The stream takes the files from `first_day` on: by default, the
+    day after the last that the table held at its first start. A batch is appended at most once and owns its
+    partition of the quarantine, so a replay after a stop stores no line twice and loses none. `follow` then
+    gets the batch's raw rows and its id.
     """
-    table, quarantine = streamed_raw_table(warehouse), streamed_quarantine(warehouse)
-
-    def store(lines: DataFrame, batch_id: int) -> None:
-        batch = F.lit(batch_id).cast("long")
+    table, quarantine = warehouse.raw_table(), streamed_quarantine(warehouse)
+    progress = Folder(warehouse.spark, warehouse.stream_progress("load_lines"))
+    after_history = last_day + timedelta(days=1) if (last_day := table.last_source_day()) else date.min
+    first_day = first_day or date.fromisoformat(progress.settle("_FIRST_DAY", after_history.isoformat()))
+    # Batch numbers start again if the progress is reset, so they are only unique together with this name.
+    stream_name = progress.settle("_NAME", unique_name("stream"))
+
+    def store(lines: DataFrame, number: int) -> None:
         with parsed_once(lines) as parsed:
-            table.overwrite(with_event_date(good_rows(parsed)).withColumn("batch_id", batch))
+            rows, batch_id = with_event_date(good_rows(parsed)), f"{stream_name}_{number}"
+            table.append_once(rows, batch_id)
             rejected = parsed.where(is_malformed()).withColumnRenamed("verdict", "reason")
-            quarantine.overwrite(rejected.withColumn("batch_id", batch))
+            quarantine.overwrite(rejected.withColumn("batch_id", F.lit(number).cast("long")))
+            if follow:
+                follow(rows, batch_id)
 
-    with resumable(lake.stream_lines(files_per_batch), warehouse, "load_lines", every) as writer:
+    lines = lake.stream_lines(files_per_batch).where(F.col("source_date") >= F.lit(first_day.isoformat()).cast("date"))
+    with resumable(lines, warehouse, "load_lines", every) as writer:
         return writer.foreachBatch(store).start()
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
-    """What the streaming load has stored for each source day, and how much of it belongs to other days."""
+    """What the raw table and the stream's quarantine hold for each source day, and how much belongs to other days."""
     off_day = (F.col("event_date") != F.col("source_date")).alias("off_day")
-    loaded = streamed_raw_table(warehouse).read().select("source_date", is_event().alias("is_event"), off_day)
+    loaded = warehouse.raw_table().read().select("source_date", is_event().alias("is_event"), off_day)
     rejected = streamed_quarantine(warehouse).read().select("source_date", "reason")
     return (
         loaded.unionByName(rejected, allowMissingColumns=True)

@@ -6,8 +6,10 @@ Each takes a stream of raw rows and maintains one of the tables named below, in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hourlake.functions.payload import json_integer, json_string
+from hourlake.functions.time import utc_date
 from hourlake.operators.checks import is_unaccepted
 from hourlake.plans.marts import type_counters, with_rolling_mean
 from hourlake.plans.members import members, unique_actors, unique_repos
@@ -15,7 +17,8 @@ from hourlake.plans.staging import is_event, stage
 from hourlake.reports.repos import star_events
 from hourlake.reports.workflow import parsed_repo_events
 from hourlake.schema import ACCEPTED_TYPES
-from hourlake.sources.warehouse import STATE, Warehouse
+from hourlake.sources.keyed import KeyedTable
+from hourlake.sources.warehouse import MARTS, STATE, Warehouse
 from hourlake.streaming.distinct import first_seen
 from hourlake.streaming.runner import start_updates
 
@@ -82,6 +85,19 @@ def quality_counters(raw: DataFrame, warehouse: Warehouse, every: str | None = N
     return _maintain(warehouse, QUALITY_COUNTERS, counters, ["source_date"], every)
 
 
+def star_bursts_table(warehouse: Warehouse) -> KeyedTable:
+    """STAR_BURSTS, partitioned by the day on which a window starts."""
+    columns = "repo_name string, window_start timestamp, window_end timestamp, stargazers bigint, window_date date"
+    table = warehouse.partitioned(MARTS, STAR_BURSTS, StructType.fromDDL(columns), ["window_date"], ["repo_name"])
+    return KeyedTable(table, ["repo_name", "window_start"], utc_date("window_start"))
+
+
+def backlog_table(warehouse: Warehouse) -> KeyedTable:
+    """PULL_REQUEST_BACKLOG, bucketed by repository."""
+    columns = "repo_id bigint, open_count bigint, closed_count bigint, oldest_open_since timestamp"
+    return warehouse.bucketed(MARTS, PULL_REQUEST_BACKLOG, columns, ["repo_id"])
+
+
 def star_bursts(
     raw: DataFrame,
     warehouse: Warehouse,
@@ -92,13 +108,15 @@ def star_bursts(
 ) -> StreamingQuery:
     """Maintain STAR_BURSTS: the sliding windows in which many distinct logins starred one repository.
 
-    Counts only grow, so a window that has qualified never has to be taken back.
+    Counts only grow, so a window that has qualified never has to be taken back. A batch rewrites only the
+    days on which a burst changed.
     """
     keys = ["repo_name", "window_start", "window_end"]
     in_windows = star_events(stage(raw)).select("repo_name", F.window("created_at", length, slide), "actor_login")
     stargazers = in_windows.select("repo_name", "window.*", "actor_login").toDF(*keys, "actor_login")
     windows = first_seen(stargazers, stargazers.columns).groupBy(*keys).agg(F.count("*").alias("stargazers"))
-    return _maintain(warehouse, STAR_BURSTS, windows.where(F.col("stargazers") >= min_stargazers), keys, every)
+    bursts = windows.where(F.col("stargazers") >= min_stargazers)
+    return start_updates(bursts, warehouse, STAR_BURSTS, star_bursts_table(warehouse).upsert, every)
 
 
 def pull_request_backlog(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -106,7 +124,8 @@ def pull_request_backlog(raw: DataFrame, warehouse: Warehouse, every: str | None
 
     A pull request's state is its latest opening and its latest closing, which no order of arrival
     can change. The backlog is summed from a stored copy of those states, because closing the oldest
-    open request has to reveal the next oldest.
+    open request has to reveal the next oldest. A batch recounts only the repositories that it touches,
+    and rewrites only their buckets of both tables.
     """
     keys = ["repo_id", "number"]
     steps = parsed_repo_events(stage(raw, "payload"), "PullRequestEvent").select(
@@ -121,13 +140,14 @@ def pull_request_backlog(raw: DataFrame, warehouse: Warehouse, every: str | None
             F.max(F.when(is_closing, F.col("created_at"))).alias("last_closing"),
         )
     )
-    requests, backlog = warehouse.snapshot(STATE, "pull_requests"), warehouse.mart(PULL_REQUEST_BACKLOG)
+    columns = "repo_id bigint, number bigint, last_opening timestamp, last_closing timestamp"
+    requests, backlog = warehouse.bucketed(STATE, "pull_requests", columns, keys), backlog_table(warehouse)
     is_open = F.coalesce(F.col("last_opening") > F.col("last_closing"), F.isnull("last_closing"))
 
     def upsert(changes: DataFrame) -> None:
-        requests.upsert(changes, keys)
-        backlog.replace(
-            requests.read()
+        touched = requests.upsert(changes).select("repo_id").distinct()
+        backlog.upsert(
+            requests.rows_for(touched)
             .groupBy("repo_id")
             .agg(
                 F.count_if(is_open).alias("open_count"),

@@ -88,6 +88,11 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root, unique_name("test"))
 
 
+def files_below(folder: Path) -> set[Path]:
+    """The data files of a test's warehouse. A rewrite gives a file a new name."""
+    return set(folder.glob("warehouse/**/*.parquet"))
+
+
 def records(rows: DataFrame) -> list[dict]:
     """All rows, with timestamps in UTC whatever the machine's zone."""
     return rows.toArrow().to_pylist()

@@ -1,17 +1,18 @@
 """Updates equal a rebuild, however they are repeated or interrupted."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourlake.plans import marts
 from hourlake.plans.dimensions import apply_to_actor_dimension
-from hourlake.plans.incremental import apply_to_type_summary, refresh_daily_mart, touched_dates
+from hourlake.plans.incremental import apply_to_type_summary, on_dates, refresh_daily_mart, touched_dates
 from hourlake.plans.staging import read_events
-from hourlake.sources.tables import SnapshotTable
+from hourlake.sources.tables import PartitionedTable, SnapshotTable
 from hourlake.statements import read_statements
-from tests.support import assert_same_rows, raw_row, reopened, run_sql, staged, tuples
+from tests.support import assert_same_rows, files_below, plan_of, raw_row, reopened, run_sql, staged, tuples
 
 
 @pytest.fixture
@@ -23,20 +24,26 @@ def batch(events, number):
     return events.where(F.pmod(F.unix_date("source_date"), F.lit(3)) == number)
 
 
-def stop_before_writing(monkeypatch, table_name, update):
-    write = SnapshotTable.replace
+def stop_before_writing(monkeypatch, table_name, update, table_class=SnapshotTable, method="replace"):
+    write = getattr(table_class, method)
 
-    def stop(table, rows, batch_id=None):
+    def stop(table, *args, **options):
         if table.name.endswith(table_name):
             raise InterruptedError
-        write(table, rows, batch_id)
+        write(table, *args, **options)
 
     with monkeypatch.context() as patch:
-        patch.setattr(SnapshotTable, "replace", stop)
+        patch.setattr(table_class, method, stop)
         with pytest.raises(InterruptedError):
             update()
 
 
+def test_recounting_filters_the_scan_by_time(events):
+    plan = plan_of(on_dates(events, [date(2026, 3, 1), date(2026, 3, 2), date(2026, 2, 3)]))
+    [pushed] = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert pushed.count("GreaterThanOrEqual(created_at") == pushed.count("LessThanOrEqual(created_at") == 2
+
+
 def test_recounting_touched_dates_twice_equals_a_rebuild(warehouse, events):
     marts.DAILY.build(warehouse, batch(events, 0).union(batch(events, 1)))
     for _ in range(2):
@@ -61,7 +68,8 @@ def test_the_type_summary_takes_each_batch_once(warehouse, events, monkeypatch):
 
 def test_the_actor_dimension_takes_each_batch_once(warehouse, events, awkward_dir, monkeypatch):
     apply_to_actor_dimension(warehouse, batch(events, 2), "2")
-    stop_before_writing(monkeypatch, ".actors", lambda: apply_to_actor_dimension(warehouse, batch(events, 1), "1"))
+    update = partial(apply_to_actor_dimension, warehouse, batch(events, 1), "1")
+    stop_before_writing(monkeypatch, ".actors", update, PartitionedTable, "rewrite")
     for number in (0, 1, 2):
         actors = apply_to_actor_dimension(reopened(warehouse), batch(events, number), str(number))
     assert_same_rows(actors.read(), run_sql(read_statements()["actor_dimension"], awkward_dir))
@@ -71,3 +79,13 @@ def test_a_late_older_event_does_not_take_back_a_rename(spark, warehouse):
     apply_to_actor_dimension(warehouse, staged(spark, [raw_row(login="new", at="2026-03-02T00:00:00")]), "first")
     actors = apply_to_actor_dimension(warehouse, staged(spark, [raw_row(login="old")]), "late")
     assert tuples(actors.read(), "current_login", "login_count", "events") == [("new", 2, 2)]
+
+
+def test_a_batch_of_one_account_rewrites_one_bucket_and_its_replay_none(spark, warehouse, tmp_path):
+    apply_to_actor_dimension(warehouse, staged(spark, [raw_row(actor_id=n) for n in range(40)]), "history")
+    before = files_below(tmp_path)
+    apply_to_actor_dimension(warehouse, staged(spark, [raw_row(actor_id=3)]), "one")
+    after = files_below(tmp_path)
+    assert len(before - after) == len(after - before) == 2 < len(before) / 4
+    apply_to_actor_dimension(warehouse, staged(spark, [raw_row(actor_id=3)]), "one")
+    assert files_below(tmp_path) == after

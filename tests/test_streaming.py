@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from hourlake.plans import marts
 from hourlake.plans.landing import land_files
+from hourlake.plans.maintenance import compact
+from hourlake.plans.staging import stage
 from hourlake.schema import RAW_SCHEMA
 from hourlake.session import unique_name
 from hourlake.sources.tables import PartitionedTable, SnapshotTable
 from hourlake.sources.transfer import FolderArchive
 from hourlake.streaming import ingest, live
+from hourlake.streaming.marts import stream_to_marts
 from hourlake.streaming.runner import read_raw_stream
 from tests import awkward
 from tests.support import (
@@ -22,9 +25,11 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     event_line,
+    files_below,
     instant,
     offer,
     put_in_lake,
+    raw_frame,
     raw_row,
     records,
     reopened,
@@ -51,8 +56,8 @@ def stop_after(monkeypatch, table_class, method, run):
     """Stop a stream once its sink has written, before Spark records the batch as done."""
     write = getattr(table_class, method)
 
-    def write_and_stop(*args):
-        write(*args)
+    def write_and_stop(*args, **options):
+        write(*args, **options)
         raise InterruptedError("planned stop")
 
     with monkeypatch.context() as patch:
@@ -92,9 +97,9 @@ def test_a_burst_needs_distinct_logins_in_one_window(warehouse, stream):
         return raw_row(type="WatchEvent", login=login, at=f"2026-03-01T{time}")
 
     stream(live.star_bursts, [star("a", "12:00:00")] * 9 + [star("b", "12:59:59")], min_stargazers=3)
-    assert warehouse.mart(live.STAR_BURSTS).read().isEmpty()
+    assert live.star_bursts_table(warehouse).read().isEmpty()
     stream(live.star_bursts, [star("a", "12:01:00"), star("c", "12:14:00"), star("d", "13:00:00")], min_stargazers=3)
-    [burst] = records(warehouse.mart(live.STAR_BURSTS).read())
+    [burst] = records(live.star_bursts_table(warehouse).read())
     start = instant("2026-03-01T12:00:00")
     assert tuple(burst.values()) == ("ada/app", start, start + timedelta(hours=1), 3)
 
@@ -105,7 +110,7 @@ def test_the_backlog_follows_event_time_not_arrival(warehouse, stream):
         return raw_row(type="PullRequestEvent", at=f"2026-03-0{day}T00:00:00", payload=payload)
 
     def backlog():
-        [row] = records(warehouse.mart(live.PULL_REQUEST_BACKLOG).read())
+        [row] = records(live.backlog_table(warehouse).read())
         return row["open_count"], row["closed_count"], row["oldest_open_since"].day
 
     stream(live.pull_request_backlog, [step(1, "opened", 1), step(2, "reopened", 5), step(3, "closed", 4)])
@@ -142,9 +147,51 @@ def test_a_load_that_stops_between_its_two_outputs_stores_every_line_once(lake,
     # The broken lines are made up for the test.
     second = date(2026, 3, 2)
     put_in_lake(tmp_path / "lake", second, 0, [event_line("late"), event_line("late"), "broken", ""])
-    stop_after(monkeypatch, PartitionedTable, "overwrite", lambda: load(warehouse))
+    stop_after(monkeypatch, PartitionedTable, "append_once", lambda: load(warehouse))
     put_in_lake(tmp_path / "lake", DAY, 5, [event_line(), event_line(at=None), *["broken"] * 101])
     restarted = reopened(warehouse)
     load(restarted)
     load(restarted)
     assert tuples(ingest.load_summary(restarted)) == [(DAY, 2, 101, 1, 0), (second, 2, 1, 2, 2)]
+
+
+def test_a_batch_of_one_key_leaves_other_partitions_alone_and_its_replay_changes_nothing(
+    warehouse, stream, tmp_path, monkeypatch
+):
+    def opened(repo_id, number):
+        return raw_row(type="PullRequestEvent", repo_id=repo_id, payload=f'{{"number":{number},"action":"opened"}}')
+
+    stream(live.pull_request_backlog, [opened(repo_id, 1) for repo_id in range(40)])
+    before = files_below(tmp_path)
+    stop_after(monkeypatch, PartitionedTable, "rewrite", lambda: stream(live.pull_request_backlog, [opened(3, 2)]))
+    stream(live.pull_request_backlog)
+    assert len(before - files_below(tmp_path)) == 2 < len(before) / 4
+    assert tuples(live.backlog_table(warehouse).read().groupBy("open_count").count()) == [(1, 39), (2, 1)]
+
+
+def test_a_burst_rewrites_only_its_own_day(warehouse, stream, tmp_path):
+    stream(live.star_bursts, [raw_row(type="WatchEvent")], min_stargazers=1)
+    before = files_below(tmp_path)
+    stream(live.star_bursts, [raw_row(type="WatchEvent", at="2026-03-05T12:00:00")], min_stargazers=1)
+    assert before < files_below(tmp_path)
+
+
+def test_streamed_marts_equal_a_rebuild_and_the_table_compacts(spark, lake, warehouse, tmp_path, monkeypatch):
+    def run():
+        stream_to_marts(lake, warehouse, files_per_batch=1).awaitTermination()
+
+    second, table = date(2026, 3, 2), warehouse.raw_table()
+    table.append_events(raw_frame(spark, [raw_row("history")]))
+    put_in_lake(tmp_path / "lake", DAY, 0, [event_line("history")])
+    put_in_lake(tmp_path / "lake", second, 0, [event_line("late"), event_line("new", "Fork", "2026-03-02T00:00:00Z")])
+    run()
+    put_in_lake(tmp_path / "lake", second, 1, [event_line("late", actor={"login": "bob"}), event_line(None)])
+    stop_after(monkeypatch, PartitionedTable, "replace", run)
+    run()
+
+    rows = tuples(table.read(), "id")
+    assert rows == [("history",), ("late",), ("late",), ("new",), (None,)]
+    for mart in marts.MARTS:
+        assert_same_rows(mart.read(warehouse), mart.compute(stage(table.read())))
+    compact(table)
+    assert table.files().count() == len(table.partitions()) and tuples(table.read(), "id") == rows

@@ -5,12 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hourlake.plans.maintenance import compact, compaction_report, deduplicate_events, merge_events
+from hourlake.plans.maintenance import compact, compaction_report, deduplicate_events, merge_events, stored_matches
 from hourlake.plans.staging import publish_staging
 from hourlake.session import session_settings, small_frame, unique_name
-from hourlake.sources.raw import RawTable
+from hourlake.sources.raw import RawTable, with_event_date
+from hourlake.sources.storage import Folder
 from hourlake.sources.warehouse import Warehouse
-from tests.support import DAY, plan_of, raw_frame, raw_row, reopened, staged, tuples
+from tests.support import DAY, files_below, plan_of, raw_frame, raw_row, reopened, staged, tuples
 
 TYPES = ["WatchEvent", "PushEvent", "ForkEvent"]
 
@@ -174,6 +175,9 @@ def test_a_rewrite_that_stops_while_swapping_partitions_is_finished_later(
             compact(fragmented)
 
     table = reopened(warehouse).raw_table(load_key=None) if new_application else fragmented
+    files = files_below(tmp_path)
+    assert reopened(warehouse).raw_table(load_key=None).read().count() < len(rows)
+    assert files_below(tmp_path) == files, "a reader must not finish the rewrite"
     table.append_events(raw_frame(table.spark, [raw_row("later")]))
     stored = reopened(warehouse).raw_table(load_key=None).read()
     assert tuples(stored.where("id != 'later'")) == rows
@@ -203,3 +207,24 @@ def test_rebuilding_the_unique_events_leaves_nothing_of_the_last_build(spark, wa
     deduplicate_events(warehouse, staged(spark, [raw_row("a", at="2026-03-02T00:00:00")]))
     table = deduplicate_events(warehouse, staged(spark, [raw_row("a", at="2026-03-02T00:00:00"), raw_row("a")]))
     assert tuples(table.read(), "event_id", "event_date", "copies") == [("a", DAY, 2)]
+
+
+def test_a_merge_aggregates_only_the_ids_that_match(spark, fragmented):
+    plan = plan_of(stored_matches(fragmented, small_frame(spark, [("1",)], "id string"))).split("\n\n")[0]
+    assert "Aggregate" not in plan[plan.index("LeftSemi") :]
+
+
+def test_a_batch_that_stops_while_moving_in_is_appended_once(spark, warehouse, monkeypatch):
+    rows, move = with_event_date(raw_frame(spark, [*mixed_rows(), raw_row(at=None)])), Folder.move_files
+
+    def move_one_partition_and_stop(source, target):
+        move(source, target)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move_files", move_one_partition_and_stop)
+        with pytest.raises(InterruptedError):
+            warehouse.raw_table().append_once(rows, "a/1")
+    for _ in range(2):
+        warehouse.raw_table().append_once(rows, "a/1")
+    assert tuples(warehouse.raw_table().read(), "id", "event_date") == tuples(rows, "id", "event_date")
