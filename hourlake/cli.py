@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourlake.functions.time import days_between
 from hourlake.models import queries as model_queries
-from hourlake.plans import audits, landing, loading, maintenance, marts, quality, runs
+from hourlake.plans import audits, landing, loading, maintenance, marts, purging, quality, runs
 from hourlake.plans import queries as plan_queries
+from hourlake.plans.payload_tables import field_summary, publish_payload_tables
+from hourlake.plans.repair import repair_lake, repair_report
 from hourlake.plans.staging import publish_staging
 from hourlake.reports import queries as report_queries
 from hourlake.session import build_session
@@ -20,11 +22,10 @@ from hourlake.sources.lake import Lake
 from hourlake.sources.transfer import archive_at
 from hourlake.sources.warehouse import Warehouse
 from hourlake.streaming import ingest
+from hourlake.streaming.marts import stream_to_marts
 
 log = logging.getLogger(__name__)
 
-_SHOWN_ROWS = 200
-
 _OPTIONS = {
     "archive": {"required": True, "help": "folder, bucket or base URL that offers the hourly files"},
     "lake": {"required": True, "help": "root folder of the lake"},
@@ -38,7 +39,9 @@ _OPTIONS = {
     "every": {"help": 'keep running at this interval, such as "5 minutes"'},
     "query": {"required": True, "help": "name of the query"},
     "data": {"required": True, "help": "folder that holds the tables as <table>.parquet"},
-    "output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
+    "output": {"help": "write the rows to this new Parquet folder instead of printing them"},
+    "listing": {"required": True, "help": "Parquet table of the source's file_name, size_bytes and sha256"},
+    "logins": {"required": True, "help": "Parquet table with the column actor_login"},
 }
 _RANGE = ("first-day", "last-day")
 _TABLES = ("warehouse", "name")
@@ -75,8 +78,14 @@ def _days(args: argparse.Namespace) -> list[date]:
     return days_between(args.first_day, args.last_day)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Print every row, tab-separated and a partition at a time, or write them all to `output`."""
+    if output:
+        rows.write.parquet(output)
+        return
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _require_loaded(loads: Sequence[loading.DayLoad]) -> None:
@@ -143,16 +152,39 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(maintenance.compaction_report(table, maintenance.compact(table)).orderBy("event_date"))
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch again the lake objects that differ from the source's listing, and reload their days."""
+    job = _job(spark, args)
+    result = repair_lake(job, spark.read.parquet(args.listing))
+    _show(repair_report(job, result).orderBy("source_date", "source_hour"), args.output)
+    _require_loaded(result.loads)
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the listed accounts from the raw table, and rebuild the marts without them."""
+    warehouse = _warehouse(spark, args)
+    table = warehouse.raw_table()
+    deleted = purging.purge(warehouse, table, spark.read.parquet(args.logins))
+    _show(purging.purge_report(warehouse, table, deleted).orderBy("event_date"))
+
+
+def payloads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the raw table's payloads as typed tables."""
+    warehouse = _warehouse(spark, args)
+    publish_payload_tables(warehouse, warehouse.raw_table().name)
+    _show(field_summary(warehouse).orderBy("event_type", "field"))
+
+
 def expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the lake objects that have reached the retention age, oldest first."""
     files = landing.expired_files(Lake(spark, args.lake).listing(), datetime.now(UTC), args.retention_days)
-    _show(files.orderBy("created_at", "lake_path"))
+    _show(files.orderBy("created_at", "lake_path"), args.output)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load hourly files as they land, resuming where the last start left off."""
+    """Load hourly files as they land and keep the marts current, resuming where the last start left off."""
     warehouse = _warehouse(spark, args)
-    ingest.load_lines(Lake(spark, args.lake), warehouse, every=args.every).awaitTermination()
+    stream_to_marts(Lake(spark, args.lake), warehouse, every=args.every).awaitTermination()
     _show(ingest.load_summary(warehouse).orderBy("source_date"))
 
 
@@ -161,11 +193,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     queries = registered_queries()
     if args.query not in queries:
         raise CommandFailed(f"No query {args.query!r}; there are: {', '.join(sorted(queries))}")
-    rows = queries[args.query](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    _show(queries[args.query](spark, args.data), args.output)
 
 
 _COMMANDS = {
@@ -177,7 +205,10 @@ _COMMANDS = {
     check: _TABLES,
     quarantine: (*_RANGE, "lake", *_TABLES),
     compact: _TABLES,
-    expired: ("lake", "retention-days"),
+    repair: ("listing", "archive", "lake", *_TABLES, "budget", "output"),
+    purge: ("logins", *_TABLES),
+    payloads: _TABLES,
+    expired: ("lake", "retention-days", "output"),
     stream: ("lake", *_TABLES, "every"),
     query: ("query", "data", "output"),
 }

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from hourlake.functions.payload import json_string, with_parsed_payload
 from hourlake.operators.skew import lookup_join
 from hourlake.plans import audits, dimensions, incremental, landing, loading, maintenance, marts, profiling, quality
+from hourlake.plans.payload_tables import field_summary, publish_payload_tables
+from hourlake.plans.purging import purge, purge_report
 from hourlake.plans.staging import publish_staging, read_events, stage
 from hourlake.schema import ACCEPTED_TYPES, REQUIRED_FIELDS
 from hourlake.sources.dataset import read_table, table_path
@@ -273,3 +275,19 @@ def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each repository's names with the intervals in which they held."""
     warehouse = Warehouse.scratch(spark, "repos")
     return dimensions.build_repo_name_history(warehouse, read_events(spark, data_dir)).read()
+
+
+def purge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table, delete the accounts labelled as bots from it, rebuild the marts, and report each day."""
+    warehouse = Warehouse.scratch(spark, "purge")
+    table = warehouse.raw_table(load_key=None)
+    table.append_events(read_table(spark, data_dir, "raw_events"))
+    deleted = purge(warehouse, table, read_table(spark, data_dir, "actor_labels").where("is_bot"))
+    return purge_report(warehouse, table, deleted)
+
+
+def payload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the payloads as eight typed tables, and count how each field is filled."""
+    warehouse, raw_table = _warehouse_over(spark, data_dir, "payloads")
+    publish_payload_tables(warehouse, raw_table)
+    return field_summary(warehouse)

@@ -11,6 +11,8 @@ TABLE_SCHEMAS = {
     "lake_files": "lake_path string, size_bytes bigint, created_at timestamp",
     "run_requests": "run_id bigint, run_kind string, run_date date, requested_at timestamp",
     "actor_labels": "actor_login string, is_bot boolean, held_out boolean",
+    "source_blocks": "block_id bigint, source_date date, source_hour int, content binary",
+    "lake_blocks": "block_id bigint, source_date date, source_hour int, content binary",
 }
 
 

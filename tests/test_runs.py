@@ -105,6 +105,10 @@ def test_the_command_line(spark, archive, tmp_path, sample_dir, capsys):
     capsys.readouterr()
     assert hourlake("expired", lake, ("--retention-days", 0)) == 0
     assert "raw/2026/03/03/23.json.gz" in capsys.readouterr().out
+    assert hourlake("expired", lake, ("--retention-days", 0, "--output", tmp_path / "expired")) == 0
+    assert spark.read.parquet(str(tmp_path / "expired")).count() == len(list(tmp_path.glob("lake/**/*.gz")))
+    assert hourlake("query", ("--query", "hourly_manifest", "--data", sample_dir)) == 0
+    assert len(capsys.readouterr().out.splitlines()) > 1_000
     assert hourlake("query", ("--query", "trend_feed", "--data", sample_dir, "--output", tmp_path / "out")) == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["event_date", "total_events"]
     assert hourlake("query", ("--query", "nothing", "--data", sample_dir)) == 1
