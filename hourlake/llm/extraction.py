@@ -9,6 +9,8 @@
    to the region too, and dense text elsewhere on the page does not.
 """
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,12 @@ from hourlake.llm.html_lines import HEADINGS, Element, Line, LineParser
 _CONTAINERS = frozenset(["", "article", "body", "center", "div", "form", "html", "main", "section", "td"])
 # The article's element is the innermost one with this share of the content.
 _REGION_SHARE = 0.7
+# An element with the title needs only this share, as unmarked comments can outweigh a short article.
+_TITLED_SHARE = 0.25
+# The headings, in four languages, under which readers' comments begin.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*", re.IGNORECASE
+)
 # Outside a declared article, a line with this share of link text is a menu entry.
 _LINK_SHARE = 0.7
 
@@ -43,7 +51,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser = LineParser()
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
-    lines, elements = parser.lines, parser.elements
+    lines, elements = _before_comments(parser.lines, parser.elements), parser.elements
     furniture = _furniture(lines, elements)
     prose = np.array([0 if furniture[line.element] else max(len(line.text) - line.link_chars, 0) for line in lines])
     if not prose.any():
@@ -71,6 +79,17 @@ def two_means_threshold(values: np.ndarray) -> float:
     return (lower[best] + upper[best]) / 2
 
 
+def _before_comments(lines: list[Line], elements: list[Element]) -> list[Line]:
+    """The lines up to a heading that announces comments, if one follows the title."""
+    after_title = False
+    for i, line in enumerate(lines):
+        tag = elements[line.element].tag
+        if after_title and tag in HEADINGS and _COMMENTS_HEADING.fullmatch(line.text):
+            return lines[:i]
+        after_title |= tag == "h1" and not _is_all_link(line)
+    return lines
+
+
 def _subtree_sums(lines: list[Line], elements: list[Element], amounts: list[int]) -> list[int]:
     """For each element, the sum of an amount per line over the lines within it."""
     sums = [0] * len(elements)
@@ -105,33 +124,55 @@ def _furniture(lines: list[Line], elements: list[Element]) -> list[bool]:
 def _region(lines: list[Line], elements: list[Element], furniture: list[bool], content: np.ndarray) -> list[Line]:
     """The lines of the article that the `content` characters of each line point to."""
     mass = _subtree_sums(lines, elements, content.tolist())
-    # Over half the content lies in one chain of nested elements, which this lists from the outside in.
-    chain = [place for place, amount in enumerate(mass) if amount >= _REGION_SHARE * mass[0]]
-    declared = [place for place in chain if elements[place].is_article]
-    articles = [place for place, element in enumerate(elements) if element.is_article and 3 * mass[place] >= mass[0]]
-    declared = declared or (articles if len(articles) == 1 else [])
-    root = declared[0] if declared else [place for place in chain if elements[place].tag in _CONTAINERS][-1]
-
-    inside = [False] * len(elements)
-    for place in range(root, len(elements)):
-        inside[place] = place == root or inside[elements[place].parent]
-    readable = [i for i, line in enumerate(lines) if not furniture[line.element] and not _is_link(line, elements)]
-    if declared:
-        chosen = [i for i, line in enumerate(lines) if inside[line.element] and not furniture[line.element]]
-        chosen = [i for i in chosen if elements[lines[i].element].tag != "li" or not _is_link(lines[i], elements)]
-    else:
-        chosen = [i for i in readable if inside[lines[i].element]]
-        if elements[root].tag in ("", "html", "body"):
-            # No element sets the article apart, so it spans the dense lines and the paragraphs around them.
-            marked = [i for i in chosen if content[i] or elements[lines[i].element].tag in HEADINGS | {"p"}]
-            chosen = [i for i in chosen if marked and marked[0] <= i <= marked[-1]]
-
-    # A title just before the article's element belongs to it.
-    before = [i for i in readable if chosen and i < chosen[0]][-1:]
-    if all(elements[lines[i].element].tag != "h1" for i in chosen):
-        chosen = [i for i in before if elements[lines[i].element].tag == "h1"] + chosen
+    prose = _subtree_sums(lines, elements, [not furniture[line.element] for line in lines])
+    tags = [elements[line.element].tag for line in lines]
+    visible = [i for i, line in enumerate(lines) if not furniture[line.element]]
+    readable = [i for i in visible if tags[i] in HEADINGS or not _is_all_link(lines[i])]
+
+    def within(root: int, candidates: list[int]) -> list[int]:
+        inside = [False] * len(elements)
+        for place in range(root, len(elements)):
+            inside[place] = place == root or inside[elements[place].parent]
+        return [i for i in candidates if inside[lines[i].element]]
+
+    def container_of(place: int, share: float) -> int:
+        while elements[place].tag not in _CONTAINERS or mass[place] < share * mass[0]:
+            place = elements[place].parent
+        return place
+
+    # Over half the content lies in one chain of nested elements, of which this is the innermost.
+    densest = max(place for place, amount in enumerate(mass) if amount >= _REGION_SHARE * mass[0])
+    articles = [place for place, element in enumerate(elements) if element.is_article and prose[place]]
+    titles = [i for i in readable if tags[i] == "h1"]
+    if article := _declared_article(articles, mass, _subtree_sums(lines, elements, [tag == "h1" for tag in tags])):
+        chosen = [i for i in within(article, visible) if tags[i] != "li" or not _is_all_link(lines[i])]
+        before = [i for i in readable if chosen and i < chosen[0]][-1:]
+        has_title = any(tags[i] == "h1" for i in chosen)
+        return [lines[i] for i in ([] if has_title else [i for i in before if i in titles]) + chosen]
+
+    root = container_of(densest, _REGION_SHARE)
+    chosen = within(root, readable)
+    remaining = content[::-1].cumsum()[::-1]
+    if title := [i for i in titles if remaining[i] >= _REGION_SHARE * mass[0]][-1:]:
+        # The article runs from its title to the end of the title's element, or of the dense one within that.
+        titled = container_of(lines[title[0]].element, _TITLED_SHARE)
+        candidates = within(titled, readable)
+        end = chosen[-1] if chosen and chosen[-1] in candidates and root > titled else candidates[-1]
+        root, chosen = max(root, titled), [i for i in candidates if title[0] <= i <= end]
+    if elements[root].tag in ("", "html", "body"):
+        # No element sets the article apart, so it spans the dense lines and the paragraphs around them.
+        marked = [i for i in chosen if content[i] or tags[i] in HEADINGS or tags[i] == "p"]
+        chosen = [i for i in chosen if marked and marked[0] <= i <= marked[-1]]
     return [lines[i] for i in chosen]
 
 
-def _is_link(line: Line, elements: list[Element]) -> bool:
-    return line.link_chars >= _LINK_SHARE * len(line.text) and elements[line.element].tag not in HEADINGS
+def _declared_article(articles: list[int], mass: list[int], titles: list[int]) -> int | None:
+    """The outermost element that calls itself an article and has most of the content, or is the one with a title."""
+    titled = [place for place in articles if titles[place]]
+    if len(titled) == 1 or (len(articles) == 1 and mass[articles[0]] >= _TITLED_SHARE * mass[0]):
+        return (titled or articles)[0]
+    return next((place for place in articles if mass[place] >= _REGION_SHARE * mass[0]), None)
+
+
+def _is_all_link(line: Line) -> bool:
+    return line.link_chars >= _LINK_SHARE * len(line.text)

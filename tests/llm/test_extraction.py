@@ -24,6 +24,10 @@ LAYOUTS = {
     "classes": f'<div class="cookie-notice">{OTHER}</div><div class="page has-sidebar"><div class="post">{BODY}'
     f'<div class="adSlot">{OTHER}</div></div><div class="sidebar">{OTHER}</div></div>',
     "bare divs": f"<div>{MENU}</div><div><div>{BODY}</div><div><div>{OTHER}</div>{MENU}</div></div><div>{OTHER}</div>",
+    "unmarked comments": f"<div><div>{BODY}</div><div>{f'<div><b>Ada</b><p>{ONE}</p></div>' * 4}</div></div>",
+    "announced comments": f"<article>{BODY}<h3>2 Comments</h3><p>{ONE}</p><p>{TWO}</p></article>",
+    "teasers": f"<article>{BODY}</article><div>{f'<article><h2>More</h2><p>{ONE}</p></article>' * 9}</div>",
+    "sections": "<div>" + BODY.replace("</h1>", "</h1><div>").replace("<h2>", "</div><div><h2>") + "</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{OTHER}{MENU}</table>",
     "flat": f"<div>Welcome</div>{MENU}{BODY}{MENU}<div>Imprint</div>",
     "form around all": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
