@@ -198,7 +198,7 @@ KINDS = (
         rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}-])(?:(?:{'|'.join(GIVEN_NAMES)}) {_CAPITALISED}"
         rf"|(?<=\b(?:{_TITLES}) ){_CAPITALISED}(?: {_CAPITALISED})?)",
         "any",
-        _matching(r"^(\S++) (?!\1$)"),
+        _matching(rf"^(\S++) (?!(?:\1|{_NOT_SURNAMES})$)"),
         "author|contact|dear|dr|frau|herr|mme|mr|mrs|ms|name|prof|signed|sra?",
         known=f"^(?:{'|'.join(GIVEN_NAMES)}) (?!(?:{_NOT_SURNAMES})$)",
         known_other=f" (?:{_NOT_SURNAMES})$",

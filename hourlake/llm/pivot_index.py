@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hourlake.llm.frames import bound_batches, each_block, store, with_fields
 from hourlake.llm.ragged import Ragged, offsets_of
+from hourlake.llm.samples import hash_sample
 from hourlake.llm.vectors import is_finite, matrix
 from hourlake.session import checkpoint
 
@@ -60,8 +61,8 @@ def build_index(
     overflow 64 bits. Shorter vectors count as padded with zeros. Other columns are not read.
     """
     points = _quantized(bound_batches(vectors), scale, id_column, vector_column)
-    width = max(vectors.select(F.max(F.array_size(vector_column))).first()[0] or 1, 1)
-    sample = points.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
+    count, width = vectors.select(F.count("*"), F.greatest(F.max(F.array_size(vector_column)), F.lit(1))).first()
+    sample = hash_sample(points, "id", sample_rows, count).toArrow()
     centres = _k_means(matrix(sample["vector"], width), pivots)
 
     entries = store(_keyed(points, centres), "pivot_index")

@@ -16,6 +16,7 @@ from hourlake.llm import crf
 from hourlake.llm.frames import bound_batches, text_of
 from hourlake.llm.line_features import FEATURES, Lines, describe_lines, weighted_means, with_neighbours
 from hourlake.llm.ragged import Ragged, offsets_of, ranges
+from hourlake.llm.samples import hash_sample
 from hourlake.llm.training import Weights
 
 DEFAULT_THRESHOLD = 0.3
@@ -57,8 +58,8 @@ def fit(
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna()
     ids = docs.select(F.col(id_column).alias("id"))
-    chosen = known.groupBy("id").agg(F.min("label").alias("label")).join(ids, "id", "left_semi")
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(sample_docs)
+    known = known.groupBy("id").agg(F.min("label").alias("label")).join(ids, "id", "left_semi")
+    chosen = hash_sample(known, "id", sample_docs, known.count())
     texts = bound_batches(docs).select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
 
     @F.arrow_udf("array<double>")
