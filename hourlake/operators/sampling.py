@@ -18,7 +18,7 @@ def repeatable_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
-    counted = rows.groupBy(F.struct("*").alias("row")).agg(F.count("*").alias("copies"))
+    counted = rows.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
     blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_BLOCK))))
     further = blocks.where("first > 1").repartition(shuffle_partitions(rows.sparkSession), "row", "first")
     last = F.least(F.col("first") + (_COPIES_PER_BLOCK - 1), F.col("copies"))
