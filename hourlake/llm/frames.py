@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourlake.session import session_settings, shared_folder, unique_name
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "4m"
+_BATCH_BYTES = "2m"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -18,7 +18,7 @@ def text_of(column: str) -> Column:
 
 
 def bound_batches(rows: DataFrame) -> DataFrame:
-    """Have Spark hand Python 4 MB at a time, unless the session chose a size of its own.
+    """Have Spark hand Python 2 MB at a time, unless the session chose a size of its own.
 
     A worker's memory is a small multiple of its batch. Spark reads the setting when a plan runs, not
     when it is built, so the setting stays on the session.

@@ -75,9 +75,12 @@ def drop_near_duplicates(
     groups = near_duplicates(docs, shingle_words, radius, id_column, text_column)
     copy_id = unique_name("copy")
     is_first = F.bool_or(F.col(id_column) == F.col("component_id")).alias("is_first")
-    copies = checkpoint(groups.groupBy(F.col(id_column).alias(copy_id)).agg(is_first).where(~F.col("is_first")))
-    kept = docs.join(copies.select(copy_id).hint("shuffle_hash"), F.col(id_column) == F.col(copy_id), "left_anti")
-    return kept.dropDuplicates([id_column, text_column])
+    ids = groups.groupBy(F.col(id_column).alias(copy_id)).agg(is_first, (F.count("*") > 1).alias("is_repeated"))
+    ids = checkpoint(ids.where(~F.col("is_first") | F.col("is_repeated")))
+    copies = ids.where(~F.col("is_first")).select(copy_id)
+    kept = docs.join(copies.hint("shuffle_hash"), F.col(id_column) == F.col(copy_id), "left_anti")
+    # Dropping repeated rows sorts the texts, which is needless when every id is unique.
+    return kept if ids.where("is_repeated").isEmpty() else kept.dropDuplicates([id_column, text_column])
 
 
 def covering_masks(fixed: int, radius: int) -> list[int]:
@@ -100,7 +103,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_rows: int) -> Da
         rows = rows.withColumn("key", F.col("node").bitwiseAND(F.col("mask")))
         rows = rows.distinct() if edges else rows
         sizes = store(rows.groupBy("mask", "key").count().where("count > 1"), "buckets")
-        members = rows.join(sizes, ["mask", "key"])
+        members = lookup_join(rows, sizes, ["mask", "key"])
         fits = F.col("count") <= bucket_rows
         buckets = members.where(fits).groupBy("mask", "key").agg(F.collect_list("node").alias("nodes"))
         edges.append(buckets.select("nodes").mapInArrow(partial(_link_buckets, radius), "a bigint, b bigint"))

@@ -92,23 +92,30 @@ def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
 def _send_windows(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.sort_by([("doc_id", "ascending"), ("version", "ascending")])
-        batch = batch.take(run_offsets(batch["doc_id"].to_numpy(), batch["version"].to_numpy())[:-1])
-        words = Words.find(Ragged.of_bytes(batch["text"]))
-        counts = np.maximum(np.diff(words.offsets) - window + 1, 0)
-        if not counts.any():
-            continue
-        spellings, tokens = distinct(words.spelling)
-        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings.to_pylist())), np.uint64).reshape(-1, 2)
-        positions = ranges(words.offsets[:-1], counts)
-        hashes, routes = (rolling_hashes(digests[tokens, i], window, base)[positions] for i, base in enumerate(_BASES))
-
-        rows = np.repeat(np.arange(len(counts)), counts)
-        places = np.stack([batch["doc_id"].to_numpy()[rows], batch["version"].to_numpy()[rows], positions])
-        places[2] -= words.offsets[rows]
-        settled = _is_repeat(hashes, places[0])
-        # Settled windows need no counting, so they travel without hashes to their document's bucket.
-        routes = np.where(settled, _home_bucket(places[0], buckets), (routes >> np.uint64(32)) % np.uint64(buckets))
-        yield _parcels(routes, settled, hashes, places)
+        distinct_rows = run_offsets(batch["doc_id"].to_numpy(), batch["version"].to_numpy())[:-1]
+        yield _window_parcels(batch.take(distinct_rows), window, buckets)
+        pa.default_memory_pool().release_unused()
+
+
+def _hash_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of windows of each text, and the two hashes of all of them in order."""
+    words = Words.find(Ragged.of_bytes(texts))
+    counts = np.maximum(np.diff(words.offsets) - window + 1, 0)
+    spellings, tokens = distinct(words.spelling)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings.to_pylist())), np.uint64).reshape(-1, 2)
+    positions = ranges(words.offsets[:-1], counts)
+    return counts, *(rolling_hashes(digests[tokens, i], window, base)[positions] for i, base in enumerate(_BASES))
+
+
+def _window_parcels(batch: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
+    counts, hashes, routes = _hash_windows(batch["text"], window)
+    places = np.empty((3, len(hashes)), np.int64)
+    places[0], places[1] = (np.repeat(batch[name].to_numpy(), counts) for name in ("doc_id", "version"))
+    places[2] = ranges(np.zeros_like(counts), counts)
+    settled = _is_repeat(hashes, places[0])
+    # Settled windows need no counting, so they travel without hashes to their document's bucket.
+    routes = np.where(settled, _home_bucket(places[0], buckets), (routes >> np.uint64(32)) % np.uint64(buckets))
+    return _parcels(routes, settled, hashes, places)
 
 
 def _home_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
@@ -155,11 +162,16 @@ def _is_repeat(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _places(parcels: pa.Table) -> np.ndarray:
-    return np.hstack(list(map(_unpack, parcels["places"].to_pylist(), parcels["windows"].to_pylist())))
+    edges = offsets_of(parcels["windows"].to_numpy()).tolist()
+    places = np.empty((3, edges[-1]), np.int64)
+    for packed, start, end in zip(parcels["places"].to_pylist(), edges[:-1], edges[1:], strict=True):
+        places[:, start:end] = _unpack(packed, end - start)
+    return places
 
 
 def _find_repeats(parcels: pa.Table, buckets: int) -> pa.Table:
     """The repeated windows of one bucket, in parcels by document."""
+    pa.default_memory_pool().release_unused()
     places = _places(parcels)
     counted = np.repeat(parcels["hashes"].is_valid().to_numpy(), parcels["windows"].to_numpy())
     repeated = ~counted
