@@ -88,7 +88,7 @@ def test_neighbours_of_neighbours_find_what_the_seeds_miss(spark, monkeypatch):
     seed_once, recalls, measure = nn_descent._hash_groups, [], nn_descent._measure
     monkeypatch.setattr(nn_descent, "_hash_groups", lambda *args: seed_once(*args).limit(0 if args[-1] else 10_000))
     monkeypatch.setattr(nn_descent, "_measure", lambda *args: recalls.append(measure(*args)) or recalls[-1])
-    descent = Descent(hash_tables=2, group_rows=16, neighbours=8)
+    descent = Descent(hash_tables=2, group_rows=16, neighbours=8, target_recall=0.951)
     found = nn_descent.near_duplicates(embeddings(spark, list(enumerate(vectors))), descent)
     true_links = sum(links for _, links, _, _ in cosine_groups(range(len(vectors)), vectors))
     assert recalls[0][1] < 0.85 < 0.95 < found.recall
