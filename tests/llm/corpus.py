@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hourlake.session import small_frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words", "\ufeffno\u00a0break \U0001f600 ÄÖÜ\x00end", "x" * 30_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words", "\ufeffno\u00a0break \U0001f600 ÄÖÜ\x00end"]
+ODD_TEXTS += ["x" * 30_000]
 
 # Invented languages, each a handful of syllables.
 SYLLABLES = {
