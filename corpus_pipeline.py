@@ -6,6 +6,7 @@ tokenized and packed. Each stage's result is stored, and is the next one's input
 """
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,29 +14,46 @@ from pyspark.sql import functions as F
 from hourlake.llm import bpe, packing, pii, quality, simhash, substrings
 from hourlake.llm.frames import store
 from hourlake.llm.queries import fit_quality, read_table
+from hourlake.session import unique_name
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_USED_COLUMNS = ("doc_id", "text", "n_chars")
 
+
+def _keeping_columns(stage: Stage) -> Stage:
+    """Have a stage return exactly its input's columns, even those named like an operator's outputs."""
+
+    @wraps(stage)
+    def keeping(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [name if name in _USED_COLUMNS else unique_name("carried") for name in docs.columns]
+        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
+
+    return keeping
+
+
+@_keeping_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects, which include null and blank ones."""
-    scored = quality.score(docs.select(*DOCUMENT_COLUMNS), fit_quality(spark, docs, sf_dir))
-    return scored.where(F.col("score") >= quality.DEFAULT_THRESHOLD).select(*DOCUMENT_COLUMNS)
+    return quality.score(docs, fit_quality(spark, docs, sf_dir)).where(F.col("score") >= quality.DEFAULT_THRESHOLD)
 
 
+@_keeping_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of fingerprints, and a repeated row once. Rows without an id stay."""
-    return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, radius=3)
+    return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
+@_keeping_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage of 13 words or more in its first document alone. Every row stays, even if emptied."""
-    return _with_new_lengths(substrings.remove_repeats(docs.select(*DOCUMENT_COLUMNS), window=13))
+    return _with_new_lengths(substrings.remove_repeats(docs, window=13))
 
 
+@_keeping_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put markers such as `[EMAIL]` in place of personal data. Every row stays, and a null text stays null."""
-    return _with_new_lengths(pii.redact(pii.find_spans(docs.select(*DOCUMENT_COLUMNS), pii.fit(docs))))
+    return _with_new_lengths(pii.redact(pii.find_spans(docs, pii.fit(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(bpe.count_tokens(docs, bpe.load_vocabulary(spark)))
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality", keep_good_documents),
     ("near_dedup", drop_near_copies),
     ("substring_dedup", cut_repeated_passages),
@@ -61,4 +79,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _with_new_lengths(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    return docs.withColumn("n_chars", F.length("text").cast("long"))

@@ -49,5 +49,7 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     docs = with_clashing_columns(documents(spark, rows), "pii", "n_tokens", "n_words")
     result = stage(spark, docs, folder)
     assert {(20,), (21,), (None,)} <= set(tuples(result, "doc_id"))
-    assert name == "packing" or tuple(result.columns) == corpus_pipeline.DOCUMENT_COLUMNS
+    if name != "packing":
+        assert result.columns == docs.columns
+        assert set(tuples(result, "score", "removed", "pii", "n_words")) == {("clash",) * 4}
     assert stage(spark, docs.limit(0), folder).collect() == []
