@@ -27,7 +27,9 @@ from hourlake.llm.crowds import count_links_exactly
 from hourlake.llm.frames import blocks_for, bound_batches, store
 from hourlake.llm.groups import smallest_members
 from hourlake.llm.ragged import Ragged, list_offsets
+from hourlake.llm.samples import hash_sample
 from hourlake.llm.vectors import is_finite, unit_matrix
+from hourlake.operators.ranking import top_per_group
 from hourlake.operators.skew import lookup_join
 from hourlake.session import checkpoint
 
@@ -97,7 +99,7 @@ def near_duplicates(
 
 def neighbour_graph(points: DataFrame, count: int, width: int, descent: Descent) -> tuple[DataFrame, float, int]:
     """The lists, as rows of `node`, `neighbour` and `cosine`, with the audited recall and the iterations run."""
-    expected = _audit_sample(points, width, descent)
+    expected = _audit_sample(points, count, width, descent)
     compare = partial(_compare_groups, descent, width)
 
     def proposals(groups: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def neighbour_graph(points: DataFrame, count: int, width: int, descent: Descent)
     graph = store(_best_lists(proposals(_hash_groups(points, count, width, descent, 0)), descent), "graph")
     linked, recall = _measure(graph, expected, descent)
     for iteration in range(1, descent.max_iterations + 1):
-        groups = _neighbourhoods(points, graph, descent)
+        groups = _neighbourhoods(points, graph, descent, iteration)
         if recall < descent.target_recall:
             groups = groups.union(_hash_groups(points, count, width, descent, iteration))
         graph = store(_best_lists(graph.withColumn("fresh", F.lit(False)).union(proposals(groups)), descent), "graph")
@@ -132,17 +134,19 @@ def _hash_groups(points: DataFrame, count: int, width: int, descent: Descent, se
 
     coded = checkpoint(points.select("node", "vector", buckets("vector").alias("buckets")))
     placed = coded.select("node", "vector", F.explode("buckets").alias("bucket"))
-    crowded = placed.groupBy("bucket").count().where(F.col("count") > descent.group_rows)
-    placed = placed.join(checkpoint(crowded), "bucket", "left")
+    crowded = store(placed.groupBy("bucket").count().where(F.col("count") > descent.group_rows), "crowded")
     piece = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), blocks_for(F.col("count"), descent.group_rows))
+    # One key for both, or Spark would keep the pieces of a bucket in the task that joined them.
+    groups = lookup_join(placed, crowded, ["bucket"], "left").groupBy(F.xxhash64("bucket", piece))
     member = F.struct("node", F.lit(True).alias("fresh"), "vector")
-    return placed.groupBy("bucket", piece).agg(F.collect_list(member).alias("members")).select("members")
+    return groups.agg(F.collect_list(member).alias("members")).select("members")
 
 
-def _neighbourhoods(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
-    """For each node with a fresh entry: its list, and as many of the nodes that list it."""
+def _neighbourhoods(points: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> DataFrame:
+    """For each node with a fresh entry: its list, and a random sample of the nodes that list it."""
     reverse = graph.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), "cosine", "fresh")
-    both = graph.select(*reverse.columns).union(_best_lists(reverse, descent).select(*reverse.columns))
+    sampled = top_per_group(reverse, ["node"], [F.xxhash64("node", "neighbour", F.lit(seed))], descent.max_neighbours)
+    both = graph.unionByName(sampled.drop("place"))
     member = F.struct(F.col("neighbour").alias("node"), "fresh")
     hubs = both.groupBy(F.col("node").alias("hub")).agg(
         F.collect_set(member).alias("members"),
@@ -200,9 +204,9 @@ def _proposals(nodes: np.ndarray, cosines: np.ndarray, descent: Descent) -> pa.R
     return pa.record_batch({"node": nodes[group, member], "neighbour": neighbours, "cosine": cosines[wanted]})
 
 
-def _audit_sample(points: DataFrame, width: int, descent: Descent) -> dict[int, int]:
+def _audit_sample(points: DataFrame, count: int, width: int, descent: Descent) -> dict[int, int]:
     """For the sampled nodes that have links, how many of them a list should hold, by brute force."""
-    sample = points.select("node", "vector").orderBy(F.xxhash64("vector")).limit(descent.audit_rows).toArrow()
+    sample = hash_sample(points.select("node", "id", "vector"), "id", descent.audit_rows, count).toArrow()
     nodes, probes = sample["node"].to_numpy(), unit_matrix(sample["vector"], width)
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
