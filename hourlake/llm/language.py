@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm import gru
 from hourlake.llm.frames import bound_batches, text_of, with_fields
 from hourlake.llm.ragged import Ragged
+from hourlake.llm.samples import is_drawn
 from hourlake.llm.training import Weights, minimize
 
 UNDETERMINED = "und"
@@ -23,6 +24,7 @@ MAX_LANGUAGES = 256
 _EXCERPT_SEGMENTS = 4
 _BATCH_SEGMENTS = 96
 _LEARNING_RATE = 0.06
+_SAMPLE_ORDER = [("label", "ascending"), ("order", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -48,18 +50,20 @@ def fit(
     direction's state; raise it and `steps` for more than a handful of languages.
     """
     text, excerpt_bytes = text_of(text_column).cast("binary"), _EXCERPT_SEGMENTS * segment_bytes
-    start = F.pmod(F.hash(text), F.greatest(F.length(text) - excerpt_bytes + 1, F.lit(1))) + 1
-    excerpts = docs.where(F.col(label_column).isNotNull() & (F.col(text_column) != "")).select(
-        F.col(label_column).alias("label"),
-        F.xxhash64(text).alias("order"),
-        F.substring(text, start, excerpt_bytes).alias("excerpt"),
-    )
-    place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= sample_docs)
-    sample = sample.orderBy("place", "label").limit(sample_docs * MAX_LANGUAGES).toArrow()
-    languages, classes = np.unique(np.array(sample["label"].to_pylist(), str), return_inverse=True)
-    if len(languages) > MAX_LANGUAGES:
+    labelled = docs.select(label_column, text).toDF("label", "text").where(F.col("label").isNotNull())
+    counts = labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"`{label_column}` has more than {MAX_LANGUAGES} languages.")
+    total = F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("label")] if counts else 0
+
+    drawn = labelled.where((F.length("text") > 0) & is_drawn(F.col("text"), sample_docs, total))
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_bytes + 1, F.lit(1))) + 1
+    excerpts = drawn.select("label", F.substring("text", start, excerpt_bytes).alias("excerpt")).distinct()
+    # Twice the sample is all that is left of each language, so it can be cut to size after collecting.
+    sample = excerpts.withColumn("order", F.xxhash64("excerpt")).toArrow().sort_by(_SAMPLE_ORDER)
+    languages, firsts, classes = np.unique(sample["label"].to_pylist(), return_index=True, return_inverse=True)
+    kept = np.flatnonzero(np.arange(len(classes)) - firsts[classes] < sample_docs)
+    sample, classes = sample.take(kept), classes[kept]
     if not len(languages):
         return LanguageModel((), {}, segment_bytes)
 
