@@ -11,13 +11,16 @@ from pyspark.sql.types import StructType
 from hourlake.functions.payload import json_integer, json_string
 from hourlake.functions.time import utc_date
 from hourlake.operators.checks import is_unaccepted
+from hourlake.operators.skew import lookup_join
 from hourlake.plans.marts import type_counters, with_rolling_mean
 from hourlake.plans.members import members, unique_actors, unique_repos
 from hourlake.plans.staging import is_event, stage
 from hourlake.reports.repos import star_events
 from hourlake.reports.workflow import parsed_repo_events
 from hourlake.schema import ACCEPTED_TYPES
+from hourlake.session import checkpoint
 from hourlake.sources.keyed import KeyedTable
+from hourlake.sources.tables import PartitionedTable
 from hourlake.sources.warehouse import MARTS, STATE, Warehouse
 from hourlake.streaming.distinct import first_seen
 from hourlake.streaming.runner import start_updates
@@ -92,6 +95,12 @@ def star_bursts_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(table, ["repo_name", "window_start"], utc_date("window_start"))
 
 
+def stars_table(warehouse: Warehouse) -> PartitionedTable:
+    """The stars that STAR_BURSTS is counted from. It grows by appends, so compact it now and then."""
+    columns = "repo_name string, actor_login string, created_at timestamp, event_date date"
+    return warehouse.partitioned(STATE, "stars", StructType.fromDDL(columns), ["event_date"], ["repo_name"])
+
+
 def backlog_table(warehouse: Warehouse) -> KeyedTable:
     """PULL_REQUEST_BACKLOG, bucketed by repository."""
     columns = "repo_id bigint, open_count bigint, closed_count bigint, oldest_open_since timestamp"
@@ -108,15 +117,29 @@ def star_bursts(
 ) -> StreamingQuery:
     """Maintain STAR_BURSTS: the sliding windows in which many distinct logins starred one repository.
 
-    Counts only grow, so a window that has qualified never has to be taken back. A batch rewrites only the
-    days on which a burst changed.
+    Each star is remembered once, in a table partitioned by day, rather than in the stream's state for each of
+    its windows. A batch appends its stars and recounts the windows that they fall in, reading only those days.
+    A replay appends them again, which changes no count of distinct logins. Counts only grow, so a window that
+    has qualified never has to be taken back, and only the days on which a burst changed are rewritten.
     """
     keys = ["repo_name", "window_start", "window_end"]
-    in_windows = star_events(stage(raw)).select("repo_name", F.window("created_at", length, slide), "actor_login")
-    stargazers = in_windows.select("repo_name", "window.*", "actor_login").toDF(*keys, "actor_login")
-    windows = first_seen(stargazers, stargazers.columns).groupBy(*keys).agg(F.count("*").alias("stargazers"))
-    bursts = windows.where(F.col("stargazers") >= min_stargazers)
-    return start_updates(bursts, warehouse, STAR_BURSTS, star_bursts_table(warehouse).upsert, every)
+    history, bursts = stars_table(warehouse), star_bursts_table(warehouse)
+
+    def in_windows(stars: DataFrame) -> DataFrame:
+        windowed = stars.select("repo_name", F.window("created_at", length, slide), "actor_login")
+        return windowed.select("repo_name", "window.*", "actor_login").toDF(*keys, "actor_login")
+
+    def recount(stars: DataFrame) -> None:
+        stars = checkpoint(stars.distinct())
+        history.append(stars)
+        touched = in_windows(stars).select(*keys).distinct()
+        days = F.explode(F.sequence(utc_date("window_start"), utc_date("window_end"))).alias("event_date")
+        nearby = in_windows(history.read(history.partitions_of(touched.select(days))))
+        windows = lookup_join(nearby, touched, keys, "left_semi").groupBy(*keys)
+        counts = windows.agg(F.count_distinct("actor_login").alias("stargazers"))
+        bursts.upsert(counts.where(F.col("stargazers") >= min_stargazers))
+
+    return start_updates(star_events(stage(raw)).select(*history.schema.names), warehouse, STAR_BURSTS, recount, every)
 
 
 def pull_request_backlog(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -104,6 +104,21 @@ def test_a_burst_needs_distinct_logins_in_one_window(warehouse, stream):
     assert tuple(burst.values()) == ("ada/app", start, start + timedelta(hours=1), 3)
 
 
+def test_a_star_is_kept_once_and_joins_windows_across_midnight_even_when_replayed(
+    warehouse, stream, monkeypatch, hot_keys
+):
+    def stars(logins, time):
+        return [raw_row(type="WatchEvent", login=login, at=time) for login in logins]
+
+    stream(live.star_bursts, stars("aabc", "2026-03-02T00:05:00"))
+    assert tuples(live.stars_table(warehouse).read(), "actor_login") == [("a",), ("b",), ("c",)]
+    late = stars("cde", "2026-03-01T23:40:00")
+    stop_after(monkeypatch, PartitionedTable, "append", lambda: stream(live.star_bursts, late))
+    stream(live.star_bursts)
+    expected = [(instant("2026-03-01T23:15:00"), 5), (instant("2026-03-01T23:30:00"), 5)]
+    assert tuples(live.star_bursts_table(warehouse).read(), "window_start", "stargazers") == expected
+
+
 def test_the_backlog_follows_event_time_not_arrival(warehouse, stream):
     def step(number, action, day):
         payload = f'{{"number":{number},"action":"{action}"}}'
