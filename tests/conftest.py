@@ -10,6 +10,8 @@ from hourlake.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import write_data_folder
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +21,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(root / "shared"),
+            # Tiny jobs gain nothing from the optimizing compiler or from a heap that keeps growing.
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
