@@ -29,28 +29,28 @@ def nearest_sets(memberships: DataFrame, count: int, min_shared: int, heavy_degr
     `jaccard` and `place`. Ties go to the partner that sorts first.
     """
     rows = checkpoint(memberships.select("item", "member").distinct())
-    degrees = rows.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > heavy_degree)
-    heavy = rank_all(degrees, [F.desc("degree"), "member"]).withColumnRenamed("place", "rank")
-    rows = checkpoint(lookup_join(rows, heavy, ["member"], "left"))
-    sets = checkpoint(
-        rows.groupBy("item")
-        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list("rank")).alias("signature"))
-        .where(F.col("size") >= min_shared)
-    )
-
-    candidates = _light_pairs(rows, sets, min_shared, heavy_degree)
-    if not heavy.isEmpty():
-        candidates = checkpoint(candidates)
-        floors = _best(candidates, count, min_shared).where(F.col("place") == count)
-        floors = floors.select("item", (F.col("jaccard") - _SLACK).alias("floor"))
-        sets = checkpoint(sets.join(floors, "item", "left").fillna(0, "floor"))
-        candidates = (
-            _with_heavy_overlap(candidates, sets)
-            .unionByName(_partners_by_signature(sets, heavy, count, min_shared))
-            .groupBy(*_PAIR)
-            .agg(F.max("shared").alias("shared"))
-        )
-    return _best(candidates, count, min_shared)
+    degrees, is_heavy = rows.groupBy("member").agg(F.count("*").alias("degree")), F.col("degree") > heavy_degree
+    row_count, has_heavy = degrees.select(F.sum("degree"), F.bool_or(is_heavy)).first()
+    if not has_heavy:
+        rows = rows.withColumn("rank", F.lit(None).cast("long"))
+        pairs = _light_pairs(rows, row_count, _sets(rows, min_shared), min_shared, heavy_degree)
+        return _best(pairs, count, min_shared)
+
+    heavy = rank_all(degrees.where(is_heavy), [F.desc("degree"), "member"]).withColumnRenamed("place", "rank")
+    rows = checkpoint(HotKeys.find(rows, ["member"], row_count).join(rows, heavy, "left"))
+    sets = checkpoint(_sets(rows, min_shared))
+    light = checkpoint(_light_pairs(rows, row_count, sets, min_shared, heavy_degree))
+    floors = _best(light, count, min_shared).where(F.col("place") == count)
+    floors = floors.select("item", (F.col("jaccard") - _SLACK).alias("floor"))
+    sets = checkpoint(sets.join(floors, "item", "left").fillna(0, "floor"))
+    candidates = _with_heavy_overlap(light, sets).unionByName(_partners_by_signature(sets, heavy, count, min_shared))
+    return _best(candidates.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), count, min_shared)
+
+
+def _sets(rows: DataFrame, min_shared: int) -> DataFrame:
+    """The `size` of each item that is large enough to have a partner, and the ranks of its heavy members."""
+    signature = F.sort_array(F.collect_list("rank")).alias("signature")
+    return rows.groupBy("item").agg(F.count("*").alias("size"), signature).where(F.col("size") >= min_shared)
 
 
 def _jaccard(shared: Column) -> Column:
@@ -63,10 +63,11 @@ def _best(candidates: DataFrame, count: int, min_shared: int) -> DataFrame:
     return top_per_group(scored, ["item"], [F.desc("jaccard"), "partner"], count)
 
 
-def _light_pairs(rows: DataFrame, sets: DataFrame, min_shared: int, heavy_degree: int) -> DataFrame:
+def _light_pairs(rows: DataFrame, row_count: int, sets: DataFrame, min_shared: int, heavy_degree: int) -> DataFrame:
     """Both directions of the pairs with light members `shared`, and the most heavy ones that they could add."""
     sizes = sets.select("item", "size", F.size("signature").alias("heavy"))
-    light = lookup_join(rows.where(F.isnull("rank")), sizes, ["item"])
+    light = rows.where(F.isnull("rank"))
+    light = HotKeys.find(light, ["item"], row_count).join(light, sizes)
     pairs = (
         meet(light, light, "member", blocks_for(F.lit(heavy_degree)), sizes.columns)
         .where(F.col("one.item") < F.col("other.item"))
