@@ -16,7 +16,7 @@ _JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:Reserved
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving and a half-hour offset, since no result may depend on it."""
-    root = tmp_path_factory.mktemp("spark")
+    root = tmp_path_factory.getbasetemp() / "spark"
     session = build_session(
         "local[*]",
         {
