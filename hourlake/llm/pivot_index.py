@@ -6,7 +6,8 @@ the score that a query can reach in an annulus, so a search expands annuli from
 stops when none can beat its k-th result.
 
 A query first searches one shard of its own pivot. That gives a floor, and it is then sent only to the
-shards of those pivots whose bound reaches the floor. Queries travel in blocks of bounded size.
+shards of those pivots whose bound reaches the floor. Queries travel in blocks of bounded size, and a pivot's
+shards are copied only as often as their own visitors fill a block: what the bounds prune is never shuffled.
 """
 
 from collections.abc import Iterator
@@ -89,7 +90,6 @@ def search(
     """
     asked = _quantized(bound_batches(queries), index.scale, id_column, vector_column).distinct()
     asked = checkpoint(_keyed(asked, index.pivots).withColumn("query", F.xxhash64("id", "vector")))
-    blocks = asked.count() // block_rows + 1
     shards_of_pivot = F.array(*map(F.lit, index.shards))[F.col("pivot")]
     shard = F.try_mod(F.xxhash64("id").bitwiseAND(2**62 - 1), shards_of_pivot).cast("int")
     task, pivots = ["pivot", "shard", "block"], index.pivots
@@ -98,8 +98,9 @@ def search(
         return _search_shard(pivots, k, annulus_rows, visits, entries)
 
     def visit(visits: DataFrame) -> DataFrame:
-        visits = visits.select("pivot", "shard", F.pmod("query", F.lit(blocks)).cast("int").alias("block"), *_ASKED)
-        entries = index.entries.withColumn("shard", shard).withColumn("block", each_block(F.lit(blocks)))
+        blocks = F.lit(blocks_per_pivot(visits, len(pivots), block_rows))[F.col("pivot")]
+        visits = visits.select("pivot", "shard", F.pmod("query", blocks).cast("int").alias("block"), *_ASKED)
+        entries = index.entries.where(blocks > 0).withColumn("shard", shard).withColumn("block", each_block(blocks))
         entries = entries.select(*task, "id", "vector", "distance", "norm")
         return visits.groupBy(*task).cogroup(entries.groupBy(*task)).applyInArrow(scan, _HITS)
 
@@ -118,6 +119,12 @@ def search(
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def blocks_per_pivot(visits: DataFrame, pivots: int, block_rows: int) -> list[int]:
+    """For each pivot, how many blocks the visits to its busiest `shard` fill; zero if it has none."""
+    busiest = dict(visits.groupBy("pivot", "shard").count().groupBy("pivot").max("count").collect())
+    return [-(-busiest.get(pivot, 0) // block_rows) for pivot in range(pivots)]
+
+
 def _quantized(rows: DataFrame, scale: float, id_column: str, vector_column: str) -> DataFrame:
     scaled = F.transform(F.col(vector_column), lambda x: x.cast("double") * scale)
     points = rows.select(F.col(id_column).cast("long").alias("id"), scaled.alias("vector"))

@@ -47,6 +47,17 @@ def test_a_small_index_returns_all_that_it_has(spark, rows):
     assert tuples(found) == sorted(top_products(rows, {0, 1, 2}, 10), key=repr)
 
 
+def test_a_pivot_is_copied_only_for_the_visits_to_its_busiest_shard(spark):
+    rows = [(0, 0)] * 9 + [(0, 1)] * 3 + [(2, shard) for shard in range(8)]
+    visits = small_frame(spark, rows, "pivot int, shard int")
+    assert pivot_index.blocks_per_pivot(visits, pivots=4, block_rows=4) == [3, 0, 1, 0]
+
+
+def test_an_empty_index_answers_no_query(spark):
+    index = pivot_index.build_index(embeddings(spark, []))
+    assert pivot_index.search(index, embeddings(spark, [(0, [1.0]), (1, [2.0, 3.0])])).collect() == []
+
+
 def test_bounds_hold_and_rule_out_far_annuli():
     own, far = np.split(clusters(2, 2, 100, 0.05), 2)
     pivot = far.mean(axis=0)
