@@ -17,6 +17,11 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def version_of(column: str) -> Column:
+    """A 64-bit hash that tells apart different texts under one id."""
+    return F.xxhash64(text_of(column))
+
+
 def bound_batches(rows: DataFrame) -> DataFrame:
     """Have Spark hand Python 2 MB at a time, unless the session chose a size of its own.
 

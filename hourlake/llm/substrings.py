@@ -17,10 +17,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hourlake.llm.frames import bound_batches, store, text_of, with_fields
+from hourlake.llm.frames import bound_batches, store, text_of, version_of, with_fields
 from hourlake.llm.ragged import Ragged, Words, distinct, offsets_of, ranges, run_offsets
 from hourlake.session import unique_name
 
@@ -44,10 +44,21 @@ def remove_repeats(
     White space outside the intervals is kept, and a text that loses nothing is unchanged, null included.
     Repeats within a document, or among rows of one id, remove nothing. A row without an id neither loses
     words nor causes a loss. `bucket_bytes` is the amount of text whose windows one task counts.
+
+    A window's route depends on its batch, so a retried task must read its rows in the same order. Stored
+    tables and filters of them do; write the result of a join or a shuffle first.
     """
-    intervals = store(repeated_intervals(docs, window, id_column, text_column, bucket_bytes), "intervals")
+    if window < 1:
+        raise ValueError("A window holds at least one word.")
+    corpus_bytes, shares_ids = _measure(docs, id_column, text_column)
+    # A version travels with every window, and costs nothing while it is constant.
+    own_version = version_of(text_column) if shares_ids else F.lit(0).cast("long")
+    texts = bound_batches(docs).select(F.col(id_column).cast("long"), own_version, text_of(text_column))
+    texts = texts.toDF("doc_id", "version", "text").where(F.col("doc_id").isNotNull())
+    intervals = store(repeated_intervals(texts, window, corpus_bytes // bucket_bytes + 1), "intervals")
+
     owner, version, removed, cut_text = (unique_name(name) for name in ("owner", "version", "removed", "text"))
-    same_row = (F.col(id_column) == F.col(owner)) & (_version(text_column) == F.col(version))
+    same_row = (F.col(id_column) == F.col(owner)) & (own_version == F.col(version))
     joined = docs.join(intervals.toDF(owner, version, removed).hint("shuffle_hash"), same_row, "left")
     joined = joined.withColumn("removed", F.coalesce(removed, F.array())).drop(owner, version, removed)
 
@@ -56,17 +67,8 @@ def remove_repeats(
     return result.withColumn(text_column, F.coalesce(F.col(cut_text)["text"], text_column)).drop(cut_text)
 
 
-def repeated_intervals(docs: DataFrame, window: int, id_column: str, text_column: str, bucket_bytes: int) -> DataFrame:
-    """`doc_id`, `version` and the `removed` intervals of each document that repeats an earlier one."""
-    if window < 1:
-        raise ValueError("A window holds at least one word.")
-    texts = bound_batches(docs).where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        _version(text_column).alias("version"),
-        text_of(text_column).alias("text"),
-    )
-    corpus_bytes = docs.select(F.sum(F.octet_length(text_column))).first()[0] or 0
-    buckets = corpus_bytes // bucket_bytes + 1
+def repeated_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+    """`doc_id`, `version` and the `removed` intervals of each `text` that repeats an earlier one."""
 
     def in_buckets(parcels: DataFrame) -> GroupedData:
         return parcels.repartition(buckets, "bucket").groupBy("bucket")
@@ -76,9 +78,13 @@ def repeated_intervals(docs: DataFrame, window: int, id_column: str, text_column
     return in_buckets(repeats).applyInArrow(lambda parcels: _merge_windows(parcels, window), _INTERVALS)
 
 
-def _version(text_column: str) -> Column:
-    """A short checksum that tells apart different texts under one id."""
-    return F.crc32(text_of(text_column).cast("binary")) % 2**16
+def _measure(docs: DataFrame, id_column: str, text_column: str) -> tuple[int, bool]:
+    """The bytes of all texts that have an id, and whether different ones share an id."""
+    rows = docs.select(id_column, F.octet_length(text_column), version_of(text_column)).toDF("id", "bytes", "version")
+    ids = rows.where(F.col("id").isNotNull()).groupBy("id")
+    ids = ids.agg(F.sum("bytes").alias("bytes"), (F.min("version") < F.max("version")).alias("is_shared"))
+    corpus_bytes, shares_ids = ids.select(F.sum("bytes"), F.bool_or("is_shared")).first()
+    return corpus_bytes or 0, bool(shares_ids)
 
 
 def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -114,12 +120,13 @@ def _window_parcels(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Reco
     places[2] = ranges(np.zeros_like(counts), counts)
     settled = _is_repeat(hashes, places[0])
     # Settled windows need no counting, so they travel without hashes to their document's bucket.
-    routes = np.where(settled, _home_bucket(places[0], buckets), (routes >> np.uint64(32)) % np.uint64(buckets))
+    routes = np.where(settled, _home_bucket(places, buckets), (routes >> np.uint64(32)) % np.uint64(buckets))
     return _parcels(routes, settled, hashes, places)
 
 
-def _home_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
-    return (doc_ids.view(np.uint64) * np.uint64(_BASES[0]) >> np.uint64(32)) % np.uint64(buckets)
+def _home_bucket(places: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each window's id and version, so that the many texts of one id are spread too."""
+    return ((places[0] ^ places[1]).view(np.uint64) * np.uint64(_BASES[0]) >> np.uint64(32)) % np.uint64(buckets)
 
 
 def _parcels(buckets: np.ndarray, settled: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -180,7 +187,7 @@ def _find_repeats(parcels: pa.Table, buckets: int) -> pa.Table:
         repeated[counted] = _is_repeat(hashes, places[0][counted])
     places = places[:, repeated]
     settled = np.ones(places.shape[1], bool)
-    return pa.Table.from_batches([_parcels(_home_bucket(places[0], buckets), settled, places[0], places)])
+    return pa.Table.from_batches([_parcels(_home_bucket(places, buckets), settled, places[0], places)])
 
 
 def _merge_windows(parcels: pa.Table, window: int) -> pa.Table:

@@ -41,6 +41,15 @@ def test_cuts_equal_brute_force(spark, window, bucket_bytes):
     assert {row["version"] for row in cut} == {"clash"}
 
 
+def test_the_many_texts_of_one_id_each_lose_their_own_words(spark):
+    rng = random.Random(5)
+    rows = [(9, f"{rng.getrandbits(60):x} " * (n % 7) + f"a b c {n}") for n in range(3_000)]
+    rows.append((1, "a b c"))
+    cut = records(remove_repeats(documents(spark, rows), window=3, bucket_bytes=30_000))
+    got = [(row["doc_id"], row["n_words"], row["n_removed"], words_of(row["text"])) for row in cut]
+    assert sorted(got) == sorted(kept_words(rows, 3))
+
+
 def test_intervals_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c\nd e f a b c"), (2, " x\n\na b c  d e f\ty z\nd e f\n"), (3, "a b c"), (4, None), (5, " a b ")]
     cut = remove_repeats(documents(spark, rows), window=3)
