@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.llm.frames import bound_batches, store, text_of
+from hourlake.llm.frames import bound_batches, store, text_of, version_of
 from hourlake.llm.groups import smallest_members
 from hourlake.llm.ragged import Ragged
 from hourlake.operators.skew import lookup_join
@@ -27,6 +27,7 @@ from hourlake.session import checkpoint, unique_name
 
 SHINGLE_SEED = 42
 _BITS = 64
+_BUCKET_ROWS = 1_024
 # A very long text is counted this many shingles at a time.
 _SHINGLES_PER_STEP = 2**16
 
@@ -37,7 +38,7 @@ def near_duplicates(
     radius: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
-    bucket_rows: int = 1_024,
+    bucket_rows: int = _BUCKET_ROWS,
 ) -> DataFrame:
     """For each row: its id, its 64-bit `fingerprint`, and `component_id`, the smallest id that links reach.
 
@@ -46,6 +47,38 @@ def near_duplicates(
     component, so one of null ids alone has a null `component_id`. Other columns are not read.
     `bucket_rows` bounds what is compared at once and never changes the result.
     """
+    texts = docs.select(id_column, text_of(text_column)).toDF("id", "text")
+    groups = _with_groups(texts, shingle_words, radius, bucket_rows)
+    return groups.select(F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row of each component, with all its columns: the one with the smallest id.
+
+    Different texts under one id are judged apart, and a tie between them goes by a hash of the text. Rows with
+    the same id and text stay once. A row without an id cannot be named as a copy, and stays.
+    """
+    version = version_of(text_column)
+    texts = docs.select(id_column, version, text_of(text_column)).toDF("id", "version", "text")
+    groups = _with_groups(texts, shingle_words, radius, _BUCKET_ROWS)
+    distinct_rows = checkpoint(groups.groupBy("component", "id", "version").count())
+    named = distinct_rows.where(F.col("id").isNotNull())
+    firsts = named.groupBy("component").agg(F.min(F.struct("id", "version")).alias("first")).select("first.*")
+
+    copy_id, copy_version = unique_name("copy"), unique_name("version")
+    copies = named.select("id", "version").join(firsts, ["id", "version"], "left_anti").toDF(copy_id, copy_version)
+    is_copy = (F.col(id_column) == F.col(copy_id)) & (version == F.col(copy_version))
+    kept = docs.join(store(copies, "copies").hint("shuffle_hash"), is_copy, "left_anti")
+    if distinct_rows.where("count > 1").isEmpty():
+        return kept
+    # Dropping repeated rows sorts the texts, so it is left to tables that have any.
+    return kept.withColumn(copy_version, version).dropDuplicates([id_column, copy_version]).drop(copy_version)
+
+
+def _with_groups(texts: DataFrame, shingle_words: int, radius: int, bucket_rows: int) -> DataFrame:
+    """Rows of `id` and `text`, with the fingerprint `node`, `component` and `component_id` in place of the text."""
     if shingle_words < 1 or radius < 0 or bucket_rows < 2 ** (radius + 1):
         raise ValueError("Shingles need a word, and buckets room for 2 ** (radius + 1) fingerprints.")
 
@@ -54,33 +87,10 @@ def near_duplicates(
         prints = [fingerprint_of(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
         return pa.array(np.frombuffer(b"".join(prints), "<i8"))
 
-    prints = store(
-        bound_batches(docs).select(F.col(id_column).alias("id"), fingerprint(text_of(text_column)).alias("node")),
-        "fingerprints",
-    )
+    prints = store(bound_batches(texts).withColumn("node", fingerprint("text")).drop("text"), "fingerprints")
     classes = checkpoint(prints.groupBy("node").agg(F.min("id").alias("id")))
     groups = smallest_members(classes, spanning_links(classes.select("node"), radius, bucket_rows))
-    return lookup_join(prints, groups.select("node", "component_id"), ["node"]).select(
-        F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id"
-    )
-
-
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The rows, with all their columns, that have the smallest id of their component.
-
-    Rows with the same id and text stay once. A row without an id cannot be named as a copy, and stays.
-    """
-    groups = near_duplicates(docs, shingle_words, radius, id_column, text_column)
-    copy_id = unique_name("copy")
-    is_first = F.bool_or(F.col(id_column) == F.col("component_id")).alias("is_first")
-    ids = groups.groupBy(F.col(id_column).alias(copy_id)).agg(is_first, (F.count("*") > 1).alias("is_repeated"))
-    ids = checkpoint(ids.where(~F.col("is_first") | F.col("is_repeated")))
-    copies = ids.where(~F.col("is_first")).select(copy_id)
-    kept = docs.join(copies.hint("shuffle_hash"), F.col(id_column) == F.col(copy_id), "left_anti")
-    # Dropping repeated rows sorts the texts, which is needless when every id is unique.
-    return kept if ids.where("is_repeated").isEmpty() else kept.dropDuplicates([id_column, text_column])
+    return lookup_join(prints, groups.select("node", "component", "component_id"), ["node"])
 
 
 def covering_masks(fixed: int, radius: int) -> list[int]:

@@ -65,6 +65,17 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, prose(1)), (4, prose(1)), (4, prose(2)), (6, prose(3)), (6, prose(3).upper()), (8, None), (8, "")]
+    kept = tuples(simhash.drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
+    assert [(doc_id, (text or "").lower()) for doc_id, text in kept] == [
+        (1, prose(1)),
+        (4, prose(2)),
+        (6, prose(3)),
+        (8, ""),
+    ]
+
+
 def test_the_query_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     ids, texts = zip(*tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text"))
