@@ -58,8 +58,7 @@ def pack(
     piece_count = blocks_for(F.col("length"), longest)
     shards = (lengths.select(F.sum(piece_count * F.col("count"))).first()[0] or 0) // shard_pieces + 1
 
-    copies = lengths.withColumn("copy", each_block(F.col("count")))
-    starts = copies.withColumn("piece", each_block(piece_count))
+    starts = _each_copy(lengths, shard_pieces, shards).withColumn("piece", each_block(piece_count))
     starts = starts.withColumn("start", F.col("piece").cast("long") * longest)
     size = F.least(F.col("length") - F.col("start"), F.lit(longest)).cast("int")
     pieces = starts.select("id", "copy", "start", size.alias("n_tokens"))
@@ -81,6 +80,15 @@ def pack(
     return packed.withColumnRenamed("id", id_column)
 
 
+def _each_copy(lengths: DataFrame, run_rows: int, tasks: int) -> DataFrame:
+    """A numbered `copy` of each row for its `count`. A large count is dealt to the tasks in runs first."""
+    runs = lengths.withColumn("run", each_block(blocks_for(F.col("count"), run_rows)))
+    is_large = F.col("count") > run_rows
+    runs = runs.where(~is_large).union(runs.where(is_large).repartition(tasks, "id", "length", "run"))
+    first = F.col("run").cast("long") * run_rows
+    return runs.withColumn("copy", F.explode(F.sequence(first, F.least(first + run_rows, "count") - 1)))
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> np.ndarray:
     """The sequence, its final length, and the position in it, of each of the descending `sizes`; -1 for size 0."""
     placements = np.full((3, len(sizes)), -1)

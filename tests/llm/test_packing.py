@@ -51,6 +51,13 @@ def test_odd_rows_are_packed_whole_whatever_their_order(spark):
     assert packing.pack(docs.limit(0)).collect() == []
 
 
+def test_more_copies_of_a_row_than_a_shard_holds_are_each_packed_once(spark):
+    docs = small_frame(spark, [(1, 7)] * 1_001 + [(2, 20)] * 100, "doc_id bigint, n_tokens int")
+    packed = packing.pack(docs, COSTS, shard_pieces=100)
+    assert_sound(records(packed), Counter({1: 7_007, 2: 2_000}), COSTS)
+    assert sorted(tuples(packed.where("doc_id = 1"), "copy")) == [(copy,) for copy in range(1_001)]
+
+
 def test_sequences_hold_the_tokens(spark):
     rows = [(1, list(range(100, 119)), 19), (2, [7, 8, 9, 10], 4), (3, [], 0)]
     docs = small_frame(spark, rows, "doc_id bigint, token_ids array<int>, n_tokens int")
