@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from hourlake.llm.frames import bound_batches, store, text_of, version_of, with_fields
 from hourlake.llm.ragged import Ragged, Words, distinct, offsets_of, ranges, run_offsets
-from hourlake.session import unique_name
+from hourlake.session import shuffle_partitions, unique_name
 
 # Odd multipliers, and so invertible modulo 2**64, for the two polynomial hashes.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
+# Beyond this many buckets, a task takes several, one after another.
+_MAX_TASKS = 2**16
+
 _PARCELS = "bucket int, windows int, hashes binary, places binary"
 _INTERVALS = "doc_id bigint, version bigint, removed array<struct<start: bigint, end: bigint>>"
 _CUT = "text string, n_words bigint, n_removed bigint"
@@ -69,9 +72,11 @@ def remove_repeats(
 
 def repeated_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """`doc_id`, `version` and the `removed` intervals of each `text` that repeats an earlier one."""
+    tasks = max(min(buckets, _MAX_TASKS), shuffle_partitions(texts.sparkSession))
 
     def in_buckets(parcels: DataFrame) -> GroupedData:
-        return parcels.repartition(buckets, "bucket").groupBy("bucket")
+        # Hashing the buckets would leave a third of the tasks idle, and give others four or five.
+        return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
 
     windows = texts.mapInArrow(partial(_send_windows, window, buckets), _PARCELS)
     repeats = in_buckets(windows).applyInArrow(lambda parcels: _find_repeats(parcels, buckets), _PARCELS)

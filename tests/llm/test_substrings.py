@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from hourlake.llm import queries
-from hourlake.llm.substrings import remove_repeats, rolling_hashes
+from hourlake.llm.substrings import remove_repeats, repeated_intervals, rolling_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import records, tuples
 
@@ -50,6 +50,13 @@ def test_the_many_texts_of_one_id_each_lose_their_own_words(spark):
     assert sorted(got) == sorted(kept_words(rows, 3))
 
 
+def test_parcels_are_shuffled_twice_and_straight_to_their_task(spark, capsys):
+    texts = spark.range(9).selectExpr("id AS doc_id", "0L AS version", "'a b c' AS text")
+    repeated_intervals(texts, window=3, buckets=7).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Exchange shufflepartitionidpassthrough") == 2
+
+
 def test_intervals_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c\nd e f a b c"), (2, " x\n\na b c  d e f\ty z\nd e f\n"), (3, "a b c"), (4, None), (5, " a b ")]
     cut = remove_repeats(documents(spark, rows), window=3)
