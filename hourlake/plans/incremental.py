@@ -13,6 +13,9 @@ from hourlake.plans.members import members, unique_actors, unique_repos
 from hourlake.sources.tables import SnapshotTable
 from hourlake.sources.warehouse import STATE, Warehouse
 
+RUNNING_TYPES = "running_type_summary"
+RUNNING_HOURS = "running_hourly_activity"
+
 
 def touched_dates(events: DataFrame) -> list[date]:
     """The dates that a batch has events for, late ones included."""
@@ -51,20 +54,21 @@ def refresh_daily_mart(warehouse: Warehouse, events: DataFrame, dates: Collectio
     return mart
 
 
-def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str) -> SnapshotTable:
+def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str, afresh: bool = False) -> SnapshotTable:
     """Add a batch of new events to the running type summary, at most once, reading no older event.
 
     The state that keeps distinct counts exact is the set of logins and names seen with each type. A
     batch adds its newcomers as one more partition, and counts only once the summary records its id;
-    a partition left by a stopped attempt is ignored and replaced.
+    a partition left by a stopped attempt is ignored and replaced. A batch applied `afresh` holds all
+    events, and takes the place of the totals and the state so far.
     """
-    summary = warehouse.mart("running_type_summary")
+    summary = warehouse.mart(RUNNING_TYPES)
     applied = summary.applied_batches()
     if batch_id in applied:
         return summary
     seen = members(batch, ["event_type"]).where(F.col("member").isNotNull())
     reach = (
-        _newcomers(warehouse, "type_members", seen, len(applied), ["event_type"])
+        _newcomers(warehouse, "type_members", seen, len(applied), ["event_type"], afresh)
         .groupBy("event_type")
         .agg(unique_actors().alias("unique_actors"), unique_repos().alias("unique_repos"))
     )
@@ -75,7 +79,7 @@ def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str)
     )
     rows = volume.join(reach, "event_type", "left").fillna(0)
     rows = rows.withColumns({"events_added": F.col("event_count"), "actors_added": F.col("unique_actors")})
-    if summary.exists():
+    if summary.exists() and not afresh:
         earlier = summary.read().withColumns({"events_added": F.lit(0), "actors_added": F.lit(0)})
         rows = rows.unionByName(earlier.drop("pct_of_total"))
     totals = rows.groupBy("event_type").agg(
@@ -89,24 +93,32 @@ def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str)
     return summary
 
 
-def apply_to_hourly_activity(warehouse: Warehouse, batch: DataFrame, batch_id: str) -> SnapshotTable:
+def apply_to_hourly_activity(
+    warehouse: Warehouse, batch: DataFrame, batch_id: str, afresh: bool = False
+) -> SnapshotTable:
     """The same for the running heatmap, whose state is the set of logins seen in each cell."""
-    heatmap, cell = warehouse.mart("running_hourly_activity"), ["event_hour", "event_day_of_week"]
+    heatmap, cell = warehouse.mart(RUNNING_HOURS), ["event_hour", "event_day_of_week"]
     applied = heatmap.applied_batches()
     if batch_id not in applied:
         seen = batch.select(*cell, "actor_login").dropna()
-        newcomers = _newcomers(warehouse, "cell_logins", seen, len(applied), cell)
+        newcomers = _newcomers(warehouse, "cell_logins", seen, len(applied), cell, afresh)
         volume = batch.groupBy(*cell).agg(F.count("*").alias("total_events"))
         reach = newcomers.groupBy(*cell).agg(F.count("*").alias("unique_actors"))
-        rows = heatmap.with_stored(volume.join(reach, cell, "left").fillna(0))
+        rows = volume.join(reach, cell, "left").fillna(0)
+        rows = rows if afresh else heatmap.with_stored(rows)
         heatmap.replace(rows.groupBy(*cell).sum("total_events", "unique_actors").toDF(*rows.columns), batch_id)
     return heatmap
 
 
-def _newcomers(warehouse: Warehouse, name: str, seen: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
+def _newcomers(
+    warehouse: Warehouse, name: str, seen: DataFrame, number: int, keys: Sequence[str], afresh: bool
+) -> DataFrame:
     """Store as the partition of batch `number` the rows of `seen` that no earlier batch had, and return them."""
     numbered = seen.distinct().withColumn("batch", F.lit(number))
     known = warehouse.partitioned(STATE, name, numbered.schema, ["batch"], cluster_by=keys)
-    newcomers = numbered.join(known.read().where(F.col("batch") < number), seen.columns, "left_anti")
-    known.replace(newcomers, {f"batch={number}"}.intersection(known.partitions()))
+    if afresh:
+        known.replace(numbered, known.partitions())
+    else:
+        newcomers = numbered.join(known.read().where(F.col("batch") < number), seen.columns, "left_anti")
+        known.replace(newcomers, {f"batch={number}"}.intersection(known.partitions()))
     return known.read().where(F.col("batch") == number)

@@ -1,6 +1,6 @@
 """The raw table: every loaded event, partitioned by its own UTC day and clustered by type."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from hourlake.functions.time import utc_date
 from hourlake.schema import RAW_SCHEMA
+from hourlake.session import unique_name
+from hourlake.sources.storage import Folder
 from hourlake.sources.tables import PartitionedTable
 
 
@@ -29,6 +31,11 @@ class RawTable(PartitionedTable):
         fields = [*RAW_SCHEMA, StructField("event_date", DateType())]
         partition_by = ["event_date", load_key] if load_key else ["event_date"]
         super().__init__(spark, name, location, StructType(fields), partition_by, cluster_by=["type"])
+        self._revisions = Folder(spark, f"{self.folder.uri}/_revisions")
+
+    def revision(self) -> int:
+        """A number that grows whenever the rows may change, except by `append_once`."""
+        return len(self._revisions.names())
 
     def append_events(self, events: DataFrame) -> None:
         self.append(with_event_date(events))
@@ -52,6 +59,12 @@ class RawTable(PartitionedTable):
         in_range = F.col("event_date").between(first_day, last_day)
         return self.read().where(in_range & (F.col("type") == event_type))
 
+    def _insert(self, rows: DataFrame, overwrite: bool, file_counts: Mapping[str, int] | None = None) -> None:
+        # Compaction alone gives file counts, and it keeps every row.
+        if not file_counts:
+            self._revisions.write_text(unique_name("write"), "")
+        super()._insert(rows, overwrite, file_counts)
+
 
 def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("created_at"))

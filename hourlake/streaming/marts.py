@@ -23,16 +23,32 @@ def stream_to_marts(
 
     The first start reads the raw table's history once. After that a batch recounts the dates that it touches,
     and adds its own events to the running totals of the other two marts, at most once. A failed check stops
-    the stream. Those totals do not see a later reload or purge; rebuild the marts after one.
+    the stream. If another job has changed the table since, as a reload or a purge does, the next batch counts
+    the whole table again.
     """
-    events = publish_staging(warehouse, warehouse.raw_table().name)
+    table = warehouse.raw_table()
+    publish_staging(warehouse, table.name)
     view = warehouse.relation(STAGING, STAGING_VIEW)
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        incremental.refresh_daily_mart(warehouse, warehouse.spark.table(view), incremental.touched_dates(batch))
-        types = incremental.apply_to_type_summary(warehouse, batch, batch_id)
+        events, revision = warehouse.spark.table(view), f"revision{table.revision()}/"
+        # The revision is committed with the totals, as a part of the id, so no stop can separate them.
+        counted_id = revision + batch_id
+
+        def is_stale(totals: str) -> bool:
+            applied = warehouse.mart(totals).applied_batches()
+            return not applied or not applied[-1].startswith(revision)
+
+        if afresh := is_stale(incremental.RUNNING_TYPES):
+            warehouse.mart(DAILY.name).replace(DAILY.compute(events))
+        else:
+            incremental.refresh_daily_mart(warehouse, events, incremental.touched_dates(batch))
+        types = incremental.apply_to_type_summary(warehouse, events if afresh else batch, counted_id, afresh)
         warehouse.mart(TYPES.name).replace(types.read().drop("events_added", "actors_added"))
-        warehouse.mart(HOURLY.name).replace(incremental.apply_to_hourly_activity(warehouse, batch, batch_id).read())
+
+        afresh = is_stale(incremental.RUNNING_HOURS)
+        hours = incremental.apply_to_hourly_activity(warehouse, events if afresh else batch, counted_id, afresh)
+        warehouse.mart(HOURLY.name).replace(hours.read())
 
     def follow(rows: DataFrame, batch_id: str) -> None:
         update(stage(rows), batch_id)
@@ -40,7 +56,7 @@ def stream_to_marts(
 
     progress = Folder(warehouse.spark, warehouse.stream_progress("marts"))
     if not progress.has("_HISTORY_COUNTED"):
-        update(events, "history")
+        update(warehouse.spark.table(view), "history")
         progress.write_text("_HISTORY_COUNTED", "")
     return load_lines(lake, warehouse, files_per_batch, every, first_day, follow)
 

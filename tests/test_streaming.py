@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hourlake.plans import marts
+from hourlake.plans import incremental, marts
 from hourlake.plans.landing import land_files
 from hourlake.plans.maintenance import compact
+from hourlake.plans.purging import purge
 from hourlake.plans.staging import stage
 from hourlake.schema import RAW_SCHEMA
 from hourlake.session import unique_name
@@ -210,3 +211,30 @@ def test_streamed_marts_equal_a_rebuild_and_the_table_compacts(spark, lake, ware
         assert_same_rows(mart.read(warehouse), mart.compute(stage(table.read())))
     compact(table)
     assert table.files().count() == len(table.partitions()) and tuples(table.read(), "id") == rows
+
+
+def test_streamed_marts_forget_accounts_purged_during_a_stop(spark, lake, warehouse, tmp_path, monkeypatch):
+    def run():
+        stream_to_marts(lake, warehouse, first_day=DAY).awaitTermination()
+
+    def deliver(hour, *logins):
+        put_in_lake(tmp_path / "lake", DAY, hour, [event_line(f"{hour}{who}", actor={"login": who}) for who in logins])
+
+    table = warehouse.raw_table()
+    deliver(0, "ada", "bob")
+    run()
+    deliver(1, "bob", "cy")
+    # The batch is in the table and in one of the two running totals when the stream stops.
+    stop_after(monkeypatch, incremental, "apply_to_type_summary", run)
+    purge(warehouse, table, spark.sql("SELECT 'bob' AS actor_login"))
+    revision = table.revision()
+    run()
+    deliver(2, "ada", "di")
+    run()
+
+    assert tuples(table.read(), "id") == [("0ada",), ("1cy",), ("2ada",), ("2di",)]
+    for mart in marts.MARTS:
+        assert_same_rows(mart.read(warehouse), mart.compute(stage(table.read())))
+    assert spark.table(f"{warehouse.name}_state.cell_logins").where("actor_login = 'bob'").isEmpty()
+    compact(table)
+    assert table.revision() == revision
