@@ -1,7 +1,9 @@
-"""Count the cosine links within large groups of near copies, exactly and without writing out pairs.
+"""Find all cosine links of large groups of near copies, exactly and without writing out pairs.
 
 Members within half the link angle of their group's centre form its core. By the triangle inequality they all
-link with one another, so only the rim is compared, in tiles of bounded size.
+link with one another, so only the rim is compared, in tiles of bounded size. By the same inequality, an outside
+node can link with a group only from within the group's radius plus the link angle. Every such node visits the
+group, and is compared with all its members.
 """
 
 import math
@@ -18,46 +20,88 @@ from hourlake.session import checkpoint
 
 # Keeps rounding from putting a member into the core that is just outside it.
 _MARGIN = 1e-9
+# Keeps rounding from turning a visitor away, in radians.
+_REACH_MARGIN = 1e-6
 
 
-def count_links_exactly(members: DataFrame, width: int, threshold: float, tile_rows: int) -> DataFrame:
-    """`counted`, the rows of its `component` that each `node` links with; a node stands for `weight` rows."""
-    members = checkpoint(members.select("component", "node", "weight", "vector"))
+def count_links_exactly(nodes: DataFrame, width: int, threshold: float, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The links that have a `crowded` node at either end. A `component` is crowded as a whole or not at all.
+
+    First `counted`, the rows that each `node` reaches by such links; a node stands for `weight` rows. Then the
+    bridges, as edges from a component `a` to an outside node `b` that links with one of its members.
+    """
+    members = nodes.where("crowded").select("component", "node", "weight", "vector")
     sums = members.select("component", F.posexplode("vector")).groupBy("component", "pos").agg(F.avg("col").alias("x"))
     centres = sums.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre"))
+    centres = checkpoint(centres)
     least_cosine = math.cos(math.acos(threshold) / 2) + _MARGIN
 
-    @F.arrow_udf("boolean")
-    def is_core(vectors: pa.Array, centre: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def closeness(vectors: pa.Array, centre: pa.Array) -> pa.Array:
+        # A centre without a direction gives no core and rules nothing out.
         with np.errstate(invalid="ignore"):
-            return pa.array((unit_matrix(vectors, width) * unit_matrix(centre, width)).sum(axis=1) >= least_cosine)
+            cosines = (unit_matrix(vectors, width) * unit_matrix(centre, width)).sum(axis=1)
+        return pa.array(np.nan_to_num(cosines, nan=-1).clip(-1, 1))
 
-    centred = lookup_join(members, checkpoint(centres), ["component"])
-    members = checkpoint(centred.withColumn("core", is_core("vector", "centre")).drop("centre"))
-    sizes = members.groupBy("component").agg(
+    centred = lookup_join(members, centres, ["component"])
+    members = checkpoint(centred.withColumn("closeness", closeness("vector", "centre")).drop("centre"))
+    radii = members.groupBy("component").agg(F.acos(F.min("closeness")).alias("radius"))
+    visitors = _visitors(nodes, checkpoint(centres.join(radii, "component")), width, threshold, tile_rows)
+    members = members.withColumns({"own": F.lit(True), "core": F.col("closeness") >= least_cosine}).drop("closeness")
+    present = checkpoint(members.unionByName(visitors.withColumns({"own": F.lit(False), "core": F.lit(False)})))
+    sizes = present.groupBy("component").agg(
         F.sum(F.when(F.col("core"), F.col("weight")).otherwise(0)).alias("core_weight"),
-        blocks_for(F.count("*"), tile_rows).alias("row_blocks"),
+        blocks_for(F.count_if("own"), tile_rows).alias("row_blocks"),
         F.ceil(F.count_if(~F.col("core")) / tile_rows).cast("int").alias("rim_blocks"),
     )
-    members = checkpoint(lookup_join(members, checkpoint(sizes), ["component"]))
+    present = checkpoint(lookup_join(present, checkpoint(sizes), ["component"]))
 
-    def count_tile(everyone: pa.Table, rim: pa.Table) -> pa.Table:
+    def count_tile(key: tuple, everyone: pa.Table, rim: pa.Table) -> pa.Table:
         is_link = unit_matrix(everyone["vector"], width) @ unit_matrix(rim["vector"], width).T >= threshold
         is_link |= everyone["node"].to_numpy()[:, None] == rim["node"].to_numpy()
-        core_weights = everyone["weight"].to_numpy() * everyone["core"].to_numpy()
-        nodes = np.concatenate([everyone["node"].to_numpy(), rim["node"].to_numpy()])
-        to_rim, to_core = is_link @ rim["weight"].to_numpy(), core_weights @ is_link
-        return pa.table({"node": nodes, "links": np.concatenate([to_rim, to_core])})
-
-    def side(rows: DataFrame, own: str, other: str) -> GroupedData:
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")).cast("int"))
-        dealt = dealt.withColumn(other, each_block(F.col(f"{other}_blocks")))
-        tile = ("component", "row", "rim")
-        return dealt.select(*tile, "node", "weight", "core", "vector").groupBy(*tile)
-
-    with_rim = members.where(F.col("rim_blocks") > 0)
-    tiles = side(with_rim, "row", "rim").cogroup(side(with_rim.where(~F.col("core")), "rim", "row"))
+        weights, own = everyone["weight"].to_numpy(), rim["own"].to_numpy()
+        ends = np.concatenate([everyone["node"].to_numpy(), rim["node"].to_numpy()])
+        to_members = np.where(own, (weights * everyone["core"].to_numpy()) @ is_link, weights @ is_link)
+        links = np.concatenate([is_link @ rim["weight"].to_numpy(), to_members])
+        visited = pa.array(np.full(len(ends), key[0].as_py()), mask=np.append(np.ones(len(everyone), bool), own))
+        return pa.table({"node": ends, "links": links, "visited": visited}).filter(links > 0)
+
+    with_rim, fields = present.where(F.col("rim_blocks") > 0), ["node", "weight", "own", "core", "vector"]
+    everyone = _side(with_rim.where("own"), "node", "row", ["component", "row", "rim"], fields)
+    rim = _side(with_rim.where(~F.col("core")), "node", "rim", ["component", "row", "rim"], fields)
+    tiles = checkpoint(everyone.cogroup(rim).applyInArrow(count_tile, "node bigint, links bigint, visited bigint"))
     # Every member is counted once among its own links, in the core or on the rim.
-    within_core = members.select("node", (F.when(F.col("core"), F.col("core_weight")).otherwise(0) - 1).alias("links"))
-    links = tiles.applyInArrow(count_tile, "node bigint, links bigint").union(within_core)
-    return links.groupBy("node").agg(F.sum("links").alias("counted"))
+    within_core = (F.when(F.col("core"), F.col("core_weight")).otherwise(0) - 1).alias("links")
+    links = tiles.select("node", "links").union(present.where("own").select("node", within_core))
+    bridges = tiles.where(F.col("visited").isNotNull()).select("visited", "node").toDF("a", "b")
+    return links.groupBy("node").agg(F.sum("links").alias("counted")), bridges
+
+
+def _visitors(nodes: DataFrame, crowds: DataFrame, width: int, threshold: float, tile_rows: int) -> DataFrame:
+    """Each outside node under every `component` that its `centre` and `radius` do not put out of reach."""
+
+    def in_reach(block: pa.Table, groups: pa.Table) -> pa.Table:
+        reach = groups["radius"].to_numpy() + math.acos(threshold) + _REACH_MARGIN
+        with np.errstate(invalid="ignore"):
+            cosines = unit_matrix(block["vector"], width) @ unit_matrix(groups["centre"], width).T
+        row, group = np.nonzero((reach >= math.pi) | (cosines >= np.cos(reach)))
+        home, visited = block["component"].to_numpy()[row], groups["component"].to_numpy()[group]
+        # Of two crowds only one visits the other, so that no link is counted twice.
+        visits = ~block["crowded"].to_numpy()[row] | (home > visited)
+        return pa.table({"component": visited[visits], "node": block["node"].to_numpy()[row[visits]]})
+
+    blocks = {
+        "row_blocks": blocks_for(F.lit(nodes.count()), tile_rows),
+        "rim_blocks": blocks_for(F.lit(crowds.count()), tile_rows),
+    }
+    rows = _side(nodes.withColumns(blocks), "node", "row", ["row", "rim"], ["node", "component", "crowded", "vector"])
+    groups = _side(crowds.withColumns(blocks), "component", "rim", ["row", "rim"], ["component", "centre", "radius"])
+    visits = rows.cogroup(groups).applyInArrow(in_reach, "component bigint, node bigint")
+    return checkpoint(visits).join(nodes.select("node", "weight", "vector"), "node")
+
+
+def _side(rows: DataFrame, key: str, own: str, tile: list[str], fields: list[str]) -> GroupedData:
+    """Rows dealt by `key` into the blocks of one axis, `row` or `rim`, and copied to every block of the other."""
+    other = "rim" if own == "row" else "row"
+    dealt = rows.withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}_blocks")).cast("int"))
+    return dealt.withColumn(other, each_block(F.col(f"{other}_blocks"))).select(*tile, *fields).groupBy(*tile)

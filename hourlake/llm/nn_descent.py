@@ -8,8 +8,9 @@ and each iteration improves the lists by comparing, within small groups:
 
 A list that holds nothing but links is saturated, and doubles. An audit compares a sample's lists with brute
 force, and iterations go on until its recall is reached and links have stopped appearing. Only the edges at
-or above the threshold are kept. Where the longest list is still saturated, the links of the whole component
-are counted exactly in tiles, so a large group of copies never has its pairs written out.
+or above the threshold are kept. Where the longest list is still saturated, it may have dropped links. So all
+links of its component, to members and to outside nodes, are found exactly in tiles, and merge the components
+that they join. A large group of copies never has its pairs written out.
 """
 
 import logging
@@ -232,16 +233,25 @@ def _measure(graph: DataFrame, expected: dict[int, int], descent: Descent) -> tu
 def _summarize(points: DataFrame, links: DataFrame, width: int, descent: Descent) -> DataFrame:
     """`twin`, `n_links` and `component_id` of every node."""
     edges = links.select(F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b"))
-    nodes = checkpoint(smallest_members(points.select("node", "id", "twin", "weight"), edges))
+    plain = points.select("node", "id", "twin", "weight")
+    nodes = checkpoint(smallest_members(plain, edges))
 
     ends = links.select("node", "neighbour").union(links.select("neighbour", "node")).distinct()
     weights = points.select(F.col("node").alias("neighbour"), "weight")
     listed = ends.join(weights, "neighbour").groupBy("node").agg(F.sum("weight").alias("listed"))
-    saturated = links.groupBy("node").count().where(F.col("count") >= descent.max_neighbours)
-    crowds = checkpoint(nodes.join(saturated, "node").select("component").distinct())
-    crowded = lookup_join(nodes, crowds, ["component"], "left_semi").join(points.select("node", "vector"), "node")
-    counted = count_links_exactly(crowded, width, descent.threshold, descent.tile_rows)
+    n_links = F.coalesce("listed", F.lit(0)) + F.col("weight") - 1
+    summary = nodes.join(listed, "node", "left")
 
-    n_links = F.coalesce("counted", F.coalesce("listed", F.lit(0)) + F.col("weight") - 1)
-    summary = nodes.join(listed, "node", "left").join(counted, "node", "left")
+    saturated = links.groupBy("node").count().where(F.col("count") >= descent.max_neighbours)
+    crowds = checkpoint(nodes.join(saturated, "node").select("component", F.lit(True).alias("crowded")).distinct())
+    if not crowds.isEmpty():
+        marked = lookup_join(nodes, crowds, ["component"], "left").fillna({"crowded": False})
+        marked = checkpoint(marked.join(points.select("node", "vector"), "node"))
+        counted, bridges = count_links_exactly(marked, width, descent.threshold, descent.tile_rows)
+        if not bridges.isEmpty():
+            nodes = smallest_members(plain, edges.union(bridges))
+        exact = marked.select("node", "crowded").join(counted, "node", "left")
+        summary = nodes.join(listed, "node", "left").join(exact, "node")
+        # A list outside the crowds names no member of one, so the two counts do not overlap.
+        n_links = F.when(F.col("crowded"), 0).otherwise(n_links) + F.coalesce("counted", F.lit(0))
     return checkpoint(summary.select("twin", n_links.alias("n_links"), "component_id"))

@@ -107,6 +107,36 @@ def test_neighbours_of_neighbours_find_what_the_seeds_miss(spark, monkeypatch):
     assert found_links == pytest.approx(found.recall * true_links, rel=0.02)
 
 
+def on_circle(degrees):
+    return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees)), *[0.0] * 14]
+
+
+def test_one_link_joins_two_large_groups(spark):
+    noise = np.random.default_rng(8).normal(scale=0.002, size=(2, 999, 16))
+    first, second = (noise + np.array([[on_circle(0)], [on_circle(42)]])).tolist()
+    # Only the vectors at 12 and 30 degrees link across. Those at -18 and 60 degrees link with part of a group.
+    vectors = [*first, on_circle(12), *second, on_circle(30), on_circle(30), on_circle(-18.4), on_circle(60.4)]
+    rows = tuples(nn_descent.near_duplicates(embeddings(spark, list(enumerate(vectors))), Descent(tile_rows=300)).rows)
+    assert {component for _, _, component, _ in rows} == {0}
+    assert rows == sorted(cosine_groups(range(len(vectors)), vectors), key=repr)
+
+
+def test_links_of_a_large_group_are_exact_whatever_the_lists_hold(spark, monkeypatch):
+    noise = np.random.default_rng(9).normal(scale=0.002, size=(3, 30, 16))
+    groups = (noise + np.array([[on_circle(0)], [on_circle(18.2)], [on_circle(120)]])).reshape(-1, 16).tolist()
+    vectors = [*groups, on_circle(137), on_circle(137), on_circle(150), on_circle(200)]
+    ring = [(i, i // 30 * 30 + (i + step) % 30) for i in range(90) for step in range(1, 21)]
+
+    def lists_within_groups(points, *_):
+        node = dict(points.select("id", "node").collect())
+        edges = [(node[a], node[b], 1.0) for a, b in [*ring, (90, 92)]]
+        return small_frame(spark, edges, "node bigint, neighbour bigint, cosine double"), 1.0, 1
+
+    monkeypatch.setattr(nn_descent, "neighbour_graph", lists_within_groups)
+    found = nn_descent.near_duplicates(embeddings(spark, list(enumerate(vectors))), Descent(tile_rows=16))
+    assert tuples(found.rows) == sorted(cosine_groups(range(len(vectors)), vectors), key=repr)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert nn_descent.near_duplicates(embeddings(spark, [])).rows.collect() == []
 
