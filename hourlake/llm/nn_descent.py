@@ -6,11 +6,11 @@ and each iteration improves the lists by comparing, within small groups:
 - the neighbours of each node with one another, since a neighbour's neighbour is a likely neighbour;
 - nodes on the same side of fresh random hyperplanes, which seeds the lists and frees them from local optima.
 
-A list that holds nothing but links is saturated, and doubles. An audit compares a sample's lists with brute
-force, and iterations go on until its recall is reached and links have stopped appearing. Only the edges at
-or above the threshold are kept. Where the longest list is still saturated, it may have dropped links. So all
-links of its component, to members and to outside nodes, are found exactly in tiles, and merge the components
-that they join. A large group of copies never has its pairs written out.
+A list that holds nothing but links is saturated, and doubles. An audit compares a sample of the unsaturated
+lists with brute force, and iterations go on until its recall is reached and links have stopped appearing. Only
+the edges at or above the threshold are kept. Where the longest list is still saturated, it may have dropped
+links. So all links of its component, to members and to outside nodes, are found exactly in tiles, and merge the
+components that they join. A large group of copies never has its pairs written out.
 """
 
 import logging
@@ -28,7 +28,6 @@ from hourlake.llm.crowds import count_links_exactly
 from hourlake.llm.frames import blocks_for, bound_batches, store
 from hourlake.llm.groups import smallest_members
 from hourlake.llm.ragged import Ragged, list_offsets
-from hourlake.llm.samples import hash_sample
 from hourlake.llm.vectors import is_finite, unit_matrix
 from hourlake.operators.ranking import top_per_group
 from hourlake.operators.skew import lookup_join
@@ -39,23 +38,32 @@ log = logging.getLogger(__name__)
 _EDGES = "node bigint, neighbour bigint, cosine double"
 # Pairs compared in one matrix product.
 _PAIRS_PER_STEP = 2**20
+# Vector components that the audit holds at a time, however large its sample grows.
+_AUDIT_VALUES = 2**21
 # The lists have settled when an iteration links no more than this share of nodes for the first time.
 _SETTLED_SHARE = 0.002
 
 
 @dataclass(frozen=True)
 class Descent:
-    """How the neighbour graph is built. `audit_rows` bounds the sample that is checked by brute force."""
+    """How the neighbour graph is built.
+
+    Unless `hash_tables` is given, there are enough for a pair at the threshold to share a bucket with the chance
+    `collision_chance`. The sample that is checked by brute force starts at `audit_rows`, and grows until it holds
+    `audit_linked` nodes that have links but too few to fill a list, or until no node is left.
+    """
 
     threshold: float = 0.95
     neighbours: int = 5
     max_neighbours: int = 20
-    hash_tables: int = 4
+    hash_tables: int | None = None
     group_rows: int = 256
     audit_rows: int = 2_048
     target_recall: float = 0.99
     max_iterations: int = 30
     tile_rows: int = 2_048
+    collision_chance: float = 0.999
+    audit_linked: int = 300
 
 
 @dataclass(frozen=True)
@@ -100,13 +108,13 @@ def near_duplicates(
 
 def neighbour_graph(points: DataFrame, count: int, width: int, descent: Descent) -> tuple[DataFrame, float, int]:
     """The lists, as rows of `node`, `neighbour` and `cosine`, with the audited recall and the iterations run."""
-    expected = _audit_sample(points, count, width, descent)
     compare = partial(_compare_groups, descent, width)
 
     def proposals(groups: DataFrame) -> DataFrame:
         return groups.select("members").mapInArrow(compare, _EDGES).withColumn("fresh", F.lit(True))
 
     graph = store(_best_lists(proposals(_hash_groups(points, count, width, descent, 0)), descent), "graph")
+    expected = _audit_sample(points.join(_saturated(graph, descent), "node", "left_anti"), points, width, descent)
     linked, recall = _measure(graph, expected, descent)
     for iteration in range(1, descent.max_iterations + 1):
         groups = _neighbourhoods(points, graph, descent, iteration)
@@ -122,16 +130,24 @@ def neighbour_graph(points: DataFrame, count: int, width: int, descent: Descent)
     return graph, recall, iteration
 
 
+def _hash_shape(count: int, descent: Descent) -> tuple[int, int]:
+    """The tables, and the bits of each. More bits keep buckets small, and more tables make up for the pairs cut."""
+    bits = math.ceil(math.log2(max(2 * count / descent.group_rows, 1)))
+    apart = 1 - (1 - math.acos(descent.threshold) / math.pi) ** bits
+    needed = math.ceil(math.log(1 - descent.collision_chance, apart)) if apart else 1
+    return descent.hash_tables or needed, bits
+
+
 def _hash_groups(points: DataFrame, count: int, width: int, descent: Descent, seed: int) -> DataFrame:
     """Groups of nodes with the same signs under random hyperplanes; a crowded one is dealt into several."""
-    bits = math.ceil(math.log2(max(2 * count / descent.group_rows, 1)))
-    planes = np.random.default_rng(seed).normal(size=(width, descent.hash_tables * bits))
+    tables, bits = _hash_shape(count, descent)
+    planes = np.random.default_rng(seed).normal(size=(width, tables * bits))
 
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
-        signs = (unit_matrix(vectors, width) @ planes > 0).reshape(len(vectors), descent.hash_tables, bits)
-        codes = signs @ (1 << np.arange(bits)) * descent.hash_tables + np.arange(descent.hash_tables)
-        return Ragged(codes.ravel(), np.arange(len(vectors) + 1) * descent.hash_tables).to_lists()
+        signs = (unit_matrix(vectors, width) @ planes > 0).reshape(len(vectors), tables, bits)
+        codes = signs @ (1 << np.arange(bits)) * tables + np.arange(tables)
+        return Ragged(codes.ravel(), np.arange(len(vectors) + 1) * tables).to_lists()
 
     coded = checkpoint(points.select("node", "vector", buckets("vector").alias("buckets")))
     placed = coded.select("node", "vector", F.explode("buckets").alias("bucket"))
@@ -205,13 +221,31 @@ def _proposals(nodes: np.ndarray, cosines: np.ndarray, descent: Descent) -> pa.R
     return pa.record_batch({"node": nodes[group, member], "neighbour": neighbours, "cosine": cosines[wanted]})
 
 
-def _audit_sample(points: DataFrame, count: int, width: int, descent: Descent) -> dict[int, int]:
-    """For the sampled nodes that have links, how many of them a list should hold, by brute force."""
-    sample = hash_sample(points.select("node", "id", "vector"), "id", descent.audit_rows, count).toArrow()
+def _saturated(graph: DataFrame, descent: Descent) -> DataFrame:
+    """The nodes whose lists are as long as can be and hold nothing but links."""
+    links = graph.where(F.col("cosine") >= descent.threshold).groupBy("node").count()
+    return links.where(F.col("count") >= descent.max_neighbours).select("node")
+
+
+def _audit_sample(candidates: DataFrame, points: DataFrame, width: int, descent: Descent) -> dict[int, int]:
+    """For the sampled candidates that have links, how many of them a list should hold, by brute force."""
+    total, expected = candidates.count(), {}
+    draw, drawn = F.pmod(F.xxhash64("twin"), F.lit(total)), 0
+    while drawn < total and sum(links < descent.max_neighbours for links in expected.values()) < descent.audit_linked:
+        rows = max(descent.audit_rows, min(3 * drawn, _AUDIT_VALUES // width))
+        sample = candidates.where(draw.between(drawn, drawn + rows - 1)).select("node", "vector").toArrow()
+        expected |= _true_links(sample, points, width, descent)
+        drawn += rows
+    return expected
+
+
+def _true_links(sample: pa.Table, points: DataFrame, width: int, descent: Descent) -> dict[int, int]:
+    if not sample.num_rows:
+        return {}
     nodes, probes = sample["node"].to_numpy(), unit_matrix(sample["vector"], width)
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, step = np.zeros(len(nodes), np.int64), _PAIRS_PER_STEP // max(len(nodes), 1) + 1
+        links, step = np.zeros(len(nodes), np.int64), _PAIRS_PER_STEP // len(nodes) + 1
         for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
             is_link = probes @ unit_matrix(part["vector"], width).T >= descent.threshold
             links += (is_link & (nodes[:, None] != part["node"].to_numpy())).sum(axis=1)
@@ -222,12 +256,17 @@ def _audit_sample(points: DataFrame, count: int, width: int, descent: Descent) -
 
 
 def _measure(graph: DataFrame, expected: dict[int, int], descent: Descent) -> tuple[int, float]:
-    """The number of nodes with a link, and the mean share of their links that the audited nodes have found."""
+    """The number of nodes with a link, and the mean share of their links that the audited nodes have found.
+
+    Saturated nodes are left out of the mean: their links are found exactly later, and they would hide what the
+    others miss. If that leaves none, the audit has covered every unsaturated node, and none of them has a link.
+    """
     found = graph.where(F.col("cosine") >= descent.threshold).groupBy("node").count()
     audited = F.when(F.col("node").isin(list(expected)), F.struct("node", "count"))
     linked, lists = found.select(F.count("*"), F.collect_list(audited)).first()
-    shares = sum(min(links / expected[node], 1) for node, links in lists)
-    return linked, shares / len(expected) if expected else 1.0
+    listed = dict.fromkeys(expected, 0) | dict(lists)
+    shares = [min(links / expected[node], 1) for node, links in listed.items() if links < descent.max_neighbours]
+    return linked, sum(shares) / len(shares) if shares else 1.0
 
 
 def _summarize(points: DataFrame, links: DataFrame, width: int, descent: Descent) -> DataFrame:
@@ -242,7 +281,7 @@ def _summarize(points: DataFrame, links: DataFrame, width: int, descent: Descent
     n_links = F.coalesce("listed", F.lit(0)) + F.col("weight") - 1
     summary = nodes.join(listed, "node", "left")
 
-    saturated = links.groupBy("node").count().where(F.col("count") >= descent.max_neighbours)
+    saturated = _saturated(links, descent)
     crowds = checkpoint(nodes.join(saturated, "node").select("component", F.lit(True).alias("crowded")).distinct())
     if not crowds.isEmpty():
         marked = lookup_join(nodes, crowds, ["component"], "left").fillna({"crowded": False})

@@ -137,6 +137,24 @@ def test_links_of_a_large_group_are_exact_whatever_the_lists_hold(spark, monkeyp
     assert tuples(found.rows) == sorted(cosine_groups(range(len(vectors)), vectors), key=repr)
 
 
+@pytest.mark.parametrize("count", [100, 20_000, 10**7, 10**10])
+def test_a_pair_at_the_threshold_shares_a_bucket_at_every_size(count):
+    tables, bits = nn_descent._hash_shape(count, Descent())
+    assert 1 - (1 - (1 - math.acos(0.95) / math.pi) ** bits) ** tables >= 0.999
+
+
+@pytest.mark.parametrize("copies", [0, 1_500])
+def test_the_audit_reports_rare_links_that_were_missed(spark, monkeypatch, copies):
+    pairs, group = clusters(10, 3, 2, 0.05, width=64), clusters(11, 1, copies, 0.01, width=64)
+    vectors = np.vstack([clusters(12, 600, 1, 0, width=64), pairs, group]).tolist()
+    seeds, unpaired = nn_descent._hash_groups, "id NOT BETWEEN 600 AND 605"
+    monkeypatch.setattr(nn_descent, "_hash_groups", lambda points, *args: seeds(points.where(unpaired), *args))
+    descent = Descent(audit_rows=8, max_iterations=1)
+    found = nn_descent.near_duplicates(embeddings(spark, list(enumerate(vectors))), descent)
+    assert tuples(found.rows.where("vec_id BETWEEN 600 AND 605"), "n_links") == [(0,)] * 6
+    assert found.recall == 0
+
+
 def test_no_vectors_give_no_rows(spark):
     assert nn_descent.near_duplicates(embeddings(spark, [])).rows.collect() == []
 
