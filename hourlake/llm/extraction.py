@@ -6,7 +6,8 @@
 3. The ratios are smoothed with a Gaussian kernel, and two-means clustering finds the threshold between
    content and the rest.
 4. The content lines point to the element that holds the article. Its short lines, such as headings, belong
-   to the region too, and dense text elsewhere on the page does not.
+   to the region too, and dense text elsewhere on the page does not. An element that calls itself an article
+   is taken at its word only if the content bears it out.
 """
 
 import re
@@ -135,8 +136,8 @@ def _region(lines: list[Line], elements: list[Element], furniture: list[bool], c
             inside[place] = place == root or inside[elements[place].parent]
         return [i for i in candidates if inside[lines[i].element]]
 
-    def container_of(place: int, share: float) -> int:
-        while elements[place].tag not in _CONTAINERS or mass[place] < share * mass[0]:
+    def container_of(place: int, least: float) -> int:
+        while elements[place].tag not in _CONTAINERS or mass[place] < least:
             place = elements[place].parent
         return place
 
@@ -144,18 +145,20 @@ def _region(lines: list[Line], elements: list[Element], furniture: list[bool], c
     densest = max(place for place, amount in enumerate(mass) if amount >= _REGION_SHARE * mass[0])
     articles = [place for place, element in enumerate(elements) if element.is_article and prose[place]]
     titles = [i for i in readable if tags[i] == "h1"]
-    if article := _declared_article(articles, mass, _subtree_sums(lines, elements, [tag == "h1" for tag in tags])):
+    longest, undeclared = _rival_content(lines, elements, content)
+    article = _declared_article(articles, mass, _subtree_sums(lines, elements, [tag == "h1" for tag in tags]))
+    if article and mass[article] >= max(longest, _TITLED_SHARE * (mass[article] + undeclared)):
         chosen = [i for i in within(article, visible) if tags[i] != "li" or not _is_all_link(lines[i])]
         before = [i for i in readable if chosen and i < chosen[0]][-1:]
         has_title = any(tags[i] == "h1" for i in chosen)
         return [lines[i] for i in ([] if has_title else [i for i in before if i in titles]) + chosen]
 
-    root = container_of(densest, _REGION_SHARE)
+    root = container_of(densest, _REGION_SHARE * mass[0])
     chosen = within(root, readable)
     remaining = content[::-1].cumsum()[::-1]
     if title := [i for i in titles if remaining[i] >= _REGION_SHARE * mass[0]][-1:]:
         # The article runs from its title to the end of the title's element, or of the dense one within that.
-        titled = container_of(lines[title[0]].element, _TITLED_SHARE)
+        titled = container_of(lines[title[0]].element, max(longest, _TITLED_SHARE * mass[0]))
         candidates = within(titled, readable)
         end = chosen[-1] if chosen and chosen[-1] in candidates and root > titled else candidates[-1]
         root, chosen = max(root, titled), [i for i in candidates if title[0] <= i <= end]
@@ -166,6 +169,19 @@ def _region(lines: list[Line], elements: list[Element], furniture: list[bool], c
     return [lines[i] for i in chosen]
 
 
+def _rival_content(lines: list[Line], elements: list[Element], content: np.ndarray) -> tuple[int, int]:
+    """The most content that one container holds directly, and all the content outside declared articles.
+
+    An element that is small beside either is a lead or a teaser, even if it has the title.
+    """
+    holder, declared = [0] * len(elements), [False] * len(elements)
+    for place, element in enumerate(elements[1:], 1):
+        holder[place] = place if element.tag in _CONTAINERS else holder[element.parent]
+        declared[place] = element.is_article or declared[element.parent]
+    longest = np.bincount([holder[line.element] for line in lines], content).max()
+    return int(longest), int(content[[not declared[line.element] for line in lines]].sum())
+
+
 def _declared_article(articles: list[int], mass: list[int], titles: list[int]) -> int | None:
     """The outermost element that calls itself an article and has most of the content, or is the one with a title."""
     titled = [place for place in articles if titles[place]]

@@ -43,6 +43,18 @@ def test_the_article_is_found_whole(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == TEXT
 
 
+@pytest.mark.parametrize("lead", [OTHER, TWO], ids=["short", "long"])
+@pytest.mark.parametrize("body", ["<div>{}</div>", '<div itemprop="articleBody">{}</div>'])
+def test_a_titled_lead_does_not_stand_for_the_body_beside_it(lead, body):
+    page = f"<div>{MENU}</div><div><article><h1>Title</h1><p>{lead}</p></article>{body}</div>"
+    assert main_text(page.format(f"<p>{ONE}</p><p>{TWO}</p>")) == f"Title\n{lead}\n{ONE}\n{TWO}"
+
+
+def test_a_titled_teaser_after_the_body_is_left_out():
+    page = f"<div><p>{ONE}</p><p>{TWO}</p></div><article><h1>Next</h1><p>{OTHER}</p></article>"
+    assert main_text(page) == f"{ONE}\n{TWO}"
+
+
 def test_references_white_space_and_inline_markup():
     page = '<article><p> a&amp;b\n &#233;&nbsp;<b>bo</b>ld <a href="x">link</a><br>c<br> <br>d<p><i>e</i></article>'
     assert main_text(page) == "a&b é bold link c\nd\ne"
