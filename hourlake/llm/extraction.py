@@ -2,7 +2,7 @@
 
 1. Parser events become lines, each with the number of tags that led up to it.
 2. A line's ratio is its characters per tag. Link text counts as markup, and so does all text in elements
-   that declare themselves menus, adverts, comments and the like.
+   that declare themselves menus, adverts, comments and the like, or in a section headed as readers' comments.
 3. The ratios are smoothed with a Gaussian kernel, and two-means clustering finds the threshold between
    content and the rest.
 4. The content lines point to the element that holds the article. Its short lines, such as headings, belong
@@ -30,6 +30,9 @@ _TITLED_SHARE = 0.25
 _COMMENTS_HEADING = re.compile(
     r"(?:\d+ |readers?'? )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*", re.IGNORECASE
 )
+# A count or a mention of readers leaves no doubt about such a heading. These two words alone are common in articles.
+_SURELY_COMMENTS = re.compile(r"\d|reader", re.IGNORECASE)
+_ORDINARY_HEADING = re.compile(r"replies|responses", re.IGNORECASE)
 # Outside a declared article, a line with this share of link text is a menu entry.
 _LINK_SHARE = 0.7
 
@@ -52,9 +55,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser = LineParser()
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
-    lines, elements = _before_comments(parser.lines, parser.elements), parser.elements
-    furniture = _furniture(lines, elements)
-    prose = np.array([0 if furniture[line.element] else max(len(line.text) - line.link_chars, 0) for line in lines])
+    lines, elements = parser.lines, parser.elements
+    marked = _furniture(lines, elements)
+    furniture = _with_comments(lines, elements, [marked[line.element] for line in lines])
+    prose = np.array([0 if furniture[i] else max(len(line.text) - line.link_chars, 0) for i, line in enumerate(lines)])
     if not prose.any():
         return ""
     # Ratios span orders of magnitude, so one long paragraph would otherwise be a cluster of its own.
@@ -80,15 +84,49 @@ def two_means_threshold(values: np.ndarray) -> float:
     return (lower[best] + upper[best]) / 2
 
 
-def _before_comments(lines: list[Line], elements: list[Element]) -> list[Line]:
-    """The lines up to a heading that announces comments, if one follows the title."""
-    after_title = False
+def _with_comments(lines: list[Line], elements: list[Element], furniture: list[bool]) -> list[bool]:
+    """Whether each line is `furniture`, or lies in a section of readers' comments.
+
+    Such a section follows a title and some text. It runs from its heading to the next one of the same or a higher
+    rank, or to the end of the element around it. Within the title's element, a heading that leaves doubt is the
+    article's own if it is an ordinary one, or if the article goes on after its section.
+    """
+    tags = [elements[line.element].tag for line in lines]
+    headings = [i for i, tag in enumerate(tags) if tag in HEADINGS and not furniture[i]]
+    announcing = {i for i in headings if _COMMENTS_HEADING.fullmatch(lines[i].text)}
+    if not announcing:
+        return furniture
+    ends = [0] * len(elements)
+    for i, line in enumerate(lines):
+        ends[line.element] = i + 1
+    for place in range(len(elements) - 1, 0, -1):
+        ends[elements[place].parent] = max(ends[elements[place].parent], ends[place])
+    peer, upcoming = {}, dict.fromkeys(HEADINGS, len(lines))
+    for i in reversed(headings):
+        peer[i] = min(start for tag, start in upcoming.items() if tag <= tags[i])
+        upcoming[tags[i]] = i
+
+    def end_around(first: int, last: int) -> int:
+        """Where the innermost element ends that holds both lines."""
+        place = lines[first].element
+        while place and ends[place] <= last:
+            place = elements[place].parent
+        return ends[place]
+
+    furniture, title, article_end = list(furniture), None, None
     for i, line in enumerate(lines):
-        tag = elements[line.element].tag
-        if after_title and tag in HEADINGS and _COMMENTS_HEADING.fullmatch(line.text):
-            return lines[:i]
-        after_title |= tag == "h1" and not _is_all_link(line)
-    return lines
+        if furniture[i]:
+            continue
+        if i in announcing and article_end:
+            is_own = i < article_end and (peer[i] < article_end or _ORDINARY_HEADING.match(line.text))
+            if _SURELY_COMMENTS.search(line.text) or not is_own:
+                end = min(peer[i], end_around(i, i + 1))
+                furniture[i:end] = [True] * (end - i)
+        elif tags[i] == "h1" and not _is_all_link(line):
+            title, article_end = i, None
+        elif title is not None and not article_end and tags[i] not in HEADINGS and not _is_all_link(line):
+            article_end = end_around(title, i)
+    return furniture
 
 
 def _subtree_sums(lines: list[Line], elements: list[Element], amounts: list[int]) -> list[int]:
@@ -125,9 +163,9 @@ def _furniture(lines: list[Line], elements: list[Element]) -> list[bool]:
 def _region(lines: list[Line], elements: list[Element], furniture: list[bool], content: np.ndarray) -> list[Line]:
     """The lines of the article that the `content` characters of each line point to."""
     mass = _subtree_sums(lines, elements, content.tolist())
-    prose = _subtree_sums(lines, elements, [not furniture[line.element] for line in lines])
+    prose = _subtree_sums(lines, elements, [not marked for marked in furniture])
     tags = [elements[line.element].tag for line in lines]
-    visible = [i for i, line in enumerate(lines) if not furniture[line.element]]
+    visible = [i for i, marked in enumerate(furniture) if not marked]
     readable = [i for i in visible if tags[i] in HEADINGS or not _is_all_link(lines[i])]
 
     def within(root: int, candidates: list[int]) -> list[int]:

@@ -55,6 +55,37 @@ def test_a_titled_teaser_after_the_body_is_left_out():
     assert main_text(page) == f"{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize("heading", ["Responses", "Comments"])
+@pytest.mark.parametrize("section", ["{}", "<section>{}</section>"])
+def test_an_articles_own_section_is_not_taken_for_comments(heading, section):
+    own = section.format(f"<h2>{heading}</h2><p>{OTHER}</p>")
+    page = f"<article>{BODY}{own}<h2>Outlook</h2><p>{ONE}</p></article>"
+    assert main_text(page) == f"{TEXT}\n{heading}\n{OTHER}\nOutlook\n{ONE}"
+
+
+def test_an_article_may_end_with_its_own_responses():
+    assert main_text(f"<article>{BODY}<h2>Responses</h2><p>{ONE}</p></article>") == f"{TEXT}\nResponses\n{ONE}"
+
+
+@pytest.mark.parametrize(
+    "before",
+    [
+        f"<header><h1>Site</h1></header><aside><h3>Comments</h3><p>{OTHER}</p></aside>",
+        f"<div><h1>Site</h1><p>Welcome</p></div><div><h3>Comments</h3><p>{OTHER}</p></div>",
+    ],
+    ids=["marked", "unmarked"],
+)
+def test_comments_in_a_sidebar_do_not_hide_the_article_after_it(before):
+    assert main_text(f"{before}<article>{BODY}</article>") == TEXT
+
+
+def test_only_the_section_of_comments_is_dropped():
+    comments = f"<h2>2 Responses</h2><p>{ONE}</p><h3>Ada</h3><p>{TWO}</p>"
+    assert main_text(f"<article>{BODY}{comments}<h2>Update</h2><p>{OTHER}</p></article>") == f"{TEXT}\nUpdate\n{OTHER}"
+    assert main_text(f"<article>{BODY}<div>{comments}</div><p>{OTHER}</p></article>") == f"{TEXT}\n{OTHER}"
+    assert main_text(f"<div>{BODY}</div><div><h2>Responses</h2><p>{ONE}</p><p>{ONE}</p><p>{TWO}</p></div>") == TEXT
+
+
 def test_references_white_space_and_inline_markup():
     page = '<article><p> a&amp;b\n &#233;&nbsp;<b>bo</b>ld <a href="x">link</a><br>c<br> <br>d<p><i>e</i></article>'
     assert main_text(page) == "a&b é bold link c\nd\ne"
