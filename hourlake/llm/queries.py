@@ -3,7 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm import bpe, extraction, language, nn_descent, packing, pii, pivot_index, quality, simhash, substrings
+from hourlake.llm import (
+    bpe,
+    differencing,
+    extraction,
+    language,
+    nn_descent,
+    packing,
+    pii,
+    pivot_index,
+    quality,
+    simhash,
+    substrings,
+    whitening,
+    word_tokens,
+)
 from hourlake.llm.frames import text_of
 from hourlake.sources.dataset import table_path
 
@@ -101,3 +115,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the BPE tokens of every document go in sequences of 512 to 8,192 tokens."""
     return packing.pack(bpe.count_tokens(read_table(spark, data_dir, "documents"), bpe.load_vocabulary(spark)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's first 32 whitened coordinates, after quantizing its entries to 64ths around a million.
+
+    `deviation` is the vector's exact squared distance from the mean, times the square of the number of vectors; it
+    is null if that exceeds 64 bits. A vector with an entry too large to quantize takes no part.
+    """
+
+    def quantized(entry: Column) -> Column:
+        steps = entry.cast("double") * 64
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + 1_000_000)
+
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", quantized).alias("x"))
+    model = whitening.fit(vectors, "x", components=32)
+    whitened, n = whitening.whiten(vectors, model, "x"), F.lit(model.centre.count).cast("long")
+
+    sums = F.lit([str(total) for total in model.centre.sums]).try_cast("array<bigint>")
+    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.coalesce(x, F.lit(0))), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    cells = whitened.select("vec_id", "whitened", deviation.alias("deviation"))
+    cells = cells.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return cells.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(whitened, len(model.variances))).alias("identity_error"),
+    )
+
+
+def balanced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document, closed by id 1, goes in windows of 2,048 tokens, and its checksum."""
+    docs = word_tokens.encode(read_table(spark, data_dir, "documents"), word_tokens.load_tokenizer(spark), end_id=1)
+    checksum = differencing.ids_checksum(F.col("token_ids")).alias("ids_crc32")
+    pieces = differencing.pack(docs, capacity=2_048)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
