@@ -13,17 +13,18 @@ windows would hold too much padding, some pieces are cut once more instead of ad
 are stored once and shuffled once.
 """
 
-import zlib
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import blocks_for, bound_batches, each_block, store
+from hourlake.llm.id_bytes import ID_BYTES, as_bytes, as_ids
 from hourlake.llm.ragged import Ragged, offsets_of, run_offsets
+from hourlake.session import session_settings
 
 # Beyond this many shards, a task takes several, one after another.
 _MAX_TASKS = 2**16
@@ -39,8 +40,9 @@ def pack(
 ) -> DataFrame:
     """The pieces of all documents, each with its place in a window of at most `capacity` tokens.
 
+    `ids_column` holds a list of ids, or their binary form (see `id_bytes`).
     A row has the id, the piece's `start` in its document, its `length`, the `doc_tokens` of the whole document,
-    its `token_ids`, and its `offset` in the window `sequence_id`. Every token lies in exactly one piece, and a
+    its `id_bytes`, and its `offset` in the window `sequence_id`. Every token lies in exactly one piece, and a
     window's pieces follow one another from 0. Padding is at most `max_padding` of the tokens, plus one window
     for every `shard_tokens`; the more is allowed, the fewer documents are cut.
 
@@ -50,7 +52,9 @@ def pack(
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("A window holds at least one token, and padding cannot be negative.")
-    pieces = store(_cut(bound_batches(docs), capacity, id_column, ids_column), "pieces")
+    # Half of an id's bytes are zero, which the default codec barely shrinks.
+    with session_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        pieces = store(_cut(bound_batches(docs), capacity, id_column, ids_column), "pieces")
     places = pieces.groupBy("id", "start").agg(F.sum("length").alias("tokens"), F.count("*").alias("copies"))
     tokens, copies = places.select(F.sum("tokens"), F.max("copies")).first()
     shards = (tokens or 0) // shard_tokens + 1
@@ -71,29 +75,19 @@ def fill_windows(pieces: DataFrame, padding_id: int, capacity: int = 2_048, id_c
 
     A window is padded to `capacity`, unless its length is a power of two and so makes a batch shape of its own.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", F.col(id_column).alias("id"), "token_ids")))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", F.col(id_column).alias("id"), "id_bytes")))
     windows = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens")).cast("int")
+    joined = F.aggregate("pieces.id_bytes", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return windows.select(
         "sequence_id",
-        F.concat(F.flatten("pieces.token_ids"), F.array_repeat(F.lit(padding_id), missing)).alias("input_ids"),
+        F.concat(as_ids(joined), F.array_repeat(F.lit(padding_id), missing)).alias("input_ids"),
         "n_tokens",
         F.col("pieces.id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
 
 
-def ids_checksum(ids: Column) -> Column:
-    """The unsigned CRC-32 of token ids written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values, offsets = Ragged.of_lists(lists)
-        return pa.array([zlib.crc32(row) for row in np.split(values.astype("<u4"), offsets[1:-1])], pa.int64())
-
-    return checksum(ids)
-
-
 def difference(sizes: Sequence[int], windows: int) -> np.ndarray:
     """The window of each size, out of at most `windows`, by the largest differencing method.
 
@@ -156,8 +150,9 @@ def _cut_ends(sizes: np.ndarray, windows: np.ndarray, excess: np.ndarray) -> np.
 
 
 def _cut(docs: DataFrame, capacity: int, id_column: str, ids_column: str) -> DataFrame:
-    whole = docs.select(F.col(id_column).alias("id"), F.array_compact(ids_column).cast("array<int>").alias("ids"))
-    size = F.size("ids").cast("long")
+    ids = F.col(ids_column) if docs.select(ids_column).dtypes[0][1] == "binary" else as_bytes(ids_column)
+    whole = docs.select(F.col(id_column).alias("id"), ids.alias("ids"))
+    size = F.floor(F.octet_length("ids") / ID_BYTES)
     starts = whole.where(size > 0).withColumn("piece", each_block(blocks_for(size, capacity)))
     start = F.col("piece") * capacity
     return starts.select(
@@ -165,16 +160,16 @@ def _cut(docs: DataFrame, capacity: int, id_column: str, ids_column: str) -> Dat
         start.cast("long").alias("start"),
         F.least(size - start, F.lit(capacity)).alias("length"),
         size.alias("doc_tokens"),
-        F.slice("ids", start + 1, capacity).alias("token_ids"),
+        F.substring("ids", start * ID_BYTES + 1, capacity * ID_BYTES).alias("id_bytes"),
     )
 
 
 def _pack_shard(shard: pa.Table, capacity: int, max_padding: float, shards: int) -> pa.Table:
+    pa.default_memory_pool().release_unused()
     shard = shard.sort_by([("id", "ascending"), ("start", "ascending")])
-    tokens = Ragged.of_lists(shard["token_ids"].combine_chunks())
-    sizes, windows = balance(tokens.lengths, capacity, max_padding)
-    edges = offsets_of(sizes)
-    origins = np.searchsorted(tokens.offsets, edges[:-1], side="right") - 1
+    sizes, windows = balance(shard["length"].to_numpy(), capacity, max_padding)
+    uncut, edges = offsets_of(shard["length"].to_numpy()), offsets_of(sizes)
+    origins = np.searchsorted(uncut, edges[:-1], side="right") - 1
 
     by_window = np.argsort(windows, kind="stable")
     before, offsets = offsets_of(sizes[by_window]), np.empty_like(sizes)
@@ -182,10 +177,10 @@ def _pack_shard(shard: pa.Table, capacity: int, max_padding: float, shards: int)
     return pa.table(
         {
             "id": shard["id"].take(origins),
-            "start": shard["start"].to_numpy()[origins] + edges[:-1] - tokens.offsets[origins],
+            "start": shard["start"].to_numpy()[origins] + edges[:-1] - uncut[origins],
             "length": sizes,
             "doc_tokens": shard["doc_tokens"].take(origins),
-            "token_ids": Ragged(tokens.values, edges).to_lists(),
+            "id_bytes": Ragged(Ragged.of_bytes(shard["id_bytes"].combine_chunks()).values, edges * ID_BYTES).to_binary(),
             "sequence_id": windows * shards + shard["shard"][0].as_py(),
             "offset": offsets,
         }

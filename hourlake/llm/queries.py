@@ -151,6 +151,5 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document, closed by id 1, goes in windows of 2,048 tokens, and its checksum."""
     docs = word_tokens.encode(read_table(spark, data_dir, "documents"), word_tokens.load_tokenizer(spark), end_id=1)
-    checksum = differencing.ids_checksum(F.col("token_ids")).alias("ids_crc32")
-    pieces = differencing.pack(docs, capacity=2_048)
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    pieces = differencing.pack(docs, capacity=2_048, ids_column="id_bytes").withColumn("ids_crc32", F.crc32("id_bytes"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -14,6 +14,7 @@ from hourlake.llm.ragged import Ragged, offsets_of, ranges
 
 # The bytes that stand for themselves in a vocabulary file; the others are written from U+0100 upwards.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+BYTE_LETTERS = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256)).difference(_PRINTABLE_BYTES)))}
 # What follows an apostrophe in the contractions that are words of their own.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
@@ -269,8 +270,7 @@ def parse_vocabulary(text: str) -> Vocabulary:
     if any(options) or model.get("ignore_merges"):
         raise ValueError("Word affixes, dropout and special tokens that take white space are not supported.")
 
-    hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    to_byte = {0x100 + place: byte for place, byte in enumerate(hidden)}
+    to_byte = {letter: byte for byte, letter in BYTE_LETTERS.items()}
     ids, specials = model["vocab"], {token["content"].encode(): token["id"] for token in added}
     spelled = {number: special for special, number in specials.items()}
     spelled |= {n: word.translate(to_byte).encode("latin-1") for word, n in ids.items() if n not in spelled}

@@ -1,11 +1,13 @@
-"""Tokenize with a `tokenizers` file whose tokens neither hold nor cross white space.
+"""Tokenize with a `tokenizers` file of lower-casing byte-level BPE whose tokens neither hold nor cross white space.
 
-Such a tokenizer gives a text the ids of its words, one after another. So a task asks the library about each
-distinct word once, and NumPy strings the answers together. Nothing is shuffled.
+Such a tokenizer gives a text the ids of its words, one after another, so a batch encodes each distinct word once.
+Plain words are merged all together in NumPy, and any other is left to the library. Nothing is shuffled.
 """
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,83 +17,103 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hourlake.llm.frames import bound_batches, text_of
-from hourlake.llm.ragged import Ragged, Words, distinct, offsets_of
+from hourlake.llm.id_bytes import to_id_bytes
+from hourlake.llm.ragged import Ragged, Words, distinct
+from hourlake.llm.vocabulary import BYTE_LETTERS, Vocabulary
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A task forgets the words that it has learned once they and their ids take this much memory.
-_MEMORY_BYTES = 2**24
-# The library's bookkeeping takes some hundred bytes a token, so it gets this many words at a time.
-_WORDS_PER_CALL = 2_048
-_PROBE_WORDS = ("One", "word's", "ids,", "12", "naïve", "times.")
-
-
-def load_tokenizer(spark: SparkSession, path: str | None = None) -> str:
-    """The text of a tokenizer file in any store that Spark reads; by default, from `$TOKENIZER_DIR`.
-
-    A tokenizer that makes tokens of white space, as byte-level ones do, is refused; `bpe` encodes with those.
+# Letters that normalizing only lower-cases, and then punctuation that is split off them as one piece.
+_MARKS = "!#$%&()*+,./:;?@-"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿА-я]+[{_MARKS}]*$"
+# No UTF-8 text holds this byte, so it can stand for the end of a word.
+_WORD_END = b"\xff"
+_PROBE = "One  word's ids,\t12\nNaïve\vÉTÉ?!\f<|endoftext|>\rСлово."
+
+
+@dataclass(frozen=True)
+class WordTokenizer:
+    """The text of a tokenizer file, and its merges over words that end in a byte of their own."""
+
+    definition: str
+    vocabulary: Vocabulary
+
+    def library(self) -> Callable[[str], list[int]]:
+        """The library's own encoding of a text."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(self, texts: pa.Array, library: Callable[[str], list[int]]) -> Ragged:
+        words = Words.find(Ragged.of_bytes(texts))
+        spellings, places = distinct(words.spelling)
+        spellings = spellings.cast(pa.string())
+        is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._encode_plain(spellings.filter(is_plain))
+        others = pa.array(map(library, spellings.filter(~is_plain).to_pylist()), plain.type)
+        rows = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return Ragged.of_lists(pa.concat_arrays([plain, others]).take(rows[places])).joined(words.offsets)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        # Lower-casing keeps the length of these letters, so the marks stay where they were.
+        lowered, letter_bytes = Ragged.of_bytes(pc.utf8_lower(words)), pc.binary_length(pc.ascii_rtrim(words, _MARKS))
+        edges = np.column_stack([lowered.offsets[:-1], lowered.offsets[:-1] + letter_bytes.to_numpy()]).ravel()
+        edges = np.append(edges[np.diff(edges, append=lowered.offsets[-1]) > 0], lowered.offsets[-1])
+        pieces, places = distinct(Ragged(lowered.values, edges))
+        ids = self.vocabulary.encode_words(pc.binary_join_element_wise(pieces, _WORD_END, b"")).to_lists().take(places)
+        return Ragged.of_lists(ids).joined(np.searchsorted(edges, lowered.offsets)).to_lists()
+
+
+def load_tokenizer(spark: SparkSession, path: str | None = None) -> WordTokenizer:
+    """Read a tokenizer file from any store that Spark reads; by default, from `$TOKENIZER_DIR`.
+
+    One that makes tokens of white space or tells cases apart is refused; `bpe` encodes with those.
     """
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
     definition = spark.read.text(path, wholetext=True).first()[0]
-    tokenizer = _open(definition)
-    by_word = [token for word in _PROBE_WORDS for token in tokenizer.encode(word, add_special_tokens=False).ids]
-    if any(tokenizer.encode(gap.join(_PROBE_WORDS), add_special_tokens=False).ids != by_word for gap in " \t\n\v\f\r"):
-        raise ValueError(f"The tokens of {path} depend on white space.")
-    return definition
+    model = json.loads(definition)["model"]
+    if model.get("end_of_word_suffix"):
+        tokenizer = WordTokenizer(definition, _with_word_ends(model))
+        library = tokenizer.library()
+        if tokenizer.encode(pa.array([_PROBE]), library).values.tolist() == library(_PROBE):
+            return tokenizer
+    raise ValueError(f"The tokens of {path} depend on white space, case or punctuation.")
 
 
 def encode(
-    docs: DataFrame, definition: str, end_id: int | None = None, text_column: str = "text", output: str = "token_ids"
+    docs: DataFrame,
+    tokenizer: WordTokenizer,
+    end_id: int | None = None,
+    text_column: str = "text",
+    output: str = "id_bytes",
 ) -> DataFrame:
     """Add the ids of each whole text, followed by any `end_id`, in place of any column named `output`.
 
-    They are the library's without added special tokens, truncation or padding. A null text is empty. Every row
-    is returned, repeated ones too.
+    They are the library's without added special tokens, truncation or padding, in the form of `id_bytes`. A null
+    text is empty. Every row is returned, repeated ones too, and an empty table stays empty.
     """
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _KnownWords(_open(definition))
+    @F.arrow_udf("binary")
+    def id_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        library = tokenizer.library()
         for texts in batches:
-            words = Words.find(Ragged.of_bytes(texts))
-            spellings, places = distinct(words.spelling)
-            values, offsets = Ragged.of_lists(known.ids_of(spellings).take(places)).joined(words.offsets)
+            values, offsets = tokenizer.encode(texts, library)
             if end_id is not None:
                 values, offsets = np.insert(values, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            yield Ragged(values, offsets).to_lists()
+            yield to_id_bytes(Ragged(values, offsets))
+            pa.default_memory_pool().release_unused()
 
     # Marking it so keeps Catalyst from copying the call into a filter, which would tokenize every text twice.
-    return bound_batches(docs).withColumn(output, token_ids.asNondeterministic()(text_of(text_column)))
-
-
-def _open(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-class _KnownWords:
-    """The words that a task has met, and their ids."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
-    def ids_of(self, words: pa.Array) -> pa.Array:
-        """A list of ids for each of some distinct words."""
-        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        new = words.filter(is_new)
-        answers = (self._ask(new.slice(start, _WORDS_PER_CALL)) for start in range(0, len(new), _WORDS_PER_CALL))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *answers])
-        return self._ids.take(places)
-
-    def _ask(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-        return Ragged(np.array(encoding.ids, np.int32), offsets_of(lengths)).to_lists()
+    return bound_batches(docs).withColumn(output, id_bytes.asNondeterministic()(text_of(text_column)))
+
+
+def _with_word_ends(model: dict) -> Vocabulary:
+    """The model's merges, after ones that first join every byte with the end of its word."""
+    ids, suffix, end = model["vocab"], model["end_of_word_suffix"], _WORD_END.decode("latin-1")
+    to_byte = {letter: byte for byte, letter in BYTE_LETTERS.items()}
+    tokens = [word.replace(suffix, end).translate(to_byte).encode("latin-1") for word in sorted(ids, key=ids.get)]
+    merges = [(ids[word], ids[end], ids[word + suffix]) for word in ids if len(word) == 1]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    merges += [(ids[first], ids[second], ids[first + second]) for first, second in pairs]
+    return Vocabulary(tokens, merges, {}, np.zeros(0, np.uint8))

@@ -5,11 +5,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hourlake.llm import bpe, differencing, queries, word_tokens
+from hourlake.llm.id_bytes import as_ids
 from hourlake.session import session_settings, small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records, tuples
@@ -18,7 +20,7 @@ TOKENIZED = "doc_id bigint, token_ids array<int>"
 
 
 @pytest.fixture(scope="module")
-def definition(spark) -> str:
+def words(spark) -> word_tokens.WordTokenizer:
     return word_tokens.load_tokenizer(spark)
 
 
@@ -107,25 +109,32 @@ def test_odd_rows_are_packed_and_a_much_repeated_one_is_spread(spark):
     assert differencing.pack(docs.limit(0)).collect() == []
 
 
-def test_word_ids_equal_the_librarys(spark, definition, monkeypatch):
+def test_word_ids_equal_the_librarys(spark, words):
     texts = [*ODD_TEXTS, "It's ΟΔΟΣ İ é ́x\x1c\x85y", "a<|endoftext|>b <|ENDOFTEXT|>", " ", "12 's"]
     texts += [prose(seed, 3_000, language) for seed in range(2) for language in ("aa", "bb", "cc")]
-    expected = [[*Tokenizer.from_str(definition).encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
-    docs = with_clashing_columns(documents(spark, list(enumerate(texts))), "token_ids").coalesce(1)
-    monkeypatch.setattr(word_tokens, "_MEMORY_BYTES", 60_000)
+    library = Tokenizer.from_str(words.definition)
+    expected = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    docs = with_clashing_columns(documents(spark, list(enumerate(texts))), "id_bytes").coalesce(1)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        encoded = word_tokens.encode(docs, definition, end_id=1)
+        encoded = word_tokens.encode(docs, words, end_id=1).withColumn("token_ids", as_ids("id_bytes"))
         assert sorted(tuples(encoded, "doc_id", "token_ids")) == list(enumerate(expected))
     assert sorted(tuples(encoded, "doc_id", "token_ids")) == list(enumerate(expected))
 
 
+def test_random_words_get_the_librarys_ids(words):
+    rng, library = random.Random(2), words.library()
+    pieces = [*map(chr, range(0x500)), *"abAB .,'" * 90, *["'s", "'LL", "<|endoftext|>"] * 20]
+    for texts in (["".join(rng.choices(pieces, k=rng.randrange(7))) for _ in range(30_000)], ["", " "]):
+        assert words.encode(pa.array(texts), library).to_lists().to_pylist() == list(map(library, texts))
+
+
 def test_a_tokenizer_that_encodes_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         word_tokens.load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_VOCABULARY))
 
 
-def test_the_query_places_every_id_once_with_little_padding(spark, sample_dir, definition):
-    tokenizer, texts = Tokenizer.from_str(definition), queries.read_table(spark, sample_dir, "documents")
+def test_the_query_places_every_id_once_with_little_padding(spark, sample_dir, words):
+    tokenizer, texts = Tokenizer.from_str(words.definition), queries.read_table(spark, sample_dir, "documents")
     ids = {n: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for n, t in tuples(texts, "doc_id", "text")}
     pieces = sorted(records(queries.balanced_windows(spark, sample_dir)), key=lambda piece: piece["start"])
     placed = dict.fromkeys(ids, 0)
