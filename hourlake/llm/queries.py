@@ -18,7 +18,7 @@ from hourlake.llm import (
     whitening,
     word_tokens,
 )
-from hourlake.llm.frames import text_of
+from hourlake.llm.frames import store, text_of
 from hourlake.sources.dataset import table_path
 
 
@@ -129,6 +129,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + 1_000_000)
 
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", quantized).alias("x"))
+    vectors = store(vectors, "quantized")
     model = whitening.fit(vectors, "x", components=32)
     whitened, n = whitening.whiten(vectors, model, "x"), F.lit(model.centre.count).cast("long")
 
