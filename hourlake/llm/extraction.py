@@ -1,13 +1,13 @@
 """Extract the main text of web pages by their text-to-tag ratio (after Weninger, Hsu and Han, 2010).
 
 1. Parser events become lines, each with the number of tags that led up to it.
-2. A line's ratio is its characters per tag. Link text counts as markup, and so does all text in elements
-   that declare themselves menus, adverts, comments and the like, or in a section headed as readers' comments.
+2. A line's ratio is its characters per tag. Link text counts as markup. Where an element's name or a heading
+   suggests a menu, an advert or readers' comments, the tags count many times. That lowers the ratio, and removes
+   only text that is not dense enough to bear it.
 3. The ratios are smoothed with a Gaussian kernel, and two-means clustering finds the threshold between
    content and the rest.
-4. The content lines point to the element that holds the article. Its short lines, such as headings, belong
-   to the region too, and dense text elsewhere on the page does not. An element that calls itself an article
-   is taken at its word only if the content bears it out.
+4. The content's region is widened to the element that holds most of it, and back to its title. The short lines
+   in there, such as headings, belong to the article, and dense text elsewhere on the page does not.
 """
 
 import re
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import bound_batches, text_of
-from hourlake.llm.html_lines import HEADINGS, Element, Line, LineParser
+from hourlake.llm.html_lines import CERTAIN, DOUBTFUL, HEADINGS, Element, Line, LineParser
 
 # Elements that can hold an article, as opposed to a paragraph, list or quotation within one.
 _CONTAINERS = frozenset(["", "article", "body", "center", "div", "form", "html", "main", "section", "td"])
@@ -35,13 +35,18 @@ _SURELY_COMMENTS = re.compile(r"\d|reader", re.IGNORECASE)
 _ORDINARY_HEADING = re.compile(r"replies|responses", re.IGNORECASE)
 # Outside a declared article, a line with this share of link text is a menu entry.
 _LINK_SHARE = 0.7
+# A line of furniture is text after all if it has this many characters per tag, with every tag counted many times.
+_DENSE_RATIO = 12
+# On a page without any container, such lines belong to the content beside them, however short they are.
+_TEXT_TAGS = HEADINGS | {"blockquote", "dd", "dt", "li", "p", "pre", "td", "th"}
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", output: str = "text", sigma: float = 1.0) -> DataFrame:
     """Add each page's main text to its row, in place of any column named `output`. Nothing is shuffled.
 
     Blocks are in page order, one a line, with references decoded and white space collapsed. A null or empty
-    page, or one without content, gives the empty text. `sigma` is the smoothing radius, in lines.
+    page, or one without content, gives the empty text. A page is read whole, however long. Every row is returned,
+    repeated ones too, and an empty table stays empty. `sigma` is the smoothing radius, in lines.
     """
 
     @F.arrow_udf("string")
@@ -56,15 +61,24 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     lines, elements = parser.lines, parser.elements
-    marked = _furniture(lines, elements)
-    furniture = _with_comments(lines, elements, [marked[line.element] for line in lines])
-    prose = np.array([0 if furniture[i] else max(len(line.text) - line.link_chars, 0) for i, line in enumerate(lines)])
+    prose = np.array([max(len(line.text) - line.link_chars, 0) for line in lines])
     if not prose.any():
         return ""
-    # Ratios span orders of magnitude, so one long paragraph would otherwise be a cluster of its own.
-    smoothed = smooth(np.log1p(prose / [max(line.tags, 1) for line in lines]), sigma)
-    content = (smoothed >= min(two_means_threshold(smoothed), smoothed[prose > 0].max())) & (prose > 0)
-    return "\n".join(line.text for line in _region(lines, elements, furniture, prose * content))
+    weights, furniture = _markup_weights(lines, elements)
+    ratios = text_to_tag_ratios(prose, weights * [max(line.tags, 1) for line in lines])
+    is_text = (prose > 0) & ((furniture == 0) | (ratios >= np.log1p(_DENSE_RATIO)))
+    if not is_text.any():
+        return ""
+    smoothed = smooth(ratios, sigma)
+    content = is_text & (smoothed >= min(two_means_threshold(smoothed), smoothed[is_text].max()))
+    # One dense line speaks for its whole piece of furniture, headings and all.
+    visible = np.flatnonzero(np.isin(furniture, [0, *set(furniture[is_text])])).tolist()
+    return "\n".join(lines[i].text for i in _region(lines, elements, visible, prose * content))
+
+
+def text_to_tag_ratios(characters: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """On a logarithmic scale, since one long paragraph would otherwise be a cluster of its own."""
+    return np.log1p(characters / tags)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -139,93 +153,88 @@ def _subtree_sums(lines: list[Line], elements: list[Element], amounts: list[int]
     return sums
 
 
-def _furniture(lines: list[Line], elements: list[Element]) -> list[bool]:
-    """Whether each element is, or lies in, furniture.
+def _markup_weights(lines: list[Line], elements: list[Element]) -> tuple[np.ndarray, np.ndarray]:
+    """How many times each line's tags count, and a number for the piece of furniture that it lies in, or 0.
 
-    A mark is ignored on a wrapper that holds the title and most of the text, such as a form around a whole
-    page. A heading is kept if its only fault is to lie in the article's own header.
+    A mark is ignored on a wrapper that holds the title and most of the text, such as a form around a whole page, and
+    on a heading in the article's own header. Beside the one article that has the title, others are teasers.
     """
+    tags = [elements[line.element].tag for line in lines]
+    is_title = [tag == "h1" for tag in tags]
+    if not any(is_title) and (ranks := HEADINGS.intersection(tags)):
+        is_title[tags.index(min(ranks))] = True
     sizes = _subtree_sums(lines, elements, [len(line.text) for line in lines])
-    titles = _subtree_sums(lines, elements, [elements[line.element].tag == "h1" for line in lines])
-    furniture, in_article, in_own_header = ([False] * len(elements) for _ in range(3))
-    for place, element in enumerate(elements[1:], 1):
-        parent = element.parent
-        wraps_page = titles[place] and element.tag in _CONTAINERS and 2 * sizes[place] > sizes[0]
-        in_article[place] = in_article[parent] or element.is_article or element.tag == "main"
-        own_header = element.tag == "header" and in_article[place] and not furniture[parent]
-        in_own_header[place] = own_header or (in_own_header[parent] and not element.furniture)
-        furniture[place] = furniture[parent] or (element.furniture and not wraps_page)
-        if element.tag in HEADINGS and in_own_header[place]:
-            furniture[place] = False
-    return furniture
-
+    titles = _subtree_sums(lines, elements, is_title)
+    articles = [place for place, element in enumerate(elements) if element.tag == "article"]
+    has_teasers = "h1" in tags and sum(titles[place] > 0 for place in articles) == 1 and len(articles) > 2
 
-def _region(lines: list[Line], elements: list[Element], furniture: list[bool], content: np.ndarray) -> list[Line]:
-    """The lines of the article that the `content` characters of each line point to."""
+    weights, furniture = [1] * len(elements), [0] * len(elements)
+    in_article, in_own_header = [False] * len(elements), [False] * len(elements)
+    for place, element in enumerate(elements[1:], 1):
+        parent, own = element.parent, element.markup
+        if titles[place] and element.tag in _CONTAINERS and 2 * sizes[place] > sizes[0]:
+            own = 1
+        elif has_teasers and element.tag == "article" and not (titles[place] or in_article[parent]):
+            own = CERTAIN
+        in_article[place] = in_article[parent] or element.is_article
+        own_header = element.tag == "header" and not furniture[parent]
+        own_header &= in_article[place] or elements[parent].tag == "main"
+        in_own_header[place] = own_header or (in_own_header[parent] and own < DOUBTFUL)
+        if not (element.tag in HEADINGS and in_own_header[place]):
+            weights[place] = max(own, weights[parent])
+            furniture[place] = place if own >= DOUBTFUL else furniture[parent]
+
+    holders = [line.element for line in lines]
+    weights, furniture = np.take(weights, holders), np.take(furniture, holders)
+    comments = np.array(_with_comments(lines, elements, (furniture > 0).tolist())) & (furniture == 0)
+    return np.where(comments, CERTAIN, weights), np.where(comments, len(elements), furniture)
+
+
+def _region(lines: list[Line], elements: list[Element], visible: list[int], content: np.ndarray) -> list[int]:
+    """Those of the `visible` lines that make up the article, given the `content` characters of each line."""
     mass = _subtree_sums(lines, elements, content.tolist())
-    prose = _subtree_sums(lines, elements, [not marked for marked in furniture])
     tags = [elements[line.element].tag for line in lines]
-    visible = [i for i, marked in enumerate(furniture) if not marked]
-    readable = [i for i in visible if tags[i] in HEADINGS or not _is_all_link(lines[i])]
+    # For each element, the nearest container and the outermost declared article around or at it.
+    holder, article = [0] * len(elements), [0] * len(elements)
+    for place, element in enumerate(elements[1:], 1):
+        holder[place] = place if element.tag in _CONTAINERS else holder[element.parent]
+        article[place] = article[element.parent] or place * element.is_article
 
-    def within(root: int, candidates: list[int]) -> list[int]:
+    def within(root: int) -> list[int]:
+        """Lines of links count only in a declared article. Elsewhere they are menus."""
         inside = [False] * len(elements)
         for place in range(root, len(elements)):
             inside[place] = place == root or inside[elements[place].parent]
-        return [i for i in candidates if inside[lines[i].element]]
+        own = (i for i in visible if inside[lines[i].element])
+        return [i for i in own if tags[i] in HEADINGS or article[lines[i].element] or not _is_all_link(lines[i])]
 
     def container_of(place: int, least: float) -> int:
         while elements[place].tag not in _CONTAINERS or mass[place] < least:
             place = elements[place].parent
-        return place
+        return article[place] or place
 
     # Over half the content lies in one chain of nested elements, of which this is the innermost.
-    densest = max(place for place, amount in enumerate(mass) if amount >= _REGION_SHARE * mass[0])
-    articles = [place for place, element in enumerate(elements) if element.is_article and prose[place]]
-    titles = [i for i in readable if tags[i] == "h1"]
-    longest, undeclared = _rival_content(lines, elements, content)
-    article = _declared_article(articles, mass, _subtree_sums(lines, elements, [tag == "h1" for tag in tags]))
-    if article and mass[article] >= max(longest, _TITLED_SHARE * (mass[article] + undeclared)):
-        chosen = [i for i in within(article, visible) if tags[i] != "li" or not _is_all_link(lines[i])]
-        before = [i for i in readable if chosen and i < chosen[0]][-1:]
-        has_title = any(tags[i] == "h1" for i in chosen)
-        return [lines[i] for i in ([] if has_title else [i for i in before if i in titles]) + chosen]
-
-    root = container_of(densest, _REGION_SHARE * mass[0])
-    chosen = within(root, readable)
-    remaining = content[::-1].cumsum()[::-1]
-    if title := [i for i in titles if remaining[i] >= _REGION_SHARE * mass[0]][-1:]:
-        # The article runs from its title to the end of the title's element, or of the dense one within that.
-        titled = container_of(lines[title[0]].element, max(longest, _TITLED_SHARE * mass[0]))
-        candidates = within(titled, readable)
+    most = _REGION_SHARE * mass[0]
+    root = container_of(max(place for place, amount in enumerate(mass) if amount >= most), most)
+    chosen, remaining = within(root), content[::-1].cumsum()[::-1]
+    titles = [i for i in visible if tags[i] == "h1" and remaining[i] >= most]
+    if titles and not (article[root] and any(tags[i] == "h1" for i in chosen)):
+        # The article runs from its title to the end of the title's element, or of the dense one within that. An element
+        # with less than some container holds directly is only a lead.
+        longest = np.bincount([holder[line.element] for line in lines], content).max()
+        titled = container_of(lines[titles[-1]].element, max(longest, _TITLED_SHARE * mass[0]))
+        candidates = within(titled)
+        start = candidates[0] if article[titled] else titles[-1]
         end = chosen[-1] if chosen and chosen[-1] in candidates and root > titled else candidates[-1]
-        root, chosen = max(root, titled), [i for i in candidates if title[0] <= i <= end]
+        # The site's name above an article that starts with a heading of its own is not its title.
+        if not (article[root] and tags[chosen[0]] in HEADINGS and root > titled):
+            root, chosen = max(root, titled), [i for i in candidates if start <= i <= end]
     if elements[root].tag in ("", "html", "body"):
-        # No element sets the article apart, so it spans the dense lines and the paragraphs around them.
+        # No element sets the article apart, so it is the lines over the threshold and the paragraphs among them.
         marked = [i for i in chosen if content[i] or tags[i] in HEADINGS or tags[i] == "p"]
-        chosen = [i for i in chosen if marked and marked[0] <= i <= marked[-1]]
-    return [lines[i] for i in chosen]
-
-
-def _rival_content(lines: list[Line], elements: list[Element], content: np.ndarray) -> tuple[int, int]:
-    """The most content that one container holds directly, and all the content outside declared articles.
-
-    An element that is small beside either is a lead or a teaser, even if it has the title.
-    """
-    holder, declared = [0] * len(elements), [False] * len(elements)
-    for place, element in enumerate(elements[1:], 1):
-        holder[place] = place if element.tag in _CONTAINERS else holder[element.parent]
-        declared[place] = element.is_article or declared[element.parent]
-    longest = np.bincount([holder[line.element] for line in lines], content).max()
-    return int(longest), int(content[[not declared[line.element] for line in lines]].sum())
-
-
-def _declared_article(articles: list[int], mass: list[int], titles: list[int]) -> int | None:
-    """The outermost element that calls itself an article and has most of the content, or is the one with a title."""
-    titled = [place for place in articles if titles[place]]
-    if len(titled) == 1 or (len(articles) == 1 and mass[articles[0]] >= _TITLED_SHARE * mass[0]):
-        return (titled or articles)[0]
-    return next((place for place in articles if mass[place] >= _REGION_SHARE * mass[0]), None)
+        among = (i for i in chosen if marked and marked[0] <= i <= marked[-1])
+        chosen = [i for i in among if content[i] or tags[i] in _TEXT_TAGS]
+    return chosen
 
 
 def _is_all_link(line: Line) -> bool:

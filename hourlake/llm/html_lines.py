@@ -28,13 +28,26 @@ _ENDED_BY = {
     "tr": {"tr"},
 } | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 
-# Elements, roles, and words in a class or id that mark what surrounds an article.
+# How many times a tag counts within an element that looks like the furniture around an article: because its name
+# has such a word among others, because its name might also be that of a section, or beyond doubt.
+FAINT, DOUBTFUL, CERTAIN = 2, 20, 1_000
+
+# The elements that are furniture, the words of a class, id or role that name it, and those that may.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead
-    menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment comments
+    complementary contentinfo disqus footer header masthead menubar nav navbar pager popup promo sidebar signup
+    sponsored toolbar topbar""".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    """advertising alert consent cookie cookies copyright dialog foot gdpr menu modal navigation newsletter notice
+    pagination recommended related replies reply search share sharing side social sponsor subscribe widget""".split()
+)
+# Words that say where or what shape an element is, and so leave the meaning of its name to the others.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box buttons column container content form global icons inner item items left
+    links list main page panel post posts primary right secondary section site slot stories text thread top unit wrap
+    wrapper""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -42,12 +55,15 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Element:
-    """`parent` and `block`, the nearest block around or at it, are places in the page's list of elements."""
+    """`parent` and `block`, the nearest block around or at it, are places in the page's list of elements.
+
+    `markup` is how many times a tag within it counts. The text of a `link`, or of inline furniture, is markup too.
+    """
 
     tag: str
     parent: int
     block: int
-    furniture: bool = False
+    markup: int = 1
     unseen: bool = False
     link: bool = False
     is_article: bool = False
@@ -85,9 +101,9 @@ class LineParser(HTMLParser):
         if tag in _VOID:
             return
         place, parent = len(self.elements), self.elements[self._current]
-        element = Element(tag, self._current, place if tag in BLOCKS else parent.block, tag in _FURNITURE_TAGS)
+        element = Element(tag, self._current, place if tag in BLOCKS else parent.block)
         element.unseen, element.is_article = parent.unseen or tag in _UNSEEN, tag == "article"
-        element.link = parent.link
+        element.link, element.markup = parent.link, CERTAIN if tag in _FURNITURE_TAGS else 1
         for name, value in attrs:
             _read_attribute(element, name, value or "")
         self.elements.append(element)
@@ -154,6 +170,16 @@ def _read_attribute(element: Element, name: str, value: str) -> None:
         element.unseen = True
     elif name in ("class", "id", "role", "itemprop") and element.tag not in ("html", "body", "main"):
         element.is_article |= value in ("article", "articleBody")
-        if not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORDS.findall(value))):
-            element.furniture = True
-            element.unseen |= element.tag in ("ins", "span")
+        element.markup = max([element.markup, *map(_markup_weight, value.split())])
+        element.link |= element.markup == CERTAIN and element.tag in ("ins", "span")
+
+
+def _markup_weight(name: str) -> int:
+    """What one class, id or role says: `cookie-notice` is furniture, `notice` may be, and `side-effects` hardly."""
+    words = set(map(str.lower, _NAME_WORDS.findall(name)))
+    telling = (words & _FURNITURE_WORDS) | (words & _AMBIGUOUS_WORDS)
+    if not telling:
+        return 1
+    if words - telling - _LAYOUT_WORDS:
+        return FAINT
+    return CERTAIN if len(words) > 1 or words <= _FURNITURE_WORDS else DOUBTFUL

@@ -1,12 +1,14 @@
 """The pages here are made up for the tests."""
 
 import html
+import math
+import random
 import re
 
 import numpy as np
 import pytest
 
-from hourlake.llm import queries
+from hourlake.llm import extraction, queries
 from hourlake.llm.extraction import extract_text, main_text, smooth, two_means_threshold
 from hourlake.session import small_frame
 from tests.llm.corpus import prose, with_clashing_columns
@@ -86,6 +88,63 @@ def test_only_the_section_of_comments_is_dropped():
     assert main_text(f"<div>{BODY}</div><div><h2>Responses</h2><p>{ONE}</p><p>{ONE}</p><p>{TWO}</p></div>") == TEXT
 
 
+@pytest.mark.parametrize("text", [ONE, "A few words."], ids=["long", "short"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post category-social"><h2>Title</h2><p>{}</p></article>',
+        '<h1>Title</h1><div class="content no-sidebar"><p>{}</p></div>',
+        '<article><h1>Title</h1><section id="side-effects"><p>{}</p></section></article>',
+        '<article><h1>Title</h1><section id="related-work"><p>{}</p></section></article>',
+        '<article><h1>Title</h1><p><span class="search-term">{}</span></p></article>',
+        "<article><h1>Title</h1><ul><li><a href=x>{}</a></li></ul></article>",
+        "<div><h1>Site</h1></div><article><h2>Title</h2><p>{}</p></article>",
+    ],
+)
+def test_a_word_in_a_name_or_a_link_costs_an_article_no_text(page, text):
+    assert main_text(f"<nav>{MENU}</nav>{page.format(text)}<footer>{OTHER}</footer>") == f"Title\n{text}"
+
+
+def test_an_ambiguous_name_removes_thin_text_but_not_dense_text():
+    page = f'<article>{BODY}<section id="sharing"><h2>Sharing</h2><p>{{}}</p></section></article>'
+    assert main_text(page.format(ONE)) == f"{TEXT}\nSharing\n{ONE}"
+    assert main_text(page.format("Tell your friends.")) == TEXT
+    assert main_text(f'<div>{MENU}</div><div class="widget"><p>{ONE}</p><p>End.</p></div>') == f"{ONE}\nEnd."
+
+
+@pytest.mark.parametrize(("page", "blurred"), [("<div>{}</div><div>{}</div>", ""), ("{}{}", "Share 299 up 1.5%\n")])
+def test_without_hints_only_the_ratios_find_the_article(page, blurred, monkeypatch):
+    # Where no element bounds the article, smoothing also takes in the one line that touches it.
+    quotes = "".join(f"<div><b><i>Share</i> <i>{n}</i> <i>up</i> <i>1.5%</i></b></div>" for n in range(300))
+    page = page.format(quotes, f"<div>{ONE}</div><div>{TWO}</div>")
+    assert main_text(page) == f"{blurred}{ONE}\n{TWO}"
+    monkeypatch.setattr(extraction, "text_to_tag_ratios", lambda characters, tags: np.ones(len(tags)))
+    assert "Share 100" in main_text(page)
+
+
+def plain_content(lines: list[tuple[str, int]]) -> list[str]:
+    """The method by itself, on pairs of a line's text and its number of tags."""
+    ratios = [math.log1p(len(text) / tags) for text, tags in lines]
+    kernel = {shift: math.exp(-shift * shift / 2) for shift in range(-2, 3)}
+    places = range(len(lines))
+    near = ([weight * ratios[i + shift] for shift, weight in kernel.items() if i + shift in places] for i in places)
+    smoothed = [sum(terms) / sum(kernel.values()) for terms in near]
+    ordered = sorted([0, *smoothed])
+    splits = [(ordered[:cut], ordered[cut:]) for cut in range(1, len(ordered))]
+    clusters = min(splits, key=lambda split: sum(np.var(part) * len(part) for part in split))
+    return [text for (text, _), value in zip(lines, smoothed) if value >= sum(map(np.mean, clusters)) / 2]
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_a_page_without_hints_or_structure_gets_what_the_plain_method_selects(seed):
+    rng, lines = random.Random(seed), []
+    for words, tags in [(3, 6), (60, 2)] * 4:
+        texts = (" ".join(prose(rng.random(), rng.randint(1, words)).split()) for _ in range(rng.randint(2, 7)))
+        lines += [(text, rng.randint(1, tags)) for text in texts]
+    page = "".join(f"<div>{'<img>' * (tags - 1)}{text}</div>" for text, tags in lines)
+    assert main_text(page).split("\n") == plain_content(lines)
+
+
 def test_references_white_space_and_inline_markup():
     page = '<article><p> a&amp;b\n &#233;&nbsp;<b>bo</b>ld <a href="x">link</a><br>c<br> <br>d<p><i>e</i></article>'
     assert main_text(page) == "a&b é bold link c\nd\ne"
