@@ -30,6 +30,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", o
     """Add the token ids of each whole text to its row, in place of any column named `output`.
 
     A null text is empty, and has no tokens. The string of a special token in a text becomes that token.
+    Every row is returned, repeated ones too, and an empty table stays empty.
     """
 
     @F.arrow_udf("array<int>")

@@ -21,7 +21,7 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _VALUE_BITS = 22
 _NO_MERGE = 2**_VALUE_BITS - 1
-# A proposal for a longer word almost always fails, so such words are merged at once, one by one.
+# A longer word is proposed in stretches of this length, side by side. If it fails, it is merged with a heap.
 _LONG_WORD_BYTES = 128
 
 
@@ -143,21 +143,24 @@ class Vocabulary:
         words = Ragged.of_bytes(spellings)
         starts, lengths = words.offsets[:-1], words.lengths
         special = pc.index_in(spellings, pa.array(self.specials, pa.binary())).fill_null(-1).to_numpy()
-        short = (lengths <= _LONG_WORD_BYTES) & (special < 0)
+        stretches = -(-lengths // _LONG_WORD_BYTES) * (special < 0)
+        firsts = np.repeat(starts, stretches) + _LONG_WORD_BYTES * ranges(np.zeros_like(starts), stretches)
+        sizes = np.minimum(np.repeat(words.offsets[1:], stretches) - firsts, _LONG_WORD_BYTES)
 
         # Each token is noted at a position within its word, in order; the other positions hold -1.
         found = np.full(len(words.values), -1, np.int32)
-        self.propose(words.values, starts[short], lengths[short], found)
+        self.propose(words.values, firsts, sizes, found)
         positions = np.flatnonzero(found >= 0)
         owners, tokens = words.owners()[positions], found[positions]
         pairs = np.flatnonzero(owners[1:] == owners[:-1])
         failed = np.zeros(len(starts), bool)
         failed[owners[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]]] = True
         found[positions[failed[owners]]] = -1
-        self.merge_short(words.values, starts[failed], lengths[failed], found)
+        short = failed & (lengths <= _LONG_WORD_BYTES)
+        self.merge_short(words.values, starts[short], lengths[short], found)
 
         found[starts[special >= 0]] = np.array(list(self.specials.values()), np.int32)[special[special >= 0]]
-        if len(long := np.flatnonzero(~short & (special < 0))):
+        if len(long := np.flatnonzero(failed & ~short)):
             pairs = zip(self.left[self.merged].tolist(), self.right[self.merged].tolist(), strict=True)
             ranks = {pair: rank for rank, pair in enumerate(pairs)}
             for start, end in zip(starts[long], words.offsets[long + 1], strict=True):

@@ -45,6 +45,15 @@ def test_only_words_that_fail_verification_are_merged(vocabulary, monkeypatch):
     assert merged == [b" thwhouble"]
 
 
+def test_a_long_word_is_verified_too_and_merged_only_if_it_fails(vocabulary, tokenizer, monkeypatch):
+    merged, merge = [], vocabulary.merge_long
+    monkeypatch.setattr(vocabulary, "merge_long", lambda *args: merged.append(args[0].tobytes()) or merge(*args))
+    sound, unsound = "x" * 4_000, "thwhouble" * 50
+    tokens = vocabulary.encode_words(pa.array([sound, unsound], pa.binary())).to_lists().to_pylist()
+    assert tokens == [tokenizer.encode(word).ids for word in (sound, unsound)]
+    assert merged == [unsound.encode()]
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary, tokenizer):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 50_000), "a <|endoftext|> b"]), (3, "one"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows), "token_ids", "decoded", "n_tokens")
