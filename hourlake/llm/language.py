@@ -21,7 +21,6 @@ from hourlake.llm.training import Weights, minimize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_EXCERPT_SEGMENTS = 4
 _BATCH_SEGMENTS = 96
 _LEARNING_RATE = 0.06
 _SAMPLE_ORDER = [("label", "ascending"), ("order", "ascending")]
@@ -39,17 +38,20 @@ def fit(
     text_column: str = "text",
     label_column: str = "lang",
     sample_docs: int = 1_000,
+    sample_segments: int = 4,
     units: int = 8,
     segment_bytes: int = 64,
     steps: int = 400,
 ) -> LanguageModel:
-    """Train on one excerpt of four segments from each of at most `sample_docs` texts per language.
+    """Train on at most `sample_segments` segments from each of at most `sample_docs` texts per language.
 
-    The texts and excerpts are chosen by a hash of the text, so the model does not depend on the order of the
-    rows. Rows with a null label, or a null or empty text, teach nothing. `units` is the size of each
-    direction's state; raise it and `steps` for more than a handful of languages.
+    A text gives one segment from each of that many equal parts, so every place in it can be drawn. Texts and
+    segments are chosen by a hash of the text, so the model depends neither on the order of the rows nor on how often
+    one is drawn. Rows with a null label, or a null or empty text, teach nothing. `units` is the size of each
+    direction's state; raise it and `steps` for more than a handful of languages. More than MAX_LANGUAGES labels,
+    which would leave the sample without a bound, raise ValueError.
     """
-    text, excerpt_bytes = text_of(text_column).cast("binary"), _EXCERPT_SEGMENTS * segment_bytes
+    text = text_of(text_column).cast("binary")
     labelled = docs.select(label_column, text).toDF("label", "text").where(F.col("label").isNotNull())
     counts = labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
@@ -57,8 +59,10 @@ def fit(
     total = F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("label")] if counts else 0
 
     drawn = labelled.where((F.length("text") > 0) & is_drawn(F.col("text"), sample_docs, total))
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_bytes + 1, F.lit(1))) + 1
-    excerpts = drawn.select("label", F.substring("text", start, excerpt_bytes).alias("excerpt")).distinct()
+    part = F.greatest(F.floor(F.length("text") / sample_segments), F.lit(segment_bytes)).cast("int")
+    shift = F.pmod(F.hash("text"), part - segment_bytes + 1) + 1
+    excerpt = F.concat(*(F.substring("text", part * n + shift, segment_bytes) for n in range(sample_segments)))
+    excerpts = drawn.select("label", excerpt.alias("excerpt")).distinct()
     # Twice the sample is all that is left of each language, so it can be cut to size after collecting.
     sample = excerpts.withColumn("order", F.xxhash64("excerpt")).toArrow().sort_by(_SAMPLE_ORDER)
     languages, firsts, classes = np.unique(sample["label"].to_pylist(), return_index=True, return_inverse=True)
@@ -82,7 +86,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text") ->
     """Add `lang_pred` and its pooled probability `score` to every row, in place of columns of those names.
 
     A text that is null or has no letter is `und` with score 0, as is every text if nothing was learned.
-    Ties go to the language that sorts first.
+    Ties go to the language that sorts first. Repeated rows are all returned, and an empty table stays empty.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -87,6 +87,7 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text", outpu
     """Add each text's quality, from 0 to 1, to its row, in place of any column named `output`.
 
     The score depends on the text alone. A null, empty or blank text has no good line, and scores 0.
+    Repeated rows are all returned, and an empty table stays empty.
     """
 
     @F.arrow_udf("double")

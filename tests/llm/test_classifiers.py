@@ -69,6 +69,19 @@ def test_quality_weighs_lines_by_length_and_takes_odd_rows(spark):
     assert tuples(quality.score(documents(spark, [(1, "a b")]), untaught), "score") == [(0.5,)]
 
 
+def test_a_score_is_the_expected_share_of_good_bytes_over_all_labellings(spark):
+    text, rng = f"{prose(1, 9)}\n{junk(2, 5)}\n\nok\n{prose(3, 20)}", np.random.default_rng(4)
+    lines, mean = describe_lines(Ragged.of_bytes(pa.array([text]))), np.zeros(2 * len(FEATURES))
+    design = quality._design(lines, mean, mean + 1)
+    weights = {"emissions": rng.normal(0, 0.05, design.shape[1]), "transitions": rng.normal(size=(2, 2))}
+    paths = np.array(list(product((0, 1), repeat=len(design))))
+    steps = weights["transitions"][paths[:, :-1], paths[:, 1:]]
+    odds = np.exp(paths @ design @ weights["emissions"] + steps.sum(axis=1))
+    expected = odds @ (paths @ lines.lengths) / odds.sum() / lines.lengths.sum()
+    scored = quality.score(documents(spark, [(1, text)]), quality.QualityModel(weights, mean, mean + 1))
+    assert scored.first().score == pytest.approx(expected)
+
+
 def test_quality_is_accurate_on_held_out_documents(spark, sample_dir):
     scores = queries.quality_scores(spark, sample_dir)
     rows = records(scores.join(queries.read_table(spark, sample_dir, "labels"), "doc_id").where("held_out"))
@@ -87,6 +100,33 @@ def test_backpropagation_through_time_gives_the_gradient():
     assert_is_gradient(gru.gradient(start, symbols, classes), loss, start)
 
 
+def test_the_network_equals_a_plain_one_run_byte_by_byte():
+    weights, text = gru.initial_weights(4, 3, np.random.default_rng(5)), "Grüße aus dem Süden".encode()
+
+    def states(segment: bytes, way: int):
+        state = np.zeros(4)
+        for byte in segment:
+            fed, carried = weights["inputs"][:, 257 * way + byte], state @ weights["recurrent"][:, way]
+            reset, update = 1 / (1 + np.exp(-fed[:2] - carried[:2]))
+            state = update * state + (1 - update) * np.tanh(fed[2] + reset * carried[2])
+            yield weights["outputs"][way] @ state
+
+    scores = []
+    for segment in (text[start : start + 8] for start in range(0, len(text), 8)):
+        scores += map(np.add, states(segment, 0), reversed(list(states(segment[::-1], 1))))
+    odds = np.exp(scores + weights["bias"].T)
+    pooled = gru.pooled_probabilities(weights, Ragged.of_bytes(pa.array([text])), width=8)
+    assert pooled[0] == pytest.approx((odds / odds.sum(axis=1, keepdims=True)).mean(axis=0), abs=1e-6)
+
+
+def test_training_segments_come_from_every_part_of_a_text(spark, monkeypatch):
+    excerpts, cut = [], gru.segments
+    monkeypatch.setattr(gru, "segments", lambda texts, width: excerpts.append(texts.values) or cut(texts, width))
+    docs = small_frame(spark, [("".join(letter * 1_000 for letter in "abcde"), "aa")], "text string, lang string")
+    language.fit(docs, sample_segments=5, segment_bytes=3, steps=1)
+    assert excerpts[0].tobytes() == b"aaabbbcccdddeee"
+
+
 def test_a_position_sees_both_ways_and_no_padding():
     weights = gru.initial_weights(4, 3, np.random.default_rng(3))
 
