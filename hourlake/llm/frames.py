@@ -52,6 +52,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_stable_order(rows: DataFrame, label: str) -> DataFrame:
+    """`rows` such that a retried task reads the same ones in the same order: as they are if scanned, else stored."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    is_deterministic = plan.deterministic()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return rows if is_deterministic and plan.nodeName() == "LogicalRelation" else store(rows, label)
+
+
 def blocks_for(rows: Column, block_rows: int) -> Column:
     """How many blocks of about `block_rows` hold so many rows; at least one."""
     return F.greatest(F.ceil(rows / block_rows), F.lit(1)).cast("int")

@@ -4,6 +4,7 @@
    the same batch holds is settled there, so a passage shared by a third of the corpus leaves a batch once.
 2. The other windows are shuffled to buckets, packed in one parcel per batch and bucket. The number of
    buckets grows with the corpus, and each finds the windows that are not in their hash's first document.
+   Where there are very many buckets, parcels go to a run of them first and are sorted again there.
 3. Those travel, again in parcels, to their document's bucket, where they merge into maximal intervals.
    The intervals are stored, joined to the texts and cut out.
 
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hourlake.llm.frames import bound_batches, store, text_of, version_of, with_fields
+from hourlake.llm.frames import bound_batches, in_stable_order, store, text_of, version_of, with_fields
 from hourlake.llm.ragged import Ragged, Words, distinct, offsets_of, ranges, run_offsets
 from hourlake.session import shuffle_partitions, unique_name
 
@@ -29,8 +30,10 @@ _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 # Beyond this many buckets, a task takes several, one after another.
 _MAX_TASKS = 2**16
+# A batch sends to at most this many addresses, since each parcel costs a call.
+_FAN_OUT = 2**12
 
-_PARCELS = "bucket int, windows int, hashes binary, places binary"
+_PARCELS = "bucket int, windows int, hashes binary, places binary, lanes binary"
 _INTERVALS = "doc_id bigint, version bigint, removed array<struct<start: bigint, end: bigint>>"
 _CUT = "text string, n_words bigint, n_removed bigint"
 
@@ -48,8 +51,8 @@ def remove_repeats(
     Repeats within a document, or among rows of one id, remove nothing. A row without an id neither loses
     words nor causes a loss. `bucket_bytes` is the amount of text whose windows one task counts.
 
-    A window's route depends on its batch, so a retried task must read its rows in the same order. Stored
-    tables and filters of them do; write the result of a join or a shuffle first.
+    Texts are read whole, however long, and an empty table stays empty. A window's route depends on its batch,
+    so the texts of a join or a shuffle, which a retried task might get in another order, are stored first.
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")
@@ -58,6 +61,7 @@ def remove_repeats(
     own_version = version_of(text_column) if shares_ids else F.lit(0).cast("long")
     texts = bound_batches(docs).select(F.col(id_column).cast("long"), own_version, text_of(text_column))
     texts = texts.toDF("doc_id", "version", "text").where(F.col("doc_id").isNotNull())
+    texts = in_stable_order(texts, "texts")
     intervals = store(repeated_intervals(texts, window, corpus_bytes // bucket_bytes + 1), "intervals")
 
     owner, version, removed, cut_text = (unique_name(name) for name in ("owner", "version", "removed", "text"))
@@ -73,8 +77,15 @@ def remove_repeats(
 def repeated_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """`doc_id`, `version` and the `removed` intervals of each `text` that repeats an earlier one."""
     tasks = max(min(buckets, _MAX_TASKS), shuffle_partitions(texts.sparkSession))
+    span = _span(buckets)
 
     def in_buckets(parcels: DataFrame) -> GroupedData:
+        if span > 1:
+            # The parcels of a run of buckets are shared among several tasks, by the task that sent them.
+            relays = max(tasks * span // buckets, 1)
+            relay = F.col("bucket") * relays + F.spark_partition_id() % relays
+            parcels = parcels.withColumn("relay", relay).repartitionById(tasks, "relay").drop("relay")
+            parcels = parcels.mapInArrow(partial(_relay, span), _PARCELS)
         # Hashing the buckets would leave a third of the tasks idle, and give others four or five.
         return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
 
@@ -126,7 +137,7 @@ def _window_parcels(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Reco
     settled = _is_repeat(hashes, places[0])
     # Settled windows need no counting, so they travel without hashes to their document's bucket.
     routes = np.where(settled, _home_bucket(places, buckets), (routes >> np.uint64(32)) % np.uint64(buckets))
-    return _parcels(routes, settled, hashes, places)
+    return _parcels(routes, settled, hashes, places, _span(buckets))
 
 
 def _home_bucket(places: np.ndarray, buckets: int) -> np.ndarray:
@@ -134,24 +145,48 @@ def _home_bucket(places: np.ndarray, buckets: int) -> np.ndarray:
     return ((places[0] ^ places[1]).view(np.uint64) * np.uint64(_BASES[0]) >> np.uint64(32)) % np.uint64(buckets)
 
 
-def _parcels(buckets: np.ndarray, settled: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row for the settled windows of each bucket, and one for its others."""
-    routes = buckets * np.uint64(2) + settled
+def _span(buckets: int) -> int:
+    """How many consecutive buckets share an address."""
+    return -(-buckets // _FAN_OUT)
+
+
+def _parcels(
+    buckets: np.ndarray, settled: np.ndarray, hashes: np.ndarray, places: np.ndarray, span: int
+) -> pa.RecordBatch:
+    """One row for the settled windows of each run of `span` buckets, and one for its others.
+
+    If a run has several buckets, `lanes` says which one each window is for.
+    """
+    routes = buckets // np.uint64(span) * np.uint64(2) + settled
     order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
     routes, hashes, places = routes[order], hashes[order], places.take(order, axis=1)
     edges = run_offsets(routes)
     parts = [slice(*bounds) for bounds in zip(edges[:-1], edges[1:], strict=True)]
     unsettled = [None if routes[part.start] % 2 else hashes[part].tobytes() for part in parts]
+    lanes = (buckets[order] % np.uint64(span)).astype(np.min_scalar_type(span)) if span > 1 else None
     return pa.record_batch(
         {
             "bucket": (routes[edges[:-1]] // 2).astype(np.int32),
             "windows": np.diff(edges).astype(np.int32),
             "hashes": pa.array(unsettled, "binary"),
             "places": pa.array([_pack(places[:, part]) for part in parts], "binary"),
+            "lanes": pa.array([None if lanes is None else lanes[part].tobytes() for part in parts], "binary"),
         }
     )
 
 
+def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort the parcels for runs of buckets into parcels for single ones. A window's bucket is settled already."""
+    for parcels in batches:
+        counts, places = parcels["windows"].to_numpy(), _places(parcels)
+        settled = np.repeat(parcels["hashes"].is_null().to_numpy(zero_copy_only=False), counts)
+        hashes = np.zeros(len(settled), np.uint64)
+        hashes[~settled] = Ragged.of_bytes(parcels["hashes"].drop_null()).values.view(np.uint64)
+        lanes = Ragged.of_bytes(parcels["lanes"]).values.view(np.min_scalar_type(span))
+        buckets = np.repeat(parcels["bucket"].to_numpy().astype(np.uint64), counts) * np.uint64(span) + lanes
+        yield _parcels(buckets, settled, hashes, places, span=1)
+
+
 def _pack(places: np.ndarray) -> bytes:
     """Ids, versions and positions as differences, byte plane by byte plane: about two bytes a window."""
     steps = np.diff(places, prepend=0)
@@ -173,7 +208,7 @@ def _is_repeat(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _places(parcels: pa.Table) -> np.ndarray:
+def _places(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
     edges = offsets_of(parcels["windows"].to_numpy()).tolist()
     places = np.empty((3, edges[-1]), np.int64)
     for packed, start, end in zip(parcels["places"].to_pylist(), edges[:-1], edges[1:], strict=True):
@@ -192,7 +227,7 @@ def _find_repeats(parcels: pa.Table, buckets: int) -> pa.Table:
         repeated[counted] = _is_repeat(hashes, places[0][counted])
     places = places[:, repeated]
     settled = np.ones(places.shape[1], bool)
-    return pa.Table.from_batches([_parcels(_home_bucket(places, buckets), settled, places[0], places)])
+    return pa.Table.from_batches([_parcels(_home_bucket(places, buckets), settled, places[0], places, _span(buckets))])
 
 
 def _merge_windows(parcels: pa.Table, window: int) -> pa.Table:

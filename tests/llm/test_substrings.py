@@ -2,9 +2,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hourlake.llm import queries
+from hourlake.llm import queries, substrings
+from hourlake.llm.frames import in_stable_order, store
 from hourlake.llm.substrings import remove_repeats, repeated_intervals, rolling_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import records, tuples
@@ -57,6 +59,27 @@ def test_parcels_are_shuffled_twice_and_straight_to_their_task(spark, capsys):
     assert plan.count("Exchange") == plan.count("Exchange shufflepartitionidpassthrough") == 2
 
 
+def test_a_batch_sends_a_bounded_number_of_parcels_however_many_buckets_there_are():
+    batch = pa.record_batch({"doc_id": [1], "version": [0], "text": [prose(1, 100_000)]})
+    assert len(substrings._window_parcels(batch, 13, buckets=10**7)) <= 4_096
+
+
+def test_relayed_parcels_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_FAN_OUT", 3)
+    rng = random.Random(6)
+    rows = [(rng.randrange(90), " ".join(rng.choices("abcdef", k=rng.randrange(40)))) for _ in range(150)]
+    cut = records(remove_repeats(documents(spark, rows), window=4, bucket_bytes=450))
+    got = [(row["doc_id"], row["n_words"], row["n_removed"], words_of(row["text"])) for row in cut]
+    assert sorted(got) == sorted(kept_words(rows, 4))
+
+
+def test_only_texts_that_a_retry_could_reorder_are_stored_first(spark):
+    scanned = store(spark.range(9), "numbers").where("id > 2").selectExpr("id + 1 AS id")
+    assert in_stable_order(scanned, "again") is scanned
+    for unstable in (scanned.distinct(), scanned.where("rand() < 0.9"), scanned.join(spark.range(5), "id")):
+        assert all("/again_" in path for path in in_stable_order(unstable, "again").inputFiles())
+
+
 def test_intervals_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c\nd e f a b c"), (2, " x\n\na b c  d e f\ty z\nd e f\n"), (3, "a b c"), (4, None), (5, " a b ")]
     cut = remove_repeats(documents(spark, rows), window=3)
