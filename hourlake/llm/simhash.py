@@ -45,6 +45,7 @@ def near_duplicates(
     Fingerprints link if they differ in at most `radius` bits. A null or blank text has fingerprint zero
     and links like any other. A repeated row is returned as often as it occurs. A null id names no
     component, so one of null ids alone has a null `component_id`. Other columns are not read.
+    Texts are read whole, however long, and an empty table gives no rows.
     `bucket_rows` bounds what is compared at once and never changes the result.
     """
     texts = docs.select(id_column, text_of(text_column)).toDF("id", "text")
@@ -58,7 +59,8 @@ def drop_near_duplicates(
     """One row of each component, with all its columns: the one with the smallest id.
 
     Different texts under one id are judged apart, and a tie between them goes by a hash of the text. Rows with
-    the same id and text stay once. A row without an id cannot be named as a copy, and stays.
+    the same id and text stay once. A row without an id cannot be named as a copy, and stays. Texts are read whole,
+    however long, and an empty table stays empty.
     """
     version = version_of(text_column)
     texts = docs.select(id_column, version, text_of(text_column)).toDF("id", "version", "text")
@@ -71,10 +73,11 @@ def drop_near_duplicates(
     copies = named.select("id", "version").join(firsts, ["id", "version"], "left_anti").toDF(copy_id, copy_version)
     is_copy = (F.col(id_column) == F.col(copy_id)) & (version == F.col(copy_version))
     kept = docs.join(store(copies, "copies").hint("shuffle_hash"), is_copy, "left_anti")
-    if distinct_rows.where("count > 1").isEmpty():
+    if named.where("count > 1").isEmpty():
         return kept
     # Dropping repeated rows sorts the texts, so it is left to tables that have any.
-    return kept.withColumn(copy_version, version).dropDuplicates([id_column, copy_version]).drop(copy_version)
+    once = kept.dropna(subset=id_column).withColumn(copy_version, version).dropDuplicates([id_column, copy_version])
+    return once.drop(copy_version).union(docs.where(F.col(id_column).isNull()))
 
 
 def _with_groups(texts: DataFrame, shingle_words: int, radius: int, bucket_rows: int) -> DataFrame:

@@ -82,3 +82,9 @@ def test_the_query_equals_brute_force(spark, data_root):
     prints = list(map(fingerprint, texts))
     expected = zip(ids, (f"{bits:016x}" for bits in prints), grouped(ids, prints))
     assert tuples(queries.simhash_groups(spark, folder)) == sorted(expected, key=repr)
+
+
+def test_equal_rows_without_an_id_all_stay_and_an_empty_table_has_no_groups(spark):
+    docs = documents(spark, [(None, "same text"), (1, "same text")] * 2)
+    assert tuples(simhash.drop_near_duplicates(docs), "doc_id") == [(1,), (None,), (None,)]
+    assert simhash.near_duplicates(docs.limit(0)).collect() == []
