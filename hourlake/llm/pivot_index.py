@@ -1,16 +1,18 @@
 """Exact top-k inner-product search on a pivot-distance index (after Jagadish and others' iDistance, 2005).
 
-Every vector is keyed by its nearest pivot and its distance to it. A pivot's vectors are dealt to shards of
-bounded size, and within a shard they form annuli, sorted by that distance. The triangle inequality bounds
-the score that a query can reach in an annulus, so a search expands annuli from the best bound downwards and
-stops when none can beat its k-th result.
+Every vector is keyed by its nearest pivot and its distance to it. There are more pivots the more vectors there are.
+A large pivot's vectors are cut by distance into rings, a ring's are dealt to shards of bounded size, and within a
+shard they form annuli, sorted by that distance. The triangle inequality bounds the score that a query can reach in
+a ring or an annulus, so a search expands annuli from the best bound downwards and stops when none can beat its k-th
+result.
 
 A query first searches one shard of its own pivot. That gives a floor, and it is then sent only to the
-shards of those pivots whose bound reaches the floor. Queries travel in blocks of bounded size, and a pivot's
+shards of those rings whose bound reaches the floor. Queries travel in blocks of bounded size, and a ring's
 shards are copied only as often as their own visitors fill a block: what the bounds prune is never shuffled.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +28,9 @@ from hourlake.llm.vectors import is_finite, matrix
 from hourlake.session import checkpoint
 
 _LLOYD_STEPS = 8
+_MIN_PIVOTS = 32
+_SAMPLE_ROWS_PER_PIVOT = 128
+_MAX_RINGS = 16
 _WORST = np.iinfo(np.int64).min
 # Below this squared norm every inner product, and every partial sum of one, fits a 64-bit integer.
 _MAX_SQUARED_NORM = 2.0**62
@@ -37,7 +42,10 @@ _HITS = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """`entries` has every indexed vector; `extents` has each pivot's least and greatest distance and top norm."""
+    """`entries` has every indexed vector. A pivot is listed, and numbered in `pivot`, once for each of its rings.
+
+    `extents` has each ring's least and greatest distance and top norm, and `shards` its number of shards.
+    """
 
     entries: DataFrame
     pivots: np.ndarray
@@ -51,22 +59,25 @@ def build_index(
     scale: float = 1_024,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    pivots: int = 32,
-    sample_rows: int = 4_096,
+    pivots: int | None = None,
+    sample_rows: int = 65_536,
     shard_rows: int = 32_768,
 ) -> PivotIndex:
     """Index every vector, each component x as the integer floor(scale * x).
 
     The pivots are k-means centres of at most `sample_rows` vectors, chosen by hash; they affect speed only.
+    Unless their number is given there is one per shard, as far as that sample allows. An empty table gives an
+    index that answers no query.
     A row takes no part if its id or vector is null, a component is null or not finite, or its scores could
     overflow 64 bits. Shorter vectors count as padded with zeros. Other columns are not read.
     """
     points = _quantized(bound_batches(vectors), scale, id_column, vector_column)
     count, width = vectors.select(F.count("*"), F.greatest(F.max(F.array_size(vector_column)), F.lit(1))).first()
-    sample = hash_sample(points, "id", sample_rows, count).toArrow()
+    pivots = pivots or max(min(count // shard_rows, sample_rows // _SAMPLE_ROWS_PER_PIVOT), _MIN_PIVOTS)
+    sample = hash_sample(points, "id", min(sample_rows, _SAMPLE_ROWS_PER_PIVOT * pivots), count).toArrow()
     centres = _k_means(matrix(sample["vector"], width), pivots)
 
-    entries = store(_keyed(points, centres), "pivot_index")
+    entries, centres = _in_rings(store(_keyed(points, centres), "pivot_index"), centres, shard_rows)
     summary = entries.groupBy("pivot").agg(F.min("distance"), F.max("distance"), F.max("norm"), F.count("*")).collect()
     extents, shards = np.zeros((len(centres), 3)), [0] * len(centres)
     for pivot, *extent, rows in summary:
@@ -90,7 +101,7 @@ def search(
     """
     asked = _quantized(bound_batches(queries), index.scale, id_column, vector_column).distinct()
     asked = checkpoint(_keyed(asked, index.pivots).withColumn("query", F.xxhash64("id", "vector")))
-    shards_of_pivot = F.array(*map(F.lit, index.shards))[F.col("pivot")]
+    shards_of_pivot = _of_pivot(index.shards)
     shard = F.try_mod(F.xxhash64("id").bitwiseAND(2**62 - 1), shards_of_pivot).cast("int")
     task, pivots = ["pivot", "shard", "block"], index.pivots
 
@@ -98,7 +109,7 @@ def search(
         return _search_shard(pivots, k, annulus_rows, visits, entries)
 
     def visit(visits: DataFrame) -> DataFrame:
-        blocks = F.lit(blocks_per_pivot(visits, len(pivots), block_rows))[F.col("pivot")]
+        blocks = _of_pivot(blocks_per_pivot(visits, len(pivots), block_rows))
         visits = visits.select("pivot", "shard", F.pmod("query", blocks).cast("int").alias("block"), *_ASKED)
         entries = index.entries.where(blocks > 0).withColumn("shard", shard).withColumn("block", each_block(blocks))
         entries = entries.select(*task, "id", "vector", "distance", "norm")
@@ -125,6 +136,26 @@ def blocks_per_pivot(visits: DataFrame, pivots: int, block_rows: int) -> list[in
     return [-(-busiest.get(pivot, 0) // block_rows) for pivot in range(pivots)]
 
 
+def _of_pivot(values: Sequence, kind: str = "int") -> Column:
+    """The value for a row's `pivot`. The list is a single literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[F.col("pivot")]
+
+
+def _in_rings(entries: DataFrame, centres: np.ndarray, shard_rows: int) -> tuple[DataFrame, np.ndarray]:
+    """Cut the vectors of each pivot that fills several shards at quantiles of their distance, and number the rings.
+
+    The outermost comes first and is where a query starts, since it is the likeliest to set a high floor.
+    """
+    quantiles = F.percentile_approx("distance", [step / _MAX_RINGS for step in range(_MAX_RINGS)], 1_000)
+    cuts = [[] for _ in centres]
+    for pivot, rows, distances in entries.groupBy("pivot").agg(F.count("*"), quantiles).collect():
+        rings = min(-(-rows // shard_rows), _MAX_RINGS)
+        cuts[pivot] = [distances[ring * _MAX_RINGS // rings] for ring in range(1, rings)]
+    rings = np.array([len(own) + 1 for own in cuts])
+    ring = F.size(F.filter(_of_pivot(cuts, "array<double>"), lambda cut: cut >= F.col("distance")))
+    return entries.withColumn("pivot", _of_pivot(offsets_of(rings).tolist()) + ring), np.repeat(centres, rings, axis=0)
+
+
 def _quantized(rows: DataFrame, scale: float, id_column: str, vector_column: str) -> DataFrame:
     scaled = F.transform(F.col(vector_column), lambda x: x.cast("double") * scale)
     points = rows.select(F.col(id_column).cast("long").alias("id"), scaled.alias("vector"))
