@@ -6,11 +6,14 @@ and each iteration improves the lists by comparing, within small groups:
 - the neighbours of each node with one another, since a neighbour's neighbour is a likely neighbour;
 - nodes on the same side of fresh random hyperplanes, which seeds the lists and frees them from local optima.
 
-A list that holds nothing but links is saturated, and doubles. An audit compares a sample of the unsaturated
-lists with brute force, and iterations go on until its recall is reached and links have stopped appearing. Only
-the edges at or above the threshold are kept. Where the longest list is still saturated, it may have dropped
-links. So all links of its component, to members and to outside nodes, are found exactly in tiles, and merge the
-components that they join. A large group of copies never has its pairs written out.
+A list that holds nothing but links is saturated, and doubles. An audit compares a bounded sample of the
+unsaturated lists with brute force. Where links are too rare for that to tell much, it also plants probes exactly at
+the threshold from sampled vectors, and counts how many of those hardest links are found. Iterations go on until
+the audited recall is reached and links have stopped appearing. Only the edges at or above the threshold are kept.
+
+Where the longest list is still saturated, it may have dropped links. So all links of its component, to members and
+to outside nodes, are found exactly in tiles, and merge the components that they join. A large group of copies never
+has its pairs written out.
 """
 
 import logging
@@ -28,18 +31,19 @@ from hourlake.llm.crowds import count_links_exactly
 from hourlake.llm.frames import blocks_for, bound_batches, store
 from hourlake.llm.groups import smallest_members
 from hourlake.llm.ragged import Ragged, list_offsets
+from hourlake.llm.samples import hash_sample
 from hourlake.llm.vectors import is_finite, unit_matrix
 from hourlake.operators.ranking import top_per_group
 from hourlake.operators.skew import lookup_join
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, small_frame
 
 log = logging.getLogger(__name__)
 
 _EDGES = "node bigint, neighbour bigint, cosine double"
 # Pairs compared in one matrix product.
 _PAIRS_PER_STEP = 2**20
-# Vector components that the audit holds at a time, however large its sample grows.
-_AUDIT_VALUES = 2**21
+# Keeps rounding from putting a probe just under the threshold.
+_PROBE_MARGIN = 1e-9
 # The lists have settled when an iteration links no more than this share of nodes for the first time.
 _SETTLED_SHARE = 0.002
 
@@ -50,7 +54,8 @@ class Descent:
 
     Unless `hash_tables` is given, there are enough for a pair at the threshold to share a bucket with the chance
     `collision_chance`. The sample that is checked by brute force starts at `audit_rows`, and grows until it holds
-    `audit_linked` nodes that have links but too few to fill a list, or until no node is left.
+    `audit_linked` nodes that have links but too few to fill a list, or until it has `max_audit_rows`. If it holds
+    fewer, `audit_linked` probes are planted. A result whose audited recall is under `least_recall` is refused.
     """
 
     threshold: float = 0.95
@@ -64,6 +69,8 @@ class Descent:
     tile_rows: int = 2_048
     collision_chance: float = 0.999
     audit_linked: int = 300
+    max_audit_rows: int = 8_192
+    least_recall: float = 0.9
 
 
 @dataclass(frozen=True)
@@ -83,7 +90,8 @@ def near_duplicates(
     Rows link if their cosine, in double precision, is at least the threshold; no link is below it. A row links
     with nothing if its id or vector is null, or its vector is zero or has a null or non-finite component. Such
     a row is kept. Shorter vectors count as padded with zeros. A repeated row is returned as often as it occurs,
-    and links with its repeats. Other columns are not read.
+    and links with its repeats. Other columns are not read, and an empty table gives no rows. Raises RuntimeError
+    if the iterations run out below the least recall.
     """
     rows = bound_batches(vectors).select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     usable = F.col("id").isNotNull() & is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)
@@ -96,6 +104,8 @@ def near_duplicates(
     count, width = points.select(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
 
     graph, recall, iterations = neighbour_graph(points, count, width, descent)
+    if recall < descent.least_recall:
+        raise RuntimeError(f"The audited recall is only {recall:.3f}; allow more iterations or hash tables.")
     summary = _summarize(points, graph.where(F.col("cosine") >= descent.threshold), width, descent)
 
     members = checkpoint(keyed.select("id", "twin"))
@@ -113,15 +123,17 @@ def neighbour_graph(points: DataFrame, count: int, width: int, descent: Descent)
     def proposals(groups: DataFrame) -> DataFrame:
         return groups.select("members").mapInArrow(compare, _EDGES).withColumn("fresh", F.lit(True))
 
+    expected, planted = _audit_sample(points, count, width, descent), []
+    if not _holds_enough(expected, descent):
+        points, planted = _with_probes(points, count, width, descent)
     graph = store(_best_lists(proposals(_hash_groups(points, count, width, descent, 0)), descent), "graph")
-    expected = _audit_sample(points.join(_saturated(graph, descent), "node", "left_anti"), points, width, descent)
-    linked, recall = _measure(graph, expected, descent)
+    linked, recall = _measure(graph, expected, planted, descent)
     for iteration in range(1, descent.max_iterations + 1):
         groups = _neighbourhoods(points, graph, descent, iteration)
         if recall < descent.target_recall:
             groups = groups.union(_hash_groups(points, count, width, descent, iteration))
         graph = store(_best_lists(graph.withColumn("fresh", F.lit(False)).union(proposals(groups)), descent), "graph")
-        before, (linked, recall) = linked, _measure(graph, expected, descent)
+        before, (linked, recall) = linked, _measure(graph, expected, planted, descent)
         log.info("NN-descent iteration %d: %d linked nodes, audited recall %.4f", iteration, linked, recall)
         if recall >= descent.target_recall and linked - before <= _SETTLED_SHARE * linked:
             break
@@ -227,18 +239,35 @@ def _saturated(graph: DataFrame, descent: Descent) -> DataFrame:
     return links.where(F.col("count") >= descent.max_neighbours).select("node")
 
 
-def _audit_sample(candidates: DataFrame, points: DataFrame, width: int, descent: Descent) -> dict[int, int]:
-    """For the sampled candidates that have links, how many of them a list should hold, by brute force."""
-    total, expected = candidates.count(), {}
-    draw, drawn = F.pmod(F.xxhash64("twin"), F.lit(total)), 0
-    while drawn < total and sum(links < descent.max_neighbours for links in expected.values()) < descent.audit_linked:
-        rows = max(descent.audit_rows, min(3 * drawn, _AUDIT_VALUES // width))
-        sample = candidates.where(draw.between(drawn, drawn + rows - 1)).select("node", "vector").toArrow()
-        expected |= _true_links(sample, points, width, descent)
-        drawn += rows
+def _holds_enough(expected: dict[int, int], descent: Descent) -> bool:
+    return sum(links < descent.max_neighbours for links in expected.values()) >= descent.audit_linked
+
+
+def _audit_sample(points: DataFrame, count: int, width: int, descent: Descent) -> dict[int, int]:
+    """For the sampled nodes that have links, how many of them a list should hold, by brute force."""
+    expected, draw, drawn = {}, F.pmod(F.xxhash64("twin"), F.lit(count)), 0
+    while drawn < min(count, descent.max_audit_rows) and not _holds_enough(expected, descent):
+        until = min(max(descent.audit_rows, 4 * drawn), descent.max_audit_rows)
+        sample = points.where(draw.between(drawn, until - 1)).select("node", "vector").toArrow()
+        expected, drawn = expected | _true_links(sample, points, width, descent), until
     return expected
 
 
+def _with_probes(points: DataFrame, count: int, width: int, descent: Descent) -> tuple[DataFrame, list[int]]:
+    """The points with a probe at the threshold from each of some, and those. Node n's probe is node -1 - n."""
+    sample = hash_sample(points.select("node", "twin", "vector"), "twin", descent.audit_linked, count).toArrow()
+    if not sample.num_rows or width < 2:
+        return points, []
+    nodes, units = sample["node"].to_numpy(), unit_matrix(sample["vector"], width)
+    sideways = np.random.default_rng(count).normal(size=units.shape)
+    sideways -= units * (sideways * units).sum(axis=1, keepdims=True)
+    angle = math.acos(min(descent.threshold + _PROBE_MARGIN, 1))
+    vectors = math.cos(angle) * units + math.sin(angle) * sideways / np.linalg.norm(sideways, axis=1, keepdims=True)
+    rows = zip((-1 - nodes).tolist(), vectors.tolist(), strict=True)
+    probes = small_frame(points.sparkSession, rows, "node bigint, vector array<double>").coalesce(1)
+    return points.unionByName(probes, allowMissingColumns=True), nodes.tolist()
+
+
 def _true_links(sample: pa.Table, points: DataFrame, width: int, descent: Descent) -> dict[int, int]:
     if not sample.num_rows:
         return {}
@@ -255,22 +284,30 @@ def _true_links(sample: pa.Table, points: DataFrame, width: int, descent: Descen
     return {node: min(links, descent.max_neighbours) for node, links in counts.groupBy("node").sum("links").collect()}
 
 
-def _measure(graph: DataFrame, expected: dict[int, int], descent: Descent) -> tuple[int, float]:
-    """The number of nodes with a link, and the mean share of their links that the audited nodes have found.
+def _measure(graph: DataFrame, expected: dict[int, int], planted: list[int], descent: Descent) -> tuple[int, float]:
+    """The number of nodes with a link, and the lower of the sampled nodes' recall and that of the `planted` links.
 
-    Saturated nodes are left out of the mean: their links are found exactly later, and they would hide what the
-    others miss. If that leaves none, the audit has covered every unsaturated node, and none of them has a link.
+    Saturated nodes are left out of both: their links are found exactly later, and they would hide what the
+    others miss.
     """
-    found = graph.where(F.col("cosine") >= descent.threshold).groupBy("node").count()
-    audited = F.when(F.col("node").isin(list(expected)), F.struct("node", "count"))
-    linked, lists = found.select(F.count("*"), F.collect_list(audited)).first()
-    listed = dict.fromkeys(expected, 0) | dict(lists)
-    shares = [min(links / expected[node], 1) for node, links in listed.items() if links < descent.max_neighbours]
-    return linked, sum(shares) / len(shares) if shares else 1.0
+    links = graph.where((F.col("cosine") >= descent.threshold) & (F.col("node") >= 0))
+    found = links.groupBy("node").agg(
+        F.count("*").alias("listed"),
+        F.count_if(F.col("neighbour") >= 0).alias("real"),
+        F.bool_or(F.col("neighbour") == -1 - F.col("node")).alias("has_probe"),
+    )
+    audited = F.when(F.col("node").isin([*expected, *planted]), F.struct(*found.columns))
+    linked, rows = found.select(F.count_if(F.col("real") > 0), F.collect_list(audited)).first()
+    real, with_probe = {row.node: row.real for row in rows}, {row.node for row in rows if row.has_probe}
+    saturated = {row.node for row in rows if row.listed >= descent.max_neighbours}
+    sampled = [min(real.get(node, 0) / links, 1) for node, links in expected.items() if node not in saturated]
+    probed = [node in with_probe for node in planted if node not in saturated]
+    return linked, min(sum(shares) / len(shares) if shares else 1.0 for shares in (sampled, probed))
 
 
 def _summarize(points: DataFrame, links: DataFrame, width: int, descent: Descent) -> DataFrame:
-    """`twin`, `n_links` and `component_id` of every node."""
+    """`twin`, `n_links` and `component_id` of every node. Probes take room in a list, but link nothing."""
+    saturated, links = _saturated(links, descent), links.where((F.col("node") >= 0) & (F.col("neighbour") >= 0))
     edges = links.select(F.least("node", "neighbour").alias("a"), F.greatest("node", "neighbour").alias("b"))
     plain = points.select("node", "id", "twin", "weight")
     nodes = checkpoint(smallest_members(plain, edges))
@@ -281,7 +318,6 @@ def _summarize(points: DataFrame, links: DataFrame, width: int, descent: Descent
     n_links = F.coalesce("listed", F.lit(0)) + F.col("weight") - 1
     summary = nodes.join(listed, "node", "left")
 
-    saturated = _saturated(links, descent)
     crowds = checkpoint(nodes.join(saturated, "node").select("component", F.lit(True).alias("crowded")).distinct())
     if not crowds.isEmpty():
         marked = lookup_join(nodes, crowds, ["component"], "left").fillna({"crowded": False})

@@ -55,9 +55,10 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    """Each vector's links at a cosine of 0.95 or more, its group, whether it is the one to keep, and the recall."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nn_descent.near_duplicates(vectors, nn_descent.Descent(threshold=0.95)).rows
+    found = nn_descent.near_duplicates(vectors, nn_descent.Descent(threshold=0.95))
+    return found.rows.withColumn("audited_recall", F.lit(found.recall))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

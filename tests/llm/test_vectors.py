@@ -36,7 +36,7 @@ def test_search_equals_brute_force_over_many_shards_blocks_and_annuli(spark):
     index = pivot_index.build_index(frame, pivots=5, sample_rows=100, shard_rows=60)
     found = pivot_index.search(index, frame.where("vec_id % 5 = 0 OR vec_id > 428"), 4, block_rows=40, annulus_rows=8)
     asked = {i for i, _ in rows if i % 5 == 0 or i > 428}
-    assert max(index.shards) > 2
+    assert max(index.shards) > 2 and len(index.pivots) > 5
     assert tuples(found) == sorted(top_products(rows, asked, 4), key=repr)
 
 
@@ -53,6 +53,23 @@ def test_a_pivot_is_copied_only_for_the_visits_to_its_busiest_shard(spark):
     assert pivot_index.blocks_per_pivot(visits, pivots=4, block_rows=4) == [3, 0, 1, 0]
 
 
+def test_pivots_grow_with_the_rows_and_whole_shards_of_a_visited_one_are_pruned(spark, monkeypatch):
+    # Each cluster is a ball, in which the outer vectors score highest.
+    lengths = np.tile(np.linspace(0, 1, 400), 4)[:, None]
+    vectors = clusters(13, 4, 400, 0, width=3) + lengths * clusters(14, 1_600, 1, 0, width=3) / 4
+    rows = list(enumerate(vectors.tolist()))
+    frame, visited, count_blocks = embeddings(spark, rows), [], pivot_index.blocks_per_pivot
+    assert len(np.unique(pivot_index.build_index(frame, shard_rows=20).pivots, axis=0)) == 80
+
+    index = pivot_index.build_index(frame, pivots=4, shard_rows=50)
+    monkeypatch.setattr(pivot_index, "blocks_per_pivot", lambda *a: visited.append(count_blocks(*a)) or visited[-1])
+    found = pivot_index.search(index, frame.where("vec_id = 0"), k=3)
+    assert tuples(found) == sorted(top_products(rows, {0}, 3), key=repr)
+    is_visited = np.any(visited, axis=0)
+    assert is_visited.mean() < 0.6
+    assert {*map(tuple, index.pivots[is_visited])} & {*map(tuple, index.pivots[~is_visited])}
+
+
 def test_an_empty_index_answers_no_query(spark):
     index = pivot_index.build_index(embeddings(spark, []))
     assert pivot_index.search(index, embeddings(spark, [(0, [1.0]), (1, [2.0, 3.0])])).collect() == []
@@ -149,16 +166,31 @@ def test_the_audit_reports_rare_links_that_were_missed(spark, monkeypatch, copie
     vectors = np.vstack([clusters(12, 600, 1, 0, width=64), pairs, group]).tolist()
     seeds, unpaired = nn_descent._hash_groups, "id NOT BETWEEN 600 AND 605"
     monkeypatch.setattr(nn_descent, "_hash_groups", lambda points, *args: seeds(points.where(unpaired), *args))
-    descent = Descent(audit_rows=8, max_iterations=1)
+    descent = Descent(audit_rows=8, max_iterations=1, least_recall=0)
     found = nn_descent.near_duplicates(embeddings(spark, list(enumerate(vectors))), descent)
     assert tuples(found.rows.where("vec_id BETWEEN 600 AND 605"), "n_links") == [(0,)] * 6
     assert found.recall == 0
 
 
+def test_without_links_the_audit_is_bounded_and_measures_planted_ones(spark, monkeypatch):
+    frame = embeddings(spark, list(enumerate(clusters(15, 3_000, 1, 0, width=64).tolist())))
+    audited, audit = [], nn_descent._true_links
+    monkeypatch.setattr(nn_descent, "_true_links", lambda *args: audited.append(len(args[0])) or audit(*args))
+    found = nn_descent.near_duplicates(frame, Descent(audit_rows=100, max_audit_rows=400))
+    assert sum(audited) < 500 and found.recall >= 0.99
+    assert set(tuples(found.rows, "n_links", "kept")) == {(0, True)} and found.rows.count() == 3_000
+    with pytest.raises(RuntimeError, match="audited recall"):
+        nn_descent.near_duplicates(frame, Descent(hash_tables=1, group_rows=8, max_iterations=1, max_audit_rows=400))
+
+
 def test_no_vectors_give_no_rows(spark):
     assert nn_descent.near_duplicates(embeddings(spark, [])).rows.collect() == []
 
 
-def test_the_dedup_query_equals_brute_force(spark, sample_dir):
-    ids, vectors = zip(*tuples(queries.read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding"))
-    assert tuples(queries.embedding_groups(spark, sample_dir)) == sorted(cosine_groups(ids, vectors), key=repr)
+def test_the_dedup_query_equals_brute_force_on_the_sample_with_near_copies_added(spark, sample_dir, tmp_path):
+    vectors = [vector for (vector,) in tuples(queries.read_table(spark, sample_dir, "embeddings"), "embedding")]
+    vectors += (np.array(vectors[:40] * 2) + np.random.default_rng(16).normal(0, 0.025, (80, 64))).tolist()
+    embeddings(spark, list(enumerate(vectors))).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found, expected = queries.embedding_groups(spark, str(tmp_path)), cosine_groups(range(len(vectors)), vectors)
+    assert tuples(found.where("audited_recall >= 0.99").drop("audited_recall")) == sorted(expected, key=repr)
+    assert sum(links for _, links, _, _ in expected) >= 160
