@@ -2,7 +2,10 @@
 
 Poor documents go first, so that a poor copy never displaces a good one. Near copies go before repeated
 passages, which would otherwise hollow them out. Personal data is redacted in what is left, and that is
-tokenized and packed. Each stage's result is stored, and is the next one's input.
+tokenized and packed. Each stage's result is stored, and is the next one's input. `run` returns where
+the tokens go, and `write_corpus` writes the texts and the sequences themselves.
+
+Every stage reads whole texts, however long, and gives an empty table for an empty one.
 """
 
 from collections.abc import Callable
@@ -15,6 +18,7 @@ from hourlake.llm import bpe, packing, pii, quality, simhash, substrings
 from hourlake.llm.frames import store
 from hourlake.llm.queries import fit_quality, read_table
 from hourlake.session import unique_name
+from hourlake.sources.dataset import table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -72,8 +76,27 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return where their tokens go."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Write the cleaned `documents.parquet` and the training `sequences.parquet` to a folder that has neither.
+
+    Since ids may be null or repeated, each document gets a `row_id`. A sequence lists those of its pieces as
+    `row_ids`, beside their `positions` in its `input_ids`. It is padded with the vocabulary's last id.
+    """
+    cleaned = _apply(spark, sf_dir, STAGES[:-1]).withColumn("row_id", F.monotonically_increasing_id())
+    cleaned.write.parquet(table_path(folder, "documents"))
+    docs, vocabulary = read_table(spark, folder, "documents"), bpe.load_vocabulary(spark)
+    tokens = store(bpe.encode(docs, vocabulary).select("row_id", "token_ids"), "tokens")
+    placements = packing.pack(tokens.withColumn("n_tokens", F.size("token_ids")), id_column="row_id")
+    sequences = packing.fill_sequences(placements, tokens, padding=vocabulary.size - 1, id_column="row_id")
+    sequences.withColumnRenamed("doc_ids", "row_ids").write.parquet(table_path(folder, "sequences"))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Stage]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
 
