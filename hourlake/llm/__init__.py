@@ -1,7 +1,7 @@
 """Operators that prepare text and embeddings for training language models.
 
 Nothing else in the library imports this package. Its functions travel with their tasks, so executors
-need NumPy, PyArrow and xxhash, but not the package itself.
+need NumPy, PyArrow, xxhash and tokenizers, but not the package itself.
 """
 
 from hourlake.session import ship_with_tasks

@@ -170,6 +170,7 @@ def _pack_shard(shard: pa.Table, capacity: int, max_padding: float, shards: int)
     sizes, windows = balance(shard["length"].to_numpy(), capacity, max_padding)
     uncut, edges = offsets_of(shard["length"].to_numpy()), offsets_of(sizes)
     origins = np.searchsorted(uncut, edges[:-1], side="right") - 1
+    all_ids = Ragged.of_bytes(shard["id_bytes"].combine_chunks()).values
 
     by_window = np.argsort(windows, kind="stable")
     before, offsets = offsets_of(sizes[by_window]), np.empty_like(sizes)
@@ -180,7 +181,7 @@ def _pack_shard(shard: pa.Table, capacity: int, max_padding: float, shards: int)
             "start": shard["start"].to_numpy()[origins] + edges[:-1] - uncut[origins],
             "length": sizes,
             "doc_tokens": shard["doc_tokens"].take(origins),
-            "id_bytes": Ragged(Ragged.of_bytes(shard["id_bytes"].combine_chunks()).values, edges * ID_BYTES).to_binary(),
+            "id_bytes": Ragged(all_ids, edges * ID_BYTES).to_binary(),
             "sequence_id": windows * shards + shard["shard"][0].as_py(),
             "offset": offsets,
         }

@@ -47,7 +47,7 @@ def pack(
     the sequence `sequence_id` of length `capacity`. Every token is placed exactly once. A document of null or
     no length has one row with no tokens and no sequence. Rows with the same id, null included, and the same
     length are all packed, and told apart by `copy`. Ties go by id, so the result does not depend on the order
-    of the rows. Other columns are not read.
+    of the rows. Other columns are not read, and an empty table gives no rows.
     """
     costs = dict(costs or training_costs(DEFAULT_LENGTHS))
     if min(costs) < 1:

@@ -67,6 +67,7 @@ def find_spans(
     A span has its `kind`, `start` and exclusive `end` in code points, whether it is a `base` span, and the
     classifier's `probability`. Spans are ordered by kind, then start. Those of different kinds may overlap.
     A span that is not base needs a labeler's support and a probability of at least `threshold`.
+    Texts are read whole. Repeated rows are all returned, and an empty table stays empty.
     """
     names = F.array(*(F.lit(kind.name) for kind in KINDS))
 

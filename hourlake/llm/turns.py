@@ -39,7 +39,8 @@ def segments(turns: DataFrame, conv_ids: DataFrame | None, width: int) -> DataFr
     """
     role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
     digest = _digest(F.concat_ws(":", F.octet_length(role), role, text))
-    summaries = turns.select("conv_id", "turn", digest.alias("digest"), F.regexp_count(text, F.lit(_WORD)).alias("words"))
+    words = F.regexp_count(text, F.lit(_WORD))
+    summaries = turns.select("conv_id", "turn", digest.alias("digest"), words.alias("words"))
     summaries = store(summaries.where(F.col("conv_id").isNotNull()), "turns")
 
     counted = summaries.select("conv_id", F.lit(1).alias("turns"))

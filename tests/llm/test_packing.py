@@ -32,6 +32,30 @@ def test_the_tightest_sequence_is_chosen_and_the_cheapest_opened():
     assert (capacities[:4], positions[:4]) == ([16, 8, 16, 4], [0, 0, 10, 0])
 
 
+def plain_best_fit(sizes, costs):
+    """The tokens and the final length of each sequence, from a search of all open ones for every piece."""
+    sequences = []
+    for place, size in enumerate(sizes):
+        # Of sequences with equal room, the one that was filled last takes the piece.
+        if fitting := [sequence for sequence in reversed(sequences) if sequence["room"] >= size]:
+            chosen = min(fitting, key=lambda sequence: sequence["room"])
+        else:
+            lengths, unplaced = (length for length in sorted(costs) if length >= size), sum(sizes[place:])
+            chosen = {"used": 0, "room": min(lengths, key=lambda length: costs[length] / min(length, unplaced))}
+        chosen.update(used=chosen["used"] + size, room=chosen["room"] - size)
+        sequences = [*(sequence for sequence in sequences if sequence is not chosen), chosen]
+    contents = sorted(sequence["used"] for sequence in sequences)
+    return [(used, min((length for length in costs if length >= used), key=costs.get)) for used in contents]
+
+
+def test_best_fit_equals_a_plain_version():
+    for seed in range(50):
+        sizes = sorted(random.Random(seed).choices(range(1, 17), k=40), reverse=True)
+        sequences, capacities, positions = packing.best_fit(sizes, COSTS)
+        ends = {sequence: (end, capacity) for sequence, end, capacity in zip(sequences, positions + sizes, capacities)}
+        assert sorted(ends.values()) == plain_best_fit(sizes, COSTS)
+
+
 def test_a_sequence_shrinks_to_its_contents():
     assert packing.best_fit([5, 5, 5], {5: 9, 8: 10})[1].tolist() == [5, 5, 5]
 

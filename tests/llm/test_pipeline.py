@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 import corpus_pipeline
@@ -43,6 +45,31 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, folder
     assert dict(tuples(packed.groupBy("doc_id").sum("n_tokens"))) == tokens
 
 
+def with_documents(folder: str, docs, copy) -> str:
+    shutil.copytree(f"{folder}/labels.parquet", copy / "labels.parquet")
+    docs.write.parquet(str(copy / "documents.parquet"))
+    return str(copy)
+
+
+def test_the_written_sequences_decode_to_the_cut_and_redacted_texts(spark, folder, tmp_path, tokenizer):
+    odd_ids = documents(spark, [(None, prose(200)), (None, prose(201)), (300, prose(202)), (300, prose(203))])
+    source = with_documents(folder, spark.read.parquet(f"{folder}/documents.parquet").union(odd_ids), tmp_path)
+    corpus_pipeline.write_corpus(spark, source, str(tmp_path / "out"))
+
+    texts, decoded = dict(tuples(spark.read.parquet(f"{tmp_path}/out/documents.parquet"), "row_id", "text")), {}
+    for _, capacity, ids, row_ids, positions in tuples(spark.read.parquet(f"{tmp_path}/out/sequences.parquet")):
+        assert len(ids) == capacity
+        pieces = (ids[start:end] for start, end in zip(positions, [*positions[1:], None]))
+        decoded.update(zip(row_ids, map(tokenizer.decode, pieces)))
+    assert decoded == texts
+    changed = {f"{prose(103)} {prose(104)}", PLANTED[105].replace("ada@example.org", "[EMAIL]")}
+    assert changed | {prose(seed) for seed in range(200, 204)} < set(texts.values())
+
+
+def test_no_documents_give_no_sequences(spark, folder, tmp_path):
+    assert corpus_pipeline.run(spark, with_documents(folder, documents(spark, []), tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     rows = [*enumerate(ODD_TEXTS), (20, prose(1, 20_000)), (21, prose(2)), (21, prose(2)), (None, prose(3))]
