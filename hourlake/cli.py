@@ -13,6 +13,9 @@ from hourlake.functions.time import days_between
 from hourlake.models import queries as model_queries
 from hourlake.plans import audits, landing, loading, maintenance, marts, purging, quality, runs
 from hourlake.plans import queries as plan_queries
+from hourlake.plans.derived import refresh_derived
+from hourlake.plans.dictionary import describe, published_relations
+from hourlake.plans.ledger import STORED, Ledger
 from hourlake.plans.payload_tables import field_summary, publish_payload_tables
 from hourlake.plans.repair import repair_lake, repair_report
 from hourlake.plans.staging import publish_staging
@@ -42,6 +45,8 @@ _OPTIONS = {
     "output": {"help": "write the rows to this new Parquet folder instead of printing them"},
     "listing": {"required": True, "help": "Parquet table of the source's file_name, size_bytes and sha256"},
     "logins": {"required": True, "help": "Parquet table with the column actor_login"},
+    "since": {"type": date.fromisoformat, "default": date.min, "help": "leave the files of earlier days alone"},
+    "field": {"required": True, "nargs": 2, "action": "append", "metavar": ("PATH", "TYPE"), "help": "a field to add"},
 }
 _RANGE = ("first-day", "last-day")
 _TABLES = ("warehouse", "name")
@@ -161,7 +166,7 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def purge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete the listed accounts from the raw table, and rebuild the marts without them."""
+    """Erase the listed accounts from the raw and the derived tables, and bar them from later loads."""
     warehouse = _warehouse(spark, args)
     table = warehouse.raw_table()
     deleted = purging.purge(warehouse, table, spark.read.parquet(args.logins))
@@ -175,6 +180,42 @@ def payloads(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(field_summary(warehouse).orderBy("event_type", "field"))
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the marts and every other derived table that the warehouse holds."""
+    warehouse = _warehouse(spark, args)
+    refresh_derived(warehouse, warehouse.raw_table())
+    _show(marts.published_totals(warehouse))
+
+
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what every load did with each day, oldest first."""
+    loads = Ledger(_warehouse(spark, args).raw_table()).history()
+    _show(loads.drop("blocked_by_date").orderBy("started_at", "source_date"), args.output)
+
+
+def unloaded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the files that loads have found damaged, or have set aside for another reason."""
+    files = Ledger(_warehouse(spark, args).raw_table()).files()
+    _show(files.where(f"NOT intact OR status != '{STORED}'").orderBy("lake_path"), args.output)
+
+
+def widen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add fields to the raw table. Later loads fill them, and no stored file is rewritten."""
+    table = _warehouse(spark, args).raw_table()
+    try:
+        table.add_fields(dict(args.field))
+    except ValueError as refusal:
+        raise CommandFailed(refusal) from refusal
+    table.read().printSchema()
+
+
+def dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the raw table, the view and the marts with their columns, types, checks and descriptions."""
+    warehouse = _warehouse(spark, args)
+    publish_staging(warehouse, raw_table := warehouse.raw_table().name)
+    _show(describe(spark, published_relations(warehouse, raw_table)).orderBy("relation", "column_name"), args.output)
+
+
 def expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the lake objects that have reached the retention age, oldest first."""
     files = landing.expired_files(Lake(spark, args.lake).listing(), datetime.now(UTC), args.retention_days)
@@ -184,7 +225,7 @@ def expired(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load hourly files as they land and keep the marts current, resuming where the last start left off."""
     warehouse = _warehouse(spark, args)
-    stream_to_marts(Lake(spark, args.lake), warehouse, every=args.every).awaitTermination()
+    stream_to_marts(Lake(spark, args.lake), warehouse, every=args.every, first_day=args.since).awaitTermination()
     _show(ingest.load_summary(warehouse).orderBy("source_date"))
 
 
@@ -208,8 +249,13 @@ _COMMANDS = {
     repair: ("listing", "archive", "lake", *_TABLES, "budget", "output"),
     purge: ("logins", *_TABLES),
     payloads: _TABLES,
+    refresh: _TABLES,
+    history: (*_TABLES, "output"),
+    unloaded: (*_TABLES, "output"),
+    widen: ("field", *_TABLES),
+    dictionary: (*_TABLES, "output"),
     expired: ("lake", "retention-days", "output"),
-    stream: ("lake", *_TABLES, "every"),
+    stream: ("lake", *_TABLES, "every", "since"),
     query: ("query", "data", "output"),
 }
 

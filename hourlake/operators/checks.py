@@ -56,11 +56,27 @@ def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     for check in checks:
         by_model[check.model].append(check)
     outcomes = (_run_on(relations[model], own) for model, own in by_model.items())
-    status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return reduce(DataFrame.unionByName, outcomes).withColumn("status", status)
+    return _with_status(reduce(DataFrame.unionByName, outcomes))
 
 
-def _run_on(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def suspect_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The `count` of each `value`, as text, that might fail a `check`, which is known by its place in the list."""
+    suspects = _suspects(rows, checks)
+    texts = (F.col(name).cast("string") for name in suspects.columns[1:-1])
+    return suspects.select("check", F.coalesce(*texts, F.lit("")).alias("value"), "count")
+
+
+def counted_report(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The report of checks whose `failures` have been counted already, by their place in the list."""
+    outcomes = (_outcome(check, sum_if(F.col("check") == number, "failures")) for number, check in enumerate(checks))
+    return _with_status(counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes")))
+
+
+def _with_status(outcomes: DataFrame) -> DataFrame:
+    return outcomes.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
+
+
+def _suspects(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each row hands its value to the checks that it might fail, and the values are counted per check."""
     columns = sorted({check.column for check in checks if check.rule != NOT_NULL})
     cells = []
@@ -69,8 +85,12 @@ def _run_on(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         cells += [F.col(column) if column == check.column else F.lit(None) for column in columns]
     names = ["check", *(f"value_{position}" for position in range(len(columns)))]
     suspects = rows.select(F.stack(F.lit(len(checks)), *cells).alias(*names)).where(F.col("check").isNotNull())
-    outcomes = F.array(*(_outcome(check, F.col("check") == number) for number, check in enumerate(checks)))
-    return suspects.groupBy(*names).count().agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    return suspects.groupBy(*names).count()
+
+
+def _run_on(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    outcomes = (_outcome(check, _failures(check, F.col("check") == number)) for number, check in enumerate(checks))
+    return _suspects(rows, checks).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _may_fail(check: Check) -> Column:
@@ -79,16 +99,19 @@ def _may_fail(check: Check) -> Column:
     return F.isnull(check.column) if check.rule == NOT_NULL else F.isnotnull(check.column)
 
 
-def _outcome(check: Check, is_its_value: Column) -> Column:
-    failures = {
+def _failures(check: Check, is_its_value: Column) -> Column:
+    return {
         NOT_NULL: sum_if(is_its_value, "count"),
         UNIQUE: F.count_if(is_its_value & (F.col("count") > 1)),
         ACCEPTED_VALUES: F.count_if(is_its_value),
-    }
+    }[check.rule]
+
+
+def _outcome(check: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(check.model).alias("model"),
         F.lit(check.column).alias("column_name"),
         F.lit(check.rule).alias("check_name"),
         F.lit(check.severity).alias("severity"),
-        failures[check.rule].alias("failures"),
+        failures.alias("failures"),
     )

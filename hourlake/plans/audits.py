@@ -26,17 +26,18 @@ def quarantine_bad_lines(warehouse: Warehouse, lines: DataFrame) -> PartitionedT
     return table
 
 
-def unknown_fields(lines: DataFrame) -> DataFrame:
+def unknown_fields(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
     """The undeclared keys of well-formed lines, at the top level and in the declared structs."""
-    structs = {field.name: field.dataType for field in EVENT_SCHEMA if isinstance(field.dataType, StructType)}
+    structs = {field.name: field.dataType for field in schema if isinstance(field.dataType, StructType)}
     found = F.concat(
-        _undeclared("root", F.map_keys("fields"), EVENT_SCHEMA),
+        _undeclared("root", F.map_keys("fields"), schema),
         *(_undeclared(name, F.json_object_keys(F.col("fields")[name]), struct) for name, struct in structs.items()),
     )
     as_map = with_evaluated(lines.select("source_date", "line"), "fields", F.from_json("line", "map<string, string>"))
     # Most lines have no such key, and only the others need the full validation.
     suspects = with_evaluated(as_map, "found", found).where(F.size("found") > 0).drop("fields")
-    keys = parse_lines(suspects, with_payload=False).where(is_good()).select("source_date", F.inline("found"))
+    good = parse_lines(suspects, with_payload=False, schema=schema).where(is_good())
+    keys = good.select("source_date", F.inline("found"))
     return keys.groupBy("parent", "field_name").agg(
         F.count("*").alias("line_count"),
         F.min("source_date").alias("first_date"),

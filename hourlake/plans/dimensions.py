@@ -10,42 +10,60 @@ from hourlake.sources.keyed import KeyedTable
 from hourlake.sources.tables import SnapshotTable
 from hourlake.sources.warehouse import MARTS, STATE, Warehouse
 
+ACTORS = "actors"
+
 _ACTIVITY = "first_seen timestamp, last_seen timestamp, events bigint"
 _LOGIN_COLUMNS = f"actor_id bigint, actor_login string, {_ACTIVITY}"
 _ACTOR_COLUMNS = f"actor_id bigint, current_login string, login_count bigint, {_ACTIVITY}"
 
 
+def actor_table(warehouse: Warehouse) -> KeyedTable:
+    """One row per account, with its current login. The view ACTORS among the marts shows the same."""
+    return warehouse.keyed(MARTS, ACTORS, _ACTOR_COLUMNS, ["actor_id"])
+
+
 def apply_to_actor_dimension(warehouse: Warehouse, batch: DataFrame, batch_id: str) -> KeyedTable:
     """Upsert a batch of events into the table with one row per account, at most once.
 
     Beside it lies a table with a row per account and login. That keeps the number of logins exact,
     and lets the time of each login's latest use decide the current one, in whatever order events
-    arrive. Both are bucketed by account: only the batch's accounts are regrouped, and only their buckets
-    are rewritten. Each table records the batch as it commits, so a rerun does only what is left.
+    arrive. Both are bucketed by account, and only the rows of the batch's accounts are regrouped and
+    written. Each table records the batch as it commits, so a rerun does only what is left.
     """
-    logins = warehouse.bucketed(STATE, "actor_logins", _LOGIN_COLUMNS, ["actor_id"])
-    actors = warehouse.bucketed(MARTS, "actors", _ACTOR_COLUMNS, ["actor_id"])
+    logins, actors = _login_table(warehouse), actor_table(warehouse)
     if actors.table.has_applied(batch_id):
         return actors
-    uses = batch.where(F.col("actor_id").isNotNull()).select(
-        "actor_id",
-        "actor_login",
-        F.col("created_at").alias("first_seen"),
-        F.col("created_at").alias("last_seen"),
-        F.lit(1).cast("long").alias("events"),
-    )
-    uses = checkpoint(uses.groupBy("actor_id", "actor_login").agg(*_activity()))
-    is_counted = logins.table.has_applied(batch_id)
+    uses, is_counted = checkpoint(_login_uses(batch)), logins.table.has_applied(batch_id)
     totals = logins.rows_for(uses.select("actor_id"))
     if not is_counted:
-        totals = logins.upsert(totals.unionByName(uses).groupBy("actor_id", "actor_login").agg(*_activity()), batch_id)
+        totals = logins.upsert(totals.unionByName(uses).groupBy(*logins.keys).agg(*_activity()), batch_id)
+    actors.upsert(_accounts(totals), batch_id)
+    return actors
+
+
+def rebuild_actor_dimension(warehouse: Warehouse, events: DataFrame) -> KeyedTable:
+    """Replace both tables from all events, as deleted or reloaded rows require. Applied batches stay applied."""
+    actors = actor_table(warehouse)
+    actors.replace(_accounts(_login_table(warehouse).replace(_login_uses(events))))
+    return actors
 
+
+def _login_table(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.keyed(STATE, "actor_logins", _LOGIN_COLUMNS, ["actor_id", "actor_login"], bucket_by=["actor_id"])
+
+
+def _login_uses(events: DataFrame) -> DataFrame:
+    logins = events.where(F.col("actor_id").isNotNull()).groupBy("actor_id", "actor_login")
+    return logins.agg(
+        F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"), F.count("*").alias("events")
+    )
+
+
+def _accounts(logins: DataFrame) -> DataFrame:
     latest_use = F.max(F.when(F.col("actor_login").isNotNull(), F.struct("last_seen", "actor_login")))
-    accounts = totals.groupBy("actor_id").agg(
+    return logins.groupBy("actor_id").agg(
         latest_use["actor_login"].alias("current_login"), F.count("actor_login").alias("login_count"), *_activity()
     )
-    actors.upsert(accounts, batch_id)
-    return actors
 
 
 def _activity() -> list[Column]:

@@ -1,6 +1,6 @@
 """Bring the marts up to date after a load without rebuilding them. The results equal a full rebuild."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
 from operator import or_
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hourlake.plans.marts import DAILY, daily_counts, with_rolling_mean, with_share_of_total
 from hourlake.plans.members import members, unique_actors, unique_repos
+from hourlake.session import checkpoint
+from hourlake.sources.keyed import count_sightings
 from hourlake.sources.tables import SnapshotTable
-from hourlake.sources.warehouse import STATE, Warehouse
+from hourlake.sources.warehouse import Warehouse
 
 RUNNING_TYPES = "running_type_summary"
-RUNNING_HOURS = "running_hourly_activity"
 
 
 def touched_dates(events: DataFrame) -> list[date]:
@@ -57,18 +58,18 @@ def refresh_daily_mart(warehouse: Warehouse, events: DataFrame, dates: Collectio
 def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str, afresh: bool = False) -> SnapshotTable:
     """Add a batch of new events to the running type summary, at most once, reading no older event.
 
-    The state that keeps distinct counts exact is the set of logins and names seen with each type. A
-    batch adds its newcomers as one more partition, and counts only once the summary records its id;
-    a partition left by a stopped attempt is ignored and replaced. A batch applied `afresh` holds all
-    events, and takes the place of the totals and the state so far.
+    The state that keeps distinct counts exact is the set of logins and names seen with each type, in a
+    bucketed table. A batch adds its newcomers as one more partition, and counts only once the summary
+    records its id; a partition left by a stopped attempt is ignored and replaced. A batch applied `afresh`
+    holds all events, and takes the place of the totals and the state so far.
     """
     summary = warehouse.mart(RUNNING_TYPES)
-    applied = summary.applied_batches()
-    if batch_id in applied:
+    if batch_id in summary.applied_batches():
         return summary
-    seen = members(batch, ["event_type"]).where(F.col("member").isNotNull())
+    used = members(batch, ["event_type"]).dropna()
+    seen = warehouse.sightings("running_type_members", used.schema)
     reach = (
-        _newcomers(warehouse, "type_members", seen, len(applied), ["event_type"], afresh)
+        count_sightings(seen, checkpoint(used.groupBy(*used.columns).count()), summary.next_version(), afresh)
         .groupBy("event_type")
         .agg(unique_actors().alias("unique_actors"), unique_repos().alias("unique_repos"))
     )
@@ -91,34 +92,3 @@ def apply_to_type_summary(warehouse: Warehouse, batch: DataFrame, batch_id: str,
     columns = [*totals.columns[:-2], "pct_of_total", *totals.columns[-2:]]
     summary.replace(with_share_of_total(totals).select(*columns), batch_id)
     return summary
-
-
-def apply_to_hourly_activity(
-    warehouse: Warehouse, batch: DataFrame, batch_id: str, afresh: bool = False
-) -> SnapshotTable:
-    """The same for the running heatmap, whose state is the set of logins seen in each cell."""
-    heatmap, cell = warehouse.mart(RUNNING_HOURS), ["event_hour", "event_day_of_week"]
-    applied = heatmap.applied_batches()
-    if batch_id not in applied:
-        seen = batch.select(*cell, "actor_login").dropna()
-        newcomers = _newcomers(warehouse, "cell_logins", seen, len(applied), cell, afresh)
-        volume = batch.groupBy(*cell).agg(F.count("*").alias("total_events"))
-        reach = newcomers.groupBy(*cell).agg(F.count("*").alias("unique_actors"))
-        rows = volume.join(reach, cell, "left").fillna(0)
-        rows = rows if afresh else heatmap.with_stored(rows)
-        heatmap.replace(rows.groupBy(*cell).sum("total_events", "unique_actors").toDF(*rows.columns), batch_id)
-    return heatmap
-
-
-def _newcomers(
-    warehouse: Warehouse, name: str, seen: DataFrame, number: int, keys: Sequence[str], afresh: bool
-) -> DataFrame:
-    """Store as the partition of batch `number` the rows of `seen` that no earlier batch had, and return them."""
-    numbered = seen.distinct().withColumn("batch", F.lit(number))
-    known = warehouse.partitioned(STATE, name, numbered.schema, ["batch"], cluster_by=keys)
-    if afresh:
-        known.replace(numbered, known.partitions())
-    else:
-        newcomers = numbered.join(known.read().where(F.col("batch") < number), seen.columns, "left_anti")
-        known.replace(newcomers, {f"batch={number}"}.intersection(known.partitions()))
-    return known.read().where(F.col("batch") == number)

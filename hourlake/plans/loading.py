@@ -1,44 +1,34 @@
-"""Loading: from a day's landed files to its rows in the raw table, under a budget for malformed lines."""
+"""Loading: from landed files to rows of the raw table, a day at a time or a file at a time.
+
+Both ways keep the table's ledger and respect it, so any order of them stores each line once.
+"""
 
 import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourlake.functions.time import distinct_hours
-from hourlake.schema import RAW_SCHEMA
-from hourlake.sources.lake import Lake
+from hourlake.plans.ledger import BATCH, LOADED, NO_FILES, OVER_BUDGET, STREAM, UNREADABLE, DayLoad, Ledger, Load
+from hourlake.schema import EVENT_SCHEMA
+from hourlake.sources.lake import Lake, LakeFile
 from hourlake.sources.lines import BLANK, is_good, is_malformed, parse_lines
-from hourlake.sources.raw import RawTable
+from hourlake.sources.raw import RawTable, with_event_date
 
 log = logging.getLogger(__name__)
 
 MALFORMED_LINE_BUDGET = 100
 _DAYS_PER_WRITE = 31
 
-LOADED = "loaded"
-NO_FILES = "no_files"
-OVER_BUDGET = "over_budget"
-UNREADABLE = "unreadable"
-
-
-@dataclass(frozen=True)
-class DayLoad:
-    """What a load did with one day. Unless it is LOADED, the day keeps its earlier rows."""
-
-    source_date: date
-    status: str
-    files: int = 0
-    bad_lines: int = 0
-    rows_loaded: int = 0
-
 
-def audit_lines(parsed: DataFrame, budget: int = MALFORMED_LINE_BUDGET) -> DataFrame:
+def audit_lines(parsed: DataFrame, budget: float = MALFORMED_LINE_BUDGET) -> DataFrame:
     """Each day's good, blank and malformed lines. The budget covers the whole day, not each file."""
     days = parsed.groupBy("source_date").agg(
         distinct_hours("source_hour").alias("files"),
@@ -53,18 +43,93 @@ def audit_lines(parsed: DataFrame, budget: int = MALFORMED_LINE_BUDGET) -> DataF
     )
 
 
-def good_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(is_good()).select(*RAW_SCHEMA.names)
+def good_rows(parsed: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+    return parsed.where(is_good()).select(*schema.names, "source_date")
+
+
+def load_days(lake: Lake, table: RawTable, days: Sequence[date], budget: int = MALFORMED_LINE_BUDGET) -> list[DayLoad]:
+    """Replace each day in the raw table with the well-formed lines of its landed files.
+
+    Files are verified and the budget is applied before anything is written. A day without files, with a
+    damaged one or over budget does not stop the others. Loading twice equals loading once. Up to a month
+    of days share one scan and one write, which bounds the executors' disk use and changes no outcome.
+    """
+    days, loads = sorted(set(days)), []
+    with Ledger.for_loading(table) as ledger:
+        for group in (days[start : start + _DAYS_PER_WRITE] for start in range(0, len(days), _DAYS_PER_WRITE)):
+            load = Load.start(BATCH, lake.inspect_days(group))
+            unreadable = {file.source_date for file in load.files if not file.intact}
+            readable = [file for file in load.files if file.source_date not in unreadable]
+            loads += _run(lake, ledger, load, group, readable, budget)
+    return loads
+
+
+def load_day(lake: Lake, table: RawTable, day: date, budget: int = MALFORMED_LINE_BUDGET) -> DayLoad:
+    return load_days(lake, table, [day], budget)[0]
+
+
+def append_files(
+    lake: Lake, ledger: Ledger, lake_paths: Sequence[str], keep_malformed: Callable[[DataFrame], None]
+) -> list[DayLoad]:
+    """Add the well-formed lines of files that the ledger awaits, without a budget.
+
+    A damaged file is set aside whole, and holds up no other. `keep_malformed` gets the malformed lines before any
+    row is stored, and again if the load is repeated after a stop.
+    """
+    load = Load.start(STREAM, lake.inspect(lake_paths))
+    days, readable = sorted({file.source_date for file in load.files}), [file for file in load.files if file.intact]
+    return _run(lake, ledger, load, days, readable, math.inf, keep_malformed)
+
+
+def reload_unsettled_days(lake: Lake, ledger: Ledger) -> None:
+    """Replace with their intact files the days that a stopped load left in doubt. They have passed its budget."""
+    for day in ledger.unsettled_days():
+        load = Load.start(BATCH, lake.inspect_days([day]))
+        if readable := [file for file in load.files if file.intact]:
+            ledger.table.discover_partitions()
+            _run(lake, ledger, load, [day], readable, math.inf)
+
+
+def _run(
+    lake: Lake,
+    ledger: Ledger,
+    load: Load,
+    days: Sequence[date],
+    readable: Sequence[LakeFile],
+    budget: float,
+    keep_malformed: Callable[[DataFrame], None] | None = None,
+) -> Sequence[DayLoad]:
+    table = ledger.table
+    with _parsed_once(lake, readable, table.event_schema) as parsed:
+        load = replace(load, days=list(_outcomes(table, parsed, days, load.files, readable, budget)))
+        if keep_malformed and any(day.bad_lines for day in load.days):
+            keep_malformed(parsed.where(is_malformed()))
+        if accepted := load.days_with(LOADED):
+            ledger.announce(load)
+            rows = good_rows(parsed, table.event_schema)
+            if load.kind == BATCH:
+                written = table.replace_source_days(rows, accepted)
+            else:
+                written = table.append_to_source_days(rows, accepted, load.id)
+            load = replace(load, days=[replace(day, rows_loaded=written.get(day.source_date, 0)) for day in load.days])
+    ledger.record(load)
+    for day in load.days:
+        log.info("%s", day)
+    if damaged := [file.lake_path for file in load.files if not file.intact]:
+        log.warning("Damaged files: %s", ", ".join(damaged))
+    return load.days
 
 
 @contextmanager
-def parsed_once(lines: DataFrame, spread: bool = True) -> Iterator[DataFrame]:
-    """Parse the lines of gzip files for several uses, keeping the text of malformed lines only.
+def _parsed_once(lake: Lake, files: Sequence[LakeFile], schema: StructType) -> Iterator[DataFrame]:
+    """Parse the lines of some files for several uses, keeping the text of malformed lines only.
 
-    A gzip file cannot be split and a day has just 24, so the lines are `spread` over the cluster
+    A gzip file cannot be split, so with fewer files than cores the lines are spread over the cluster
     before the costly part. Blocks lost with an executor are parsed again from the lake.
     """
-    parsed = parse_lines(lines.hint("rebalance") if spread else lines)
+    lines = lake.read_files([file.lake_path for file in files])
+    is_narrow = len(files) < lake.spark.sparkContext.defaultParallelism
+    parsed = parse_lines(lines.hint("rebalance") if is_narrow else lines, schema=schema)
     parsed = parsed.withColumn("line", F.when(is_malformed(), F.col("line")))
     parsed.persist(StorageLevel.DISK_ONLY)
     try:
@@ -73,43 +138,28 @@ def parsed_once(lines: DataFrame, spread: bool = True) -> Iterator[DataFrame]:
         parsed.unpersist()
 
 
-def load_days(lake: Lake, table: RawTable, days: Sequence[date], budget: int = MALFORMED_LINE_BUDGET) -> list[DayLoad]:
-    """Replace each day in the raw table with the well-formed lines of its landed files.
-
-    Files are verified and the budget is applied before anything is written. A day without files, with a
-    damaged one or over budget does not stop the others. Loading twice equals loading once. Up to a month
-    of days share one scan and one write, which bounds the executors' disk use and changes no outcome.
-    """
-    days = sorted(set(days))
-    groups = (days[start : start + _DAYS_PER_WRITE] for start in range(0, len(days), _DAYS_PER_WRITE))
-    return [load for group in groups for load in _load_together(lake, table, group, budget)]
-
-
-def _load_together(lake: Lake, table: RawTable, days: Sequence[date], budget: int) -> list[DayLoad]:
-    landed = lake.verify(days)
-    unreadable = {day.source_date: day.files for day in landed if not day.intact}
-    readable = {day.source_date: day.files for day in landed if day.intact}
-    # With a file for every core, the files themselves spread the work.
-    spread = sum(readable.values()) < lake.spark.sparkContext.defaultParallelism
-    with parsed_once(lake.read_lines(list(readable)), spread) as parsed:
-        audits = {row.source_date: row for row in audit_lines(parsed, budget).collect()}
-        accepted = [day for day in readable if day not in audits or audits[day].within_budget]
-        if accepted:
-            table.replace_source_days(good_rows(parsed), accepted)
-
-    loads = []
+def _outcomes(
+    table: RawTable,
+    parsed: DataFrame,
+    days: Sequence[date],
+    files: Sequence[LakeFile],
+    readable: Sequence[LakeFile],
+    budget: float,
+) -> Iterator[DayLoad]:
+    """What will become of each day, and how many rows it should get."""
+    audits = {row.source_date: row for row in audit_lines(parsed, budget).collect()}
+    erased, events = table.erased_accounts(), with_event_date(parsed.where(is_good()))
+    barred = erased.count_barred(events, "source_date", "event_date").collect() if erased.exists() else []
     for day in days:
-        audit = audits.get(day)
-        if day in unreadable:
-            loads.append(DayLoad(day, UNREADABLE, unreadable[day]))
-        elif audit is None:
-            loads.append(DayLoad(day, LOADED, readable[day]) if day in readable else DayLoad(day, NO_FILES))
+        own = [file for file in files if file.source_date == day]
+        outcome = DayLoad(day, LOADED, len(own), damaged_files=sum(not file.intact for file in own))
+        if set(own).isdisjoint(readable):
+            yield replace(outcome, status=UNREADABLE if own else NO_FILES)
+        elif day not in audits:
+            yield outcome
+        elif not audits[day].within_budget:
+            yield replace(outcome, status=OVER_BUDGET, bad_lines=audits[day].bad_lines)
         else:
-            status = LOADED if audit.within_budget else OVER_BUDGET
-            loads.append(DayLoad(day, status, audit.files, audit.bad_lines, audit.rows_loaded))
-        log.info("%s", loads[-1])
-    return loads
-
-
-def load_day(lake: Lake, table: RawTable, day: date, budget: int = MALFORMED_LINE_BUDGET) -> DayLoad:
-    return load_days(lake, table, [day], budget)[0]
+            blocked = tuple((row.event_date, row.rows) for row in barred if row.source_date == day)
+            rows = audits[day].good_lines - sum(rows for _, rows in blocked)
+            yield replace(outcome, bad_lines=audits[day].bad_lines, rows_loaded=rows, blocked=blocked)

@@ -4,10 +4,13 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hourlake.operators.pruning import may_be_in
 from hourlake.operators.ranking import top_per_group
 from hourlake.operators.skew import lookup_join
 from hourlake.plans.loading import good_rows
+from hourlake.schema import EVENT_SCHEMA
 from hourlake.session import checkpoint
 from hourlake.sources.lines import is_good, parse_lines
 from hourlake.sources.raw import RawTable, with_event_date
@@ -15,6 +18,7 @@ from hourlake.sources.tables import PartitionedTable
 from hourlake.sources.warehouse import STAGING, Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+UNIQUE_EVENTS = "unique_events"
 
 
 def first_copies(events: DataFrame) -> DataFrame:
@@ -34,39 +38,42 @@ def first_copies(events: DataFrame) -> DataFrame:
 def deduplicate_events(warehouse: Warehouse, events: DataFrame) -> PartitionedTable:
     """Rebuild the table that has each event id once, partitioned by event day."""
     rows = with_event_date(first_copies(events))
-    table = warehouse.partitioned(STAGING, "unique_events", rows.schema, ["event_date"], cluster_by=["event_type"])
-    earlier = table.partitions()
-    table.replace(checkpoint(rows) if earlier else rows, earlier)
+    table = warehouse.partitioned(STAGING, UNIQUE_EVENTS, rows.schema, ["event_date"], cluster_by=["event_type"])
+    table.replace(rows, table.partitions())
     return table
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """The last well-formed line of each id, as a raw row."""
-    delivered = parse_lines(lines).where(is_good() & F.col("id").isNotNull()).drop("line")
+def latest_deliveries(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+    """The last well-formed line of each id, as a raw row with these event fields."""
+    delivered = parse_lines(lines, schema=schema).where(is_good() & F.col("id").isNotNull()).drop("line")
     newest_first = [F.desc("source_date"), F.desc("source_hour"), F.desc("line_id")]
-    return good_rows(top_per_group(delivered, ["id"], newest_first, 1))
+    return good_rows(top_per_group(delivered, ["id"], newest_first, 1), schema)
 
 
 def stored_matches(table: RawTable, ids: DataFrame) -> DataFrame:
-    """Each of `ids` that the table holds, with its partitions. Only the matches are aggregated."""
+    """Each of `ids` that the table holds, with its partitions. Only the matches are aggregated.
+
+    A few ids also reach the scan as a filter, for which the Bloom filters skip most row groups.
+    """
+    stored = table.read().select("id", *table.partition_by).where(may_be_in("id", ids))
     # Both sides come straight from storage, so adaptive execution can split a much-repeated id.
-    return table.read().select("id", *table.partition_by).join(ids, "id", "left_semi").distinct()
+    return stored.join(ids, "id", "left_semi").distinct()
 
 
 def merge_events(table: RawTable, changes: DataFrame) -> DataFrame:
     """Upsert raw rows with unique ids, and return each `id` with its `origin`: 'updated' or 'inserted'.
 
     A change replaces every stored row of its id, on whichever day. The ids alone are scanned to find
-    those days, and only partitions that gain or lose a row are rewritten.
+    those days, and only partitions that gain or lose a row are rewritten. Changes of erased accounts are left out.
     """
-    table.recover()
-    changes = checkpoint(with_event_date(changes))
-    changed_ids = changes.select("id")
-    matches = checkpoint(stored_matches(table, changed_ids))
-    touched = table.partitions_of(matches.unionByName(changes.select(*matches.columns)))
-    if touched:
-        kept = lookup_join(table.read(touched), changed_ids, ["id"], "left_anti")
-        table.rewrite(kept.unionByName(changes), touched)
+    with table.lock:
+        table.recover()
+        changes = checkpoint(table.admitted(changes))
+        changed_ids = changes.select("id")
+        matches = checkpoint(stored_matches(table, changed_ids))
+        if touched := table.partitions_of(matches.unionByName(changes.select(*matches.columns))):
+            kept = lookup_join(table.read(touched), changed_ids, ["id"], "left_anti")
+            table.rewrite(kept.unionByName(changes), touched)
     updated = matches.select("id", F.lit("updated").alias("origin")).distinct()
     return changed_ids.join(updated, "id", "left").fillna("inserted", "origin")
 
@@ -77,19 +84,20 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     No row changes, and sound partitions are not read. Returns the partition columns with
     `files_before`.
     """
-    table.recover()
-    sizes = checkpoint(
-        table.files()
-        .groupBy(*table.partition_by, "partition")
-        .agg(F.count("*").alias("files_before"), F.sum("size_bytes").alias("size_bytes"))
-    )
-    file_counts = {}
-    for partition in sizes.collect():
-        wanted = math.ceil(partition.size_bytes / target_bytes)
-        if wanted < partition.files_before:
-            file_counts[partition.partition] = wanted
-    if file_counts:
-        table.rewrite(table.read(file_counts), file_counts, file_counts)
+    with table.lock:
+        table.recover()
+        sizes = checkpoint(
+            table.files()
+            .groupBy(*table.partition_by, "partition")
+            .agg(F.count("*").alias("files_before"), F.sum("size_bytes").alias("size_bytes"))
+        )
+        file_counts = {}
+        for partition in sizes.collect():
+            wanted = math.ceil(partition.size_bytes / target_bytes)
+            if wanted < partition.files_before:
+                file_counts[partition.partition] = wanted
+        if file_counts:
+            table.rewrite(table.read(file_counts), file_counts, file_counts)
     return sizes.select(*table.partition_by, "files_before")
 
 

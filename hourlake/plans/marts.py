@@ -2,7 +2,7 @@
 
 Actors and repositories are counted by login and name, exactly. Distinct counts shuffle on the
 counted value, so a busy day or type is spread over all tasks; the windows then run over one row per
-day or per type.
+day or per type. All three marts are sums over the same kind of tallies, which a new batch can add to.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,30 +21,60 @@ from hourlake.sources.warehouse import STAGING, Warehouse
 
 ROLLING_ROWS = 7
 
+# The columns by which the marts group events, and those whose distinct values they count.
+_GROUP_TYPES = {"event_date": "date", "event_type": "string", "event_hour": "bigint", "event_day_of_week": "bigint"}
+_MEMBER_TYPES = {"actor_login": "string", "repo_name": "string"}
+GROUPS = tuple(_GROUP_TYPES)
+
 
 def type_counters(events_in_row: Column, counters: Mapping[str, str] = TYPE_COUNTERS) -> list[Column]:
     """One aggregate per counted type. Other types, and other spellings of these, count only in the total."""
     return [sum_if(F.col("event_type") == counted, events_in_row).alias(name) for name, counted in counters.items()]
 
 
-def _tallies(events: DataFrame, key: str, *parts: str) -> DataFrame:
-    """One scan's `count` per key and each of `parts` in turn, with the other parts null.
+def tallies(events: DataFrame, marts: Sequence["Mart"]) -> DataFrame:
+    """One scan's rows of `events`, `actors` and `repos` that add up to the marts' counts, over their GROUPS.
 
-    Counting a part's rows then gives its distinct values. Plain distinct counts would do the same, but
-    drag every other aggregate through the shuffle beside each login and name.
+    A row is a date's type, or a distinct login or name within a date, type or hour of the week; its other columns
+    are null. Plain distinct counts would drag every other aggregate through the shuffle beside each login and name.
     """
-    return events.groupingSets([(key, part) for part in parts], key, *parts).count()
+    sets = list(dict.fromkeys(columns for mart in marts for columns in mart.tallied))
+    types = _GROUP_TYPES | _MEMBER_TYPES
+    used = [name for name in types if any(name in columns for columns in sets)]
+    counted = events.groupingSets(sets, *used).count()
+    counted = counted.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items() if name not in used})
+    counts_events = (F.isnotnull("event_date") & F.isnotnull("event_type")) | F.isnotnull("event_hour")
+    return counted.select(
+        *types,
+        F.when(counts_events, F.col("count")).otherwise(0).alias("events"),
+        F.isnotnull("actor_login").cast("long").alias("actors"),
+        F.isnotnull("repo_name").cast("long").alias("repos"),
+    )
+
+
+def _sums(events: str) -> list[Column]:
+    return [F.sum("events").alias(events), F.sum("actors").alias("unique_actors"), F.sum("repos").alias("unique_repos")]
+
+
+def _sum_dates(counts: DataFrame) -> DataFrame:
+    dates = counts.dropna(subset="event_date").groupBy("event_date")
+    return dates.agg(*_sums("total_events"), *type_counters(F.col("events")))
+
+
+def _sum_types(counts: DataFrame) -> DataFrame:
+    seen = F.min("event_date").alias("first_seen_date"), F.max("event_date").alias("last_seen_date")
+    types = counts.dropna(subset="event_type").groupBy("event_type")
+    return with_share_of_total(types.agg(*_sums("event_count"), *seen))
+
+
+def _sum_hours(counts: DataFrame) -> DataFrame:
+    cells = counts.dropna(subset="event_hour").groupBy("event_hour", "event_day_of_week")
+    return cells.agg(*_sums("total_events")).drop("unique_repos")
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
     """The part of the daily mart that each date determines by itself."""
-    tallies = _tallies(events, "event_date", "event_type", "actor_login", "repo_name")
-    return tallies.groupBy("event_date").agg(
-        sum_if(F.col("event_type").isNotNull(), "count").alias("total_events"),
-        F.count("actor_login").alias("unique_actors"),
-        F.count("repo_name").alias("unique_repos"),
-        *type_counters(F.col("count")),
-    )
+    return _sum_dates(tallies(events, [DAILY]))
 
 
 def with_rolling_mean(counts: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
@@ -65,33 +95,31 @@ def with_share_of_total(counts: DataFrame) -> DataFrame:
 
 def event_type_summary(events: DataFrame) -> DataFrame:
     """Per type, over all history: events, reach, first and last date, and share of all events."""
-    tallies = _tallies(events, "event_type", "event_date", "actor_login", "repo_name")
-    counts = tallies.groupBy("event_type").agg(
-        sum_if(F.col("event_date").isNotNull(), "count").alias("event_count"),
-        F.count("actor_login").alias("unique_actors"),
-        F.count("repo_name").alias("unique_repos"),
-        F.min("event_date").alias("first_seen_date"),
-        F.max("event_date").alias("last_seen_date"),
-    )
-    return with_share_of_total(counts)
+    return TYPES.compute(events)
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
     """The heatmap: events and distinct actors per hour of day and weekday."""
-    return events.groupBy("event_hour", "event_day_of_week").agg(
-        F.count("*").alias("total_events"), F.count_distinct("actor_login").alias("unique_actors")
-    )
+    return HOURLY.compute(events)
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A table that is rebuilt in full from the staged events, and read in the order that `ascending` gives."""
+    """A table with a row per value of its `keys`, read in the order that `ascending` gives.
+
+    `sum_up` makes it from the tallies of the sets of columns in `tallied`, or from any partial sums of those.
+    """
 
     name: str
-    compute: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    tallied: Sequence[tuple[str, ...]]
+    sum_up: Callable[[DataFrame], DataFrame]
     count_column: str
     ascending: Mapping[str, bool]
 
+    def compute(self, events: DataFrame) -> DataFrame:
+        return self.sum_up(tallies(events, [self]))
+
     def build(self, warehouse: Warehouse, events: DataFrame) -> None:
         warehouse.mart(self.name).replace(self.compute(events))
 
@@ -101,19 +129,49 @@ class Mart:
         return rows.orderBy(list(self.ascending), ascending=list(self.ascending.values()))
 
 
-DAILY = Mart("daily_activity", daily_activity, "total_events", {"event_date": True})
-TYPES = Mart("event_type_summary", event_type_summary, "event_count", {"event_count": False, "event_type": True})
-HOURLY = Mart("hourly_activity", hourly_activity, "total_events", {"event_day_of_week": True, "event_hour": True})
+DAILY = Mart(
+    "daily_activity",
+    ["event_date"],
+    [("event_date", "event_type"), ("event_date", "actor_login"), ("event_date", "repo_name")],
+    lambda counts: with_rolling_mean(_sum_dates(counts)),
+    "total_events",
+    {"event_date": True},
+)
+TYPES = Mart(
+    "event_type_summary",
+    ["event_type"],
+    [("event_date", "event_type"), ("event_type", "actor_login"), ("event_type", "repo_name")],
+    _sum_types,
+    "event_count",
+    {"event_count": False, "event_type": True},
+)
+HOURLY = Mart(
+    "hourly_activity",
+    ["event_hour", "event_day_of_week"],
+    [("event_hour", "event_day_of_week", "actor_login")],
+    _sum_hours,
+    "total_events",
+    {"event_day_of_week": True, "event_hour": True},
+)
 MARTS = (DAILY, TYPES, HOURLY)
 
 
 def build_marts(warehouse: Warehouse, raw_table: str, marts: Sequence[Mart] = MARTS, threads: int = len(MARTS)) -> None:
-    """Publish the staging view of a named raw table and replace the marts from it."""
+    """Publish the staging view of a named raw table and replace the marts from it.
+
+    Each mart scans the table for itself. Over millions of events, three narrow aggregates beat one wide one.
+    """
     events = publish_staging(warehouse, raw_table)
     list_files_once(warehouse.spark.table(raw_table))
     run_concurrently(warehouse.spark, [partial(mart.build, warehouse, events) for mart in marts], threads)
 
 
+def publish_counts(warehouse: Warehouse, counts: DataFrame) -> None:
+    """Replace the marts from tallies that are summed by GROUPS, which leaves about a row for each date and type."""
+    writes = [partial(warehouse.mart(mart.name).replace, mart.sum_up(counts.coalesce(1))) for mart in MARTS]
+    run_concurrently(warehouse.spark, writes, len(writes))
+
+
 def published_totals(warehouse: Warehouse) -> DataFrame:
     """The size of the view and of each mart. `events` is the same in all rows if they agree."""
     view = warehouse.spark.table(warehouse.relation(STAGING, STAGING_VIEW))

@@ -1,42 +1,72 @@
-"""Remove accounts from the raw table, as a request for erasure demands."""
+"""Erase accounts for good: from the raw table, from what is derived from it, and from every later load.
+
+The lake keeps its files unchanged until they expire. Payloads and quarantined lines are not searched.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.operators.skew import HotKeys
-from hourlake.plans.marts import DAILY, build_marts
+from hourlake.functions.time import utc_date
+from hourlake.operators.pruning import may_be_in
+from hourlake.plans.derived import refresh_derived
+from hourlake.plans.dimensions import actor_table
+from hourlake.plans.ledger import Ledger
+from hourlake.plans.marts import DAILY
 from hourlake.session import checkpoint
 from hourlake.sources.raw import RawTable
-from hourlake.sources.warehouse import Warehouse
+from hourlake.sources.tables import list_files_once
+from hourlake.sources.warehouse import STAGING, Warehouse
 
 
 def purge(warehouse: Warehouse, table: RawTable, logins: DataFrame) -> DataFrame:
-    """Delete the rows of the `actor_login`s, and of every id seen with one of them, then rebuild the marts.
+    """Erase the `actor_login`s, and every id that a stored row pairs with one. Returns `rows_deleted` by `event_date`.
 
-    The actor columns alone are scanned to find the partitions with such rows, and only those are rewritten,
-    through the table's journal. Payloads are not searched. Returns `rows_deleted` for each `event_date`.
+    The accounts are put on the table's list first, which bars them from then on; a purge that stops later is finished
+    by the next one. Only the actor columns are scanned to find their rows, and for a short list the Bloom filters skip
+    most row groups. Only the partitions with such rows are rewritten. Then the derived tables are rebuilt.
     """
-    table.recover()
-    actor = {"actor_login": F.col("actor.login"), "actor_id": F.col("actor.id")}
-    uses = checkpoint(table.read().withColumns(actor).groupBy(*table.partition_by, *actor).count())
-    logins = checkpoint(logins.select("actor_login").dropna().distinct())
-    ids = checkpoint(uses.join(logins, "actor_login", "left_semi").select("actor_id").dropna().distinct())
+    with table.lock:
+        table.recover()
+        list_files_once(table.read())
+        erased, logins = table.erased_accounts(), checkpoint(logins.select("actor_login").dropna().distinct())
+        erased.add(logins, ids_of(table, logins))
+        deleted = checkpoint(erased.count_barred(table.read(), *table.partition_by))
+        days = checkpoint(table.read().select("event_date", F.lit(0).alias("rows")).distinct())
+        if touched := table.partitions_of(deleted):
+            table.rewrite(erased.allowed(table.read(touched)), touched)
+        refresh_derived(warehouse, table)
+    return _by_date(days, deleted.select("event_date", "rows")).withColumnRenamed("rows", "rows_deleted")
 
-    def unlisted(rows: DataFrame) -> DataFrame:
-        by_login, by_id = (HotKeys.find(rows, [key]) for key in actor)
-        return by_id.join(by_login.join(rows, logins, "left_anti"), ids, "left_anti")
 
-    kept = unlisted(uses).withColumn("count", -F.col("count"))
-    deleted = checkpoint(uses.unionByName(kept).groupBy(*table.partition_by).agg(F.sum("count").alias("rows")))
-    if touched := table.partitions_of(deleted.where("rows > 0")):
-        table.rewrite(unlisted(table.read(touched).withColumns(actor)), touched)
-    build_marts(warehouse, table.name)
-    return deleted.groupBy("event_date").agg(F.sum("rows").alias("rows_deleted"))
+def ids_of(table: RawTable, logins: DataFrame) -> DataFrame:
+    """The `actor_id`s that the table pairs with any of these logins."""
+    uses = table.read().where(may_be_in("actor.login", logins)).select("actor.login", "actor.id").distinct()
+    return uses.toDF("actor_login", "actor_id").join(logins, "actor_login", "left_semi").select("actor_id")
 
 
 def purge_report(warehouse: Warehouse, table: RawTable, deleted: DataFrame) -> DataFrame:
     """What each day lost, what it still holds, and its counts in the rebuilt daily mart."""
-    left = table.read().groupBy("event_date").agg(F.count("*").alias("rows_left"))
     daily = warehouse.mart(DAILY.name).read().select("event_date", "total_events", "unique_actors")
-    days = deleted.unionByName(left, allowMissingColumns=True).unionByName(daily, allowMissingColumns=True).fillna(0)
-    return days.groupBy("event_date").agg(*(F.sum(name).alias(name) for name in days.columns[1:]))
+    return _by_date(deleted, table.read().select("event_date", F.lit(1).alias("rows_left")), daily)
+
+
+def erasure_report(warehouse: Warehouse, table: RawTable, deleted: DataFrame) -> DataFrame:
+    """Each day's rows that were erased, kept out by later loads and are stored, and what three derived tables show."""
+    blocked = Ledger(table).history().select(F.inline("blocked_by_date")).toDF("event_date", "rows_blocked")
+    pushes, actors = warehouse.snapshot(STAGING, "pushes").read(), actor_table(warehouse).read()
+    return _by_date(
+        deleted.where("rows_deleted > 0").withColumnRenamed("rows_deleted", "rows_erased"),
+        blocked,
+        table.read().select("event_date", F.lit(1).alias("rows_stored")),
+        warehouse.mart(DAILY.name).read().select("event_date", "total_events"),
+        pushes.select(utc_date("created_at").alias("event_date"), F.lit(1).alias("pushes")),
+        actors.select(utc_date("first_seen").alias("event_date"), F.lit(1).alias("new_actors")),
+    )
+
+
+def _by_date(*counts: DataFrame) -> DataFrame:
+    """The sums of all relations' counts side by side. They are stacked rather than joined, so null dates match."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts).fillna(0)
+    return stacked.groupBy("event_date").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:]))

@@ -25,6 +25,10 @@ from hourlake.sources.warehouse import STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGING_MODEL = "staging"
+# The relation that each model of the checks stands for.
+CHECKED_RELATIONS = {STAGING_MODEL: STAGING_VIEW, "daily": DAILY.name, "type_summary": TYPES.name}
+
 # Redelivered ids and new event types are facts of life at the source, so those two checks only warn.
 CHECKS = (
     Check("staging", "event_id", NOT_NULL),
@@ -59,19 +63,25 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check] = CHECKS) -> DataFr
 
     The marts stay in place either way, for whoever has to find the cause.
     """
-    published = {
-        "staging": warehouse.spark.table(warehouse.relation(STAGING, STAGING_VIEW)),
-        "daily": warehouse.mart(DAILY.name).read(),
-        "type_summary": warehouse.mart(TYPES.name).read(),
-    }
-    report = check_report(published, checks)
+    events = warehouse.spark.table(warehouse.relation(STAGING, STAGING_VIEW))
+    return enforce(check_report({STAGING_MODEL: events} | published_marts(warehouse), checks))
+
+
+def published_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The checked marts by model. Each has a row per day or type, which one partition checks without a shuffle."""
+    names = {model: name for model, name in CHECKED_RELATIONS.items() if model != STAGING_MODEL}
+    return {model: warehouse.mart(name).read().coalesce(1) for model, name in names.items()}
+
+
+def enforce(report: DataFrame) -> DataFrame:
+    """Compute a report and return it, logging its warnings. Any error raises ChecksFailed."""
     outcomes = report.collect()
     for row in outcomes:
         if row.status == WARN:
             log.warning(_describe(row))
     if any(row.status == ERROR for row in outcomes):
         raise ChecksFailed(outcomes)
-    return small_frame(warehouse.spark, outcomes, report.schema.toDDL())
+    return small_frame(report.sparkSession, outcomes, report.schema.toDDL())
 
 
 def rows_lacking_fields(raw: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:

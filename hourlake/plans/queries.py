@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from hourlake.functions.payload import json_string, with_parsed_payload
 from hourlake.operators.skew import lookup_join
 from hourlake.plans import audits, dimensions, incremental, landing, loading, maintenance, marts, profiling, quality
+from hourlake.plans.dictionary import RAW_RELATION, describe, published_relations
 from hourlake.plans.payload_tables import field_summary, publish_payload_tables
 from hourlake.plans.purging import purge, purge_report
+from hourlake.plans.running import catch_up
 from hourlake.plans.staging import publish_staging, read_events, stage
 from hourlake.schema import ACCEPTED_TYPES, REQUIRED_FIELDS
 from hourlake.sources.dataset import read_table, table_path
@@ -263,6 +265,17 @@ def incremental_type_summary(spark: SparkSession, data_dir: str, batch_start: da
     return incremental.apply_to_type_summary(warehouse, batch, batch_start.isoformat()).read()
 
 
+def incremental_quality_report(spark: SparkSession, data_dir: str, batch_start: date = BATCH_START) -> DataFrame:
+    """Check the history once, then update the marts and all twelve checks from a new batch and stored counts."""
+    warehouse = Warehouse.scratch(spark, "running")
+    table = warehouse.raw_table(load_key=None)
+    history, batch = _history_and_batch(read_table(spark, data_dir, "raw_events"), batch_start)
+    table.append_events(history)
+    catch_up(warehouse, table)
+    table.append_once(table.admitted(batch), batch_start.isoformat())
+    return catch_up(warehouse, table)
+
+
 def actor_dimension(spark: SparkSession, data_dir: str, batch_start: date = BATCH_START) -> DataFrame:
     """Build the table of accounts and their current logins from history, then upsert a new batch."""
     warehouse = Warehouse.scratch(spark, "actors")
@@ -291,3 +304,14 @@ def payload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw_table = _warehouse_over(spark, data_dir, "payloads")
     publish_payload_tables(warehouse, raw_table)
     return field_summary(warehouse)
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the view and the marts twice, and list what the catalog says of them and of the required raw fields."""
+    warehouse = Warehouse.scratch(spark, "dictionary")
+    table = warehouse.raw_table(load_key=None)
+    table.append_events(read_table(spark, data_dir, "raw_events"))
+    for _ in range(2):
+        marts.build_marts(warehouse, table.name)
+    is_optional_field = (F.col("relation") == RAW_RELATION) & ~F.col("column_name").isin(list(REQUIRED_FIELDS))
+    return describe(spark, published_relations(warehouse, table.name)).where(~is_optional_field.eqNullSafe(True))

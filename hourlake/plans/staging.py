@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourlake.descriptions import PUBLISHED
 from hourlake.functions.time import utc_date_sql, utc_hour_sql, utc_weekday_sql
 from hourlake.schema import REQUIRED_FIELDS
+from hourlake.sources.catalog import comment_sql
 from hourlake.sources.dataset import read_table
 from hourlake.sources.warehouse import STAGING, Warehouse
 
@@ -24,7 +26,7 @@ def is_event() -> Column:
     return F.expr(_IS_EVENT)
 
 
-def _staged_columns(raw_columns: Sequence[str]) -> list[str]:
+def _staged_columns(raw_columns: Sequence[str]) -> dict[str, str]:
     # Passing a stored event_date through lets a filter on it prune the raw table's partitions.
     event_date = "event_date" if "event_date" in raw_columns else utc_date_sql("created_at")
     expressions = {
@@ -41,12 +43,12 @@ def _staged_columns(raw_columns: Sequence[str]) -> list[str]:
         "event_day_of_week": utc_weekday_sql("created_at"),
         "public": "public",
     }
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+    return {name: f"{expression} AS {name}" for name, expression in expressions.items()}
 
 
 def stage(raw: DataFrame, *carried: str) -> DataFrame:
     """The staged events of a batch or a stream, with any raw columns that a job needs besides."""
-    return raw.where(is_event()).selectExpr(*_staged_columns(raw.columns), *carried)
+    return raw.where(is_event()).selectExpr(*_staged_columns(raw.columns).values(), *carried)
 
 
 def read_events(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
@@ -55,9 +57,13 @@ def read_events(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
 
 
 def publish_staging(warehouse: Warehouse, raw_table: str) -> DataFrame:
-    """Publish the staged events of a named raw table as a view, and return it."""
+    """Publish the staged events of a named raw table as a described view, and return it."""
     spark = warehouse.spark
     view = warehouse.relation(STAGING, STAGING_VIEW)
-    columns = ", ".join(_staged_columns(spark.table(raw_table).columns))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {raw_table} WHERE {_IS_EVENT}")
+    columns, description = _staged_columns(spark.table(raw_table).columns), PUBLISHED[STAGING_VIEW]
+    names = ", ".join(name + comment_sql(description.columns[name]) for name in columns)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} ({names}){comment_sql(description.summary)} "
+        f"AS SELECT {', '.join(columns.values())} FROM {raw_table} WHERE {_IS_EVENT}"
+    )
     return spark.table(view)

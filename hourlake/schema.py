@@ -1,9 +1,14 @@
 """The declared shape of an event, and the vocabulary that the jobs share."""
 
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -73,3 +78,43 @@ TYPE_COUNTERS = {
 
 # Accounts that declare themselves automated have logins with this ending.
 BOT_SUFFIX = "[bot]"
+
+# The columns that loads, audits and compactions put beside an event's fields.
+_RESERVED_NAMES = frozenset(
+    "event_date files found frame instant line line_id partition position source_date source_hour verdict".split()
+)
+
+
+def with_fields(schema: StructType, fields: Mapping[str, str]) -> StructType:
+    """The schema with further fields, given by path and SQL type, each at the end of its struct.
+
+    A field that is there already must have that type, since stored files could not be read under another.
+    """
+    for path, type_name in fields.items():
+        names, kind = path.split("."), DataType.fromDDL(type_name)
+        if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)*", path, re.ASCII) or names[0].lower() in _RESERVED_NAMES:
+            raise ValueError(f"{path!r} cannot name a field")
+        if not _is_json_type(kind):
+            raise ValueError(f"{path} must be a string, bigint, double or boolean, or an array or struct of those")
+        schema = _with_field(schema, names, kind)
+    return schema
+
+
+def _is_json_type(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return bool(kind.fields) and all(_is_json_type(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_json_type(kind.elementType)
+    return kind in (_TEXT, _INTEGER, DoubleType(), BooleanType())
+
+
+def _with_field(struct: StructType, names: Sequence[str], kind: DataType) -> StructType:
+    name, *inner = names
+    types = {field.name: field.dataType for field in struct}
+    # JSON tells keys apart by case, and Spark's columns do not.
+    if name not in types and name.lower() in map(str.lower, types):
+        raise ValueError(f"{name} differs from a declared field only in case")
+    present = types.get(name, StructType() if inner else kind)
+    if not (isinstance(present, StructType) if inner else present == kind):
+        raise ValueError(f"{name} is already declared as {present.simpleString()}")
+    return _nullable_struct(**types | {name: _with_field(present, inner, kind) if inner else kind})

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -52,6 +52,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def listing_on_driver(spark: SparkSession) -> AbstractContextManager[None]:
+    """For reading up to a month of named files, where Spark would start a job with a task to list each one."""
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, and that outlives any one of them.
 

@@ -1,52 +1,148 @@
-"""Tables of keyed rows, in which an upsert rewrites only the partitions that its keys fall in."""
+"""Tables of keyed rows that take changes by appending them, and show the latest row of each key.
 
-from collections.abc import Sequence
+The changes lie in a Spark bucketed table with a partition for each batch. So an upsert writes its own rows and
+no others, and neither finding the latest rows nor looking keys up shuffles what is stored.
+"""
+
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.session import checkpoint
+from hourlake.operators.pruning import may_be_in
 from hourlake.sources.tables import PartitionedTable
 
-BUCKETS_SETTING = "spark.hourlake.keyBuckets"
-DEFAULT_BUCKETS = 16
+BATCH = "batch"
+# An upsert that would leave more batches than this merges some of the earlier ones.
+MAX_BATCHES = 16
+
+_BROADCAST_BYTES = 2**24
+_HASHED_BYTES_PER_BUCKET = 2**26
+# What a hash table spends on a key besides its text.
+_BYTES_PER_KEY = 48
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """`partition` computes the table's one partition column from the `keys`, which are never null."""
+    """`table` is partitioned by BATCH, bucketed by the first of the `keys` or more, and sorted by them all.
+
+    Batches are numbered as they come. A caller that commits a batch elsewhere gives the `number` itself: it then
+    reads only earlier batches, and replaces whatever a stopped attempt left under that number.
+    """
 
     table: PartitionedTable
     keys: Sequence[str]
-    partition: Column
-
-    @classmethod
-    def bucketed(cls, table: PartitionedTable, keys: Sequence[str]) -> "KeyedTable":
-        """Partition by a hash of the first key. The number of buckets is fixed when the table is first opened."""
-        wanted = table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
-        buckets = int(table.folder.settle("_BUCKETS", wanted))
-        return cls(table, keys, F.pmod(F.xxhash64(keys[0]), F.lit(buckets)).cast("int"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(*self.table.partition_by)
+        return self._latest(self.table.read())
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that match `keys` on its columns, read from their partitions alone."""
-        partitions = self.table.partitions_of(self._placed(keys))
-        return self.table.read(partitions).join(keys, keys.columns, "left_semi").drop(*self.table.partition_by)
+    def publish(self, view: str) -> None:
+        """Make the latest rows a view, for plain SQL."""
+        columns = ", ".join(map(self._latest_sql, self._columns()))
+        self.table.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {self.table.name} GROUP BY {', '.join(self.keys)}"
+        )
+
+    def rows_for(self, wanted: DataFrame, number: int | None = None) -> DataFrame:
+        """The latest rows that match `wanted` on its columns, which are the first of the keys or more.
+
+        `wanted` is read several times, so it should be a scan or a checkpoint. Its measured size decides whether
+        it is broadcast, hashed bucket by bucket, or sorted. The stored rows stream past it where they lie, unless
+        it is too large to broadcast and lacks a column of the buckets.
+        """
+        stored = self.table.read(_partitions(batches := self._batches(number)))
+        if not batches:
+            return stored.drop(BATCH)
+        size = wanted.select(F.sum(F.octet_length(F.concat_ws("", *wanted.columns)) + _BYTES_PER_KEY)).first()[0] or 0
+        fits_buckets = size <= self.table.buckets.count * _HASHED_BYTES_PER_BUCKET
+        strategy = "broadcast" if size <= _BROADCAST_BYTES else "shuffle_hash" if fits_buckets else "merge"
+        candidates = stored.where(may_be_in(self.keys[0], wanted.select(self.keys[0])))
+        return self._latest(candidates.join(wanted.hint(strategy), wanted.columns, "left_semi"))
 
-    def upsert(self, changes: DataFrame, batch_id: str | None = None) -> DataFrame:
-        """Add `changes`, or put them in place of all rows with their keys, and return them.
+    def upsert(self, changes: DataFrame, batch_id: str | None = None, number: int | None = None) -> DataFrame:
+        """Append `changes`, one row per key, which hide any earlier rows of those keys. Returns them as stored.
 
-        `changes` is evaluated once, as a stateful micro-batch requires.
+        `changes` is evaluated once, as a stateful micro-batch requires. A `batch_id` is committed with the rows.
         """
         self.table.recover()
-        changes = checkpoint(self._placed(changes))
-        if touched := self.table.partitions_of(changes):
-            kept = self.table.read(touched).join(changes.select(*self.keys), list(self.keys), "left_anti")
-            self.table.rewrite(kept.unionByName(changes), touched, batch_id=batch_id)
-        return changes.drop(*self.table.partition_by)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.table.partition_by[0], self.partition)
+        number = self._next_number() if number is None else number
+        rows, own = changes.withColumn(BATCH, F.lit(number)), _partitions([number])
+        if batch_id is None:
+            self.table.replace(rows, own if number in self._batches() else [])
+        else:
+            self.table.rewrite(rows, [], batch_id=batch_id)
+        if len(earlier := self._batches(number)) >= MAX_BATCHES:
+            self._merge(self._newest_of_like_size(earlier))
+        return self.table.read(own).drop(BATCH)
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Make `rows` the only ones, and return them as stored. No file keeps an earlier row."""
+        self.table.recover()
+        number = self._next_number() if number is None else number
+        self.table.replace(rows.withColumn(BATCH, F.lit(number)), self.table.partitions())
+        return self.table.read().drop(BATCH)
+
+    def compact(self) -> None:
+        """Merge all batches into one, which leaves a single row of each key in the files."""
+        self.table.recover()
+        self._merge(self._batches())
+
+    def _columns(self) -> list[str]:
+        return [name for name in self.table.schema.names if name != BATCH]
+
+    def _latest_sql(self, name: str) -> str:
+        return name if name in self.keys else f"max_by({name}, {BATCH}) AS {name}"
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = (F.expr(self._latest_sql(name)) for name in self._columns() if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*values).select(*self._columns())
+
+    def _batches(self, before: int | None = None) -> list[int]:
+        numbers = (int(name.partition("=")[2]) for name in self.table.folder.visible_names())
+        return sorted(number for number in numbers if before is None or number < before)
+
+    def _next_number(self) -> int:
+        return max(self._batches(), default=-1) + 1
+
+    def _newest_of_like_size(self, batches: Sequence[int]) -> list[int]:
+        """The newest two batches, and each older one that is at most twice the size of all after it.
+
+        A large old batch is thus rewritten only once the newer ones rival it, and a row a few times in its life.
+        """
+        chosen, total = [], 0
+        for number in reversed(batches):
+            size = self.table.folder.child(*_partitions([number])).size_bytes()
+            if len(chosen) >= 2 and size > 2 * total:
+                break
+            chosen, total = [number, *chosen], total + size
+        return chosen
+
+    def _merge(self, batches: Sequence[int]) -> None:
+        if len(batches) > 1:
+            latest = self._latest(self.table.read(_partitions(batches)))
+            self.table.rewrite(latest.withColumn(BATCH, F.lit(batches[-1])), _partitions(batches))
+
+
+def count_sightings(seen: KeyedTable, values: DataFrame, number: int, afresh: bool, enough: int = 1) -> DataFrame:
+    """Add a batch's `count` of each key to the times that it has been seen, counting no further than `enough`.
+
+    This is the state behind an exact running count of distinct or of repeated values. Only the keys whose count
+    rises are written, and they are returned with their `sightings` and `sightings_before`. `values` has one row per
+    non-null key, and should be a scan or a checkpoint. A batch that is counted `afresh` replaces all earlier ones.
+    """
+    keys = list(seen.keys)
+    if afresh:
+        values = values.withColumn("sightings", F.lit(0))
+    else:
+        values = values.join(seen.rows_for(values.select(*keys), number), keys, "left").fillna(0, "sightings")
+    rising = values.where(F.col("sightings") < enough).select(
+        *keys,
+        F.least(F.col("sightings") + F.col("count"), F.lit(enough)).cast("int").alias("sightings"),
+        F.col("sightings").alias("sightings_before"),
+    )
+    return seen.replace(rising, number) if afresh else seen.upsert(rising, number=number)
+
+
+def _partitions(batches: Iterable[int]) -> list[str]:
+    return [f"{BATCH}={number}" for number in batches]

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.naming import FILE_SUFFIX, LAKE_PREFIX, day_of_lake_file, hour_of_lake_file, lake_path
-from hourlake.session import small_frame
+from hourlake.session import listing_on_driver, small_frame
 from hourlake.sources.dataset import TABLE_SCHEMAS
 from hourlake.sources.storage import Folder
 from hourlake.sources.transfer import list_batches, split_listing, verify_batches
@@ -17,6 +18,20 @@ from hourlake.sources.transfer import list_batches, split_listing, verify_batche
 _HOURLY_FILES = "{[01][0-9],2[0-3]}" + FILE_SUFFIX
 # A listing of the whole lake is spread over its folders of this depth, `raw/YYYY/MM`.
 _MONTH_DEPTH = 3
+_PATH_LENGTH = len(f"{LAKE_PREFIX}/YYYY/MM/DD/HH{FILE_SUFFIX}")
+
+
+class LakeFile(NamedTuple):
+    """An hourly object as an executor found it. Its size and time, in microseconds, tell a later copy from it."""
+
+    lake_path: str
+    size_bytes: int
+    landed_micros: int
+    intact: bool
+
+    @property
+    def source_date(self) -> date:
+        return date(*map(int, self.lake_path.split("/")[1:4]))
 
 
 class Lake:
@@ -39,20 +54,21 @@ class Lake:
         return rows.mapInArrow(partial(list_batches, self.root), TABLE_SCHEMAS["lake_files"])
 
     def hourly_objects(self) -> DataFrame:
-        """`source_date`, `source_hour`, `lake_path` and `size_bytes` of the objects that have an hour's proper name."""
+        """The listing of the objects that have an hour's proper name, with their `source_date` and `source_hour`."""
         path = F.col("lake_path")
         hour = {"source_date": day_of_lake_file(path), "source_hour": hour_of_lake_file(path)}
         is_proper = F.col("source_hour").between(0, 23) & (path == lake_path("source_date", "source_hour"))
-        return self.listing().withColumns(hour).where(is_proper).drop("created_at")
+        return self.listing().withColumns(hour).where(is_proper)
 
-    def verify(self, days: Sequence[date]) -> list[Row]:
-        """For each of the days that has files: `source_date`, how many `files`, and whether all are `intact`."""
-        hours = [(day, f"{_day_folder(day)}/{hour:02}{FILE_SUFFIX}") for hour in range(24) for day in days]
-        checked = small_frame(self.spark, hours, "source_date date, lake_path string").mapInArrow(
-            partial(verify_batches, self.root), "source_date date, lake_path string, intact boolean"
+    def inspect(self, lake_paths: Sequence[str]) -> list[LakeFile]:
+        """Those of some hourly files that have landed. Executors inflate each one to see whether it is intact."""
+        found = small_frame(self.spark, [(path,) for path in lake_paths], "lake_path string").mapInArrow(
+            partial(verify_batches, self.root), f"{TABLE_SCHEMAS['lake_files']}, intact boolean"
         )
-        landed = checked.where(F.col("intact").isNotNull()).groupBy("source_date")
-        return landed.agg(F.count("*").alias("files"), F.bool_and("intact").alias("intact")).collect()
+        return sorted(map(LakeFile._make, found.withColumn("created_at", F.unix_micros("created_at")).collect()))
+
+    def inspect_days(self, days: Sequence[date]) -> list[LakeFile]:
+        return self.inspect([f"{_day_folder(day)}/{hour:02}{FILE_SUFFIX}" for hour in range(24) for day in days])
 
     def read_lines(self, days: Sequence[date]) -> DataFrame:
         """`source_date`, `source_hour` and `line` for every line that has landed for these days."""
@@ -63,12 +79,19 @@ class Lake:
         if not lake_paths:
             return small_frame(self.spark, [], "source_date date, source_hour int, line string")
         reader = self.spark.read.option("pathGlobFilter", _HOURLY_FILES)
-        return _with_file(reader.text([f"{self.root}/{path}" for path in lake_paths]))
+        with listing_on_driver(self.spark):
+            return _with_file(reader.text([f"{self.root}/{path}" for path in lake_paths]))
+
+    def stream_files(self, files_per_batch: int) -> DataFrame:
+        """A stream of the `lake_path` of each hourly file, once, however old it is when it lands.
 
-    def stream_lines(self, files_per_batch: int) -> DataFrame:
-        """The same columns as a stream that takes each file once, however old it is when it lands."""
+        The source opens no file, so a damaged one cannot fail it. An empty file starts a batch but has no row in it.
+        """
         options = {"pathGlobFilter": _HOURLY_FILES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return _with_file(self.spark.readStream.options(**options).text(f"{self.root}/{LAKE_PREFIX}/*/*/*"))
+        reader = self.spark.readStream.format("binaryFile").options(**options)
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        files = reader.load(f"{self.root}/{LAKE_PREFIX}/*/*/*")
+        return files.select(F.substring("path", -_PATH_LENGTH, _PATH_LENGTH).alias("lake_path"))
 
 
 def _day_folder(day: date) -> str:

@@ -25,15 +25,15 @@ _STRICT_JSON = {
 }
 
 
-def parse_lines(lines: DataFrame, with_payload: bool = True) -> DataFrame:
-    """Add `verdict` and the declared event fields to rows that have a `line`.
+def parse_lines(lines: DataFrame, with_payload: bool = True, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+    """Add `verdict` and the event fields that `schema` declares to rows that have a `line`.
 
     The verdict is GOOD for exactly one strict JSON object whose declared fields are absent, null or
     of their type, BLANK for nothing but spaces and tabs, and otherwise says what is wrong. The event
     fields mean something only on good lines. Undeclared keys are dropped, except inside the payload.
     Any payload is valid, so `with_payload=False` gives the same verdicts for less work.
     """
-    fields = [field for field in EVENT_SCHEMA if with_payload or field.name != "payload"]
+    fields = [field for field in schema if with_payload or field.name != "payload"]
     as_read = [StructField(field.name, StringType()) if field.name == "created_at" else field for field in fields]
     frame = StructType([StructField("values", ArrayType(StructType(as_read))), StructField("failed", StringType())])
     line = F.col("line")

@@ -3,15 +3,31 @@
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from hourlake.descriptions import RAW_TABLE, Description
 from hourlake.functions.time import utc_date
-from hourlake.schema import RAW_SCHEMA
-from hourlake.session import unique_name
+from hourlake.schema import EVENT_SCHEMA, with_fields
+from hourlake.session import small_frame, unique_name
+from hourlake.sources.catalog import columns_ddl
+from hourlake.sources.erased import ErasedAccounts
 from hourlake.sources.storage import Folder
-from hourlake.sources.tables import PartitionedTable
+from hourlake.sources.tables import PartitionedTable, SnapshotTable, Written
+
+# Merges look rows up by id, and purges by account. Files sorted by type have no useful statistics for either.
+LOOKUP_FIELDS = ("id", "actor.login", "actor.id")
+
+_BLOOM_FILTERS = {
+    # Each filter is sized to its row group, as the smallest of ten candidates that is large enough.
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(2**19),
+    **{f"parquet.bloom.filter.enabled#{field}": "true" for field in LOOKUP_FIELDS},
+    **{f"parquet.bloom.filter.candidates.number#{field}": "10" for field in LOOKUP_FIELDS},
+}
+_ADDED_FIELDS = "_fields"
+_LAST_WRITE = "_LAST_WRITE"
 
 
 class RawTable(PartitionedTable):
@@ -22,49 +38,123 @@ class RawTable(PartitionedTable):
 
     - "source_date" for daily and streaming loads, where a day is replaced whole;
     - None for a table that is only appended to, merged into and compacted.
+
+    Every method that takes new events leaves out those of erased accounts.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, load_key: str | None = "source_date"):
         if load_key not in ("source_date", None):
             raise ValueError(f"Unknown load key {load_key!r}")
         self.load_key = load_key
-        fields = [*RAW_SCHEMA, StructField("event_date", DateType())]
+        self._additions = Folder(spark, f"{location}/{_ADDED_FIELDS}")
+        self.event_schema = self._stored_event_schema()
         partition_by = ["event_date", load_key] if load_key else ["event_date"]
-        super().__init__(spark, name, location, StructType(fields), partition_by, cluster_by=["type"])
-        self._revisions = Folder(spark, f"{self.folder.uri}/_revisions")
-
-    def revision(self) -> int:
-        """A number that grows whenever the rows may change, except by `append_once`."""
-        return len(self._revisions.names())
+        schema = _row_schema(self.event_schema)
+        super().__init__(
+            spark, name, location, schema, partition_by, ["type"], options=_BLOOM_FILTERS, description=RAW_TABLE
+        )
+
+    def companion(self, suffix: str, description: Description = Description()) -> SnapshotTable:
+        """A small table that belongs to this one, and lies beside it under a longer name."""
+        return SnapshotTable(self.spark, f"{self.name}_{suffix}", f"{self.folder.uri}_{suffix}", description)
+
+    def erased_accounts(self) -> ErasedAccounts:
+        return ErasedAccounts(self.companion("erased", Description("The logins and ids that loads leave out.")))
+
+    def add_fields(self, fields: Mapping[str, str]) -> None:
+        """Declare further fields by path and type, such as `{"repo.topics": "array<string>"}`.
+
+        No file is rewritten: stored rows read null in the new fields until their days are loaded again. Later loads
+        fill them, and count a line as malformed if one has another type. Adding a field twice changes nothing.
+        """
+        with self.lock:
+            self.recover()
+            if with_fields(self.event_schema, fields) != self.event_schema:
+                self._additions.write_json(f"{len(self._additions.visible_names()):06}.json", dict(fields))
+                self._adopt_added_fields()
+
+    def recover(self) -> None:
+        """Also take up any fields that were added through another handle."""
+        self._adopt_added_fields()
+        super().recover()
+
+    def admitted(self, events: DataFrame) -> DataFrame:
+        """Events as the table would store them: dated, null in added fields that they lack, and none of them barred."""
+        self._adopt_added_fields()
+        rows = with_event_date(events)
+        if self.event_schema != EVENT_SCHEMA:
+            rows = small_frame(self.spark, [], columns_ddl(self.schema)).unionByName(rows, allowMissingColumns=True)
+        return self.erased_accounts().allowed(rows.select(*self.schema.names))
 
     def append_events(self, events: DataFrame) -> None:
-        self.append(with_event_date(events))
+        self.append(self.admitted(events))
+
+    def append_to_source_days(self, events: DataFrame, days: Collection[date], batch_id: str) -> dict[date, int]:
+        """Append the events that were loaded from `days`, at most once. Returns the rows written for each day."""
+        return _by_day(self.append_once(self._from_days(events, days), batch_id, _day_counters(days)), days)
 
-    def replace_source_days(self, events: DataFrame, days: Collection[date]) -> None:
-        """Make `events` the only rows that were loaded from `days`, whichever event days they fall on."""
+    def replace_source_days(self, events: DataFrame, days: Collection[date]) -> dict[date, int]:
+        """Make `events` the only rows that were loaded from `days`, on whichever event days. Returns the same."""
         if self.load_key != "source_date":
             raise ValueError(f"{self.name} is not partitioned by source_date")
         self.recover()
         folders = {f"source_date={day.isoformat()}" for day in days}
         earlier = [name for name in self.partitions() if name.split("/")[-1] in folders]
-        self.replace(with_event_date(events.where(F.col("source_date").isin(list(days)))), earlier)
-
-    def last_source_day(self) -> date | None:
-        """The latest day that the table has rows from, by its partitions alone."""
-        days = (name.partition("/source_date=")[2] for name in self.partitions())
-        return max((date.fromisoformat(day) for day in days if day[:1].isdigit()), default=None)
+        return _by_day(self.replace(self._from_days(events, days), earlier, _day_counters(days)), days)
 
     def scan(self, event_type: str, first_day: date, last_day: date) -> DataFrame:
         """One type's rows on a range of days. Other days are not listed, and other types' pages are skipped."""
         in_range = F.col("event_date").between(first_day, last_day)
         return self.read().where(in_range & (F.col("type") == event_type))
 
-    def _insert(self, rows: DataFrame, overwrite: bool, file_counts: Mapping[str, int] | None = None) -> None:
-        # Compaction alone gives file counts, and it keeps every row.
-        if not file_counts:
-            self._revisions.write_text(unique_name("write"), "")
-        super()._insert(rows, overwrite, file_counts)
+    def revision(self) -> str:
+        """A name for the table's rows, which changes before they do. Only the table's writer may ask."""
+        if not (last := self.folder.read_json(_LAST_WRITE)):
+            self.folder.overwrite_json(_LAST_WRITE, last := {"revision": unique_name("write")})
+        return last["revision"]
+
+    def appended_since(self, revision: str) -> DataFrame | None:
+        """The rows of the last batch, from its own files, if nothing else has changed since `revision`."""
+        last = self.folder.read_json(_LAST_WRITE) or {}
+        return self.read_files(last["files"]) if last.get("after") == revision else None
+
+    def _from_days(self, events: DataFrame, days: Collection[date]) -> DataFrame:
+        return self.admitted(events.where(F.col("source_date").isin(list(days))))
+
+    def _stored_event_schema(self) -> StructType:
+        schema = EVENT_SCHEMA
+        for name in self._additions.visible_names():
+            schema = with_fields(schema, self._additions.read_json(name))
+        return schema
+
+    def _adopt_added_fields(self) -> None:
+        if (stored := self._stored_event_schema()) != self.event_schema:
+            self.event_schema = stored
+            self._declare(_row_schema(stored))
+
+    def _insert(self, rows: DataFrame, overwrite: bool, counters=None, file_counts=None) -> Written:
+        # Compaction alone gives file counts. It keeps every row, but not the files of the last batch.
+        self.folder.overwrite_json(_LAST_WRITE, {"revision": self.revision() if file_counts else unique_name("write")})
+        return super()._insert(rows, overwrite, counters, file_counts)
+
+    def _move_in(self, source: Folder, partitions: Collection[str], batch_id: str) -> None:
+        if (before := self.revision()) != batch_id:
+            files = [f"{name}/{file}" for name in partitions for file in source.child(name).visible_names()]
+            self.folder.overwrite_json(_LAST_WRITE, {"revision": batch_id, "after": before, "files": files})
+        super()._move_in(source, partitions, batch_id)
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("created_at"))
+
+
+def _row_schema(event_schema: StructType) -> StructType:
+    return StructType([*event_schema, StructField("source_date", DateType()), StructField("event_date", DateType())])
+
+
+def _day_counters(days: Collection[date]) -> dict[str, Column]:
+    return {day.isoformat(): F.col("source_date") == day for day in days}
+
+
+def _by_day(written: Written, days: Collection[date]) -> dict[date, int]:
+    return {day: written.counts.get(day.isoformat(), 0) for day in days}

@@ -1,5 +1,8 @@
 """Marker files and folder listings, through the same file systems and credentials as Spark's own I/O."""
 
+import copy
+import json
+
 from pyspark.sql import SparkSession
 
 from hourlake.session import unique_name
@@ -19,6 +22,12 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
+    def child(self, name: str) -> "Folder":
+        """A folder below this one, which shares its connection to the file system."""
+        below = copy.copy(self)
+        below._path, below.uri = self._child(name), f"{self.uri}/{name}"
+        return below
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -30,6 +39,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def visible_names(self) -> list[str]:
+        """The names that Spark would read, without markers and drafts."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def size_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str | None:
         if not self.has(name):
             return None
@@ -42,15 +58,24 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Write a new file, which appears whole or not at all."""
         draft = self._child(unique_name("_draft"))
-        stream = self._files.create(draft)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        self._create(draft, text)
         self._files.mkdirs(self._child(name).getParent())
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"Could not write {self.uri}/{name}")
 
+    def write_json(self, name: str, value: dict) -> None:
+        self.write_text(name, json.dumps(value))
+
+    def overwrite_json(self, name: str, value: dict) -> None:
+        """Write a file in place of any earlier one. A stop can leave it cut off, and it then reads as absent."""
+        self._create(self._child(name), json.dumps(value, default=str))
+
+    def read_json(self, name: str) -> dict | None:
+        try:
+            return json.loads(self.read_text(name) or "")
+        except json.JSONDecodeError:
+            return None
+
     def settle(self, name: str, text: str) -> str:
         """The text of a file, which becomes `text` if there is none yet."""
         if not self.has(name):
@@ -60,10 +85,17 @@ class Folder:
     def move_files(self, target: "Folder") -> None:
         """Move the visible files into `target`. Repeating this after a stop moves those that are left."""
         self._files.mkdirs(target._path)
-        for name in self.names():
-            if not name.startswith(("_", ".")) and not self._files.rename(self._child(name), target._child(name)):
+        for name in self.visible_names():
+            if not self._files.rename(self._child(name), target._child(name)):
                 raise OSError(f"Could not move {self.uri}/{name}")
 
+    def _create(self, path, text: str) -> None:
+        stream = self._files.create(path)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
 
 class WorkFolder(Folder):
     """A folder that this run creates under a fresh name, and may therefore remove again."""

@@ -4,16 +4,20 @@ Both kinds are external tables whose files are the whole truth, so a session wit
 picks them up by opening them again. Each table expects one writer at a time.
 """
 
-import json
+import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from urllib.parse import quote, unquote
+from dataclasses import asdict, dataclass, field
+from functools import partial
+from urllib.parse import quote
+from weakref import WeakValueDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourlake.session import session_settings, shuffle_partitions, small_frame
+from hourlake.descriptions import Description
+from hourlake.session import listing_on_driver, session_settings, shuffle_partitions, small_frame
+from hourlake.sources.catalog import columns_ddl, comment_sql, declare, describe_own, is_declared, sql_string
 from hourlake.sources.storage import Folder, WorkFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -22,24 +26,7 @@ _SLOTS = ("a", "b")
 # Hashing a few dozen days into as many tasks as there are cores gives some tasks twice their share.
 _MIN_WRITE_BUCKETS = 128
 
-
-def sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def columns_ddl(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-
-
-def _describe_own(spark: SparkSession, name: str, is_own: Callable[[dict], bool]) -> dict | None:
-    """The catalog's entry for a name, if any. Some other table is refused, as a write could destroy its data."""
-    if not spark.catalog.tableExists(name):
-        return None
-    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-    entry["location"] = unquote(entry.get("location", ""))
-    if entry["type"] != "EXTERNAL" or not is_own(entry):
-        raise ValueError(f"{name} already names a table with another location or layout")
-    return entry
+_table_locks, _handing_out_locks = WeakValueDictionary(), threading.Lock()
 
 
 def list_files_once(table: DataFrame) -> None:
@@ -57,6 +44,7 @@ class _Commit:
     version: int
     columns: str
     batches: list[str]
+    note: str | None = None
 
     @property
     def slot(self) -> str:
@@ -73,11 +61,14 @@ class SnapshotTable:
     it has run before.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str, description: Description = Description()):
         self.spark = spark
         self.name = name
+        self.description = description
         self._folder = Folder(spark, location)
-        self._publish_latest()
+        if self._publish_latest():
+            # Another application may have used both folders since this session listed one.
+            spark.catalog.refreshTable(name)
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -86,17 +77,33 @@ class SnapshotTable:
         latest = self._latest()
         return latest.batches if latest else []
 
+    def next_version(self) -> int:
+        """The number of replacements so far, which a stopped one does not raise."""
+        latest = self._latest()
+        return latest.version + 1 if latest else 0
+
+    def note(self) -> str | None:
+        """The text that was committed with the current rows, such as what they were computed from."""
+        latest = self._latest()
+        return latest.note if latest else None
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame, batch_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame, batch_id: str | None = None, note: str | None = None) -> None:
         previous = self._publish_latest() or _Commit(-1, "", [])
         batches = previous.batches if batch_id is None else [*previous.batches, batch_id]
-        commit = _Commit(previous.version + 1, columns_ddl(rows.schema), batches)
+        commit = _Commit(previous.version + 1, columns_ddl(rows.schema), batches, note)
         rows.write.mode("overwrite").parquet(f"{self._folder.uri}/{commit.slot}")
-        self._folder.write_text(f"{commit.slot}/_COMMIT", json.dumps(asdict(commit)))
+        self._folder.write_json(f"{commit.slot}/_COMMIT", asdict(commit))
         self._publish_latest()
 
+    def forget_previous(self) -> None:
+        """Empty the folder of the version before, whose rows would otherwise stay until the next replacement."""
+        if (latest := self._publish_latest()) and latest.version:
+            spare = _SLOTS[(latest.version + 1) % len(_SLOTS)]
+            self.read().limit(0).write.mode("overwrite").parquet(f"{self._folder.uri}/{spare}")
+
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """`rows` together with the same columns of whatever the table holds."""
         return self.read().select(*rows.columns).unionByName(rows) if self.exists() else rows
@@ -118,35 +125,48 @@ class SnapshotTable:
         self.replace(self.merged(changes, keys), batch_id)
 
     def _latest(self) -> _Commit | None:
-        markers = (self._folder.read_text(f"{slot}/_COMMIT") for slot in _SLOTS)
-        commits = [_Commit(**json.loads(marker)) for marker in markers if marker]
+        markers = (self._folder.read_json(f"{slot}/_COMMIT") for slot in _SLOTS)
+        commits = [_Commit(**marker) for marker in markers if marker]
         return max(commits, key=lambda commit: commit.version, default=None)
 
     def _publish_latest(self) -> _Commit | None:
         """Point the name at the latest complete version, unless it is there already."""
         folders = {slot: f"{self._folder.uri}/{slot}" for slot in _SLOTS}
-        entry = _describe_own(self.spark, self.name, lambda entry: entry["location"] in folders.values())
-        latest = self._latest()
-        if latest is None or (entry and entry["location"] == folders[latest.slot]):
-            return latest
-        location = sql_string(folders[latest.slot])
-        if entry and columns_ddl(self.read().schema) == latest.columns:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-        else:
-            if entry:
-                self.spark.sql(f"DROP TABLE {self.name}")
-            definition = f"({latest.columns}) USING parquet LOCATION {location}"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
+        entry = describe_own(self.spark, self.name, lambda entry: entry["location"] in folders.values())
+        if latest := self._latest():
+            columns = columns_ddl(StructType.fromDDL(latest.columns), self.description.columns)
+            definition = f"({columns}) USING parquet{comment_sql(self.description.summary)}"
+            if not is_declared(entry, definition):
+                declare(self.spark, self.name, definition, folders[latest.slot], entry)
+            elif entry["location"] != folders[latest.slot]:
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(folders[latest.slot])}")
         return latest
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Spark's bucketing: each partition has a file per hash of the `columns`, which joins use in place of a shuffle."""
+
+    count: int
+    columns: Sequence[str]
+
+
+@dataclass(frozen=True)
+class Written:
+    """What the tasks of a write saw pass: the rows' partitions, and how many met each of some named conditions."""
+
+    partitions: Sequence[str] = ()
+    counts: Mapping[str, int] = field(default_factory=dict)
+
+
 class PartitionedTable:
     """A large table that changes a few partitions at a time, with its files sorted by `cluster_by`.
 
     Opening it declares it if it is absent and keeps whatever it holds. Partitions are known by their
-    folder names, such as `event_date=2026-01-07`; their columns are dates or integers.
+    folder names, such as `event_date=2026-01-07`; their columns are dates or integers. `options` go to Parquet.
 
-    Opening and reading write nothing. Every write first finishes what a stopped one left in the journal.
+    Opening and reading write nothing. Every write first finishes what a stopped one left in the journal. Jobs
+    that may run in threads of one application, such as a stream and a reload, take turns by holding `lock`.
     """
 
     def __init__(
@@ -157,21 +177,40 @@ class PartitionedTable:
         schema: StructType,
         partition_by: Sequence[str],
         cluster_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        options: Mapping[str, str] | None = None,
+        description: Description = Description(),
     ):
         self.spark = spark
         self.name = name
         self.partition_by = tuple(partition_by)
         self.cluster_by = tuple(cluster_by)
-        data_fields = [field for field in schema if field.name not in self.partition_by]
-        self.schema = StructType([*data_fields, *(schema[column] for column in self.partition_by)])
+        self.buckets = buckets
+        self.options = {"partitionOverwriteMode": "dynamic", **(options or {})}
+        self.description = description
         self.folder = Folder(spark, location)
-        self._journal = Folder(spark, f"{self.folder.uri}/_journal")
-        self._declare()
+        self._journal = self.folder.child("_journal")
+        with _handing_out_locks:
+            self.lock = _table_locks.setdefault(self.folder.uri, threading.RLock())
+        self._declare(schema)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self.partition_name().isin(list(partitions)))
 
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, named by their paths below its folder."""
+        if not paths:
+            return self.read().limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
+        with listing_on_driver(self.spark):
+            return reader.parquet(*(f"{self.folder.uri}/{path}" for path in paths))
+
+    def discover_partitions(self) -> None:
+        """Take over the partitions that an application with another catalog has written or emptied."""
+        if self.folder.exists():
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+
     def partition_name(self) -> Column:
         """The folder name of each row's partition."""
         values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in self.partition_by}
@@ -199,14 +238,18 @@ class PartitionedTable:
         self.recover()
         self._insert(rows, overwrite=False)
 
-    def append_once(self, rows: DataFrame, batch_id: str) -> None:
+    def append_once(self, rows: DataFrame, batch_id: str, counters: Mapping[str, Column] | None = None) -> Written:
         """Append `rows` unless this batch has been. Their files are written to the journal, then moved in."""
         if self.has_applied(batch_id):
-            return
+            return Written()
         entry = WorkFolder(self.spark, self._journal.uri, "append")
-        self._arranged(rows).write.partitionBy(*self.partition_by).parquet(f"{entry.uri}/rows")
-        written = self.spark.read.schema(self.schema).parquet(f"{entry.uri}/rows")
-        self._commit(entry, {"appended": self.partitions_of(written), "batch_id": batch_id})
+
+        def save(writer: DataFrameWriter) -> None:
+            writer.options(**self.options).partitionBy(*self.partition_by).parquet(f"{entry.uri}/rows")
+
+        written = self._write(rows, save, counters)
+        self._commit(entry, {"appended": written.partitions, "batch_id": batch_id})
+        return written
 
     def has_applied(self, batch_id: str) -> bool:
         """Whether a write with this id has happened. Only the table's writer may ask."""
@@ -218,13 +261,14 @@ class PartitionedTable:
         self.recover()
         self._insert(rows, overwrite=True)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Overwrite with `rows`, and empty those of `partitions` that none of them falls in.
-
-        If there are any `partitions`, `rows` is evaluated a second time to find out which.
-        """
-        self.overwrite(rows)
-        self._clear_unwritten(rows, partitions)
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str], counters: Mapping[str, Column] | None = None
+    ) -> Written:
+        """Overwrite with `rows`, and empty those of `partitions` that none of them falls in."""
+        self.recover()
+        written = self._insert(rows, overwrite=True, counters=counters)
+        self._clear_unwritten(written, partitions)
+        return written
 
     def rewrite(
         self,
@@ -245,24 +289,27 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish any write that stopped after its plan was saved. Only the table's writer may call this."""
-        for name in self._journal.names():
-            entry = Folder(self.spark, f"{self._journal.uri}/{name}")
+        for entry in map(self._journal.child, self._journal.names()):
             if entry.has("_PLAN") and not entry.has("_APPLIED"):
                 self._apply(entry)
 
-    def _declare(self) -> None:
-        if _describe_own(self.spark, self.name, self._is_declared_as_here):
-            return
-        has_files = self.folder.exists()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns_ddl(self.schema)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self.partition_by)}) "
-            f"LOCATION {sql_string(self.folder.uri)}"
+    def _declare(self, schema: StructType) -> None:
+        data_fields = [column for column in schema if column.name not in self.partition_by]
+        self.schema = StructType([*data_fields, *(schema[column] for column in self.partition_by)])
+        options = ", ".join(f"{sql_string(key)} {sql_string(value)}" for key, value in self.options.items())
+        definition = (
+            f"({columns_ddl(self.schema, self.description.columns)}) USING parquet OPTIONS ({options}) "
+            f"PARTITIONED BY ({', '.join(self.partition_by)}){comment_sql(self.description.summary)}"
         )
-        if has_files:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _is_declared_as_here(self, entry: dict) -> bool:
+        if self.buckets:
+            hashed, ordered = ", ".join(self.buckets.columns), ", ".join(self.cluster_by)
+            definition += f" CLUSTERED BY ({hashed}) SORTED BY ({ordered}) INTO {self.buckets.count} BUCKETS"
+        if not is_declared(entry := describe_own(self.spark, self.name, self._is_laid_out_as_here), definition):
+            declare(self.spark, self.name, definition, self.folder.uri, entry)
+            if self.folder.visible_names():
+                self.discover_partitions()
+
+    def _is_laid_out_as_here(self, entry: dict) -> bool:
         return (
             entry["location"] == self.folder.uri
             and tuple(entry.get("partition_columns", ())) == self.partition_by
@@ -270,37 +317,63 @@ class PartitionedTable:
         )
 
     def _commit(self, entry: WorkFolder, plan: dict) -> None:
-        entry.write_text("_PLAN", json.dumps(plan))
+        entry.write_json("_PLAN", plan)
         self._apply(entry)
         entry.discard()
 
     def _apply(self, entry: Folder) -> None:
-        plan = json.loads(entry.read_text("_PLAN"))
+        plan = entry.read_json("_PLAN")
         if "appended" in plan:
-            self._move_in(f"{entry.uri}/rows", plan["appended"])
+            self._move_in(entry.child("rows"), plan["appended"], plan["batch_id"])
         else:
             rows = self.spark.read.schema(self.schema).parquet(f"{entry.uri}/rows")
-            self._insert(rows, overwrite=True, file_counts=plan["file_counts"])
-            self._clear_unwritten(rows, plan["partitions"])
+            written = self._insert(rows, overwrite=True, file_counts=plan["file_counts"])
+            self._clear_unwritten(written, plan["partitions"])
         if plan.get("batch_id") is not None:
             self.folder.settle(_batch_marker(plan["batch_id"]), "")
         entry.write_text("_APPLIED", "")
 
-    def _move_in(self, source: str, partitions: Collection[str]) -> None:
+    def _move_in(self, source: Folder, partitions: Collection[str], batch_id: str) -> None:
         for name in partitions:
-            Folder(self.spark, f"{source}/{name}").move_files(Folder(self.spark, f"{self.folder.uri}/{name}"))
+            source.child(name).move_files(self.folder.child(name))
         if partitions:
             specs = " ".join(f"PARTITION ({_partition_spec(name)})" for name in partitions)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
         self.spark.catalog.refreshTable(self.name)
 
-    def _insert(self, rows: DataFrame, overwrite: bool, file_counts: Mapping[str, int] | None = None) -> None:
-        self._arranged(rows, file_counts).write.insertInto(self.name, overwrite=overwrite)
+    def _insert(
+        self,
+        rows: DataFrame,
+        overwrite: bool,
+        counters: Mapping[str, Column] | None = None,
+        file_counts: Mapping[str, int] | None = None,
+    ) -> Written:
+        save = partial(DataFrameWriter.insertInto, tableName=self.name, overwrite=overwrite)
+        written = self._write(rows, save, counters, file_counts)
         # A micro-batch writes through a copy of the session, which would leave ours with old files.
         self.spark.catalog.refreshTable(self.name)
+        return written
+
+    def _write(
+        self,
+        rows: DataFrame,
+        save: Callable[[DataFrameWriter], None],
+        counters: Mapping[str, Column] | None,
+        file_counts: Mapping[str, int] | None = None,
+    ) -> Written:
+        """Rows are observed after the shuffle, in the tasks that write them, so a retried task counts once."""
+        observation, partitions = Observation(), F.concat_ws(" ", F.collect_set(self.partition_name()))
+        counts = (F.count_if(condition).alias(name) for name, condition in (counters or {}).items())
+        observed = self._arranged(rows, file_counts).observe(observation, partitions.alias("partitions"), *counts)
+        save(observed.sortWithinPartitions(*self.partition_by, *self.cluster_by).write)
+        seen = observation.get
+        return Written(sorted(seen.pop("partitions").split()), seen)
 
     def _arranged(self, rows: DataFrame, file_counts: Mapping[str, int] | None = None) -> DataFrame:
-        if file_counts:
+        if self.buckets:
+            # Tasks and buckets hash alike, so each task writes one file a partition.
+            grouped = rows.repartition(self.buckets.count, *self.buckets.columns)
+        elif file_counts:
             # A row's place in its journal file is the same on every attempt, and differs between copies.
             position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
             placed = rows.withColumns({"partition": self.partition_name(), "position": position})
@@ -312,13 +385,11 @@ class PartitionedTable:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             buckets = max(shuffle_partitions(self.spark), _MIN_WRITE_BUCKETS)
             grouped = rows.select(*self.schema.names).hint("rebalance", buckets, *self.partition_by)
-        return grouped.select(*self.schema.names).sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        return grouped.select(*self.schema.names)
 
-    def _clear_unwritten(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        if not partitions:
-            return
+    def _clear_unwritten(self, written: Written, partitions: Collection[str]) -> None:
         nothing = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
-        for name in set(partitions) - set(self.partitions_of(rows)):
+        for name in set(partitions) - set(written.partitions):
             spec = _partition_spec(name)
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")

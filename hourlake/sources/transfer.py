@@ -164,12 +164,13 @@ def is_intact(files: fs.FileSystem, path: str) -> bool:
 
 
 def verify_batches(lake_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add whether each row's `lake_path` is `intact`; null if there is no such object."""
+    """Describe the object at each row's `lake_path`, if there is one, and say whether it is `intact`."""
     files, root = file_system(lake_root)
     for batch in batches:
         infos = files.get_file_info([f"{root}/{path}" for path in batch["lake_path"].to_pylist()])
-        intact = [is_intact(files, info.path) if info.is_file else None for info in infos]
-        yield batch.append_column("intact", pa.array(intact, pa.bool_()))
+        found = [info for info in infos if info.is_file]
+        intact = pa.array([is_intact(files, info.path) for info in found], pa.bool_())
+        yield _described(root, found).append_column("intact", intact)
 
 
 def checksum_batches(lake_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,11 +228,14 @@ def list_batches(lake_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for folder, recursive in zip(batch["folder"].to_pylist(), batch["recursive"].to_pylist(), strict=True):
             selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-            found = [info for info in files.get_file_info(selector) if info.is_file]
-            yield pa.record_batch(
-                {
-                    "lake_path": pa.array([info.path[len(root) + 1 :] for info in found], pa.string()),
-                    "size_bytes": pa.array([info.size for info in found], pa.int64()),
-                    "created_at": pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
-                }
-            )
+            yield _described(root, [info for info in files.get_file_info(selector) if info.is_file])
+
+
+def _described(root: str, found: Sequence[fs.FileInfo]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "lake_path": pa.array([info.path[len(root) + 1 :] for info in found], pa.string()),
+            "size_bytes": pa.array([info.size for info in found], pa.int64()),
+            "created_at": pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
+        }
+    )

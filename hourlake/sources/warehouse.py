@@ -7,18 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from hourlake.descriptions import PUBLISHED, Description
 from hourlake.schema import RAW_SCHEMA
-from hourlake.session import shared_folder, unique_name
-from hourlake.sources.keyed import KeyedTable
+from hourlake.session import shared_folder, shuffle_partitions, unique_name
+from hourlake.sources.catalog import columns_ddl, sql_string
+from hourlake.sources.keyed import BATCH, KeyedTable
 from hourlake.sources.raw import RawTable
 from hourlake.sources.storage import Folder
-from hourlake.sources.tables import PartitionedTable, SnapshotTable, columns_ddl, sql_string
+from hourlake.sources.tables import Buckets, PartitionedTable, SnapshotTable
 
 RAW = "raw"
 STAGING = "staging"
 MARTS = "marts"
 STATE = "state"
 
+BUCKETS_SETTING = "spark.hourlake.keyBuckets"
+
 
 class Warehouse:
     """One namespace per layer, named `<name>_<layer>` and stored at `<root>/<layer>`.
@@ -55,6 +59,10 @@ class Warehouse:
     def location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def holds(self, layer: str, name: str) -> bool:
+        """Whether a job has begun a table of this name, whatever the catalog knows."""
+        return Folder(self.spark, self.location(layer, name)).exists()
+
     def raw_table(self, load_key: str | None = "source_date", name: str = "events") -> RawTable:
         return RawTable(self.spark, self.relation(RAW, name), self.location(RAW, name), load_key)
 
@@ -68,7 +76,8 @@ class Warehouse:
         return table
 
     def snapshot(self, layer: str, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.relation(layer, name), self.location(layer, name))
+        description = PUBLISHED.get(name, Description())
+        return SnapshotTable(self.spark, self.relation(layer, name), self.location(layer, name), description)
 
     def mart(self, name: str) -> SnapshotTable:
         return self.snapshot(MARTS, name)
@@ -79,10 +88,28 @@ class Warehouse:
         table, location = self.relation(layer, name), self.location(layer, name)
         return PartitionedTable(self.spark, table, location, schema, partition_by, cluster_by)
 
-    def bucketed(self, layer: str, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
-        """A table that is upserted by key, partitioned by a hash of the first one."""
-        schema = StructType.fromDDL(f"{columns}, bucket int")
-        return KeyedTable.bucketed(self.partitioned(layer, name, schema, ["bucket"], cluster_by=keys), keys)
+    def keyed(
+        self, layer: str, name: str, columns: str, keys: Sequence[str], bucket_by: Sequence[str] | None = None
+    ) -> KeyedTable:
+        """A table that is upserted by key, as `<name>_changes`. Among the marts, a view `name` shows its latest rows.
+
+        It is bucketed by all keys unless `bucket_by` says otherwise. The number of buckets is fixed at the first use.
+        """
+        location, schema = self.location(layer, name), StructType.fromDDL(f"{columns}, {BATCH} int")
+        wanted = self.spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(self.spark)))
+        buckets = Buckets(int(Folder(self.spark, location).settle("_BUCKETS", wanted)), bucket_by or keys)
+        relation = self.relation(layer, f"{name}_changes")
+        changes = PartitionedTable(self.spark, relation, location, schema, [BATCH], keys, buckets)
+        if sorted(changes.partitions()) != changes.folder.visible_names():
+            changes.discover_partitions()
+        table = KeyedTable(changes, keys)
+        if layer == MARTS:
+            table.publish(self.relation(layer, name))
+        return table
+
+    def sightings(self, name: str, keys: StructType) -> KeyedTable:
+        """The state of `count_sightings` for keys of these types."""
+        return self.keyed(STATE, name, f"{columns_ddl(keys)}, sightings int, sightings_before int", keys.names)
 
     def stream_progress(self, name: str) -> str:
         """Where a streaming job keeps its offsets and state."""

@@ -1,20 +1,18 @@
 """Streams that append: loading hourly files as they land, and passing each event id on once."""
 
-from collections.abc import Callable
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hourlake.plans.loading import good_rows, parsed_once
+from hourlake.plans.ledger import Ledger
+from hourlake.plans.loading import append_files, reload_unsettled_days
 from hourlake.plans.staging import is_event, stage
-from hourlake.session import unique_name
 from hourlake.sources.lake import Lake
-from hourlake.sources.lines import is_malformed
-from hourlake.sources.raw import with_event_date
-from hourlake.sources.storage import Folder
+from hourlake.sources.raw import RawTable
 from hourlake.sources.tables import PartitionedTable
 from hourlake.sources.warehouse import RAW, STAGING, Warehouse
 from hourlake.streaming.distinct import first_seen
@@ -24,8 +22,9 @@ FIRST_SEEN_EVENTS = "first_seen_events"
 
 
 def streamed_quarantine(warehouse: Warehouse) -> PartitionedTable:
-    schema = StructType.fromDDL("source_date date, source_hour int, line string, reason string, batch_id bigint")
-    return warehouse.partitioned(RAW, "streamed_quarantine", schema, ["batch_id"], cluster_by=["source_date"])
+    """The malformed lines of streamed files. Each file owns a partition, so taking it up twice adds nothing."""
+    schema = StructType.fromDDL("line string, reason string, source_date date, source_hour int")
+    return warehouse.partitioned(RAW, "quarantined_by_stream", schema, ["source_date", "source_hour"])
 
 
 def load_lines(
@@ -33,35 +32,44 @@ def load_lines(
     warehouse: Warehouse,
     files_per_batch: int = 24,
     every: str | None = None,
-    first_day: date | None = None,
-    follow: Callable[[DataFrame, str], None] | None = None,
+    first_day: date = date.min,
+    follow: Callable[[RawTable], object] = lambda table: None,
 ) -> StreamingQuery:
     """Load hourly files as they land: well-formed lines to the raw table, malformed ones to a quarantine.
 
-    It is the table that the daily job fills. The stream takes the files from `first_day` on: by default, the
-    day after the last that the table held at its first start. A batch is appended at most once and owns its
-    partition of the quarantine, so a replay after a stop stores no line twice and loses none. `follow` then
-    gets the batch's raw rows and its id.
+    It is the table that the daily job fills, and the two share its ledger. The stream stores every intact file
+    that the table does not hold yet, however old, so no stop, reload or repair makes it lose or double a line.
+    A damaged file is set aside and recorded. Once it has been replaced, the next start or batch stores it.
+
+    `first_day` leaves earlier files alone, for a table whose history did not come through loads.
+    `follow` gets the table at the start, and whenever a batch leaves it changed.
     """
     table, quarantine = warehouse.raw_table(), streamed_quarantine(warehouse)
-    progress = Folder(warehouse.spark, warehouse.stream_progress("load_lines"))
-    after_history = last_day + timedelta(days=1) if (last_day := table.last_source_day()) else date.min
-    first_day = first_day or date.fromisoformat(progress.settle("_FIRST_DAY", after_history.isoformat()))
-    # Batch numbers start again if the progress is reset, so they are only unique together with this name.
-    stream_name = progress.settle("_NAME", unique_name("stream"))
-
-    def store(lines: DataFrame, number: int) -> None:
-        with parsed_once(lines) as parsed:
-            rows, batch_id = with_event_date(good_rows(parsed)), f"{stream_name}_{number}"
-            table.append_once(rows, batch_id)
-            rejected = parsed.where(is_malformed()).withColumnRenamed("verdict", "reason")
-            quarantine.overwrite(rejected.withColumn("batch_id", F.lit(number).cast("long")))
-            if follow:
-                follow(rows, batch_id)
-
-    lines = lake.stream_lines(files_per_batch).where(F.col("source_date") >= F.lit(first_day.isoformat()).cast("date"))
-    with resumable(lines, warehouse, "load_lines", every) as writer:
-        return writer.foreachBatch(store).start()
+    followed = None
+
+    def keep_malformed(lines: DataFrame) -> None:
+        quarantine.overwrite(lines.withColumn("reason", F.col("verdict")))
+
+    def follow_changes() -> None:
+        nonlocal followed
+        if followed != table.revision():
+            follow(table)
+            followed = table.revision()
+
+    def take_up(arrived: Sequence[str]) -> None:
+        objects = lake.hourly_objects().where(F.col("source_date") >= F.lit(first_day.isoformat()).cast("date"))
+        with Ledger.for_loading(table) as ledger:
+            reload_unsettled_days(lake, ledger)
+            follow_changes()
+            paths = ledger.awaited(objects, arrived)
+            for start in range(0, len(paths), files_per_batch):
+                append_files(lake, ledger, paths[start : start + files_per_batch], keep_malformed)
+                follow_changes()
+
+    # Spark offers a path only once, so a repaired file starts no batch of its own.
+    take_up([])
+    with resumable(lake.stream_files(files_per_batch), warehouse, "load_files", every) as writer:
+        return writer.foreachBatch(lambda files, _: take_up([file.lake_path for file in files.collect()])).start()
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

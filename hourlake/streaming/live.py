@@ -89,10 +89,9 @@ def quality_counters(raw: DataFrame, warehouse: Warehouse, every: str | None = N
 
 
 def star_bursts_table(warehouse: Warehouse) -> KeyedTable:
-    """STAR_BURSTS, partitioned by the day on which a window starts."""
-    columns = "repo_name string, window_start timestamp, window_end timestamp, stargazers bigint, window_date date"
-    table = warehouse.partitioned(MARTS, STAR_BURSTS, StructType.fromDDL(columns), ["window_date"], ["repo_name"])
-    return KeyedTable(table, ["repo_name", "window_start"], utc_date("window_start"))
+    """STAR_BURSTS, with a row per repository and window."""
+    columns = "repo_name string, window_start timestamp, window_end timestamp, stargazers bigint"
+    return warehouse.keyed(MARTS, STAR_BURSTS, columns, ["repo_name", "window_start"])
 
 
 def stars_table(warehouse: Warehouse) -> PartitionedTable:
@@ -104,7 +103,7 @@ def stars_table(warehouse: Warehouse) -> PartitionedTable:
 def backlog_table(warehouse: Warehouse) -> KeyedTable:
     """PULL_REQUEST_BACKLOG, bucketed by repository."""
     columns = "repo_id bigint, open_count bigint, closed_count bigint, oldest_open_since timestamp"
-    return warehouse.bucketed(MARTS, PULL_REQUEST_BACKLOG, columns, ["repo_id"])
+    return warehouse.keyed(MARTS, PULL_REQUEST_BACKLOG, columns, ["repo_id"])
 
 
 def star_bursts(
@@ -120,7 +119,7 @@ def star_bursts(
     Each star is remembered once, in a table partitioned by day, rather than in the stream's state for each of
     its windows. A batch appends its stars and recounts the windows that they fall in, reading only those days.
     A replay appends them again, which changes no count of distinct logins. Counts only grow, so a window that
-    has qualified never has to be taken back, and only the days on which a burst changed are rewritten.
+    has qualified never has to be taken back, and only the bursts that a batch touches are written.
     """
     keys = ["repo_name", "window_start", "window_end"]
     history, bursts = stars_table(warehouse), star_bursts_table(warehouse)
@@ -148,7 +147,7 @@ def pull_request_backlog(raw: DataFrame, warehouse: Warehouse, every: str | None
     A pull request's state is its latest opening and its latest closing, which no order of arrival
     can change. The backlog is summed from a stored copy of those states, because closing the oldest
     open request has to reveal the next oldest. A batch recounts only the repositories that it touches,
-    and rewrites only their buckets of both tables.
+    and writes only its own requests and their repositories.
     """
     keys = ["repo_id", "number"]
     steps = parsed_repo_events(stage(raw, "payload"), "PullRequestEvent").select(
@@ -164,7 +163,7 @@ def pull_request_backlog(raw: DataFrame, warehouse: Warehouse, every: str | None
         )
     )
     columns = "repo_id bigint, number bigint, last_opening timestamp, last_closing timestamp"
-    requests, backlog = warehouse.bucketed(STATE, "pull_requests", columns, keys), backlog_table(warehouse)
+    requests, backlog = warehouse.keyed(STATE, "pull_requests", columns, keys), backlog_table(warehouse)
     is_open = F.coalesce(F.col("last_opening") > F.col("last_closing"), F.isnull("last_closing"))
 
     def upsert(changes: DataFrame) -> None:

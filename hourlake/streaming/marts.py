@@ -1,64 +1,29 @@
 """The whole chain as one stream: new hourly files go into the raw table, the marts and the checks."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourlake.plans import incremental
 from hourlake.plans.marts import DAILY, HOURLY, TYPES
-from hourlake.plans.quality import run_checks
-from hourlake.plans.staging import STAGING_VIEW, publish_staging, stage
+from hourlake.plans.running import catch_up
 from hourlake.sources.lake import Lake
-from hourlake.sources.storage import Folder
-from hourlake.sources.warehouse import STAGING, Warehouse
+from hourlake.sources.warehouse import Warehouse
 from hourlake.streaming.ingest import load_lines
 
 
 def stream_to_marts(
-    lake: Lake, warehouse: Warehouse, files_per_batch: int = 24, every: str | None = None, first_day: date | None = None
+    lake: Lake, warehouse: Warehouse, files_per_batch: int = 24, every: str | None = None, first_day: date = date.min
 ) -> StreamingQuery:
     """Load hourly files as they land, and after each batch bring all three marts up to date and check them.
 
-    The first start reads the raw table's history once. After that a batch recounts the dates that it touches,
-    and adds its own events to the running totals of the other two marts, at most once. A failed check stops
-    the stream. If another job has changed the table since, as a reload or a purge does, the next batch counts
-    the whole table again.
+    The first start reads the raw table's history once. After that a batch reads only its own events, and adds them
+    to stored counts. A failed check stops the stream. If another job has changed the table since, as a reload
+    does, the next start or batch counts the whole table again.
     """
-    table = warehouse.raw_table()
-    publish_staging(warehouse, table.name)
-    view = warehouse.relation(STAGING, STAGING_VIEW)
-
-    def update(batch: DataFrame, batch_id: str) -> None:
-        events, revision = warehouse.spark.table(view), f"revision{table.revision()}/"
-        # The revision is committed with the totals, as a part of the id, so no stop can separate them.
-        counted_id = revision + batch_id
-
-        def is_stale(totals: str) -> bool:
-            applied = warehouse.mart(totals).applied_batches()
-            return not applied or not applied[-1].startswith(revision)
-
-        if afresh := is_stale(incremental.RUNNING_TYPES):
-            warehouse.mart(DAILY.name).replace(DAILY.compute(events))
-        else:
-            incremental.refresh_daily_mart(warehouse, events, incremental.touched_dates(batch))
-        types = incremental.apply_to_type_summary(warehouse, events if afresh else batch, counted_id, afresh)
-        warehouse.mart(TYPES.name).replace(types.read().drop("events_added", "actors_added"))
-
-        afresh = is_stale(incremental.RUNNING_HOURS)
-        hours = incremental.apply_to_hourly_activity(warehouse, events if afresh else batch, counted_id, afresh)
-        warehouse.mart(HOURLY.name).replace(hours.read())
-
-    def follow(rows: DataFrame, batch_id: str) -> None:
-        update(stage(rows), batch_id)
-        run_checks(warehouse)
-
-    progress = Folder(warehouse.spark, warehouse.stream_progress("marts"))
-    if not progress.has("_HISTORY_COUNTED"):
-        update(warehouse.spark.table(view), "history")
-        progress.write_text("_HISTORY_COUNTED", "")
-    return load_lines(lake, warehouse, files_per_batch, every, first_day, follow)
+    return load_lines(lake, warehouse, files_per_batch, every, first_day, follow=partial(catch_up, warehouse))
 
 
 def all_marts(warehouse: Warehouse) -> DataFrame:

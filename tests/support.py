@@ -3,13 +3,14 @@
 import gzip
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -93,6 +94,25 @@ def files_below(folder: Path) -> set[Path]:
     return set(folder.glob("warehouse/**/*.parquet"))
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
+def stop_at(owner: object, method: str, run: Callable[[], object], after: bool = False) -> None:
+    """Run a job, and stop it just before or `after` it calls a method of a class or a function of a module."""
+    call = getattr(owner, method)
+
+    def stop(*args, **options):
+        if after:
+            call(*args, **options)
+        raise InterruptedError("planned stop")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, stop)
+        with pytest.raises(Exception, match="planned stop"):
+            run()
+
+
 def records(rows: DataFrame) -> list[dict]:
     """All rows, with timestamps in UTC whatever the machine's zone."""
     return rows.toArrow().to_pylist()

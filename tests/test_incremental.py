@@ -12,7 +12,7 @@ from hourlake.plans.incremental import apply_to_type_summary, on_dates, refresh_
 from hourlake.plans.staging import read_events
 from hourlake.sources.tables import PartitionedTable, SnapshotTable
 from hourlake.statements import read_statements
-from tests.support import assert_same_rows, files_below, plan_of, raw_row, reopened, run_sql, staged, tuples
+from tests.support import assert_same_rows, files_below, plan_of, raw_row, reopened, rows_in, run_sql, staged, tuples
 
 
 @pytest.fixture
@@ -69,7 +69,7 @@ def test_the_type_summary_takes_each_batch_once(warehouse, events, monkeypatch):
 def test_the_actor_dimension_takes_each_batch_once(warehouse, events, awkward_dir, monkeypatch):
     apply_to_actor_dimension(warehouse, batch(events, 2), "2")
     update = partial(apply_to_actor_dimension, warehouse, batch(events, 1), "1")
-    stop_before_writing(monkeypatch, ".actors", update, PartitionedTable, "rewrite")
+    stop_before_writing(monkeypatch, ".actors_changes", update, PartitionedTable, "rewrite")
     for number in (0, 1, 2):
         actors = apply_to_actor_dimension(reopened(warehouse), batch(events, number), str(number))
     assert_same_rows(actors.read(), run_sql(read_statements()["actor_dimension"], awkward_dir))
@@ -81,11 +81,15 @@ def test_a_late_older_event_does_not_take_back_a_rename(spark, warehouse):
     assert tuples(actors.read(), "current_login", "login_count", "events") == [("new", 2, 2)]
 
 
-def test_a_batch_of_one_account_rewrites_one_bucket_and_its_replay_none(spark, warehouse, tmp_path):
-    apply_to_actor_dimension(warehouse, staged(spark, [raw_row(actor_id=n) for n in range(40)]), "history")
-    before = files_below(tmp_path)
-    apply_to_actor_dimension(warehouse, staged(spark, [raw_row(actor_id=3)]), "one")
+def test_a_batch_of_1000_accounts_writes_their_rows_alone_and_its_replay_none(spark, warehouse, tmp_path):
+    apply_to_actor_dimension(warehouse, staged(spark, [raw_row(actor_id=n) for n in range(20_000)]), "history")
+    before, renames = files_below(tmp_path), [raw_row(actor_id=20 * n, login="new") for n in range(1_000)]
+    apply_to_actor_dimension(warehouse, staged(spark, renames), "renames")
     after = files_below(tmp_path)
-    assert len(before - after) == len(after - before) == 2 < len(before) / 4
-    apply_to_actor_dimension(warehouse, staged(spark, [raw_row(actor_id=3)]), "one")
+    assert before < after
+    assert rows_in(path for path in after - before if "actors" in path.parts) == 1_000
+    assert rows_in(path for path in after - before if "actor_logins" in path.parts) == 2_000
+    apply_to_actor_dimension(warehouse, staged(spark, renames), "renames")
     assert files_below(tmp_path) == after
+    by_login = spark.sql(f"SELECT current_login, login_count, count(*) FROM {warehouse.name}_marts.actors GROUP BY ALL")
+    assert tuples(by_login) == [("ada", 1, 19_000), ("new", 2, 1_000)]

@@ -102,7 +102,13 @@ def test_the_command_line(spark, archive, tmp_path, sample_dir, capsys):
     assert hourlake("quarantine", days, lake, tables()) == 0
     assert hourlake("stream", lake, tables()) == 0
 
-    capsys.readouterr()
+    assert hourlake("widen", ("--field", "actor.kind", "string"), tables()) == 0
+    assert hourlake("widen", ("--field", "id", "bigint"), tables()) == 1
+    shown = {"history": "over_budget", "unloaded": "lake_path", "dictionary": "1 for Sunday", "refresh": "actor_total"}
+    for command, text in shown.items():
+        assert hourlake(command, tables()) == 0
+        assert text in capsys.readouterr().out
+
     assert hourlake("expired", lake, ("--retention-days", 0)) == 0
     assert "raw/2026/03/03/23.json.gz" in capsys.readouterr().out
     assert hourlake("expired", lake, ("--retention-days", 0, "--output", tmp_path / "expired")) == 0

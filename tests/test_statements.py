@@ -45,4 +45,4 @@ def test_query_runs_on_empty_tables(spark, empty_dir, name):
     if name in STATEMENTS:
         assert_same_rows(rows, run_sql(STATEMENTS[name], empty_dir))
     else:
-        assert rows.count() == (168 if name == "hourly_forecast" else 0)
+        assert rows.count() == {"hourly_forecast": 168, "data_dictionary": 44}.get(name, 0)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hourlake.plans import incremental, marts
+from hourlake.plans import marts, running
 from hourlake.plans.landing import land_files
+from hourlake.plans.loading import load_day
 from hourlake.plans.maintenance import compact
 from hourlake.plans.purging import purge
 from hourlake.plans.staging import stage
@@ -30,10 +31,10 @@ from tests.support import (
     instant,
     offer,
     put_in_lake,
-    raw_frame,
     raw_row,
     records,
     reopened,
+    rows_in,
     staged,
     tuples,
 )
@@ -171,34 +172,36 @@ def test_a_load_that_stops_between_its_two_outputs_stores_every_line_once(lake,
     assert tuples(ingest.load_summary(restarted)) == [(DAY, 2, 101, 1, 0), (second, 2, 1, 2, 2)]
 
 
-def test_a_batch_of_one_key_leaves_other_partitions_alone_and_its_replay_changes_nothing(
+def test_a_batch_of_1000_keys_writes_their_rows_alone_and_its_replay_changes_nothing(
     warehouse, stream, tmp_path, monkeypatch
 ):
-    def opened(repo_id, number):
-        return raw_row(type="PullRequestEvent", repo_id=repo_id, payload=f'{{"number":{number},"action":"opened"}}')
+    def opened(repo_ids, number):
+        payload = f'{{"number":{number},"action":"opened"}}'
+        return [raw_row(type="PullRequestEvent", repo_id=repo_id, payload=payload) for repo_id in repo_ids]
 
-    stream(live.pull_request_backlog, [opened(repo_id, 1) for repo_id in range(40)])
+    stream(live.pull_request_backlog, opened(range(10_000), 1))
     before = files_below(tmp_path)
-    stop_after(monkeypatch, PartitionedTable, "rewrite", lambda: stream(live.pull_request_backlog, [opened(3, 2)]))
+    stream(live.pull_request_backlog, opened(range(0, 10_000, 10), 2))
+    assert before < files_below(tmp_path) and rows_in(files_below(tmp_path) - before) == 2 * 1_000
+    stop_after(monkeypatch, PartitionedTable, "replace", lambda: stream(live.pull_request_backlog, opened([0], 3)))
     stream(live.pull_request_backlog)
-    assert len(before - files_below(tmp_path)) == 2 < len(before) / 4
-    assert tuples(live.backlog_table(warehouse).read().groupBy("open_count").count()) == [(1, 39), (2, 1)]
+    assert tuples(live.backlog_table(warehouse).read().groupBy("open_count").count()) == [(1, 9_000), (2, 999), (3, 1)]
 
 
-def test_a_burst_rewrites_only_its_own_day(warehouse, stream, tmp_path):
+def test_a_burst_rewrites_no_earlier_one(warehouse, stream, tmp_path):
     stream(live.star_bursts, [raw_row(type="WatchEvent")], min_stargazers=1)
     before = files_below(tmp_path)
     stream(live.star_bursts, [raw_row(type="WatchEvent", at="2026-03-05T12:00:00")], min_stargazers=1)
     assert before < files_below(tmp_path)
 
 
-def test_streamed_marts_equal_a_rebuild_and_the_table_compacts(spark, lake, warehouse, tmp_path, monkeypatch):
+def test_streamed_marts_equal_a_rebuild_and_the_table_compacts(lake, warehouse, tmp_path, monkeypatch):
     def run():
         stream_to_marts(lake, warehouse, files_per_batch=1).awaitTermination()
 
     second, table = date(2026, 3, 2), warehouse.raw_table()
-    table.append_events(raw_frame(spark, [raw_row("history")]))
     put_in_lake(tmp_path / "lake", DAY, 0, [event_line("history")])
+    load_day(lake, table, DAY)
     put_in_lake(tmp_path / "lake", second, 0, [event_line("late"), event_line("new", "Fork", "2026-03-02T00:00:00Z")])
     run()
     put_in_lake(tmp_path / "lake", second, 1, [event_line("late", actor={"login": "bob"}), event_line(None)])
@@ -215,7 +218,7 @@ def test_streamed_marts_equal_a_rebuild_and_the_table_compacts(spark, lake, ware
 
 def test_streamed_marts_forget_accounts_purged_during_a_stop(spark, lake, warehouse, tmp_path, monkeypatch):
     def run():
-        stream_to_marts(lake, warehouse, first_day=DAY).awaitTermination()
+        stream_to_marts(lake, warehouse).awaitTermination()
 
     def deliver(hour, *logins):
         put_in_lake(tmp_path / "lake", DAY, hour, [event_line(f"{hour}{who}", actor={"login": who}) for who in logins])
@@ -225,7 +228,7 @@ def test_streamed_marts_forget_accounts_purged_during_a_stop(spark, lake, wareho
     run()
     deliver(1, "bob", "cy")
     # The batch is in the table and in one of the two running totals when the stream stops.
-    stop_after(monkeypatch, incremental, "apply_to_type_summary", run)
+    stop_after(monkeypatch, running, "_failure_increments", run)
     purge(warehouse, table, spark.sql("SELECT 'bob' AS actor_login"))
     revision = table.revision()
     run()
@@ -235,6 +238,6 @@ def test_streamed_marts_forget_accounts_purged_during_a_stop(spark, lake, wareho
     assert tuples(table.read(), "id") == [("0ada",), ("1cy",), ("2ada",), ("2di",)]
     for mart in marts.MARTS:
         assert_same_rows(mart.read(warehouse), mart.compute(stage(table.read())))
-    assert spark.table(f"{warehouse.name}_state.cell_logins").where("actor_login = 'bob'").isEmpty()
+    assert spark.table(f"{warehouse.name}_state.hourly_activity_members_changes").where("member = 'bob'").isEmpty()
     compact(table)
     assert table.revision() == revision
