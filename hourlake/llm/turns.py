@@ -21,7 +21,10 @@ _BLOCK_BITS = 12
 
 
 def with_positions(turns: DataFrame, ties: Sequence[str]) -> DataFrame:
-    """Add each row's `position`, from 0, among the rows of its `conv_id`: by `turn`, null first, and then by `ties`."""
+    """Add each row's `position`, from 0, among the rows of its `conv_id`: by `turn`, null first, and then by `ties`.
+
+    A long conversation is split by turn number, so only the rows that share a number always meet in one task's sort.
+    """
     blocks = ["conv_id", "block"]
     block = F.coalesce(F.shiftright(F.col("turn").cast("long"), _BLOCK_BITS), F.lit(-(2**63)))
     placed = turns.withColumn("block", block)

@@ -26,9 +26,11 @@ from pyspark.sql.types import IntegralType
 
 from hourlake.llm.frames import bound_batches
 from hourlake.llm.ragged import Ragged
-from hourlake.llm.vectors import is_finite, matrix
+from hourlake.llm.vectors import matrix
 
 _ROUNDOFF = 2.0**-53
+# Sums of the squares of larger entries could overflow.
+_LARGEST_ENTRY = 1e140
 _MIN_PASSES = 3
 # A shifted pass gains four digits or more, so a column that is still dependent after these is so to rounding.
 _MAX_PASSES = 6
@@ -73,9 +75,9 @@ class Whitening:
 def fit(rows: DataFrame, vector_column: str = "embedding", components: int | None = None) -> Whitening:
     """The first `components` principal components of all vectors, or every one.
 
-    A vector that is null or has a null or non-finite entry takes no part. Shorter vectors are padded with zeros,
-    and a repeated row counts each time. Directions in which the vectors do not vary cannot be whitened, so there
-    are no more components than the centred rows' rank: none for an empty table or for copies of one vector.
+    A vector takes no part if it is null, or an entry is null, not finite or beyond 1e140. Shorter vectors are padded
+    with zeros, and a repeated row counts each time. Directions in which the vectors do not vary cannot be whitened, so
+    there are no more components than the centred rows' rank: none for an empty table or for copies of one vector.
     Equal variances give some orthonormal basis of their space. A component's largest entry is positive.
     `rows` is read once a pass, and only its vectors are.
     """
@@ -131,7 +133,7 @@ def divide_by_triangle(rows: np.ndarray, upper: np.ndarray) -> np.ndarray:
 
 
 def _usable(rows: DataFrame, vector_column: str) -> DataFrame:
-    return bound_batches(rows).where(is_finite(F.col(vector_column).cast("array<double>")))
+    return bound_batches(rows).where(F.forall(vector_column, lambda x: F.abs(x.cast("double")) < _LARGEST_ENTRY))
 
 
 def _centre(vectors: DataFrame) -> Centre:

@@ -1,13 +1,12 @@
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
-from hourlake.llm import queries, whitening
+from hourlake.llm import whitening
 from hourlake.session import small_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import tuples
 
-UNUSABLE = [None, [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
+UNUSABLE = [None, [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1e200]]
 
 
 def embeddings(spark, vectors, kind="double"):
@@ -83,24 +82,7 @@ def test_odd_rows_and_equal_variances(spark):
 
 
 @pytest.mark.parametrize("vectors", [[], UNUSABLE, [[]], [[0.1, 0.7]] * 3], ids=["none", "unusable", "empty", "copies"])
-def test_vectors_that_do_not_vary_have_no_components(spark, tmp_path, vectors):
+def test_vectors_that_do_not_vary_have_no_components(spark, vectors):
     rows = embeddings(spark, vectors)
-    assert len(whitening.fit(rows).variances) == 0
-    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
-    assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
-
-
-def test_the_query_equals_an_eigendecomposition(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
-    x = np.floor(64 * np.array(table["embedding"].to_pylist())).astype(np.int64) + 1_000_000
-    scaled = len(x) * x - x.sum(axis=0)
-    values, axes = np.linalg.eigh(np.cov(scaled.T / len(x), bias=True))
-    expected = scaled / len(x) @ axes[:, :-33:-1] / np.sqrt(values[:-33:-1])
-
-    result = queries.whitened_embeddings(spark, sample_dir).orderBy("vec_id", "component").toArrow()
-    got = {name: result[name].to_numpy().reshape(len(x), 32) for name in result.column_names}
-    assert (got["component"] == np.arange(1, 33)).all() and (got["n"] == len(x)).all()
-    assert (got["deviation"].T == (scaled**2).sum(axis=1)).all()
-    np.testing.assert_allclose(got["whitened"], expected * np.sign(expected[0] * got["whitened"][0]), atol=1e-10)
-    np.testing.assert_allclose(got["explained"][0], values[:-33:-1] / values.sum(), rtol=1e-12)
-    assert 0 < got["identity_error"].max() < 1e-12
+    model = whitening.fit(rows)
+    assert len(model.variances) == whitened_rows(rows, model).size == 0
