@@ -134,7 +134,9 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the staging view and rebuild the marts."""
     warehouse = _warehouse(spark, args)
-    marts.build_marts(warehouse, warehouse.raw_table().name)
+    table = warehouse.raw_table()
+    with table.exclusively():
+        marts.build_marts(warehouse, table.name)
     _show(marts.published_totals(warehouse))
 
 

@@ -8,7 +8,7 @@ from hourlake.plans.staging import stage
 from hourlake.session import run_concurrently, unique_name
 from hourlake.sources.raw import RawTable
 from hourlake.sources.tables import list_files_once
-from hourlake.sources.warehouse import MARTS, STAGING, STATE, Warehouse
+from hourlake.sources.warehouse import MARTS, STAGING, Warehouse
 
 
 def refresh_derived(warehouse: Warehouse, table: RawTable) -> None:
@@ -18,8 +18,7 @@ def refresh_derived(warehouse: Warehouse, table: RawTable) -> None:
     running type summary. Afterwards none of their files has a row that the raw table has lost. They then cover all its
     rows, so a batch that is already stored there must not be applied to them as well.
     """
-    with table.lock:
-        table.recover()
+    with table.exclusively():
         events = stage(table.read(), "source_date")
         list_files_once(table.read())
         optional = {
@@ -31,11 +30,11 @@ def refresh_derived(warehouse: Warehouse, table: RawTable) -> None:
             ),
         }
         steps = [step for place, step in optional.items() if warehouse.holds(*place)]
-        if warehouse.holds(STATE, running.MART_COUNTS):
+        run_concurrently(warehouse.spark, steps, threads=len(optional))
+        if running.has_state(warehouse):
             running.catch_up(warehouse, table)
         else:
-            steps.append(partial(build_marts, warehouse, table.name))
-        run_concurrently(warehouse.spark, steps, threads=len(optional) + 1)
+            build_marts(warehouse, table.name)
 
 
 def _replace_payload_tables(warehouse: Warehouse, raw_table: str) -> None:

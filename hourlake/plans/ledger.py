@@ -107,8 +107,7 @@ class Ledger:
     @contextmanager
     def for_loading(cls, table: RawTable) -> Iterator["Ledger"]:
         """The record with any stopped load settled, while no other thread can write to the table."""
-        with table.lock:
-            table.recover()
+        with table.exclusively():
             ledger = cls(table)
             ledger._settle()
             yield ledger

@@ -86,7 +86,6 @@ def reload_unsettled_days(lake: Lake, ledger: Ledger) -> None:
     for day in ledger.unsettled_days():
         load = Load.start(BATCH, lake.inspect_days([day]))
         if readable := [file for file in load.files if file.intact]:
-            ledger.table.discover_partitions()
             _run(lake, ledger, load, [day], readable, math.inf)
 
 

@@ -66,8 +66,7 @@ def merge_events(table: RawTable, changes: DataFrame) -> DataFrame:
     A change replaces every stored row of its id, on whichever day. The ids alone are scanned to find
     those days, and only partitions that gain or lose a row are rewritten. Changes of erased accounts are left out.
     """
-    with table.lock:
-        table.recover()
+    with table.exclusively():
         changes = checkpoint(table.admitted(changes))
         changed_ids = changes.select("id")
         matches = checkpoint(stored_matches(table, changed_ids))
@@ -84,8 +83,7 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     No row changes, and sound partitions are not read. Returns the partition columns with
     `files_before`.
     """
-    with table.lock:
-        table.recover()
+    with table.exclusively():
         sizes = checkpoint(
             table.files()
             .groupBy(*table.partition_by, "partition")

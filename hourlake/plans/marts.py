@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from hourlake.functions.shares import rounded_percent, sum_if, sum_or_zero
 from hourlake.plans.staging import STAGING_VIEW, publish_staging
 from hourlake.schema import TYPE_COUNTERS
-from hourlake.session import run_concurrently
-from hourlake.sources.tables import list_files_once
+from hourlake.session import checkpoint, run_concurrently
+from hourlake.sources.tables import list_files_once, typical_file_bytes
 from hourlake.sources.warehouse import STAGING, Warehouse
 
 ROLLING_ROWS = 7
 
+_SMALL_FILE_BYTES = 2**16
+
 # The columns by which the marts group events, and those whose distinct values they count.
 _GROUP_TYPES = {"event_date": "date", "event_type": "string", "event_hour": "bigint", "event_day_of_week": "bigint"}
 _MEMBER_TYPES = {"actor_login": "string", "repo_name": "string"}
@@ -159,17 +161,26 @@ MARTS = (DAILY, TYPES, HOURLY)
 def build_marts(warehouse: Warehouse, raw_table: str, marts: Sequence[Mart] = MARTS, threads: int = len(MARTS)) -> None:
     """Publish the staging view of a named raw table and replace the marts from it.
 
-    Each mart scans the table for itself. Over millions of events, three narrow aggregates beat one wide one.
+    Three narrow aggregates are faster than one wide one, so each mart scans the table for itself. Only where the
+    files are so small that opening them costs more than their rows do the marts share one scan.
     """
-    events = publish_staging(warehouse, raw_table)
-    list_files_once(warehouse.spark.table(raw_table))
-    run_concurrently(warehouse.spark, [partial(mart.build, warehouse, events) for mart in marts], threads)
+    spark, events = warehouse.spark, publish_staging(warehouse, raw_table)
+    if typical_file_bytes(spark, list_files_once(spark.table(raw_table))) < _SMALL_FILE_BYTES:
+        sums = (F.sum(name).alias(name) for name in ("events", "actors", "repos"))
+        publish_counts(warehouse, checkpoint(tallies(events, marts).groupBy(*GROUPS).agg(*sums)), marts, threads)
+    else:
+        run_concurrently(spark, [partial(mart.build, warehouse, events) for mart in marts], threads)
 
 
-def publish_counts(warehouse: Warehouse, counts: DataFrame) -> None:
+def publish_counts(
+    warehouse: Warehouse, counts: DataFrame, marts: Sequence[Mart] = MARTS, threads: int = len(MARTS)
+) -> None:
     """Replace the marts from tallies that are summed by GROUPS, which leaves about a row for each date and type."""
-    writes = [partial(warehouse.mart(mart.name).replace, mart.sum_up(counts.coalesce(1))) for mart in MARTS]
-    run_concurrently(warehouse.spark, writes, len(writes))
+
+    def publish(mart: Mart) -> None:
+        warehouse.mart(mart.name).replace(mart.sum_up(counts.coalesce(1)))
+
+    run_concurrently(warehouse.spark, [partial(publish, mart) for mart in marts], threads)
 
 
 def published_totals(warehouse: Warehouse) -> DataFrame:

@@ -27,8 +27,7 @@ def purge(warehouse: Warehouse, table: RawTable, logins: DataFrame) -> DataFrame
     by the next one. Only the actor columns are scanned to find their rows, and for a short list the Bloom filters skip
     most row groups. Only the partitions with such rows are rewritten. Then the derived tables are rebuilt.
     """
-    with table.lock:
-        table.recover()
+    with table.exclusively():
         list_files_once(table.read())
         erased, logins = table.erased_accounts(), checkpoint(logins.select("actor_login").dropna().distinct())
         erased.add(logins, ids_of(table, logins))

@@ -23,8 +23,13 @@ from hourlake.sources.keyed import count_sightings
 from hourlake.sources.raw import RawTable
 from hourlake.sources.warehouse import STATE, Warehouse
 
+# The latest report, among the marts.
+REPORT = "quality_report"
+
 MART_COUNTS = "mart_counts"
 CHECK_FAILURES = "check_failures"
+CHECKED_VALUES = "checked_values"
+MEMBERS = {mart.name: f"{mart.name}_members" for mart in marts.MARTS}
 
 # Ids rise with time, so those of one batch begin alike. Looking them up by all but their last characters lets a scan
 # skip the older ones.
@@ -37,7 +42,8 @@ Increments = Callable[[DataFrame, int, bool], DataFrame]
 def catch_up(warehouse: Warehouse, table: RawTable, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """Bring the marts up to the raw table's rows and check them. Returns the report, or raises ChecksFailed.
 
-    Marts and report equal those of a rebuild. Repeating the call, also after a stop, counts nothing twice.
+    Marts and report equal those of a rebuild, and the report is published as REPORT either way. Repeating the call,
+    also after a stop, counts nothing twice.
     """
     spark, on_events = warehouse.spark, [check for check in checks if check.model == STAGING_MODEL]
 
@@ -51,13 +57,19 @@ def catch_up(warehouse: Warehouse, table: RawTable, checks: Sequence[Check] = CH
         increments = partial(_failure_increments, warehouse, on_events)
         return _add_up(warehouse, table, revision, CHECK_FAILURES, ["check"], increments, rules)
 
-    with table.lock:
-        table.recover()
+    with table.exclusively():
         revision = table.revision()
         publish_staging(warehouse, table.name)
         _, failures = run_concurrently(spark, [update_marts, count_failures], threads=2)
-    on_marts = check_report(published_marts(warehouse), [check for check in checks if check not in on_events])
-    return enforce(counted_report(failures, on_events).unionByName(on_marts))
+        on_marts = check_report(published_marts(warehouse), [check for check in checks if check not in on_events])
+        report = warehouse.mart(REPORT)
+        report.replace(counted_report(failures.coalesce(1), on_events).unionByName(on_marts))
+        return enforce(report.read())
+
+
+def has_state(warehouse: Warehouse) -> bool:
+    """Whether running counts have been begun in this warehouse."""
+    return any(warehouse.holds(STATE, name) for name in (CHECKED_VALUES, *MEMBERS.values()))
 
 
 def _add_up(
@@ -75,7 +87,6 @@ def _add_up(
     if totals.note() != (wanted := f"{rules}@{revision}"):
         batch = table.appended_since(counted_revision) if counted_rules == rules else None
         if batch is None:
-            table.discover_partitions()
             rows = increments(stage(table.read()), totals.next_version(), True)
         else:
             rows = totals.with_stored(increments(stage(batch), totals.next_version(), False))
@@ -91,7 +102,7 @@ def _mart_increments(warehouse: Warehouse, events: DataFrame, number: int, afres
     def newcomers(mart: marts.Mart) -> DataFrame:
         is_actor, member = F.col("actor_login").isNotNull(), F.coalesce("actor_login", "repo_name")
         members = tallies.select(*mart.keys, is_actor.alias("is_actor"), member.alias("member")).dropna()
-        seen = warehouse.sightings(f"{mart.name}_members", members.schema)
+        seen = warehouse.sightings(MEMBERS[mart.name], members.schema)
         new = count_sightings(seen, members.withColumn("count", F.lit(1)), number, afresh)
         actors = F.col("is_actor").cast("long")
         return new.select(*mart.keys, F.lit(0).alias("events"), actors.alias("actors"), (1 - actors).alias("repos"))
@@ -112,7 +123,7 @@ def _failure_increments(
     suspects = checkpoint(suspect_values(events, checks))
     stem = F.left("value", F.length("value") - _STEM_CUT).alias("stem")
     values = suspects.where(~has_rule(NOT_NULL)).select(stem, "check", "value", "count")
-    seen = warehouse.sightings("checked_values", values.drop("count").schema)
+    seen = warehouse.sightings(CHECKED_VALUES, values.drop("count").schema)
     risen = count_sightings(seen, values, number, afresh, enough=2)
     fails = F.when(has_rule(UNIQUE), F.col("sightings") == 2).otherwise(F.col("sightings_before") == 0)
     nulls = suspects.where(has_rule(NOT_NULL)).select("check", F.col("count").alias("failures"))

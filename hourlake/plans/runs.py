@@ -69,9 +69,11 @@ class DailyJob:
         return landing, load_days(self.lake, self.warehouse.raw_table(), days, self.budget)
 
     def publish(self) -> DataFrame:
-        """Rebuild the view and the marts from the raw table, and check them."""
-        build_marts(self.warehouse, self.warehouse.raw_table().name, threads=self.threads)
-        return run_checks(self.warehouse)
+        """Rebuild the view and the marts from the raw table, and check them. A stream waits meanwhile."""
+        table = self.warehouse.raw_table()
+        with table.exclusively():
+            build_marts(self.warehouse, table.name, threads=self.threads)
+            return run_checks(self.warehouse)
 
 
 def ingest_report(warehouse: Warehouse, landing: DataFrame, loads: Sequence[DayLoad]) -> DataFrame:

@@ -46,6 +46,7 @@ class RawTable(PartitionedTable):
         if load_key not in ("source_date", None):
             raise ValueError(f"Unknown load key {load_key!r}")
         self.load_key = load_key
+        self._writer = f"{spark.sparkContext.applicationId}/{name}"
         self._additions = Folder(spark, f"{location}/{_ADDED_FIELDS}")
         self.event_schema = self._stored_event_schema()
         partition_by = ["event_date", load_key] if load_key else ["event_date"]
@@ -67,15 +68,16 @@ class RawTable(PartitionedTable):
         No file is rewritten: stored rows read null in the new fields until their days are loaded again. Later loads
         fill them, and count a line as malformed if one has another type. Adding a field twice changes nothing.
         """
-        with self.lock:
-            self.recover()
+        with self.exclusively():
             if with_fields(self.event_schema, fields) != self.event_schema:
                 self._additions.write_json(f"{len(self._additions.visible_names()):06}.json", dict(fields))
                 self._adopt_added_fields()
 
     def recover(self) -> None:
-        """Also take up any fields that were added through another handle."""
+        """Also take up the fields and partitions that another application has added."""
         self._adopt_added_fields()
+        if self._last_write().get("writer", self._writer) != self._writer:
+            self.discover_partitions()
         super().recover()
 
     def admitted(self, events: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ class RawTable(PartitionedTable):
         return self.erased_accounts().allowed(rows.select(*self.schema.names))
 
     def append_events(self, events: DataFrame) -> None:
-        self.append(self.admitted(events))
+        with self.exclusively():
+            self.append(self.admitted(events))
 
     def append_to_source_days(self, events: DataFrame, days: Collection[date], batch_id: str) -> dict[date, int]:
         """Append the events that were loaded from `days`, at most once. Returns the rows written for each day."""
@@ -109,15 +112,21 @@ class RawTable(PartitionedTable):
 
     def revision(self) -> str:
         """A name for the table's rows, which changes before they do. Only the table's writer may ask."""
-        if not (last := self.folder.read_json(_LAST_WRITE)):
-            self.folder.overwrite_json(_LAST_WRITE, last := {"revision": unique_name("write")})
-        return last["revision"]
+        if not self._last_write():
+            self._note_write(unique_name("write"))
+        return self._last_write()["revision"]
 
     def appended_since(self, revision: str) -> DataFrame | None:
         """The rows of the last batch, from its own files, if nothing else has changed since `revision`."""
-        last = self.folder.read_json(_LAST_WRITE) or {}
+        last = self._last_write()
         return self.read_files(last["files"]) if last.get("after") == revision else None
 
+    def _last_write(self) -> dict:
+        return self.folder.read_json(_LAST_WRITE) or {}
+
+    def _note_write(self, revision: str, **batch: object) -> None:
+        self.folder.overwrite_json(_LAST_WRITE, {"revision": revision, "writer": self._writer, **batch})
+
     def _from_days(self, events: DataFrame, days: Collection[date]) -> DataFrame:
         return self.admitted(events.where(F.col("source_date").isin(list(days))))
 
@@ -134,13 +143,13 @@ class RawTable(PartitionedTable):
 
     def _insert(self, rows: DataFrame, overwrite: bool, counters=None, file_counts=None) -> Written:
         # Compaction alone gives file counts. It keeps every row, but not the files of the last batch.
-        self.folder.overwrite_json(_LAST_WRITE, {"revision": self.revision() if file_counts else unique_name("write")})
+        self._note_write(self.revision() if file_counts else unique_name("write"))
         return super()._insert(rows, overwrite, counters, file_counts)
 
     def _move_in(self, source: Folder, partitions: Collection[str], batch_id: str) -> None:
         if (before := self.revision()) != batch_id:
             files = [f"{name}/{file}" for name in partitions for file in source.child(name).visible_names()]
-            self.folder.overwrite_json(_LAST_WRITE, {"revision": batch_id, "after": before, "files": files})
+            self._note_write(batch_id, after=before, files=files)
         super()._move_in(source, partitions, batch_id)
 
 

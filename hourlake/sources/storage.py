@@ -43,6 +43,10 @@ class Folder:
         """The names that Spark would read, without markers and drafts."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
+    def names_changed_since(self, epoch_seconds: float) -> list[str]:
+        recent = (s for s in self._files.listStatus(self._path) if s.getModificationTime() >= epoch_seconds * 1_000)
+        return [status.getPath().getName() for status in recent]
+
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -106,3 +110,17 @@ class WorkFolder(Folder):
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
+
+
+class WorkFile:
+    """The same for an empty file."""
+
+    def __init__(self, folder: Folder, label: str):
+        self._folder, self.name = folder, unique_name(label)
+        self.touch()
+
+    def touch(self) -> None:
+        self._folder._create(self._folder._child(self.name), "")
+
+    def discard(self) -> None:
+        self._folder._files.delete(self._folder._child(self.name), False)

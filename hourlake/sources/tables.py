@@ -4,12 +4,11 @@ Both kinds are external tables whose files are the whole truth, so a session wit
 picks them up by opening them again. Each table expects one writer at a time.
 """
 
-import threading
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from urllib.parse import quote
-from weakref import WeakValueDictionary
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 from hourlake.descriptions import Description
 from hourlake.session import listing_on_driver, session_settings, shuffle_partitions, small_frame
 from hourlake.sources.catalog import columns_ddl, comment_sql, declare, describe_own, is_declared, sql_string
+from hourlake.sources.locking import WriterLock
 from hourlake.sources.storage import Folder, WorkFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,16 +25,21 @@ _SLOTS = ("a", "b")
 
 # Hashing a few dozen days into as many tasks as there are cores gives some tasks twice their share.
 _MIN_WRITE_BUCKETS = 128
+_SIZED_FILES = 32
 
-_table_locks, _handing_out_locks = WeakValueDictionary(), threading.Lock()
 
-
-def list_files_once(table: DataFrame) -> None:
+def list_files_once(table: DataFrame) -> list[str]:
     """Fill the session's cache of a table's file listing, which concurrent readers would each build anew."""
     spark = table.sparkSession
     tasks = str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        table.inputFiles()
+        return table.inputFiles()
+
+
+def typical_file_bytes(spark: SparkSession, files: Sequence[str]) -> float:
+    """The mean size of a few of the files, picked evenly; 0 if there are none."""
+    picked = files[:: len(files) // _SIZED_FILES + 1]
+    return sum(Folder(spark, unquote(uri)).size_bytes() for uri in picked) / max(len(picked), 1)
 
 
 @dataclass(frozen=True)
@@ -166,7 +171,7 @@ class PartitionedTable:
     folder names, such as `event_date=2026-01-07`; their columns are dates or integers. `options` go to Parquet.
 
     Opening and reading write nothing. Every write first finishes what a stopped one left in the journal. Jobs
-    that may run in threads of one application, such as a stream and a reload, take turns by holding `lock`.
+    that may overlap, such as a stream and a reload, take turns through `exclusively`.
     """
 
     def __init__(
@@ -189,9 +194,8 @@ class PartitionedTable:
         self.options = {"partitionOverwriteMode": "dynamic", **(options or {})}
         self.description = description
         self.folder = Folder(spark, location)
+        self._lock = WriterLock.at(self.folder.child("_writers"))
         self._journal = self.folder.child("_journal")
-        with _handing_out_locks:
-            self.lock = _table_locks.setdefault(self.folder.uri, threading.RLock())
         self._declare(schema)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -234,6 +238,13 @@ class PartitionedTable:
         files = listing.select(*values, F.col("length").alias("size_bytes"))
         return files.withColumn("partition", self.partition_name())
 
+    @contextmanager
+    def exclusively(self) -> Iterator[None]:
+        """Be the table's only writer inside a block, among all threads and applications, and recover it first."""
+        with self._lock:
+            self.recover()
+            yield
+
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._insert(rows, overwrite=False)
@@ -247,7 +258,7 @@ class PartitionedTable:
         def save(writer: DataFrameWriter) -> None:
             writer.options(**self.options).partitionBy(*self.partition_by).parquet(f"{entry.uri}/rows")
 
-        written = self._write(rows, save, counters)
+        written = self._write(rows, save, counters or {})
         self._commit(entry, {"appended": written.partitions, "batch_id": batch_id})
         return written
 
@@ -266,7 +277,7 @@ class PartitionedTable:
     ) -> Written:
         """Overwrite with `rows`, and empty those of `partitions` that none of them falls in."""
         self.recover()
-        written = self._insert(rows, overwrite=True, counters=counters)
+        written = self._insert(rows, overwrite=True, counters=counters or {})
         self._clear_unwritten(written, partitions)
         return written
 
@@ -327,7 +338,7 @@ class PartitionedTable:
             self._move_in(entry.child("rows"), plan["appended"], plan["batch_id"])
         else:
             rows = self.spark.read.schema(self.schema).parquet(f"{entry.uri}/rows")
-            written = self._insert(rows, overwrite=True, file_counts=plan["file_counts"])
+            written = self._insert(rows, overwrite=True, counters={}, file_counts=plan["file_counts"])
             self._clear_unwritten(written, plan["partitions"])
         if plan.get("batch_id") is not None:
             self.folder.settle(_batch_marker(plan["batch_id"]), "")
@@ -361,11 +372,14 @@ class PartitionedTable:
         counters: Mapping[str, Column] | None,
         file_counts: Mapping[str, int] | None = None,
     ) -> Written:
-        """Rows are observed after the shuffle, in the tasks that write them, so a retried task counts once."""
+        """Observe the rows unless `counters` is None. The writing tasks do that, so a retried one counts once."""
+        rows, order = self._arranged(rows, file_counts), (*self.partition_by, *self.cluster_by)
+        if counters is None:
+            save(rows.sortWithinPartitions(*order).write)
+            return Written()
         observation, partitions = Observation(), F.concat_ws(" ", F.collect_set(self.partition_name()))
-        counts = (F.count_if(condition).alias(name) for name, condition in (counters or {}).items())
-        observed = self._arranged(rows, file_counts).observe(observation, partitions.alias("partitions"), *counts)
-        save(observed.sortWithinPartitions(*self.partition_by, *self.cluster_by).write)
+        counts = (F.count_if(condition).alias(name) for name, condition in counters.items())
+        save(rows.observe(observation, partitions.alias("partitions"), *counts).sortWithinPartitions(*order).write)
         seen = observation.get
         return Written(sorted(seen.pop("partitions").split()), seen)
 

@@ -80,6 +80,19 @@ def test_a_mart_is_one_narrow_scan(spark, sample_dir, mart):
     assert "payload" not in plan and "avatar_url" not in plan
 
 
+def test_small_files_are_scanned_once_for_the_same_marts(spark, warehouse, awkward_dir, monkeypatch):
+    raw_table, scans, tally = warehouse.attach_raw_files(f"{awkward_dir}/raw_events.parquet"), [], marts.tallies
+    monkeypatch.setattr(marts, "tallies", lambda events, served: scans.append(len(served)) or tally(events, served))
+
+    def built_with(small_file_bytes: int) -> list:
+        monkeypatch.setattr(marts, "_SMALL_FILE_BYTES", small_file_bytes)
+        marts.build_marts(warehouse, raw_table)
+        return [tuples(mart.read(warehouse)) for mart in marts.MARTS]
+
+    assert built_with(2**30) == built_with(1)
+    assert scans == [3, 1, 1, 1]
+
+
 def test_a_rebuild_leaves_nothing_of_the_last_one(spark, warehouse):
     built(warehouse, [raw_row(type="ForkEvent")])
     other = warehouse.raw_table(name="other")

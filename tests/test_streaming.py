@@ -13,6 +13,7 @@ from hourlake.plans.landing import land_files
 from hourlake.plans.loading import load_day
 from hourlake.plans.maintenance import compact
 from hourlake.plans.purging import purge
+from hourlake.plans.quality import run_checks
 from hourlake.plans.staging import stage
 from hourlake.schema import RAW_SCHEMA
 from hourlake.session import unique_name
@@ -212,6 +213,7 @@ def test_streamed_marts_equal_a_rebuild_and_the_table_compacts(lake, warehouse,
     assert rows == [("history",), ("late",), ("late",), ("new",), (None,)]
     for mart in marts.MARTS:
         assert_same_rows(mart.read(warehouse), mart.compute(stage(table.read())))
+    assert_same_rows(warehouse.mart(running.REPORT).read(), run_checks(warehouse))
     compact(table)
     assert table.files().count() == len(table.partitions()) and tuples(table.read(), "id") == rows
 
@@ -230,7 +232,6 @@ def test_streamed_marts_forget_accounts_purged_during_a_stop(spark, lake, wareho
     # The batch is in the table and in one of the two running totals when the stream stops.
     stop_after(monkeypatch, running, "_failure_increments", run)
     purge(warehouse, table, spark.sql("SELECT 'bob' AS actor_login"))
-    revision = table.revision()
     run()
     deliver(2, "ada", "di")
     run()
@@ -239,5 +240,6 @@ def test_streamed_marts_forget_accounts_purged_during_a_stop(spark, lake, wareho
     for mart in marts.MARTS:
         assert_same_rows(mart.read(warehouse), mart.compute(stage(table.read())))
     assert spark.table(f"{warehouse.name}_state.hourly_activity_members_changes").where("member = 'bob'").isEmpty()
+    revision = table.revision()
     compact(table)
     assert table.revision() == revision
