@@ -13,5 +13,10 @@ MAX_FILTER_VALUES = 1_000
 
 def may_be_in(column: str, values: DataFrame) -> Column:
     """Whether `column` is among the values of a one-column relation; true for every row if those are many."""
-    found = values.dropna().distinct().limit(MAX_FILTER_VALUES + 1).toArrow().column(0).to_pylist()
-    return F.col(column).isin(found) if len(found) <= MAX_FILTER_VALUES else F.lit(True)
+    [(_, kind)] = values.dtypes
+    found = values.dropna().distinct().limit(MAX_FILTER_VALUES + 1)
+    # The values travel as text, since Spark has dates that Python has not.
+    texts = found.select(found[0].cast("string")).toArrow().column(0).to_pylist()
+    if len(texts) > MAX_FILTER_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([F.lit(text).cast(kind) for text in texts])

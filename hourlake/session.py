@@ -2,10 +2,11 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,12 +21,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 _PLAIN_CHECKPOINT_PASSES = 8
+# Two threads that changed one setting at once could each put back the other's value.
+_one_listing = threading.Lock()
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream's batch has more stages than the default cache holds, and would compile each of them every time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -52,9 +58,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def listing_on_driver(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def listing_on_driver(spark: SparkSession) -> Iterator[None]:
     """For reading up to a month of named files, where Spark would start a job with a task to list each one."""
-    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"})
+    with _one_listing, session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}):
+        yield
 
 
 def shared_folder(spark: SparkSession) -> str:

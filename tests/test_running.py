@@ -145,6 +145,15 @@ def test_nothing_is_counted_twice_or_missed_after_a_stop_a_skipped_batch_or_a_co
     assert_equal_to_a_rebuild(warehouse, table, catch_up(warehouse, table))
 
 
+def test_dates_beyond_pythons_calendar_stop_no_batch(spark, warehouse):
+    table, rows = warehouse.raw_table(), raw_frame(spark, [raw_row()])
+    times = F.explode(F.lit(["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]).cast("array<timestamp>"))
+    for batch_id in ("first", "second"):
+        table.append_once(table.admitted(rows.withColumn("created_at", times)), batch_id)
+        catch_up(warehouse, table)
+    assert tuples(marts.DAILY.read(warehouse), "total_events", "unique_actors") == [(2, 1)] * 2
+
+
 def test_another_list_of_checks_covers_all_history_and_an_error_raises(warehouse):
     table = warehouse.raw_table()
     append(table, [raw_row(login=None)])
