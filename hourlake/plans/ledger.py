@@ -120,6 +120,9 @@ class Ledger:
         """The outcome of every day of every load."""
         return _rows_of(self._history, _HISTORY)
 
+    def has_streamed(self) -> bool:
+        return self._history.exists() and not self.history().where(F.col("kind") == STREAM).isEmpty()
+
     def unsettled_days(self) -> list[date]:
         unsettled = self.files().where(F.col("status") == UNSETTLED).select("source_date")
         return sorted({row.source_date for row in unsettled.collect()})

@@ -6,7 +6,7 @@ Both ways keep the table's ledger and respect it, so any order of them stores ea
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from datetime import date
 
@@ -107,7 +107,9 @@ def _run(
             ledger.announce(load)
             rows = good_rows(parsed, table.event_schema)
             if load.kind == BATCH:
-                written = table.replace_source_days(rows, accepted)
+                # Beside a stream, most reloads change no row. Its running counts then need not start over.
+                with table.keeping_revision(accepted) if ledger.has_streamed() else nullcontext():
+                    written = table.replace_source_days(rows, accepted)
             else:
                 written = table.append_to_source_days(rows, accepted, load.id)
             load = replace(load, days=[replace(day, rows_loaded=written.get(day.source_date, 0)) for day in load.days])

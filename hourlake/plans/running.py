@@ -3,8 +3,8 @@
 Totals and failures are stored, and a batch's own are added to them. To keep distinct and repeated values exact, those
 seen so far lie in bucketed tables, which a batch looks its own up in without shuffling them. No old event is read.
 
-Each result is committed with the raw table's revision. If anything but one appended batch has changed the table
-since, such as a reload or a purge, everything is counted afresh.
+Each result is committed with the raw table's revision. If anything but one appended batch has changed its rows
+since, such as a purge or a reload with other lines, everything is counted afresh.
 """
 
 import zlib

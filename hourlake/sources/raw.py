@@ -1,9 +1,10 @@
 """The raw table: every loaded event, partitioned by its own UTC day and clustered by type."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -121,6 +122,21 @@ class RawTable(PartitionedTable):
         last = self._last_write()
         return self.read_files(last["files"]) if last.get("after") == revision else None
 
+    @contextmanager
+    def keeping_revision(self, days: Collection[date]) -> Iterator[None]:
+        """Give the table its revision back after a block that replaces the rows of source days by the same ones."""
+        revision, before = self.revision(), self._checksum(days)
+        yield
+        if self._checksum(days) == before:
+            self._note_write(revision)
+
+    def _checksum(self, days: Collection[date]) -> Row:
+        # A corrupt file counts as a difference, since it must not fail the reload that would mend it.
+        rows = self.spark.read.option("ignoreCorruptFiles", True).table(self.name)
+        # Unlike the hash of a struct, that of its JSON tells which of the fields are null.
+        row_hash = F.xxhash64(F.to_json(F.struct(*self.schema.names)), "created_at").cast("decimal(20, 0)")
+        return rows.where(F.col("source_date").isin(list(days))).select(F.count("*"), F.sum(row_hash)).first()
+
     def _last_write(self) -> dict:
         return self.folder.read_json(_LAST_WRITE) or {}
 

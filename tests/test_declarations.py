@@ -55,7 +55,8 @@ def test_added_fields_are_filled_by_later_loads_and_leave_stored_files_alone(spa
 def test_rows_of_both_widths_are_appended_merged_and_compacted(spark, warehouse):
     narrow_handle, table = warehouse.raw_table(), warehouse.raw_table()
     table.append_events(raw_frame(spark, [raw_row("before")]))
-    table.add_fields({"version": "bigint"}), table.add_fields({"actor.kind": "string"})
+    table.add_fields({"version": "bigint"})
+    table.add_fields({"actor.kind": "string"})
     table.append_events(raw_frame(spark, [raw_row("wide")]).selectExpr("*", "3L AS version"))
     merge_events(narrow_handle, raw_frame(spark, [raw_row("merged", login=None)]))
     table.append_events(raw_frame(spark, [raw_row("narrow")]))

@@ -51,8 +51,10 @@ def test_no_file_keeps_an_erased_account_and_no_load_brings_it_back(spark, lake,
     content, table = landed.read_bytes(), warehouse.raw_table()
     stream_to_marts(lake, warehouse).awaitTermination()
     events = stage(table.read(), "source_date")
-    publish_payload_tables(warehouse, table.name), deduplicate_events(warehouse, events)
-    apply_to_actor_dimension(warehouse, events, "history"), apply_to_type_summary(warehouse, events, "history")
+    publish_payload_tables(warehouse, table.name)
+    deduplicate_events(warehouse, events)
+    apply_to_actor_dimension(warehouse, events, "history")
+    apply_to_type_summary(warehouse, events, "history")
     assert {"events", "pushes", "actors", "unique_events", "daily_activity_members"} < tables_naming(tmp_path, "eve-")
 
     assert tuples(purge(warehouse, table, logins(spark, EVE["login"]))) == [(DAY, 2)]
@@ -92,7 +94,8 @@ def test_bloom_filters_let_a_small_merge_or_purge_skip_row_groups(spark, warehou
     days = [date(2026, 3, 1 + n % 10) for n in range(5_000)]
     rows = [raw_row(str(n), at=f"{day}T00:00:00", login=f"user{n}", actor_id=n) for n, day in enumerate(days)]
     table, events = warehouse.raw_table(), raw_frame(spark, rows)
-    table.append_to_source_days(events, days[:5], "streamed"), table.replace_source_days(events, days[5:10])
+    table.append_to_source_days(events, days[:5], "streamed")
+    table.replace_source_days(events, days[5:10])
     table.erased_accounts().add(logins(spark, "user2502"), spark.sql("SELECT 2508L AS actor_id"))
 
     lookups = [

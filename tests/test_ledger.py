@@ -52,10 +52,12 @@ def history(warehouse, *columns) -> list[tuple]:
 
 
 def test_a_late_file_of_a_loaded_day_is_stored_once(lake, warehouse, land, stream):
-    land(FIRST, 0), land(SECOND, 0)
+    land(FIRST, 0)
+    land(SECOND, 0)
     load_days(lake, warehouse.raw_table(), [FIRST, SECOND])
     land(FIRST, 23)
-    stream(), stream()
+    stream()
+    stream()
     assert stored_ids(warehouse) == ["1/0", "1/23", "2/0"]
 
 
@@ -73,17 +75,37 @@ def test_a_reload_by_another_application_and_a_resumed_or_reset_stream_store_not
     assert stored_ids(warehouse) == ["1/0", "1/1"]
 
 
+def test_a_reload_of_streamed_rows_keeps_the_revision_unless_it_changes_one(lake, warehouse, land, stream, tmp_path):
+    def reload_is_a_change() -> bool:
+        revision = table.revision()
+        load_day(lake, table, FIRST)
+        return table.revision() != revision
+
+    table = warehouse.raw_table()
+    land(FIRST, 0, event_line(actor={"login": "ada"}))
+    stream()
+    assert not reload_is_a_change()
+    land(FIRST, 0, event_line(actor={"display_login": "ada"}))
+    assert reload_is_a_change()
+    [stored] = tmp_path.glob("warehouse/raw/events/*/*/*.parquet")
+    stored.write_bytes(b"damaged")
+    assert reload_is_a_change()
+
+
 def test_damaged_files_are_reported_hold_up_no_other_and_are_stored_once_repaired(warehouse, land, stream, caplog):
     for hour, damage in enumerate(DAMAGE):
         land(FIRST, hour, "broken", damage=damage)
     land(FIRST, 9)
-    stream(files_per_batch=2), stream()
+    stream(files_per_batch=2)
+    stream()
     assert stored_ids(warehouse) == ["1/9"] and ingest.streamed_quarantine(warehouse).read().isEmpty()
     assert tuples(day_states(Ledger(warehouse.raw_table()))) == [(FIRST, 1, 1, 4)]
     assert sum(damaged for (damaged,) in history(warehouse, "damaged_files")) == 4
     assert caplog.text.count("raw/2026/03/01/00.json.gz") == 1
 
-    land(FIRST, 0), land(FIRST, 1), land(FIRST, 2, damage=DAMAGE[0])
+    land(FIRST, 0)
+    land(FIRST, 1)
+    land(FIRST, 2, damage=DAMAGE[0])
     stream()
     assert stored_ids(warehouse) == ["1/0", "1/1", "1/9"]
     assert tuples(day_states(Ledger(warehouse.raw_table()))) == [(FIRST, 3, 3, 2)]
@@ -94,7 +116,9 @@ def test_a_running_stream_takes_turns_with_a_reload_and_picks_up_a_repair(lake,
     query = ingest.load_lines(lake, warehouse, every="1 second")
     try:
         query.processAllAvailable()
-        land(SECOND, 0), land(FIRST, 0), land(FIRST, 1)
+        land(SECOND, 0)
+        land(FIRST, 0)
+        land(FIRST, 1)
         load_day(lake, warehouse.raw_table(), FIRST)
         query.processAllAvailable()
     finally:
@@ -103,14 +127,16 @@ def test_a_running_stream_takes_turns_with_a_reload_and_picks_up_a_repair(lake,
 
 
 def test_a_stored_file_stays_stored_when_damaged_and_one_that_a_reload_dropped_returns(lake, warehouse, land, stream):
-    land(FIRST, 0), land(SECOND, 0)
+    land(FIRST, 0)
+    land(SECOND, 0)
     expired = land(SECOND, 1)
     stream()
     land(FIRST, 0, damage=DAMAGE[0])
     expired.unlink()
     assert [load.status for load in load_days(lake, warehouse.raw_table(), [FIRST, SECOND])] == ["unreadable", "loaded"]
     assert tuples(day_states(Ledger(warehouse.raw_table()))) == [(FIRST, 1, 1, 1), (SECOND, 1, 1, 0)]
-    land(FIRST, 0), land(SECOND, 1)
+    land(FIRST, 0)
+    land(SECOND, 1)
     stream()
     assert stored_ids(warehouse) == ["1/0", "2/0", "2/1"]
 
@@ -137,11 +163,13 @@ def test_a_stream_stopped_anywhere_stores_each_line_once(warehouse, land, stream
 def test_the_stream_finishes_a_day_whose_reload_stopped(lake, warehouse, land, stream, after):
     land(FIRST, 0)
     stream()
-    land(FIRST, 1), land(SECOND, 0)
+    land(FIRST, 1)
+    land(SECOND, 0)
     stop_at(RawTable, "replace_source_days", partial(load_day, lake, warehouse.raw_table(), FIRST), after)
     load_day(lake, warehouse.raw_table(), SECOND)
     assert Ledger(warehouse.raw_table()).unsettled_days() == [FIRST]
-    land(FIRST, 2), land(FIRST, 3, damage=DAMAGE[0])
+    land(FIRST, 2)
+    land(FIRST, 3, damage=DAMAGE[0])
     stream()
     assert stored_ids(warehouse) == ["1/0", "1/1", "1/2", "2/0"]
     assert Ledger(warehouse.raw_table()).unsettled_days() == []
@@ -165,7 +193,9 @@ def test_any_order_of_landing_loading_and_streaming_equals_a_model(lake, warehou
 
 
 def test_the_history_has_every_outcome_and_the_rows_written(lake, warehouse, land, stream):
-    land(FIRST, 0, event_line(), "", "broken"), land(SECOND, 0, *["broken"] * 101), land(THIRD, 0, damage=DAMAGE[1])
+    land(FIRST, 0, event_line(), "", "broken")
+    land(SECOND, 0, *["broken"] * 101)
+    land(THIRD, 0, damage=DAMAGE[1])
     load_days(lake, warehouse.raw_table(), [FIRST, SECOND, THIRD, date(2026, 3, 4)])
     stream(first_day=SECOND)
     assert history(warehouse, "kind", "outcome", "files", "damaged_files", "bad_lines", "rows_written") == [

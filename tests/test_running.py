@@ -138,7 +138,8 @@ def test_nothing_is_counted_twice_or_missed_after_a_stop_a_skipped_batch_or_a_co
     stop_at(SnapshotTable, "replace", partial(catch_up, warehouse, table))
     assert_equal_to_a_rebuild(warehouse, table, catch_up(warehouse, table))
 
-    append(table, [raw_row("b", login="cy")]), append(table, [raw_row("b", login="di")])
+    append(table, [raw_row("b", login="cy")])
+    append(table, [raw_row("b", login="di")])
     catch_up(warehouse, table)
     append(table, [raw_row("c", login="ed")])
     compact(table)
