@@ -160,13 +160,13 @@ def _markup_weights(lines: list[Line], elements: list[Element]) -> tuple[np.ndar
     on a heading in the article's own header. Beside the one article that has the title, others are teasers.
     """
     tags = [elements[line.element].tag for line in lines]
-    is_title = [tag == "h1" for tag in tags]
-    if not any(is_title) and (ranks := HEADINGS.intersection(tags)):
+    is_title, has_h1 = [tag == "h1" for tag in tags], "h1" in tags
+    if not has_h1 and (ranks := HEADINGS.intersection(tags)):
         is_title[tags.index(min(ranks))] = True
     sizes = _subtree_sums(lines, elements, [len(line.text) for line in lines])
     titles = _subtree_sums(lines, elements, is_title)
     articles = [place for place, element in enumerate(elements) if element.tag == "article"]
-    has_teasers = "h1" in tags and sum(titles[place] > 0 for place in articles) == 1 and len(articles) > 2
+    has_teasers = has_h1 and sum(titles[place] > 0 for place in articles) == 1 and len(articles) > 2
 
     weights, furniture = [1] * len(elements), [0] * len(elements)
     in_article, in_own_header = [False] * len(elements), [False] * len(elements)
@@ -177,7 +177,8 @@ def _markup_weights(lines: list[Line], elements: list[Element]) -> tuple[np.ndar
         elif has_teasers and element.tag == "article" and not (titles[place] or in_article[parent]):
             own = CERTAIN
         in_article[place] = in_article[parent] or element.is_article
-        own_header = element.tag == "header" and not furniture[parent]
+        holds_title = has_h1 and titles[place] > 0 and element.tag == "div"
+        own_header = (element.tag == "header" or holds_title) and not furniture[parent]
         own_header &= in_article[place] or elements[parent].tag == "main"
         in_own_header[place] = own_header or (in_own_header[parent] and own < DOUBTFUL)
         if not (element.tag in HEADINGS and in_own_header[place]):
@@ -201,7 +202,7 @@ def _region(lines: list[Line], elements: list[Element], visible: list[int], cont
         article[place] = article[element.parent] or place * element.is_article
 
     def within(root: int) -> list[int]:
-        """Lines of links count only in a declared article. Elsewhere they are menus."""
+        """Outside a declared article, lines of links may be menus, and so cannot start or end the region."""
         inside = [False] * len(elements)
         for place in range(root, len(elements)):
             inside[place] = place == root or inside[elements[place].parent]
@@ -233,8 +234,8 @@ def _region(lines: list[Line], elements: list[Element], visible: list[int], cont
         # No element sets the article apart, so it is the lines over the threshold and the paragraphs among them.
         marked = [i for i in chosen if content[i] or tags[i] in HEADINGS or tags[i] == "p"]
         among = (i for i in chosen if marked and marked[0] <= i <= marked[-1])
-        chosen = [i for i in among if content[i] or tags[i] in _TEXT_TAGS]
-    return chosen
+        return [i for i in among if content[i] or tags[i] in _TEXT_TAGS]
+    return [i for i in visible if chosen and chosen[0] <= i <= chosen[-1]]
 
 
 def _is_all_link(line: Line) -> bool:

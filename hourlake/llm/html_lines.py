@@ -49,6 +49,8 @@ _LAYOUT_WORDS = frozenset(
     links list main page panel post posts primary right secondary section site slot stories text thread top unit wrap
     wrapper""".split()
 )
+# Words with which a name says what an element has or is about, rather than what it is.
+_QUALIFIERS = frozenset("category has no non tag topic with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -175,11 +177,12 @@ def _read_attribute(element: Element, name: str, value: str) -> None:
 
 
 def _markup_weight(name: str) -> int:
-    """What one class, id or role says: `cookie-notice` is furniture, `notice` may be, and `side-effects` hardly."""
-    words = set(map(str.lower, _NAME_WORDS.findall(name)))
-    telling = (words & _FURNITURE_WORDS) | (words & _AMBIGUOUS_WORDS)
-    if not telling:
+    """What one class, id or role says: `cookie-notice` is furniture, `video-ad` may be, and `side-effects` hardly."""
+    words = [word.lower() for word in _NAME_WORDS.findall(name)]
+    meaning = [word for word in words if word not in _LAYOUT_WORDS]
+    telling = [word in _FURNITURE_WORDS or word in _AMBIGUOUS_WORDS for word in meaning]
+    if not any(telling):
         return 1
-    if words - telling - _LAYOUT_WORDS:
-        return FAINT
-    return CERTAIN if len(words) > 1 or words <= _FURNITURE_WORDS else DOUBTFUL
+    if all(telling):
+        return CERTAIN if len(words) > 1 or words[0] in _FURNITURE_WORDS else DOUBTFUL
+    return DOUBTFUL if meaning[-1] in _FURNITURE_WORDS and _QUALIFIERS.isdisjoint(meaning) else FAINT

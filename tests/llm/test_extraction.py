@@ -98,6 +98,8 @@ def test_only_the_section_of_comments_is_dropped():
         '<article><h1>Title</h1><section id="related-work"><p>{}</p></section></article>',
         '<article><h1>Title</h1><p><span class="search-term">{}</span></p></article>',
         "<article><h1>Title</h1><ul><li><a href=x>{}</a></li></ul></article>",
+        '<article><div class="post-header"><h1>Title</h1></div><p>{}</p><div class="video-ad">Buy</div></article>',
+        "<article><p>Title</p><p>{}</p><aside><h3>Related</h3></aside></article>",
         "<div><h1>Site</h1></div><article><h2>Title</h2><p>{}</p></article>",
     ],
 )
@@ -105,6 +107,11 @@ def test_a_word_in_a_name_or_a_link_costs_an_article_no_text(page, text):
     assert main_text(f"<nav>{MENU}</nav>{page.format(text)}<footer>{OTHER}</footer>") == f"Title\n{text}"
 
 
+def test_links_between_an_undeclared_articles_paragraphs_are_its_own():
+    page = f"<div>{MENU}<h1>Title</h1><p>{ONE}</p><ul><li><a href=x>Source</a></ul><p>{TWO}</p>{MENU}</div>"
+    assert main_text(page) == f"Title\n{ONE}\nSource\n{TWO}"
+
+
 def test_an_ambiguous_name_removes_thin_text_but_not_dense_text():
     page = f'<article>{BODY}<section id="sharing"><h2>Sharing</h2><p>{{}}</p></section></article>'
     assert main_text(page.format(ONE)) == f"{TEXT}\nSharing\n{ONE}"
