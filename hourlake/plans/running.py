@@ -84,9 +84,12 @@ def _add_up(
     """Add to the stored totals `name` whatever of the raw table they lack, and return them."""
     totals = warehouse.snapshot(STATE, name)
     counted_rules, _, counted_revision = (totals.note() or "").partition("@")
+    if counted_revision and counted_rules != rules:
+        # The state is about to be replaced. After a stop, the earlier rules must not go on from it.
+        totals.replace(totals.read())
+        counted_revision = ""
     if totals.note() != (wanted := f"{rules}@{revision}"):
-        batch = table.appended_since(counted_revision) if counted_rules == rules else None
-        if batch is None:
+        if (batch := table.appended_since(counted_revision)) is None:
             rows = increments(stage(table.read()), totals.next_version(), True)
         else:
             rows = totals.with_stored(increments(stage(batch), totals.next_version(), False))

@@ -31,6 +31,7 @@ DEFAULT_SETTINGS = {
     # A stream's batch has more stages than the default cache holds, and would compile each of them every time.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark writes a plan out for the web UI at every stage, even when that is off.
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }

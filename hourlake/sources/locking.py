@@ -6,6 +6,8 @@ import threading
 import time
 from weakref import WeakValueDictionary
 
+from py4j.protocol import Py4JJavaError
+
 from hourlake.sources.storage import Folder, WorkFile
 
 log = logging.getLogger(__name__)
@@ -76,4 +78,7 @@ class WriterLock:
 
     def _renew(self) -> None:
         while not self._released.wait(RENEWAL_SECONDS):
-            self._claim.touch()
+            try:
+                self._claim.touch()
+            except Py4JJavaError:
+                log.warning("Could not renew the claim in %s; trying again", self._claims.uri, exc_info=True)

@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.sql.warehouse.dir": str(root / "catalog"),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourlake.operators.checks import NOT_NULL, UNIQUE, WARN, Check, check_report
-from hourlake.plans import marts
+from hourlake.plans import marts, running
 from hourlake.plans.maintenance import compact
 from hourlake.plans.quality import CHECKS, ChecksFailed, published_marts
 from hourlake.plans.running import catch_up
@@ -159,5 +159,9 @@ def test_another_list_of_checks_covers_all_history_and_an_error_raises(warehouse
     table = warehouse.raw_table()
     append(table, [raw_row(login=None)])
     catch_up(warehouse, table)
+    stricter = partial(catch_up, warehouse, table, [Check("staging", "actor_login", NOT_NULL), *CHECKS])
+    stop_at(running, "_failure_increments", stricter, after=True)
+    append(table, [raw_row()])
+    assert tuples(catch_up(warehouse, table).where("status != 'pass'"), "check_name", "failures") == [("unique", 1)]
     with pytest.raises(ChecksFailed, match="not_null on staging.actor_login has 1 failures"):
-        catch_up(warehouse, table, [Check("staging", "actor_login", NOT_NULL), *CHECKS])
+        stricter()
