@@ -138,12 +138,15 @@ class Vocabulary:
         spans = [match.span() for start, end in rows for match in pattern.finditer(texts.values, start, end)]
         return np.array(spans, np.int64).reshape(-1, 2)
 
-    def encode_words(self, spellings: pa.Array) -> Ragged:
-        """The tokens of each word: the proposal if all its adjacent pairs are compatible, else the exact merge."""
+    def encode_words(self, spellings: pa.Array, speculate: bool = True) -> Ragged:
+        """The tokens of each word: the proposal if all its adjacent pairs are compatible, else the exact merge.
+
+        Where most proposals would fail, it is faster not to `speculate`. The tokens are the same.
+        """
         words = Ragged.of_bytes(spellings)
         starts, lengths = words.offsets[:-1], words.lengths
         special = pc.index_in(spellings, pa.array(self.specials, pa.binary())).fill_null(-1).to_numpy()
-        stretches = -(-lengths // _LONG_WORD_BYTES) * (special < 0)
+        stretches = -(-lengths // _LONG_WORD_BYTES) * (special < 0) * speculate
         firsts = np.repeat(starts, stretches) + _LONG_WORD_BYTES * ranges(np.zeros_like(starts), stretches)
         sizes = np.minimum(np.repeat(words.offsets[1:], stretches) - firsts, _LONG_WORD_BYTES)
 
@@ -153,7 +156,7 @@ class Vocabulary:
         positions = np.flatnonzero(found >= 0)
         owners, tokens = words.owners()[positions], found[positions]
         pairs = np.flatnonzero(owners[1:] == owners[:-1])
-        failed = np.zeros(len(starts), bool)
+        failed = (special < 0) & (stretches == 0)
         failed[owners[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]]] = True
         found[positions[failed[owners]]] = -1
         short = failed & (lengths <= _LONG_WORD_BYTES)

@@ -61,7 +61,8 @@ class WordTokenizer:
         edges = np.column_stack([lowered.offsets[:-1], lowered.offsets[:-1] + letter_bytes.to_numpy()]).ravel()
         edges = np.append(edges[np.diff(edges, append=lowered.offsets[-1]) > 0], lowered.offsets[-1])
         pieces, places = distinct(Ragged(lowered.values, edges))
-        ids = self.vocabulary.encode_words(pc.binary_join_element_wise(pieces, _WORD_END, b"")).to_lists().take(places)
+        ended = pc.binary_join_element_wise(pieces, _WORD_END, b"")
+        ids = self.vocabulary.encode_words(ended, speculate=False).to_lists().take(places)
         return Ragged.of_lists(ids).joined(np.searchsorted(edges, lowered.offsets)).to_lists()
 
 
