@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hourlake.llm.frames import bound_batches, store
 from hourlake.llm.ragged import Ragged, offsets_of
-from hourlake.llm.turns import DIGEST_BYTES, END_MARK, segments
+from hourlake.llm.turns import DIGEST_BYTES, END_MARK, running_totals, segments
 from hourlake.operators.skew import lookup_join
 
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
@@ -154,8 +154,7 @@ def _shares(shard: pa.Table) -> pa.Table:
 
 def _tails(shares: DataFrame) -> DataFrame:
     """For each segment that has later ones: whether the next starts a child, and the leaves and words of all."""
-    from_the_end = Window.partitionBy("conv_id").orderBy(F.desc("segment"))
-    tails = shares.withColumns({name: F.sum(name).over(from_the_end) for name in ("leaves", "saved")})
+    tails = running_totals(store(shares, "shares"), ["leaves", "saved"], F.sum, backwards=True)
     return tails.withColumn("segment", F.col("segment") - 1)
 
 

@@ -5,34 +5,61 @@ that stands for all earlier turns, then one for each of its own turns and, in th
 sorts after every turn. Paths that share a prefix therefore sort next to each other, the longer ones first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlake.llm.frames import store
+from hourlake.operators.skew import HotKeys
+from hourlake.session import shuffle_partitions
 
 DIGEST_BYTES = 16
 END_MARK = b"\xff" * DIGEST_BYTES
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# A conversation is put in order by many tasks, each of which takes 2**12 consecutive turn numbers.
+# A conversation is put in order by many tasks, each of which takes 2**12 consecutive turn numbers or segments.
 _BLOCK_BITS = 12
 
 
 def with_positions(turns: DataFrame, ties: Sequence[str]) -> DataFrame:
     """Add each row's `position`, from 0, among the rows of its `conv_id`: by `turn`, null first, and then by `ties`.
 
-    A long conversation is split by turn number, so only the rows that share a number always meet in one task's sort.
+    A long conversation is split by turn number. Where very many of its rows have the same few numbers, or none, those
+    are split further into ranges of their order, so no task sorts them all.
     """
-    blocks = ["conv_id", "block"]
     block = F.coalesce(F.shiftright(F.col("turn").cast("long"), _BLOCK_BITS), F.lit(-(2**63)))
-    placed = turns.withColumn("block", block)
-    earlier = F.sum("count").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("count")
-    offsets = placed.groupBy(*blocks).count().select(*blocks, earlier.alias("earlier")).where(F.col("earlier") > 0)
-    numbered = placed.withColumn("position", F.row_number().over(Window.partitionBy(*blocks).orderBy("turn", *ties)))
+    placed = turns.withColumns({"block": block, "part": F.lit(0)})
+    if hot := HotKeys.find(placed, ["conv_id", "block"]):
+        crowded, ordinary = hot.split(placed)
+        placed = ordinary.unionByName(_in_parts(crowded, ["conv_id", "turn", *ties]))
+
+    parts = ["conv_id", "block", "part"]
+    earlier = F.sum("count").over(Window.partitionBy("conv_id").orderBy("block", "part")) - F.col("count")
+    offsets = placed.groupBy(*parts).count().select(*parts, earlier.alias("earlier")).where(F.col("earlier") > 0)
+    numbered = placed.withColumn("position", F.row_number().over(Window.partitionBy(*parts).orderBy("turn", *ties)))
     position = F.col("position") - 1 + F.coalesce("earlier", F.lit(0))
-    return numbered.join(offsets, blocks, "left").select(*turns.columns, position.alias("position"))
+    return numbered.join(offsets, parts, "left").select(*turns.columns, position.alias("position"))
+
+
+def running_totals(
+    rows: DataFrame, columns: Sequence[str], combine: Callable[[str], Column], backwards: bool = False
+) -> DataFrame:
+    """Replace `columns` by their aggregate over a conversation's segments up to each one, or from it to the end.
+
+    `combine` is associative, such as a sum. The segments are taken in blocks, and each block starts with one
+    extra row that carries the total of those before it. `rows` is read twice.
+    """
+    in_order = F.desc_nulls_first if backwards else F.asc_nulls_first
+    placed = rows.withColumn("block", F.shiftright("segment", _BLOCK_BITS))
+    totals = placed.groupBy("conv_id", "block").agg(*(combine(name).alias(name) for name in columns))
+    earlier = Window.partitionBy("conv_id").orderBy(in_order("block")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumns({name: combine(name).over(earlier) for name in columns}).dropna()
+
+    so_far = Window.partitionBy("conv_id", "block").orderBy(in_order("segment"))
+    both = placed.unionByName(carried, allowMissingColumns=True)
+    summed = both.withColumns({name: combine(name).over(so_far) for name in columns})
+    return summed.dropna(subset="segment").drop("block")
 
 
 def segments(turns: DataFrame, conv_ids: DataFrame | None, width: int) -> DataFrame:
@@ -60,13 +87,20 @@ def segments(turns: DataFrame, conv_ids: DataFrame | None, width: int) -> DataFr
     return _anchored(store(rows, "segments"), width)
 
 
+def _in_parts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`rows` with the number of their range of the `order` as `part`."""
+    # Copies of a row are spread by their place in the stored table, which is the same on every attempt.
+    copies = store(rows, "crowded").withColumn("copy", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    ranged = copies.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "copy")
+    return store(ranged.withColumn("part", F.spark_partition_id()).drop("copy"), "parts")
+
+
 def _anchored(rows: DataFrame, width: int) -> DataFrame:
     """Put before each segment's digests one of all earlier segments. Only full segments have a successor."""
     hashes = (F.xxhash64(F.lit(seed), "segment", "digests").alias(seed) for seed in ("high", "low"))
     full = rows.where(F.size("words") == width).select("conv_id", "segment", *hashes)
-    so_far = Window.partitionBy("conv_id").orderBy("segment")
-    anchor = _digest(F.concat_ws(":", F.bit_xor("high").over(so_far), F.bit_xor("low").over(so_far)))
-    anchors = full.withColumn("anchor", anchor).select("conv_id", (F.col("segment") + 1).alias("segment"), "anchor")
+    so_far, anchor = running_totals(full, ["high", "low"], F.bit_xor), _digest(F.concat_ws(":", "high", "low"))
+    anchors = so_far.select("conv_id", (F.col("segment") + 1).alias("segment"), anchor.alias("anchor"))
     first = rows.where(F.col("segment") == 0).withColumn("anchor", F.lit(bytes(DIGEST_BYTES)))
     later = rows.where(F.col("segment") > 0).join(anchors, ["conv_id", "segment"])
     return first.unionByName(later).select("conv_id", "segment", F.concat("anchor", "digests").alias("path"), "words")

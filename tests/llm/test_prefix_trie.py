@@ -2,9 +2,10 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourlake.llm import prefix_trie
 from hourlake.llm.turns import with_positions
@@ -78,3 +79,23 @@ def test_positions_run_on_across_blocks_of_turn_numbers(spark):
     numbers = [None, -(2**63), -1, 0, 1, 4_095, 4_096, 2**63 - 1]
     turns = small_frame(spark, [(c, n, "", "") for c in (1, 2) for n in numbers], TURNS)
     assert set(tuples(with_positions(turns, []), "position", "turn")) == set(enumerate(numbers))
+
+
+@pytest.mark.parametrize("turn", ["NULL", "id % 3"])
+def test_no_task_sorts_all_rows_of_a_conversation_with_few_turn_numbers(spark, hot_keys, turn):
+    turns = spark.range(6_000).selectExpr("7L AS conv_id", f"bigint({turn}) AS turn", "string(id % 10 = 0) AS text")
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        rows = with_positions(turns, ["text"]).withColumn("task", F.spark_partition_id())
+        placed = sorted(tuples(rows, "position", "turn", "text", "task"))
+    assert [row[:3] for row in placed] == [(n, *row) for n, row in enumerate(sorted(tuples(turns, "turn", "text")))]
+    assert max(Counter(task for *_, task in placed).values()) < 2_000
+
+
+def test_the_trie_is_the_same_when_blocks_of_turns_and_of_segments_are_split(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr("hourlake.llm.turns._BLOCK_BITS", 2)
+    long = [("user", "word " * (n % 5)) for n in range(70)]
+    conversations = {c: [*long[: 9 * c], ("user", "aside"), *long[9 * c + 1 :]] for c in range(8)}
+    conversations |= {8: long, 9: long, 10: long[:32]}
+    trie = built(spark, conversations, width=2, shard_rows=100)
+    assert tuples(prefix_trie.with_ending_digests(trie)) == plain_trie(conversations)
