@@ -38,6 +38,7 @@ _OPTIONS = {
     "first-day": {"required": True, "type": date.fromisoformat, "help": "first data day"},
     "last-day": {"required": True, "type": date.fromisoformat, "help": "last data day, inclusive"},
     "budget": {"type": int, "default": loading.MALFORMED_LINE_BUDGET, "help": "malformed lines allowed per day"},
+    "incremental": {"action": "store_true", "help": "correct the marts and checks by what the load changed"},
     "retention-days": {"type": int, "default": landing.RETENTION_DAYS, "help": "age at which an object expires"},
     "every": {"help": 'keep running at this interval, such as "5 minutes"'},
     "query": {"required": True, "help": "name of the query"},
@@ -76,7 +77,8 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> runs.DailyJob:
-    return runs.DailyJob(archive_at(args.archive), Lake(spark, args.lake), _warehouse(spark, args), args.budget)
+    places = archive_at(args.archive), Lake(spark, args.lake), _warehouse(spark, args)
+    return runs.DailyJob(*places, args.budget, incremental=args.incremental)
 
 
 def _days(args: argparse.Namespace) -> list[date]:
@@ -240,15 +242,15 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
-    run: ("run-date", "archive", "lake", *_TABLES, "budget"),
-    backfill: (*_RANGE, "archive", "lake", *_TABLES, "budget"),
+    run: ("run-date", "archive", "lake", *_TABLES, "budget", "incremental"),
+    backfill: (*_RANGE, "archive", "lake", *_TABLES, "budget", "incremental"),
     land: (*_RANGE, "archive", "lake"),
     load: (*_RANGE, "lake", *_TABLES, "budget"),
     build: _TABLES,
     check: _TABLES,
     quarantine: (*_RANGE, "lake", *_TABLES),
     compact: _TABLES,
-    repair: ("listing", "archive", "lake", *_TABLES, "budget", "output"),
+    repair: ("listing", "archive", "lake", *_TABLES, "budget", "incremental", "output"),
     purge: ("logins", *_TABLES),
     payloads: _TABLES,
     refresh: _TABLES,

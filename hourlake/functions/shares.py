@@ -24,3 +24,8 @@ def sum_or_zero(value: Column | str) -> Column:
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of `value` over the rows that meet the condition; 0 if none does."""
     return sum_or_zero(F.when(condition, F.col(value) if isinstance(value, str) else value))
+
+
+def weighted_count(weight: str | None) -> Column:
+    """The number of rows, each of which stands for as many as its column `weight` says, if there is one."""
+    return F.sum(weight) if weight else F.count("*")

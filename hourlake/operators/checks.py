@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.functions.shares import sum_if
+from hourlake.functions.shares import sum_if, weighted_count
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -59,9 +59,12 @@ def check_report(relations: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     return _with_status(reduce(DataFrame.unionByName, outcomes))
 
 
-def suspect_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The `count` of each `value`, as text, that might fail a `check`, which is known by its place in the list."""
-    suspects = _suspects(rows, checks)
+def suspect_values(rows: DataFrame, checks: Sequence[Check], weight: str | None = None) -> DataFrame:
+    """The `count` of each `value`, as text, that might fail a `check`, which is known by its place in the list.
+
+    A row counts once, or as often as its column `weight` says.
+    """
+    suspects = _suspects(rows, checks, weight)
     texts = (F.col(name).cast("string") for name in suspects.columns[1:-1])
     return suspects.select("check", F.coalesce(*texts, F.lit("")).alias("value"), "count")
 
@@ -76,7 +79,7 @@ def _with_status(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
 
 
-def _suspects(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def _suspects(rows: DataFrame, checks: Sequence[Check], weight: str | None = None) -> DataFrame:
     """Each row hands its value to the checks that it might fail, and the values are counted per check."""
     columns = sorted({check.column for check in checks if check.rule != NOT_NULL})
     cells = []
@@ -84,8 +87,8 @@ def _suspects(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         cells.append(F.when(_may_fail(check), number))
         cells += [F.col(column) if column == check.column else F.lit(None) for column in columns]
     names = ["check", *(f"value_{position}" for position in range(len(columns)))]
-    suspects = rows.select(F.stack(F.lit(len(checks)), *cells).alias(*names)).where(F.col("check").isNotNull())
-    return suspects.groupBy(*names).count()
+    suspects = rows.select(F.stack(F.lit(len(checks)), *cells).alias(*names), *([weight] if weight else []))
+    return suspects.dropna(subset="check").groupBy(*names).agg(weighted_count(weight).alias("count"))
 
 
 def _run_on(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

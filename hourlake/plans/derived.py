@@ -3,6 +3,7 @@
 from functools import partial
 
 from hourlake.plans import dimensions, incremental, maintenance, payload_tables, running
+from hourlake.plans.changes import Changes
 from hourlake.plans.marts import build_marts
 from hourlake.plans.staging import stage
 from hourlake.session import run_concurrently, unique_name
@@ -19,6 +20,7 @@ def refresh_derived(warehouse: Warehouse, table: RawTable) -> None:
     rows, so a batch that is already stored there must not be applied to them as well.
     """
     with table.exclusively():
+        Changes(table).forget()
         events = stage(table.read(), "source_date")
         list_files_once(table.read())
         optional = {

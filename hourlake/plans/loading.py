@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourlake.functions.time import distinct_hours
+from hourlake.plans.changes import Changes
 from hourlake.plans.ledger import BATCH, LOADED, NO_FILES, OVER_BUDGET, STREAM, UNREADABLE, DayLoad, Ledger, Load
 from hourlake.schema import EVENT_SCHEMA
 from hourlake.sources.lake import Lake, LakeFile
@@ -107,8 +108,9 @@ def _run(
             ledger.announce(load)
             rows = good_rows(parsed, table.event_schema)
             if load.kind == BATCH:
-                # Beside a stream, most reloads change no row. Its running counts then need not start over.
-                with table.keeping_revision(accepted) if ledger.has_streamed() else nullcontext():
+                # Beside a stream, most reloads change no row. Its running counts then need no correction.
+                unless_changed = table.keeping_revision(accepted) if ledger.has_streamed() else nullcontext()
+                with Changes(table).reloading(accepted), unless_changed:
                     written = table.replace_source_days(rows, accepted)
             else:
                 written = table.append_to_source_days(rows, accepted, load.id)

@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlake.functions.shares import rounded_percent, sum_if, sum_or_zero
+from hourlake.functions.shares import rounded_percent, sum_if, sum_or_zero, weighted_count
 from hourlake.plans.staging import STAGING_VIEW, publish_staging
 from hourlake.schema import TYPE_COUNTERS
 from hourlake.session import checkpoint, run_concurrently
@@ -34,20 +34,22 @@ def type_counters(events_in_row: Column, counters: Mapping[str, str] = TYPE_COUN
     return [sum_if(F.col("event_type") == counted, events_in_row).alias(name) for name, counted in counters.items()]
 
 
-def tallies(events: DataFrame, marts: Sequence["Mart"]) -> DataFrame:
+def tallies(events: DataFrame, marts: Sequence["Mart"], weight: str | None = None) -> DataFrame:
     """One scan's rows of `events`, `actors` and `repos` that add up to the marts' counts, over their GROUPS.
 
     A row is a date's type, or a distinct login or name within a date, type or hour of the week; its other columns
     are null. Plain distinct counts would drag every other aggregate through the shuffle beside each login and name.
+    A row's `count` is that of the events behind it, or the sum of their column `weight`.
     """
     sets = list(dict.fromkeys(columns for mart in marts for columns in mart.tallied))
     types = _GROUP_TYPES | _MEMBER_TYPES
     used = [name for name in types if any(name in columns for columns in sets)]
-    counted = events.groupingSets(sets, *used).count()
+    counted = events.groupingSets(sets, *used).agg(weighted_count(weight).alias("count"))
     counted = counted.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items() if name not in used})
     counts_events = (F.isnotnull("event_date") & F.isnotnull("event_type")) | F.isnotnull("event_hour")
     return counted.select(
         *types,
+        "count",
         F.when(counts_events, F.col("count")).otherwise(0).alias("events"),
         F.isnotnull("actor_login").cast("long").alias("actors"),
         F.isnotnull("repo_name").cast("long").alias("repos"),

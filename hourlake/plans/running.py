@@ -3,12 +3,16 @@
 Totals and failures are stored, and a batch's own are added to them. To keep distinct and repeated values exact, those
 seen so far lie in bucketed tables, which a batch looks its own up in without shuffling them. No old event is read.
 
-Each result is committed with the raw table's revision. If anything but one appended batch has changed its rows
-since, such as a purge or a reload with other lines, everything is counted afresh.
+A reload is a batch of the events that it added and took away (see `changes`). Only if it took away a login, name or
+repeated id are those values, and no others, counted again in the raw table.
+
+Each result is committed with the raw table's revision. If its rows have since changed in a way that was not recorded,
+as by a purge or a merge, everything is counted afresh.
 """
 
 import zlib
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hourlake.operators.checks import NOT_NULL, UNIQUE, Check, check_report, counted_report, suspect_values
 from hourlake.plans import marts
+from hourlake.plans.changes import COPIES, Changes, with_copies
 from hourlake.plans.quality import CHECKS, STAGING_MODEL, enforce, published_marts
 from hourlake.plans.staging import publish_staging, stage
 from hourlake.session import checkpoint, run_concurrently
@@ -35,8 +40,31 @@ MEMBERS = {mart.name: f"{mart.name}_members" for mart in marts.MARTS}
 # skip the older ones.
 _STEM_CUT = 7
 
-# From events, a batch number and whether they are all there are, to the rows to be added to some totals.
-Increments = Callable[[DataFrame, int, bool], DataFrame]
+
+@dataclass(frozen=True)
+class _Step:
+    """`events` with their COPIES, which become batch `number` of the state, or all of it if counted `afresh`.
+
+    If some are lost, `remaining` has all the events that the raw table now holds.
+    """
+
+    events: DataFrame
+    number: int
+    afresh: bool = False
+    remaining: DataFrame | None = None
+
+    def count(
+        self,
+        warehouse: Warehouse,
+        state: str,
+        values: DataFrame,
+        recount: Callable[[DataFrame], DataFrame],
+        enough: int = 1,
+    ) -> DataFrame:
+        """Enter counted `values` in the sightings `state`. `recount` counts the same values of other events."""
+        seen = warehouse.sightings(state, values.drop("count").schema)
+        totals = None if self.remaining is None else recount(self.remaining)
+        return count_sightings(seen, values, self.number, self.afresh, enough, totals)
 
 
 def catch_up(warehouse: Warehouse, table: RawTable, checks: Sequence[Check] = CHECKS) -> DataFrame:
@@ -61,6 +89,7 @@ def catch_up(warehouse: Warehouse, table: RawTable, checks: Sequence[Check] = CH
         revision = table.revision()
         publish_staging(warehouse, table.name)
         _, failures = run_concurrently(spark, [update_marts, count_failures], threads=2)
+        Changes(table).mark_counted()
         on_marts = check_report(published_marts(warehouse), [check for check in checks if check not in on_events])
         report = warehouse.mart(REPORT)
         report.replace(counted_report(failures.coalesce(1), on_events).unionByName(on_marts))
@@ -72,13 +101,22 @@ def has_state(warehouse: Warehouse) -> bool:
     return any(warehouse.holds(STATE, name) for name in (CHECKED_VALUES, *MEMBERS.values()))
 
 
+def member_totals(mart: marts.Mart, events: DataFrame) -> DataFrame:
+    """The `count` of each login and name in each of a mart's groups. A filter on `member` reaches both scans."""
+    logins, names = (
+        events.select(*mart.keys, F.lit(column == "actor_login").alias("is_actor"), F.col(column).alias("member"))
+        for column in ("actor_login", "repo_name")
+    )
+    return logins.union(names).groupBy(*logins.columns).count()
+
+
 def _add_up(
     warehouse: Warehouse,
     table: RawTable,
     revision: str,
     name: str,
     keys: Sequence[str],
-    increments: Increments,
+    increments: Callable[[_Step], DataFrame],
     rules: str = "",
 ) -> DataFrame:
     """Add to the stored totals `name` whatever of the raw table they lack, and return them."""
@@ -89,45 +127,54 @@ def _add_up(
         totals.replace(totals.read())
         counted_revision = ""
     if totals.note() != (wanted := f"{rules}@{revision}"):
-        if (batch := table.appended_since(counted_revision)) is None:
-            rows = increments(stage(table.read()), totals.next_version(), True)
+        if change := Changes(table).since(counted_revision):
+            remaining = stage(table.read()) if change.has_losses else None
+            rows = totals.with_stored(increments(_Step(change.events, totals.next_version(), remaining=remaining)))
         else:
-            rows = totals.with_stored(increments(stage(batch), totals.next_version(), False))
-        sums = (F.sum(column).alias(column) for column in rows.columns if column not in keys)
-        totals.replace(rows.groupBy(*keys).agg(*sums), note=wanted)
+            rows = increments(_Step(with_copies(table.read()), totals.next_version(), afresh=True))
+        counts = [column for column in rows.columns if column not in keys]
+        sums = rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in counts))
+        # A group that has lost its last event loses its row.
+        totals.replace(sums.where(F.array_max(F.array(*counts)) > 0), note=wanted)
     return totals.read()
 
 
-def _mart_increments(warehouse: Warehouse, events: DataFrame, number: int, afresh: bool) -> DataFrame:
-    """Every group's events, and one actor or repository for each login or name that is new to the group."""
-    tallies = checkpoint(marts.tallies(events, marts.MARTS))
+def _mart_increments(warehouse: Warehouse, step: _Step) -> DataFrame:
+    """Every group's events, and one actor or repository more or less for each login or name that joins or leaves it."""
+    tallies = checkpoint(marts.tallies(step.events, marts.MARTS, COPIES))
 
-    def newcomers(mart: marts.Mart) -> DataFrame:
+    def turnover(mart: marts.Mart) -> DataFrame:
         is_actor, member = F.col("actor_login").isNotNull(), F.coalesce("actor_login", "repo_name")
-        members = tallies.select(*mart.keys, is_actor.alias("is_actor"), member.alias("member")).dropna()
-        seen = warehouse.sightings(MEMBERS[mart.name], members.schema)
-        new = count_sightings(seen, members.withColumn("count", F.lit(1)), number, afresh)
-        actors = F.col("is_actor").cast("long")
-        return new.select(*mart.keys, F.lit(0).alias("events"), actors.alias("actors"), (1 - actors).alias("repos"))
+        members = tallies.select(*mart.keys, is_actor.alias("is_actor"), member.alias("member"), "count").dropna()
+        changed = step.count(warehouse, MEMBERS[mart.name], members, partial(member_totals, mart))
+        gain, actors = _crossing(1), F.col("is_actor").cast("long")
+        reach = (gain * actors).alias("actors"), (gain * (1 - actors)).alias("repos")
+        return changed.select(*mart.keys, F.lit(0).alias("events"), *reach)
 
     volume = tallies.select(*marts.GROUPS, "events", F.lit(0).alias("actors"), F.lit(0).alias("repos"))
-    reach = run_concurrently(warehouse.spark, [partial(newcomers, mart) for mart in marts.MARTS], len(marts.MARTS))
+    reach = run_concurrently(warehouse.spark, [partial(turnover, mart) for mart in marts.MARTS], len(marts.MARTS))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reach, volume)
 
 
-def _failure_increments(
-    warehouse: Warehouse, checks: Sequence[Check], events: DataFrame, number: int, afresh: bool
-) -> DataFrame:
-    """A failure for every null, every unaccepted value that is new, and every value that is seen a second time."""
+def _failure_increments(warehouse: Warehouse, checks: Sequence[Check], step: _Step) -> DataFrame:
+    """A failure more or less for every null, unaccepted value and repeated value that comes or goes."""
 
     def has_rule(rule: str) -> Column:
         return F.col("check").isin([place for place, check in enumerate(checks) if check.rule == rule])
 
-    suspects = checkpoint(suspect_values(events, checks))
-    stem = F.left("value", F.length("value") - _STEM_CUT).alias("stem")
-    values = suspects.where(~has_rule(NOT_NULL)).select(stem, "check", "value", "count")
-    seen = warehouse.sightings(CHECKED_VALUES, values.drop("count").schema)
-    risen = count_sightings(seen, values, number, afresh, enough=2)
-    fails = F.when(has_rule(UNIQUE), F.col("sightings") == 2).otherwise(F.col("sightings_before") == 0)
+    def with_stems(suspects: DataFrame) -> DataFrame:
+        stem = F.left("value", F.length("value") - _STEM_CUT).alias("stem")
+        return suspects.where(~has_rule(NOT_NULL)).select(stem, "check", "value", "count")
+
+    def recount(events: DataFrame) -> DataFrame:
+        return with_stems(suspect_values(events, checks))
+
+    suspects = checkpoint(suspect_values(step.events, checks, COPIES))
+    changed = step.count(warehouse, CHECKED_VALUES, with_stems(suspects), recount, enough=2)
     nulls = suspects.where(has_rule(NOT_NULL)).select("check", F.col("count").alias("failures"))
-    return nulls.union(risen.where(fails).select("check", F.lit(1)))
+    return nulls.union(changed.select("check", F.when(has_rule(UNIQUE), _crossing(2)).otherwise(_crossing(1))))
+
+
+def _crossing(sightings: int) -> Column:
+    """1 for a value that has just reached so many sightings, -1 for one that has fallen below them, and else 0."""
+    return (F.col("sightings") >= sightings).cast("long") - (F.col("sightings_before") >= sightings).cast("long")

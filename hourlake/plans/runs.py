@@ -16,6 +16,7 @@ from hourlake.plans.landing import COPIED, land_files
 from hourlake.plans.loading import LOADED, MALFORMED_LINE_BUDGET, DayLoad, load_days
 from hourlake.plans.marts import DAILY, MARTS, build_marts
 from hourlake.plans.quality import run_checks
+from hourlake.plans.running import catch_up
 from hourlake.session import small_frame
 from hourlake.sources.lake import Lake
 from hourlake.sources.transfer import Archive
@@ -41,11 +42,14 @@ class RunResult:
 
 @dataclass(frozen=True)
 class DailyJob:
+    """An `incremental` job corrects the marts and checks by what its loads changed, instead of reading all history."""
+
     archive: Archive
     lake: Lake
     warehouse: Warehouse
     budget: int = MALFORMED_LINE_BUDGET
     threads: int = len(MARTS)
+    incremental: bool = False
 
     def run(self, run_date: date) -> RunResult:
         """Process the day before `run_date`, stopping at the first step that fails."""
@@ -69,8 +73,10 @@ class DailyJob:
         return landing, load_days(self.lake, self.warehouse.raw_table(), days, self.budget)
 
     def publish(self) -> DataFrame:
-        """Rebuild the view and the marts from the raw table, and check them. A stream waits meanwhile."""
+        """Bring the view and the marts up to the raw table, and check them. A stream waits meanwhile."""
         table = self.warehouse.raw_table()
+        if self.incremental:
+            return catch_up(self.warehouse, table)
         with table.exclusively():
             build_marts(self.warehouse, table.name, threads=self.threads)
             return run_checks(self.warehouse)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.operators.pruning import may_be_in
+from hourlake.session import checkpoint
 from hourlake.sources.tables import PartitionedTable
 
 BATCH = "batch"
@@ -54,7 +55,7 @@ class KeyedTable:
         stored = self.table.read(_partitions(batches := self._batches(number)))
         if not batches:
             return stored.drop(BATCH)
-        size = wanted.select(F.sum(F.octet_length(F.concat_ws("", *wanted.columns)) + _BYTES_PER_KEY)).first()[0] or 0
+        size = _hashed_bytes(wanted)
         fits_buckets = size <= self.table.buckets.count * _HASHED_BYTES_PER_BUCKET
         strategy = "broadcast" if size <= _BROADCAST_BYTES else "shuffle_hash" if fits_buckets else "merge"
         candidates = stored.where(may_be_in(self.keys[0], wanted.select(self.keys[0])))
@@ -124,24 +125,55 @@ class KeyedTable:
             self.table.rewrite(latest.withColumn(BATCH, F.lit(batches[-1])), _partitions(batches))
 
 
-def count_sightings(seen: KeyedTable, values: DataFrame, number: int, afresh: bool, enough: int = 1) -> DataFrame:
+def count_sightings(
+    seen: KeyedTable, values: DataFrame, number: int, afresh: bool, enough: int = 1, totals: DataFrame | None = None
+) -> DataFrame:
     """Add a batch's `count` of each key to the times that it has been seen, counting no further than `enough`.
 
     This is the state behind an exact running count of distinct or of repeated values. Only the keys whose count
-    rises are written, and they are returned with their `sightings` and `sightings_before`. `values` has one row per
+    changes are written, and they are returned with their `sightings` and `sightings_before`. `values` has one row per
     non-null key, and should be a scan or a checkpoint. A batch that is counted `afresh` replaces all earlier ones.
+
+    Negative counts take sightings back. They need `totals`, a plan for every key's full `count` after the batch. It is
+    evaluated only for the keys that lose some after having reached `enough`, since the state cannot say what is left.
     """
-    keys = list(seen.keys)
+    keys, before = list(seen.keys), F.col("sightings")
     if afresh:
         values = values.withColumn("sightings", F.lit(0))
     else:
         values = values.join(seen.rows_for(values.select(*keys), number), keys, "left").fillna(0, "sightings")
-    rising = values.where(F.col("sightings") < enough).select(
-        *keys,
-        F.least(F.col("sightings") + F.col("count"), F.lit(enough)).cast("int").alias("sightings"),
-        F.col("sightings").alias("sightings_before"),
-    )
-    return seen.replace(rising, number) if afresh else seen.upsert(rising, number=number)
+    is_known = (F.col("count") >= 0) | (before < enough)
+    values = values.select(*keys, "sightings", F.when(is_known, before + F.col("count")).alias("count"))
+    if totals is not None:
+        values = _recounted(checkpoint(values), totals, keys)
+    after = F.least("count", F.lit(enough)).cast("int")
+    changed = values.where(after != before).select(*keys, after.alias("sightings"), before.alias("sightings_before"))
+    return seen.replace(changed, number) if afresh else seen.upsert(changed, number=number)
+
+
+def totals_of(totals: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of an aggregate whose keys are `wanted`, which should be a scan or a checkpoint.
+
+    Keys that are few enough to broadcast are matched before the aggregate's shuffle, and the fewest in its scan.
+    Otherwise they are matched after it, where a hot key is one row.
+    """
+    for key in dict.fromkeys([wanted.columns[0], wanted.columns[-1]]):
+        totals = totals.where(may_be_in(key, wanted.select(key)))
+    strategy = "broadcast" if _hashed_bytes(wanted) <= _BROADCAST_BYTES else "merge"
+    return totals.join(wanted.hint(strategy), wanted.columns, "left_semi")
+
+
+def _recounted(values: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`values` with every null `count` taken from `totals`, where a key that is gone has no row."""
+    doubted = values.where(F.isnull("count")).drop("count")
+    if doubted.isEmpty():
+        return values
+    found = doubted.join(totals_of(totals, doubted.select(*keys)), keys, "left").fillna(0, "count")
+    return values.dropna(subset="count").unionByName(found)
+
+
+def _hashed_bytes(keys: DataFrame) -> int:
+    return keys.select(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_KEY)).first()[0] or 0
 
 
 def _partitions(batches: Iterable[int]) -> list[str]:

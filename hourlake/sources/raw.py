@@ -114,9 +114,13 @@ class RawTable(PartitionedTable):
     def revision(self) -> str:
         """A name for the table's rows, which changes before they do. Only the table's writer may ask."""
         if not self._last_write():
-            self._note_write(unique_name("write"))
+            self.renew_revision()
         return self._last_write()["revision"]
 
+    def renew_revision(self) -> None:
+        """Give the rows a new name, so that whatever was computed under the old one is out of date."""
+        self._note_write(unique_name("write"))
+
     def appended_since(self, revision: str) -> DataFrame | None:
         """The rows of the last batch, from its own files, if nothing else has changed since `revision`."""
         last = self._last_write()

@@ -20,8 +20,8 @@ def stream_to_marts(
     """Load hourly files as they land, and after each batch bring all three marts up to date and check them.
 
     The first start reads the raw table's history once. After that a batch reads only its own events, and adds them
-    to stored counts. A failed check stops the stream. If another job has changed the table's rows since, the next
-    start or batch counts the whole table again.
+    to stored counts. A failed check stops the stream. After another job's reload, the next start or batch corrects
+    the counts by what that changed; after any other change to the rows, it counts the whole table again.
     """
     return load_lines(lake, warehouse, files_per_batch, every, first_day, follow=partial(catch_up, warehouse))
 
