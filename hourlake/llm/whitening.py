@@ -20,13 +20,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hourlake.llm.frames import bound_batches
 from hourlake.llm.ragged import Ragged
 from hourlake.llm.vectors import matrix
+from hourlake.sources.storage import Folder
 
 _ROUNDOFF = 2.0**-53
 # Sums of the squares of larger entries could overflow.
@@ -36,6 +37,7 @@ _MIN_PASSES = 3
 _MAX_PASSES = 6
 # From a Gram matrix this near the identity, one more factor makes the columns orthonormal to rounding.
 _ORTHONORMAL = 1e-3
+_MODEL_FILE = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -105,13 +107,46 @@ def whiten(rows: DataFrame, model: Whitening, vector_column: str = "embedding",
 
     @F.arrow_udf("array<double>")
     def whitened(vectors: pa.Array) -> pa.Array:
-        values = project(vectors)
-        return Ragged(values.ravel(), np.arange(len(values) + 1) * values.shape[1]).to_lists()
+        return _as_lists(project(vectors))
 
     fitting = _usable(rows, vector_column).where(F.size(vector_column) <= len(model.centre.sums))
     return fitting.withColumn(output, whitened(F.col(vector_column)))
 
 
+def restore(rows: DataFrame, model: Whitening, vector_column: str = "whitened", output: str = "restored") -> DataFrame:
+    """Add each whitened vector's place in the original space, in place of any column named `output`.
+
+    That is the vector itself if the model has every component, and otherwise the nearest point that they span.
+    Rows are left out as by `whiten`, and a shorter vector is zero in the later components.
+    """
+    (nearest, rest), basis = model.centre.mean(), np.sqrt(model.variances)[:, None] * model.components
+
+    @F.arrow_udf("array<double>")
+    def restored(vectors: pa.Array) -> pa.Array:
+        return _as_lists(matrix(vectors, len(basis)) @ basis + rest + nearest)
+
+    fitting = _usable(rows, vector_column).where(F.size(vector_column) <= len(basis))
+    return fitting.withColumn(output, restored(F.col(vector_column)))
+
+
+def save(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Write a model to the last bit, so that later vectors are whitened alike. An earlier one is never replaced."""
+    target = Folder(spark, folder)
+    if target.has(_MODEL_FILE):
+        raise FileExistsError(f"{target.uri} already holds a model")
+    arrays = {"components": model.components.tolist(), "variances": model.variances.tolist()}
+    target.write_json(_MODEL_FILE, vars(model) | arrays | {"centre": vars(model.centre)})
+
+
+def load(spark: SparkSession, folder: str) -> Whitening:
+    """The model that `save` wrote to a folder."""
+    if not (saved := Folder(spark, folder).read_json(_MODEL_FILE)):
+        raise FileNotFoundError(f"{folder} holds no model")
+    centre, variances = Centre(saved["centre"]["count"], tuple(saved["centre"]["sums"])), np.array(saved["variances"])
+    components = np.reshape(saved["components"], (len(variances), len(centre.sums)))
+    return Whitening(centre, components, variances, saved["total_variance"], saved["passes"])
+
+
 def identity_error(rows: DataFrame, width: int, vector_column: str = "whitened") -> float:
     """How far the covariance of whitened vectors is from the identity in its worst entry; 0 if there are none."""
     vectors = bound_batches(rows).select(F.col(vector_column).alias("vector"))
@@ -132,6 +167,10 @@ def divide_by_triangle(rows: np.ndarray, upper: np.ndarray) -> np.ndarray:
     return columns.T
 
 
+def _as_lists(values: np.ndarray) -> pa.Array:
+    return Ragged(values.ravel(), np.arange(len(values) + 1) * values.shape[1]).to_lists()
+
+
 def _usable(rows: DataFrame, vector_column: str) -> DataFrame:
     return bound_batches(rows).where(F.forall(vector_column, lambda x: F.abs(x.cast("double")) < _LARGEST_ENTRY))
 

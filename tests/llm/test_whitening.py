@@ -86,3 +86,29 @@ def test_vectors_that_do_not_vary_have_no_components(spark, vectors):
     rows = embeddings(spark, vectors)
     model = whitening.fit(rows)
     assert len(model.variances) == whitened_rows(rows, model).size == 0
+
+
+@pytest.mark.parametrize("components", [2, 4])
+def test_restoring_loses_just_the_variance_of_the_components_left_out(spark, components):
+    singular = np.array([9.0, 5, 2, 1])
+    vectors = with_singular_values(singular) + 100
+    rows = embeddings(spark, vectors)
+    model = whitening.fit(rows, components=components)
+    restored = sorted(tuples(whitening.restore(whitening.whiten(rows, model), model), "vec_id", "restored"))
+    lost = ((np.array([vector for _, vector in restored]) - vectors) ** 2).sum()
+    assert lost == pytest.approx((singular[components:] ** 2).sum(), abs=1e-9)
+    assert whitening.restore(embeddings(spark, [*UNUSABLE, [0.0] * 5]), model, "embedding").isEmpty()
+
+
+@pytest.mark.parametrize("vectors", [[[2**50 + 1, 3], [2**50, -4], [2**50 + 7, 9]] * 9, []], ids=["large", "none"])
+def test_a_saved_model_whitens_to_the_same_bits(spark, tmp_path, vectors):
+    rows = embeddings(spark, vectors, "bigint")
+    model = whitening.fit(rows)
+    with pytest.raises(FileNotFoundError):
+        whitening.load(spark, str(tmp_path))
+    whitening.save(spark, model, str(tmp_path))
+    loaded = whitening.load(spark, str(tmp_path))
+    assert loaded.centre == model.centre and loaded.explained.tolist() == model.explained.tolist()
+    assert whitened_rows(rows, loaded).tolist() == whitened_rows(rows, model).tolist()
+    with pytest.raises(FileExistsError):
+        whitening.save(spark, model, str(tmp_path))
