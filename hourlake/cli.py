@@ -13,6 +13,7 @@ from hourlake.functions.time import days_between
 from hourlake.models import queries as model_queries
 from hourlake.plans import audits, landing, loading, maintenance, marts, purging, quality, runs
 from hourlake.plans import queries as plan_queries
+from hourlake.plans.adoption import adopt_files
 from hourlake.plans.derived import refresh_derived
 from hourlake.plans.dictionary import describe, published_relations
 from hourlake.plans.ledger import STORED, Ledger
@@ -22,6 +23,7 @@ from hourlake.plans.staging import publish_staging
 from hourlake.reports import queries as report_queries
 from hourlake.session import build_session
 from hourlake.sources.lake import Lake
+from hourlake.sources.locking import LeaseLost
 from hourlake.sources.transfer import archive_at
 from hourlake.sources.warehouse import Warehouse
 from hourlake.streaming import ingest
@@ -133,6 +135,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     _require_loaded(loading.load_days(Lake(spark, args.lake), table, _days(args), args.budget))
 
 
+def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Enter in the ledger the files whose rows are stored already, so that the stream does not add them again."""
+    report = adopt_files(Lake(spark, args.lake), _warehouse(spark, args).raw_table(), _days(args))
+    _show(report)
+    if mismatched := [str(day.source_date) for day in report.collect() if not day.adopted]:
+        raise CommandFailed(f"The stored rows do not match the lake's files: {', '.join(mismatched)}")
+
+
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the staging view and rebuild the marts."""
     warehouse = _warehouse(spark, args)
@@ -246,6 +256,7 @@ _COMMANDS = {
     backfill: (*_RANGE, "archive", "lake", *_TABLES, "budget", "incremental"),
     land: (*_RANGE, "archive", "lake"),
     load: (*_RANGE, "lake", *_TABLES, "budget"),
+    adopt: (*_RANGE, "lake", *_TABLES),
     build: _TABLES,
     check: _TABLES,
     quarantine: (*_RANGE, "lake", *_TABLES),
@@ -281,7 +292,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hourlake").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (CommandFailed, runs.DayFailed, quality.ChecksFailed) as failure:
+    except (CommandFailed, LeaseLost, runs.DayFailed, quality.ChecksFailed) as failure:
         log.error("%s", failure)
         return 1
     return 0

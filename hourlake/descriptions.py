@@ -52,10 +52,10 @@ LOAD_HISTORY = Description(
     "One row for every day that a batch load or a stream's batch worked on.",
     {
         "load_id": "The id that the days of one load share.",
-        "kind": "batch if the load replaces days, stream if it adds files.",
+        "kind": "batch if the load replaces days, stream if it adds files, adoption if it finds stored ones.",
         "started_at": "When the load began.",
         "source_date": "The day whose files were read.",
-        "outcome": "loaded, no_files, over_budget, unreadable or interrupted.",
+        "outcome": "loaded, no_files, over_budget, unreadable, interrupted or mismatched.",
         "files": "The number of the day's files that the load took up.",
         "damaged_files": "How many of those were not intact.",
         "bad_lines": "The number of malformed lines.",

@@ -22,9 +22,10 @@ from hourlake.sources.lake import LakeFile
 from hourlake.sources.raw import RawTable
 from hourlake.sources.tables import SnapshotTable
 
-# A batch load replaces whole days, and a stream adds single files.
+# A batch load replaces whole days, a stream adds single files, and an adoption finds files among the stored rows.
 BATCH = "batch"
 STREAM = "stream"
+ADOPTION = "adoption"
 
 # What a load did with a day.
 LOADED = "loaded"
@@ -32,6 +33,7 @@ NO_FILES = "no_files"
 OVER_BUDGET = "over_budget"
 UNREADABLE = "unreadable"
 INTERRUPTED = "interrupted"
+MISMATCHED = "mismatched"
 
 # Whether a file's lines are in the raw table.
 STORED = "stored"
@@ -142,10 +144,12 @@ class Ledger:
 
     def announce(self, load: Load) -> None:
         """Save what a load is about to write."""
+        self.table.confirm_turn()
         self.table.folder.overwrite_json(_ANNOUNCEMENT, load.to_json())
 
     def record(self, load: Load) -> None:
         """Enter a load that has ended. Doing so twice changes nothing."""
+        self.table.confirm_turn()
         entries = [partial(self._enter_files, load), partial(self._enter_days, load)]
         run_concurrently(self.table.spark, entries, threads=len(entries))
         self.table.folder.overwrite_json(_ANNOUNCEMENT, {})

@@ -55,9 +55,9 @@ def load_days(lake: Lake, table: RawTable, days: Sequence[date], budget: int = M
     damaged one or over budget does not stop the others. Loading twice equals loading once. Up to a month
     of days share one scan and one write, which bounds the executors' disk use and changes no outcome.
     """
-    days, loads = sorted(set(days)), []
+    loads = []
     with Ledger.for_loading(table) as ledger:
-        for group in (days[start : start + _DAYS_PER_WRITE] for start in range(0, len(days), _DAYS_PER_WRITE)):
+        for group in in_groups(days):
             load = Load.start(BATCH, lake.inspect_days(group))
             unreadable = {file.source_date for file in load.files if not file.intact}
             readable = [file for file in load.files if file.source_date not in unreadable]
@@ -65,6 +65,12 @@ def load_days(lake: Lake, table: RawTable, days: Sequence[date], budget: int = M
     return loads
 
 
+def in_groups(days: Sequence[date]) -> list[list[date]]:
+    """The distinct days in order, as many at a time as may share a scan."""
+    days = sorted(set(days))
+    return [days[start : start + _DAYS_PER_WRITE] for start in range(0, len(days), _DAYS_PER_WRITE)]
+
+
 def load_day(lake: Lake, table: RawTable, day: date, budget: int = MALFORMED_LINE_BUDGET) -> DayLoad:
     return load_days(lake, table, [day], budget)[0]
 

@@ -17,6 +17,11 @@ RENEWAL_SECONDS = 10
 EXPIRY_SECONDS = 120
 
 _LONGEST_PAUSE_SECONDS = 2
+_HOLDER = "_HOLDER"
+
+
+class LeaseLost(RuntimeError):
+    """A writer stalled until its lease expired, and another has had a turn since. Its job can be run again."""
 
 
 class WriterLock:
@@ -25,6 +30,8 @@ class WriterLock:
     A writer puts a claim of its own in a folder, and then lists the folder. If it finds no other live claim, it holds
     the lock; otherwise it withdraws and tries again. The file system only has to list a file once it is written, and
     its clock has to be within a minute of the writers'.
+
+    Each new holder also puts its name in one shared file, from which a stalled one learns that it must not go on.
     """
 
     _shared: WeakValueDictionary = WeakValueDictionary()
@@ -61,17 +68,23 @@ class WriterLock:
         finally:
             self._among_threads.release()
 
+    def confirm(self) -> None:
+        """Raise LeaseLost if this lock is held, but another writer has taken it over."""
+        if self._depth and self._claims.read_json(_HOLDER) != {"claim": self._claim.name}:
+            raise LeaseLost(f"Another writer has taken over the lease in {self._claims.uri}")
+
     def _wait_for_turn(self) -> WorkFile:
         if not (claim := self._try_claim()):
             log.info("Waiting for another writer, whose claim is in %s", self._claims.uri)
         while not claim:
             time.sleep(random.uniform(0, _LONGEST_PAUSE_SECONDS))
             claim = self._try_claim()
+        self._claims.overwrite_json(_HOLDER, {"claim": claim.name})
         return claim
 
     def _try_claim(self) -> WorkFile | None:
         claim = WorkFile(self._claims, "claim")
-        if set(self._claims.names_changed_since(time.time() - EXPIRY_SECONDS)) <= {claim.name}:
+        if set(self._claims.names_changed_since(time.time() - EXPIRY_SECONDS)) <= {claim.name, _HOLDER}:
             return claim
         claim.discard()
         return None

@@ -245,6 +245,10 @@ class PartitionedTable:
             self.recover()
             yield
 
+    def confirm_turn(self) -> None:
+        """Raise LeaseLost if this writer has stalled for so long that another took over. Every write asks first."""
+        self._lock.confirm()
+
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._insert(rows, overwrite=False)
@@ -300,6 +304,7 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish any write that stopped after its plan was saved. Only the table's writer may call this."""
+        self.confirm_turn()
         for entry in map(self._journal.child, self._journal.names()):
             if entry.has("_PLAN") and not entry.has("_APPLIED"):
                 self._apply(entry)
@@ -328,6 +333,7 @@ class PartitionedTable:
         )
 
     def _commit(self, entry: WorkFolder, plan: dict) -> None:
+        self.confirm_turn()
         entry.write_json("_PLAN", plan)
         self._apply(entry)
         entry.discard()

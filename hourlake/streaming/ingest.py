@@ -41,7 +41,7 @@ def load_lines(
     that the table does not hold yet, however old, so no stop, reload or repair makes it lose or double a line.
     A damaged file is set aside and recorded. Once it has been replaced, the next start or batch stores it.
 
-    `first_day` leaves earlier files alone, for a table whose history did not come through loads.
+    `first_day` leaves earlier files alone, for a history that came through no load and has not been adopted.
     `follow` gets the table at the start, and whenever a batch leaves it changed.
     """
     table, quarantine = warehouse.raw_table(), streamed_quarantine(warehouse)

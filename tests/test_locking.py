@@ -6,8 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from hourlake.plans.ledger import BATCH, Ledger, Load
 from hourlake.sources import locking
-from hourlake.sources.locking import WriterLock
+from hourlake.sources.locking import LeaseLost, WriterLock
 from hourlake.sources.storage import Folder
 from tests.support import DAY, raw_frame, raw_row, reopened, tuples
 
@@ -45,6 +46,25 @@ def test_a_dead_writers_claim_expires_and_a_live_ones_is_renewed(claims, tmp_pat
     assert claims.visible_names() == ["dead"]
 
 
+def test_a_stalled_writer_goes_on_only_if_no_other_has_had_a_turn(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(locking, "RENEWAL_SECONDS", 3_600)
+    table = warehouse.raw_table()
+    with table.exclusively():
+        [own] = tmp_path.glob("warehouse/raw/events/_writers/claim_*")
+        os.utime(own, (0, 0))
+        table.append_events(raw_frame(spark, [raw_row("undisturbed")]))
+        with WriterLock(table.folder.child("_writers")):
+            pass
+        with pytest.raises(LeaseLost):
+            table.append_events(raw_frame(spark, [raw_row("too late")]))
+        with pytest.raises(LeaseLost):
+            table.rewrite(table.read().limit(0), table.partitions())
+        with pytest.raises(LeaseLost):
+            Ledger(table).record(Load.start(BATCH, []))
+    table.append_events(raw_frame(spark, [raw_row("next turn")]))
+    assert tuples(table.read(), "id") == [("next turn",), ("undisturbed",)]
+
+
 def test_a_writer_sees_the_partitions_that_another_application_added(spark, warehouse):
     table = warehouse.raw_table()
     table.append_events(raw_frame(spark, [raw_row("own")]))
