@@ -10,7 +10,6 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,7 +20,6 @@ from hourlake.descriptions import Description
 from hourlake.plans.staging import stage
 from hourlake.session import checkpoint
 from hourlake.sources.raw import RawTable
-from hourlake.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +49,7 @@ class Changes:
 
     def __init__(self, table: RawTable):
         self.table = table
+        self._reloaded = table.companion("reloaded", _RELOADED)
 
     def since(self, revision: str) -> Change | None:
         """What has changed since `revision`; None unless that is saved reloads and then at most one batch."""
@@ -85,10 +84,6 @@ class Changes:
             self._reloaded.replace(self._reloaded.read().limit(0))
         self._reloaded.forget_previous()
 
-    @cached_property
-    def _reloaded(self) -> SnapshotTable:
-        return self.table.companion("reloaded", _RELOADED)
-
     def _enter_reload(self) -> str | None:
         """Note one more reload since the last count, and return that count's revision if it is still awaited."""
         mark = self.table.folder.read_json(_COUNTED)

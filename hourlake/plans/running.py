@@ -76,20 +76,20 @@ def catch_up(warehouse: Warehouse, table: RawTable, checks: Sequence[Check] = CH
     spark, on_events = warehouse.spark, [check for check in checks if check.model == STAGING_MODEL]
 
     def update_marts() -> None:
-        counts = _add_up(warehouse, table, revision, MART_COUNTS, marts.GROUPS, partial(_mart_increments, warehouse))
-        marts.publish_counts(warehouse, counts)
+        increments = partial(_mart_increments, warehouse)
+        marts.publish_counts(warehouse, _add_up(warehouse, changes, revision, MART_COUNTS, marts.GROUPS, increments))
 
     def count_failures() -> DataFrame:
         # The state knows a check by its place in the list, so another list starts over.
         rules = str(zlib.crc32(repr(on_events).encode()))
         increments = partial(_failure_increments, warehouse, on_events)
-        return _add_up(warehouse, table, revision, CHECK_FAILURES, ["check"], increments, rules)
+        return _add_up(warehouse, changes, revision, CHECK_FAILURES, ["check"], increments, rules)
 
     with table.exclusively():
-        revision = table.revision()
+        revision, changes = table.revision(), Changes(table)
         publish_staging(warehouse, table.name)
         _, failures = run_concurrently(spark, [update_marts, count_failures], threads=2)
-        Changes(table).mark_counted()
+        changes.mark_counted()
         on_marts = check_report(published_marts(warehouse), [check for check in checks if check not in on_events])
         report = warehouse.mart(REPORT)
         report.replace(counted_report(failures.coalesce(1), on_events).unionByName(on_marts))
@@ -112,7 +112,7 @@ def member_totals(mart: marts.Mart, events: DataFrame) -> DataFrame:
 
 def _add_up(
     warehouse: Warehouse,
-    table: RawTable,
+    changes: Changes,
     revision: str,
     name: str,
     keys: Sequence[str],
@@ -120,14 +120,14 @@ def _add_up(
     rules: str = "",
 ) -> DataFrame:
     """Add to the stored totals `name` whatever of the raw table they lack, and return them."""
-    totals = warehouse.snapshot(STATE, name)
+    table, totals = changes.table, warehouse.snapshot(STATE, name)
     counted_rules, _, counted_revision = (totals.note() or "").partition("@")
     if counted_revision and counted_rules != rules:
         # The state is about to be replaced. After a stop, the earlier rules must not go on from it.
         totals.replace(totals.read())
         counted_revision = ""
     if totals.note() != (wanted := f"{rules}@{revision}"):
-        if change := Changes(table).since(counted_revision):
+        if change := changes.since(counted_revision):
             remaining = stage(table.read()) if change.has_losses else None
             rows = totals.with_stored(increments(_Step(change.events, totals.next_version(), remaining=remaining)))
         else:

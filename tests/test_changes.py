@@ -18,7 +18,18 @@ from hourlake.session import checkpoint
 from hourlake.sources import keyed
 from hourlake.sources.raw import RawTable
 from tests import awkward
-from tests.support import event_line, files_below, offer, plan_of, put_in_lake, raw_frame, raw_row, stop_at, tuples
+from tests.support import (
+    event_line,
+    files_below,
+    offer,
+    plan_of,
+    put_in_lake,
+    raw_frame,
+    raw_row,
+    reopened,
+    stop_at,
+    tuples,
+)
 from tests.test_running import (
     MORE_CHECKS,
     append,
@@ -133,8 +144,9 @@ def test_a_purge_erases_an_account_whose_rows_a_reload_has_taken_away(spark, war
     reload(table, FIRST, [raw_row("a"), raw_row("b", login="leaver", actor_id=2)])
     catch_up(warehouse, table)
     reload(table, FIRST, [raw_row("a")])
-    catch_up(warehouse, table)
-    assert files_with("leaver")
+    restarted = reopened(warehouse)
+    catch_up(restarted, restarted.raw_table())
+    assert state_files(tmp_path) & set(files_with("leaver"))
     purge(warehouse, table, spark.sql("SELECT 'leaver' AS actor_login"))
     assert all("events_erased" in path.parts for path in files_with("leaver"))
 
