@@ -1,6 +1,7 @@
 """A linear-chain conditional random field with two states, bad and good, over many chains at once.
 
-With two states a message is one number, the log-odds of good, so forward-backward is a scalar recurrence.
+With two states a message is one number, the log-odds of good, so forward-backward is a scalar recurrence. Chains
+are cut into blocks that advance together, so a very long one takes a step per block and not one per position.
 """
 
 from typing import NamedTuple
@@ -10,6 +11,7 @@ import numpy as np
 from hourlake.llm.training import Weights, minimize, sigmoid
 
 _STEPS, _LEARNING_RATE = 300, 0.1
+_BLOCK = 256
 
 
 class Beliefs(NamedTuple):
@@ -26,16 +28,31 @@ class Beliefs(NamedTuple):
 
 def forward_backward(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> Beliefs:
     """`emissions` is each position's score for good, and `transitions[a, b]` that of state b after state a."""
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths)
-    firsts, lasts = offsets[longest_first], offsets[longest_first + 1] - 1
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    forward, backward = emissions.copy(), emissions.copy()
-    for step in range(1, len(running)):
-        ahead, behind = firsts[: running[step]] + step, lasts[: running[step]] - step
-        forward[ahead] += _message(forward[ahead - 1], transitions)
-        backward[behind] += _message(backward[behind + 1], transitions.T)
-    return Beliefs(forward, backward, emissions)
+    backward = _sweep(emissions[::-1], transitions.T, len(emissions) - offsets[::-1])[::-1]
+    return Beliefs(_sweep(emissions, transitions, offsets), backward, emissions)
+
+
+def _sweep(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The forward log-odds: first from each block's start to the next one's, then within all blocks at once."""
+    places = np.arange(len(emissions)) - np.repeat(offsets[:-1], np.diff(offsets))
+    starts, odds = np.flatnonzero(places % _BLOCK == 0), emissions.copy()
+    if len(followed := starts[places[starts] > 0] - _BLOCK):
+        for start, scores in zip(followed, _block_scores(emissions, transitions, followed), strict=True):
+            odds[start + _BLOCK] += _message(odds[start], scores)
+    sizes = np.diff(starts, append=len(emissions))
+    for step in range(1, sizes.max(initial=0)):
+        starts, sizes = starts[sizes > step], sizes[sizes > step]
+        odds[starts + step] += _message(odds[starts + step - 1], transitions)
+    return odds
+
+
+def _block_scores(emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each whole block as one transition, from its first state to the next block's, over all the states between."""
+    scores = np.tile(transitions, (len(starts), 1, 1))
+    for step in range(1, _BLOCK):
+        through_good = scores[:, :, 1:] + emissions[starts + step, None, None] + transitions[1]
+        scores = np.logaddexp(scores[:, :, :1] + transitions[0], through_good)
+    return scores
 
 
 def _message(odds: np.ndarray, scores: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,19 @@ def test_the_field_agrees_with_enumerating_all_labellings():
     assert_is_gradient(slopes, lambda weights: -np.log(chances(weights)[observed][0]), start)
 
 
+def test_long_chains_agree_with_passing_one_message_at_a_time():
+    rng, offsets = np.random.default_rng(2), np.cumsum([0, 256, 0, 257, 1, 5_000, 512, 0])
+    emissions, transitions = rng.normal(0, 0.3, offsets[-1]), np.array([[9.0, 0.5], [-1.0, 9.0]])
+    emissions[[700, 2_000]] = 1e4, -1e4
+    forward, backward = emissions.copy(), emissions.copy()
+    for first, end in pairwise(offsets):
+        for step in range(1, end - first):
+            forward[first + step] += crf._message(forward[first + step - 1], transitions)
+            backward[end - 1 - step] += crf._message(backward[end - step], transitions.T)
+    beliefs = crf.forward_backward(emissions, transitions, offsets)
+    assert beliefs.forward == pytest.approx(forward) and beliefs.backward == pytest.approx(backward)
+
+
 def test_line_features():
     lines = describe_lines(Ragged.of_bytes(pa.array(["AB AB 12 |\n\n x y z x y z.", "", "x y z x y z"])))
     first, second, third = (dict(zip(FEATURES, row)) for row in lines.features)
