@@ -54,7 +54,8 @@ def fit(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
     labels = estimate_reliabilities(cast, counts, np.where(is_base & (cast[:, 0] > 0), 1, np.nan))
     prior = np.concatenate([log_odds(labels.accuracies), np.zeros(len(SHAPES) + len(KINDS))])
     features = np.hstack([cast, forms, np.eye(len(KINDS))[kinds]])
-    weights = tuple(fit_logistic(features, labels.posterior, counts, prior).tolist())
+    # A span on which every labeler abstains has no label to learn from.
+    weights = tuple(fit_logistic(features, labels.posterior, counts * cast.any(axis=1), prior).tolist())
     accuracies = dict(zip(LABELERS, labels.accuracies.tolist(), strict=True))
     return SpanClassifier(weights[: -len(KINDS)], weights[-len(KINDS) :], accuracies)
 

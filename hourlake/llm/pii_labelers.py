@@ -21,9 +21,19 @@ GIVEN_NAMES = """
     Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Steven Susan Thomas Ursula William
     Wolfgang
 """.split()
-_TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.?|name is|Name:"
+_TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?"
+# Words that directly precede a name, and what directly follows one.
+_NAME_CUES = "attn|author|contact|dear|name|name is|patient|regards|signed|sincerely|written by"
+_NAME_SEQUELS = r",? (?:Jr|MD|PhD)\b| wrote:| <[^\s<>]+@"
 # Words that make a name that of a place, an institution or a document.
 _NOT_SURNAMES = "Avenue|Bridge|College|Company|County|Foundation|Hospital|Institute|License|Park|Road|Street|University"
+# Words that are capitalised in greetings and headings without being names.
+_NOT_NAMES = (
+    "Appendix|Class|Customers?|Department|Details|Exhibit|Figure|Form|Information|Madam|Managers?|Members?|Office|"
+    "Option|Our|Part|Plan|Section|Services?|Sir|Support|Table|Team|The|Type|Us|Users?|Vitamin|Your"
+)
+# Endings of surnames that ordinary words hardly have.
+_SURNAME_ENDINGS = "dóttir|enko|escu|oğlu|opoulos|[eo]vić|[eo]vich|[eo]wsk[ai]|shvili"
 _SECRET_NAMES = "password|passwd|pwd|secret|token|api_key|api-key|apikey|access_key"
 # How the keys of well-known services begin.
 _KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|[sr]k_live_|xox[abps]-"
@@ -39,6 +49,11 @@ _MAIL_CUES = "contact|correo|courriel|e-?mail|mail|mailto|write"
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
+_SURNAME = rf"(?:\p{{Lu}}\. |(?:da|de|del|di|van|van der|von) )?(?:Mac|Mc|O['’])?{_CAPITALISED}"
+_MAY_BE_NAME = rf"(?!(?:{_TITLES}|(?i:{_NAME_CUES})|{_NOT_SURNAMES}|{_NOT_NAMES})(?!\p{{L}}))"
+# The end of a run of capitalised words, whose first may only be starting a sentence.
+_LAST_TWO = rf"(?=(?>{_CAPITALISED} {_SURNAME})(?!\p{{L}}| {_SURNAME}))"
+_ANY_NAME = f"{_LAST_TWO}{_MAY_BE_NAME}{_CAPITALISED} {_MAY_BE_NAME}{_SURNAME}"
 _AT, _DOT = r" ?[\[(](?:at|AT)[\])] ?", r"(?: ?[\[(](?:dot|DOT)[\])] ?|\.)"
 _ASSIGNED = rf"""(?<=(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?)[^\s"',;<>=:][^\s"',;<>]{{5,}}+"""
 
@@ -80,8 +95,8 @@ class Kind:
     """One kind of personal data. A `base` kind's match counts exactly if it is well-formed.
 
     `known` and `known_other` are gazetteers of surfaces that are and are not personal, `cues` are words that
-    announce the kind, and a text is searched only if it has the `trigger`. The form of a `loose` kind is
-    merely typical, so a span without it is not voted against.
+    announce the kind, `sequels` confirm it afterwards, and a text is searched only if it has the `trigger`. The form
+    of a `loose` kind is merely typical, so a span without it is not voted against.
     """
 
     name: str
@@ -91,6 +106,7 @@ class Kind:
     cues: str
     known: str = "(?!)"
     known_other: str = "(?!)"
+    sequels: str = "(?!)"
     base: bool = False
     loose: bool = False
 
@@ -195,13 +211,14 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}-])(?:(?:{'|'.join(GIVEN_NAMES)}) {_CAPITALISED}"
-        rf"|(?<=\b(?:{_TITLES}) ){_CAPITALISED}(?: {_CAPITALISED})?)",
+        rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}-])(?:(?:{'|'.join(GIVEN_NAMES)}) {_SURNAME}"
+        rf"|(?<=\b(?:(?:{_TITLES})\.?|name is|Name:) ){_CAPITALISED}(?: {_SURNAME})?|{_ANY_NAME})",
         "any",
-        _matching(rf"^(\S++) (?!(?:\1|{_NOT_SURNAMES})$)"),
-        "author|contact|dear|dr|frau|herr|mme|mr|mrs|ms|name|prof|signed|sra?",
+        _matching(rf" (?:\p{{Lu}}\. (?!The$)|Mc\p{{Lu}}|O['’]\p{{Lu}})|(?:{_SURNAME_ENDINGS})$"),
+        rf"(?-i:{_TITLES})(?=\.? $)|(?:{_NAME_CUES})(?=[:,]?\s+$)",
         known=f"^(?:{'|'.join(GIVEN_NAMES)}) (?!(?:{_NOT_SURNAMES})$)",
         known_other=f" (?:{_NOT_SURNAMES})$",
+        sequels=_NAME_SEQUELS,
         loose=True,
     ),
 )
@@ -216,6 +233,7 @@ def votes(kind: Kind, span: Column) -> Column:
     surface = span["surface"]
     is_filler = F.regexp_replace(surface, r"[ ./()+-]++", "").rlike(r"^(?:(.)\1*+$|[$%{]|(?i:x{4}))")
     is_announced = span["before"].rlike(rf"(?iu)(?<!\p{{L}})(?:{kind.cues})(?!\p{{L}})")
+    is_announced |= span["after"].rlike(f"^(?:{kind.sequels})")
     is_countered = span["before"].rlike(rf"(?i)\b(?:{_COUNTER_CUES})\b\W*(?:(?:id|no|number)\W*)?$")
     is_countered |= span["after"].rlike(rf"(?i)^ ?(?:{_UNITS})\b")
     return F.array(
