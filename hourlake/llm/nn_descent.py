@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Equal vectors are collapsed into one weighted node. Every node keeps a short list of its nearest neighbours,
-and each iteration improves the lists by comparing, within small groups:
-
-- the neighbours of each node with one another, since a neighbour's neighbour is a likely neighbour;
-- nodes on the same side of fresh random hyperplanes, which seeds the lists and frees them from local optima.
+Equal vectors are collapsed into one weighted node. Every node keeps a short list of its nearest neighbours, seeded
+from the nodes on its side of a few random hyperplanes. Each iteration compares the neighbours of each node with one
+another, since a neighbour's neighbour is a likely neighbour. A node carries the lowest cosine of its list as a
+`floor`, so only proposals that would enter a list are shuffled. If the descent stalls below the wanted recall, fresh
+seeds free the lists from their local optima.
 
 A list that holds nothing but links is saturated, and doubles. An audit compares a bounded sample of the
 unsaturated lists with brute force. Where links are too rare for that to tell much, it also plants probes exactly at
@@ -26,13 +26,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from hourlake.llm.crowds import count_links_exactly
 from hourlake.llm.frames import blocks_for, bound_batches, store
 from hourlake.llm.groups import smallest_members
-from hourlake.llm.ragged import Ragged, list_offsets
+from hourlake.llm.ragged import Ragged
 from hourlake.llm.samples import hash_sample
-from hourlake.llm.vectors import is_finite, unit_matrix
+from hourlake.llm.vectors import is_finite, packed, unit_matrix, unpacked_units
 from hourlake.operators.ranking import top_per_group
 from hourlake.operators.skew import lookup_join
 from hourlake.session import checkpoint, small_frame
@@ -40,34 +41,39 @@ from hourlake.session import checkpoint, small_frame
 log = logging.getLogger(__name__)
 
 _EDGES = "node bigint, neighbour bigint, cosine double"
+_MEMBER = ("group", "node", "fresh", "floor", "vector")
 # Pairs compared in one matrix product.
 _PAIRS_PER_STEP = 2**20
 # Keeps rounding from putting a probe just under the threshold.
-_PROBE_MARGIN = 1e-9
-# The lists have settled when an iteration links no more than this share of nodes for the first time.
+_PROBE_MARGIN = 1e-6
+# No number of hash tables makes a collision certain.
+_LEAST_MISS_CHANCE = 1e-4
+# The lists have settled when an iteration adds no more than this share of their links.
 _SETTLED_SHARE = 0.002
+# The descent has stalled when an iteration leaves more than this share of the audited misses.
+_STALLED_SHARE = 0.85
 
 
 @dataclass(frozen=True)
 class Descent:
     """How the neighbour graph is built.
 
-    Unless `hash_tables` is given, there are enough for a pair at the threshold to share a bucket with the chance
-    `collision_chance`. The sample that is checked by brute force starts at `audit_rows`, and grows until it holds
+    Unless `hash_tables` is given, the seeds come from enough for a pair at the threshold to share a bucket with the
+    chance `seed_chance`. The sample that is checked by brute force starts at `audit_rows`, and grows until it holds
     `audit_linked` nodes that have links but too few to fill a list, or until it has `max_audit_rows`. If it holds
     fewer, `audit_linked` probes are planted. A result whose audited recall is under `least_recall` is refused.
     """
 
     threshold: float = 0.95
-    neighbours: int = 5
-    max_neighbours: int = 20
+    neighbours: int = 20
+    max_neighbours: int = 40
     hash_tables: int | None = None
     group_rows: int = 256
     audit_rows: int = 2_048
     target_recall: float = 0.99
     max_iterations: int = 30
     tile_rows: int = 2_048
-    collision_chance: float = 0.999
+    seed_chance: float = 0.8
     audit_linked: int = 300
     max_audit_rows: int = 8_192
     least_recall: float = 0.9
@@ -119,74 +125,86 @@ def near_duplicates(
 def neighbour_graph(points: DataFrame, count: int, width: int, descent: Descent) -> tuple[DataFrame, float, int]:
     """The lists, as rows of `node`, `neighbour` and `cosine`, with the audited recall and the iterations run."""
     compare = partial(_compare_groups, descent, width)
+    precision = np.float32 if points.schema["vector"].dataType.elementType == FloatType() else np.float64
 
-    def proposals(groups: DataFrame) -> DataFrame:
-        return groups.select("members").mapInArrow(compare, _EDGES).withColumn("fresh", F.lit(True))
+    def proposals(members: DataFrame) -> DataFrame:
+        grouped = members.repartition("group").sortWithinPartitions("group")
+        return grouped.mapInArrow(compare, _EDGES).withColumn("fresh", F.lit(True))
 
     expected, planted = _audit_sample(points, count, width, descent), []
     if not _holds_enough(expected, descent):
         points, planted = _with_probes(points, count, width, descent)
-    graph = store(_best_lists(proposals(_hash_groups(points, count, width, descent, 0)), descent), "graph")
-    linked, recall = _measure(graph, expected, planted, descent)
+    points = store(points.withColumn("vector", packed(F.col("vector"), width, precision)), "packed")
+    seeds = _hash_groups(points.withColumn("floor", F.lit(-math.inf)), count, width, descent, descent.seed_chance, 0)
+    graph = store(_best_lists(proposals(seeds), descent), "graph")
+    (links, recall), stalled = _measure(graph, expected, planted, descent), False
+    log.info("NN-descent seeds: %d listed links, audited recall %.4f", links, recall)
     for iteration in range(1, descent.max_iterations + 1):
-        groups = _neighbourhoods(points, graph, descent, iteration)
-        if recall < descent.target_recall:
-            groups = groups.union(_hash_groups(points, count, width, descent, iteration))
+        floored = _with_floors(points, graph, descent)
+        groups = _neighbourhoods(floored, graph, descent, iteration)
+        if stalled:
+            shortfall = (descent.target_recall - recall) / (1 - recall)
+            log.info("NN-descent has stalled; seeding again for %.2f of the missed links", shortfall)
+            groups = groups.union(_hash_groups(floored, count, width, descent, shortfall, iteration))
         graph = store(_best_lists(graph.withColumn("fresh", F.lit(False)).union(proposals(groups)), descent), "graph")
-        before, (linked, recall) = linked, _measure(graph, expected, planted, descent)
-        log.info("NN-descent iteration %d: %d linked nodes, audited recall %.4f", iteration, linked, recall)
-        if recall >= descent.target_recall and linked - before <= _SETTLED_SHARE * linked:
+        links_before, missed_before = links, 1 - recall
+        links, recall = _measure(graph, expected, planted, descent)
+        log.info("NN-descent iteration %d: %d listed links, audited recall %.4f", iteration, links, recall)
+        if recall >= descent.target_recall and links - links_before <= _SETTLED_SHARE * links:
             break
+        stalled = recall < descent.target_recall and 1 - recall > _STALLED_SHARE * missed_before
     else:
         log.warning("NN-descent stopped at an audited recall of %.4f; allow more iterations or tables", recall)
     return graph, recall, iteration
 
 
-def _hash_shape(count: int, descent: Descent) -> tuple[int, int]:
+def _with_floors(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """Add the cosine that a proposal other than a link must beat; a list with room takes any."""
+    floor = F.when(F.count("*") >= descent.neighbours, F.min("cosine")).alias("floor")
+    return points.join(graph.groupBy("node").agg(floor), "node", "left").fillna({"floor": -math.inf})
+
+
+def _hash_shape(count: int, descent: Descent, chance: float) -> tuple[int, int]:
     """The tables, and the bits of each. More bits keep buckets small, and more tables make up for the pairs cut."""
     bits = math.ceil(math.log2(max(2 * count / descent.group_rows, 1)))
     apart = 1 - (1 - math.acos(descent.threshold) / math.pi) ** bits
-    needed = math.ceil(math.log(1 - descent.collision_chance, apart)) if apart else 1
+    needed = math.ceil(math.log(max(1 - chance, _LEAST_MISS_CHANCE), apart)) if apart else 1
     return descent.hash_tables or needed, bits
 
 
-def _hash_groups(points: DataFrame, count: int, width: int, descent: Descent, seed: int) -> DataFrame:
-    """Groups of nodes with the same signs under random hyperplanes; a crowded one is dealt into several."""
-    tables, bits = _hash_shape(count, descent)
+def _hash_groups(points: DataFrame, count: int, width: int, descent: Descent, chance: float, seed: int) -> DataFrame:
+    """Nodes in a `group` for each pattern of signs under random hyperplanes; a crowded one is dealt into several."""
+    tables, bits = _hash_shape(count, descent, chance)
     planes = np.random.default_rng(seed).normal(size=(width, tables * bits))
 
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
-        signs = (unit_matrix(vectors, width) @ planes > 0).reshape(len(vectors), tables, bits)
+        signs = (unpacked_units(vectors, width) @ planes > 0).reshape(len(vectors), tables, bits)
         codes = signs @ (1 << np.arange(bits)) * tables + np.arange(tables)
         return Ragged(codes.ravel(), np.arange(len(vectors) + 1) * tables).to_lists()
 
-    coded = checkpoint(points.select("node", "vector", buckets("vector").alias("buckets")))
-    placed = coded.select("node", "vector", F.explode("buckets").alias("bucket"))
+    coded = checkpoint(points.select("node", "floor", "vector", buckets("vector").alias("buckets")))
+    placed = coded.select("node", "floor", "vector", F.explode("buckets").alias("bucket"))
     crowded = store(placed.groupBy("bucket").count().where(F.col("count") > descent.group_rows), "crowded")
     piece = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), blocks_for(F.col("count"), descent.group_rows))
-    # One key for both, or Spark would keep the pieces of a bucket in the task that joined them.
-    groups = lookup_join(placed, crowded, ["bucket"], "left").groupBy(F.xxhash64("bucket", piece))
-    member = F.struct("node", F.lit(True).alias("fresh"), "vector")
-    return groups.agg(F.collect_list(member).alias("members")).select("members")
+    members = lookup_join(placed, crowded, ["bucket"], "left")
+    return members.withColumns({"group": F.xxhash64("bucket", piece), "fresh": F.lit(True)}).select(*_MEMBER)
 
 
 def _neighbourhoods(points: DataFrame, graph: DataFrame, descent: Descent, seed: int) -> DataFrame:
-    """For each node with a fresh entry: its list, and a random sample of the nodes that list it."""
+    """A `group` for each node with a fresh entry: its list, and a random sample of the nodes that list it."""
     reverse = graph.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), "cosine", "fresh")
-    sampled = top_per_group(reverse, ["node"], [F.xxhash64("node", "neighbour", F.lit(seed))], descent.max_neighbours)
+    sampled = top_per_group(reverse, ["node"], [F.xxhash64("node", "neighbour", F.lit(seed))], descent.neighbours)
     both = graph.unionByName(sampled.drop("place"))
     member = F.struct(F.col("neighbour").alias("node"), "fresh")
-    hubs = both.groupBy(F.col("node").alias("hub")).agg(
+    hubs = both.groupBy(F.col("node").alias("group")).agg(
         F.collect_set(member).alias("members"),
         F.bool_or("fresh").alias("fresh"),
         F.count_if(F.col("cosine") >= descent.threshold).alias("links"),
     )
     # A hub with the longest lists full of links has nothing to add to the exact count of its component.
-    active = hubs.where(F.col("fresh") & (F.col("links") < 2 * descent.max_neighbours))
-    entries = active.select("hub", F.inline("members")).join(points.select("node", "vector"), "node")
-    members = F.collect_list(F.struct("node", "fresh", "vector")).alias("members")
-    return entries.groupBy("hub").agg(members).select("members")
+    active = hubs.where(F.col("fresh") & (F.col("links") < descent.max_neighbours + descent.neighbours))
+    return active.select("group", F.inline("members")).join(points, "node").select(*_MEMBER)
 
 
 def _best_lists(edges: DataFrame, descent: Descent) -> DataFrame:
@@ -207,30 +225,45 @@ def _best_lists(edges: DataFrame, descent: Descent) -> DataFrame:
 
 def _compare_groups(descent: Descent, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Propose to each member of a group its nearest fellow members, and its links as far as a list holds."""
-    for batch in batches:
-        offsets, members = list_offsets(batch["members"]), batch["members"].flatten()
-        nodes, fresh = members.field("node").to_numpy(), members.field("fresh").to_numpy(zero_copy_only=False)
-        vectors, sizes = unit_matrix(members.field("vector"), width), np.diff(offsets)
+    for members in _whole_groups(batches):
+        nodes, fresh, floors = (members[name].to_numpy(zero_copy_only=False) for name in ("node", "fresh", "floor"))
+        _, starts, sizes = np.unique(members["group"].to_numpy(), return_index=True, return_counts=True)
+        vectors = unpacked_units(members["vector"], width)
         for size in np.unique(sizes[sizes > 1]):
             # Groups of one size are stacked and multiplied together.
-            groups = offsets[:-1][sizes == size, None] + np.arange(size)
+            groups = starts[sizes == size, None] + np.arange(size)
             for cells in np.array_split(groups, min(len(groups), -(-len(groups) * size * size // _PAIRS_PER_STEP))):
-                cosines = vectors[cells] @ vectors[cells].swapaxes(1, 2)
+                stacked = vectors[cells]
+                cosines = stacked @ stacked.swapaxes(1, 2)
                 same = nodes[cells][:, :, None] == nodes[cells][:, None, :]
                 cosines[same | ~(fresh[cells][:, :, None] | fresh[cells][:, None, :])] = -np.inf
-                yield _proposals(nodes[cells], cosines, descent)
+                yield _proposals(nodes[cells], floors[cells], cosines, descent)
 
 
-def _proposals(nodes: np.ndarray, cosines: np.ndarray, descent: Descent) -> pa.RecordBatch:
-    size, is_link = nodes.shape[1], cosines >= descent.threshold
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by `group`, in batches that split no group."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        groups = rows["group"].to_numpy()
+        if last := int(np.searchsorted(groups, groups[-1])):
+            yield rows.slice(0, last)
+        held = [rows.slice(last)]
+    yield from held
+
+
+def _proposals(nodes: np.ndarray, floors: np.ndarray, cosines: np.ndarray, descent: Descent) -> pa.RecordBatch:
+    wanted = (cosines >= descent.threshold) | (cosines > floors[:, :, None])
+    group, member = np.nonzero(wanted.any(axis=2))
+    size, cosines, wanted = nodes.shape[1], cosines[group, member], wanted[group, member]
     # Links rank first, from each member onwards around the group, so that a crowd's proposals connect it.
-    onwards = (np.arange(size) - np.arange(size)[:, None]) % size
-    best = np.argsort(np.where(is_link, onwards - size - 1, -cosines), axis=2)[:, :, : descent.max_neighbours]
-    cosines = np.take_along_axis(cosines, best, axis=2)
-    wanted = (cosines >= descent.threshold) | ((np.arange(best.shape[2]) < descent.neighbours) & (cosines > -np.inf))
-    group, member, rank = np.nonzero(wanted)
-    neighbours = nodes[group, best[group, member, rank]]
-    return pa.record_batch({"node": nodes[group, member], "neighbour": neighbours, "cosine": cosines[wanted]})
+    onwards = (np.arange(size) - member[:, None]) % size
+    best = np.argsort(np.where(cosines >= descent.threshold, onwards - size - 1, -cosines))[:, : descent.max_neighbours]
+    cosines, wanted = (np.take_along_axis(values, best, axis=1) for values in (cosines, wanted))
+    wanted &= (cosines >= descent.threshold) | (np.arange(best.shape[1]) < descent.neighbours)
+    row, rank = np.nonzero(wanted)
+    ends = {"node": nodes[group[row], member[row]], "neighbour": nodes[group[row], best[row, rank]]}
+    return pa.record_batch(ends | {"cosine": cosines[wanted]})
 
 
 def _saturated(graph: DataFrame, descent: Descent) -> DataFrame:
@@ -285,24 +318,28 @@ def _true_links(sample: pa.Table, points: DataFrame, width: int, descent: Descen
 
 
 def _measure(graph: DataFrame, expected: dict[int, int], planted: list[int], descent: Descent) -> tuple[int, float]:
-    """The number of nodes with a link, and the lower of the sampled nodes' recall and that of the `planted` links.
+    """The links in unsaturated lists, and the lower of the sampled nodes' recall and that of the `planted` links.
 
-    Saturated nodes are left out of both: their links are found exactly later, and they would hide what the
-    others miss.
+    Saturated nodes, and those that link with one, are left out of the recall: their links are found exactly later,
+    and they would hide what the others miss.
     """
     links = graph.where((F.col("cosine") >= descent.threshold) & (F.col("node") >= 0))
-    found = links.groupBy("node").agg(
-        F.count("*").alias("listed"),
+    unsaturated = links.groupBy("node").count().where(F.col("count") < descent.max_neighbours)
+    listed = unsaturated.select(F.sum("count")).first()[0] or 0
+
+    audited = small_frame(graph.sparkSession, zip({*expected, *planted}), "node bigint")
+    crowded = _saturated(links, descent).select(F.col("node").alias("neighbour"), F.lit(True).alias("crowded"))
+    found = links.join(F.broadcast(audited), "node").join(crowded, "neighbour", "left").groupBy("node")
+    rows = found.agg(
+        ((F.count("*") >= descent.max_neighbours) | (F.count("crowded") > 0)).alias("in_crowd"),
         F.count_if(F.col("neighbour") >= 0).alias("real"),
         F.bool_or(F.col("neighbour") == -1 - F.col("node")).alias("has_probe"),
-    )
-    audited = F.when(F.col("node").isin([*expected, *planted]), F.struct(*found.columns))
-    linked, rows = found.select(F.count_if(F.col("real") > 0), F.collect_list(audited)).first()
+    ).collect()
     real, with_probe = {row.node: row.real for row in rows}, {row.node for row in rows if row.has_probe}
-    saturated = {row.node for row in rows if row.listed >= descent.max_neighbours}
-    sampled = [min(real.get(node, 0) / links, 1) for node, links in expected.items() if node not in saturated]
-    probed = [node in with_probe for node in planted if node not in saturated]
-    return linked, min(sum(shares) / len(shares) if shares else 1.0 for shares in (sampled, probed))
+    in_crowds = {row.node for row in rows if row.in_crowd}
+    sampled = [min(real.get(node, 0) / links, 1) for node, links in expected.items() if node not in in_crowds]
+    probed = [node in with_probe for node in planted if node not in in_crowds]
+    return listed, min(sum(shares) / len(shares) if shares else 1.0 for shares in (sampled, probed))
 
 
 def _summarize(points: DataFrame, links: DataFrame, width: int, descent: Descent) -> DataFrame:

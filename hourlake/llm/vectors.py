@@ -23,6 +23,26 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def unit_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The same for nonzero vectors, scaled to length one."""
-    rows = matrix(vectors, width)
+    return _scaled_to_one(matrix(vectors, width))
+
+
+def packed(vectors: Column, width: int, precision: type[np.floating]) -> Column:
+    """Vectors as the bytes of `width` numbers each, which Spark shuffles and hands over far faster than lists."""
+
+    @F.arrow_udf("binary")
+    def pack(batch: pa.Array) -> pa.Array:
+        rows = matrix(batch, width).astype(precision).view(np.uint8)
+        return Ragged(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).to_binary()
+
+    return pack(vectors)
+
+
+def unpacked_units(vectors: pa.Array, width: int) -> np.ndarray:
+    """`unit_matrix` for one packed vector or more."""
+    precision = np.dtype(f"f{len(vectors[0].as_py()) // width}")
+    return _scaled_to_one(Ragged.of_bytes(vectors).values.view(precision).reshape(-1, width).astype(np.float64))
+
+
+def _scaled_to_one(rows: np.ndarray) -> np.ndarray:
     rows /= np.abs(rows).max(axis=1, keepdims=True, initial=0)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourlake.llm import nn_descent, pivot_index, queries
@@ -124,6 +125,31 @@ def test_neighbours_of_neighbours_find_what_the_seeds_miss(spark, monkeypatch):
     assert found_links == pytest.approx(found.recall * true_links, rel=0.02)
 
 
+def pairs_at_the_threshold(count):
+    """Unrelated vectors, each with a partner at a cosine of 0.951: the hardest links to find."""
+    frames = np.linalg.qr(np.random.default_rng(17).normal(size=(count, 64, 2))).Q
+    return np.vstack([frames[:, :, 0], frames @ [0.951, math.sqrt(1 - 0.951**2)]]).tolist()
+
+
+@pytest.mark.parametrize("descends", [True, False])
+def test_the_default_descent_needs_no_further_seeds_and_a_stalled_one_gets_them(spark, monkeypatch, descends):
+    seedings, recalls, seed, measure = [], [], nn_descent._hash_groups, nn_descent._measure
+    monkeypatch.setattr(nn_descent, "_hash_groups", lambda *args: seedings.append(seed(*args)) or seedings[-1])
+    monkeypatch.setattr(nn_descent, "_measure", lambda *args: recalls.append(measure(*args)) or recalls[-1])
+    if not descends:
+        monkeypatch.setattr(nn_descent, "_neighbourhoods", lambda *_: seedings[0].limit(0))
+    found = nn_descent.near_duplicates(embeddings(spark, list(enumerate(pairs_at_the_threshold(1_000)))))
+    recall = found.rows.where("n_links = 1 AND component_id = vec_id % 1000").count() / 2_000
+    assert recalls[0][1] < 0.92 and recall >= 0.99
+    assert (len(seedings) == 1, recall == 1) == (descends, descends)
+
+
+def test_groups_are_compared_whole_however_the_batches_cut_them():
+    batches = [pa.record_batch({"group": pa.array(groups, pa.int64())}) for groups in ([1, 1], [], [1, 2, 3], [3], [4])]
+    whole = nn_descent._whole_groups(iter(batches))
+    assert [batch["group"].to_pylist() for batch in whole] == [[1, 1, 1, 2], [3, 3], [4]]
+
+
 def on_circle(degrees):
     return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees)), *[0.0] * 14]
 
@@ -150,14 +176,16 @@ def test_links_of_a_large_group_are_exact_whatever_the_lists_hold(spark, monkeyp
         return small_frame(spark, edges, "node bigint, neighbour bigint, cosine double"), 1.0, 1
 
     monkeypatch.setattr(nn_descent, "neighbour_graph", lists_within_groups)
-    found = nn_descent.near_duplicates(embeddings(spark, list(enumerate(vectors))), Descent(tile_rows=16))
+    descent = Descent(max_neighbours=20, tile_rows=16)
+    found = nn_descent.near_duplicates(embeddings(spark, list(enumerate(vectors))), descent)
     assert tuples(found.rows) == sorted(cosine_groups(range(len(vectors)), vectors), key=repr)
 
 
+@pytest.mark.parametrize("chance", [Descent().seed_chance, 0.999])
 @pytest.mark.parametrize("count", [100, 20_000, 10**7, 10**10])
-def test_a_pair_at_the_threshold_shares_a_bucket_at_every_size(count):
-    tables, bits = nn_descent._hash_shape(count, Descent())
-    assert 1 - (1 - (1 - math.acos(0.95) / math.pi) ** bits) ** tables >= 0.999
+def test_a_pair_at_the_threshold_shares_a_bucket_at_every_size(count, chance):
+    tables, bits = nn_descent._hash_shape(count, Descent(), chance)
+    assert 1 - (1 - (1 - math.acos(0.95) / math.pi) ** bits) ** tables >= chance
 
 
 @pytest.mark.parametrize("copies", [0, 1_500])
