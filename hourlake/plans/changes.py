@@ -2,12 +2,13 @@
 
 An appended batch is its own record: its files are still there. A reload overwrites the rows that it replaces, so it
 saves its net effect in `<table>_reloaded`. Rows that come back unchanged cancel, which leaves just the events of a
-late file, or of a stale load that is taken back. Reloads that follow one another add up.
+late file, or of a stale load that is taken back. Reloads that follow one another add up. A merge is a reload of some ids
+rather than of some days.
 """
 
 import logging
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -65,15 +66,26 @@ class Changes:
         """Have later reloads save their effect on the present rows. Before the first call they save nothing."""
         self.table.folder.overwrite_json(_COUNTED, {"revision": self.table.revision(), "reloads": 0})
 
+    def reloading(self, days: Collection[date]) -> AbstractContextManager[None]:
+        """Save the net effect of a block that replaces source days."""
+
+        def of_days() -> DataFrame:
+            return self.table.read().where(F.col("source_date").isin(list(days)))
+
+        return self.replacing(of_days, of_days)
+
     @contextmanager
-    def reloading(self, days: Collection[date]) -> Iterator[None]:
-        """Save the net effect of a block that replaces source days. After a stop inside it, the effect is unknown."""
+    def replacing(self, old_rows: Callable[[], DataFrame], new_rows: Callable[[], DataFrame]) -> Iterator[None]:
+        """Save the net effect of a block that replaces raw rows. After a stop inside it, the effect is unknown.
+
+        `old_rows` is called before the block and `new_rows` after it, and neither unless running counts await them.
+        """
         counted = self._enter_reload()
         pending = counted and self.since(counted)
-        before = _unless_corrupt(pending.events.unionByName(self._events_of(days, -1))) if pending else None
+        before = _unless_corrupt(pending.events.unionByName(with_copies(old_rows(), -1))) if pending else None
         yield
         if before is not None and (revision := self.table.revision()) != counted:
-            both = before.unionByName(self._events_of(days, 1))
+            both = before.unionByName(with_copies(new_rows()))
             net = both.groupBy(*both.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
             self._reloaded.replace(net.where(F.col(COPIES) != 0), note=f"{counted}>{revision}")
 
@@ -96,9 +108,6 @@ class Changes:
         rows = self.table.read_files([]) if revision == self.table.revision() else self.table.appended_since(revision)
         return None if rows is None else Change(with_copies(rows))
 
-    def _events_of(self, days: Collection[date], copies: int) -> DataFrame:
-        return with_copies(self.table.read().where(F.col("source_date").isin(list(days))), copies)
-
 
 def _unless_corrupt(rows: DataFrame) -> DataFrame | None:
     """A checkpoint of `rows`, or None if a file is corrupt, which must not fail the reload that would mend it."""

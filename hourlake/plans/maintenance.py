@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from hourlake.operators.pruning import may_be_in
 from hourlake.operators.ranking import top_per_group
-from hourlake.operators.skew import lookup_join
+from hourlake.operators.skew import HotKeys
+from hourlake.plans.changes import Changes
 from hourlake.plans.loading import good_rows
 from hourlake.schema import EVENT_SCHEMA
 from hourlake.session import checkpoint
@@ -65,14 +66,17 @@ def merge_events(table: RawTable, changes: DataFrame) -> DataFrame:
 
     A change replaces every stored row of its id, on whichever day. The ids alone are scanned to find
     those days, and only partitions that gain or lose a row are rewritten. Changes of erased accounts are left out.
+    The net effect is saved for the running marts and checks, if there are any, so they need not start over.
     """
     with table.exclusively():
         changes = checkpoint(table.admitted(changes))
         changed_ids = changes.select("id")
         matches = checkpoint(stored_matches(table, changed_ids))
         if touched := table.partitions_of(matches.unionByName(changes.select(*matches.columns))):
-            kept = lookup_join(table.read(touched), changed_ids, ["id"], "left_anti")
-            table.rewrite(kept.unionByName(changes), touched)
+            stored = table.read(touched)
+            by_id = HotKeys.find(stored, ["id"])
+            with Changes(table).replacing(lambda: by_id.join(stored, changed_ids, "left_semi"), lambda: changes):
+                table.rewrite(by_id.join(stored, changed_ids, "left_anti").unionByName(changes), touched)
     updated = matches.select("id", F.lit("updated").alias("origin")).distinct()
     return changed_ids.join(updated, "id", "left").fillna("inserted", "origin")
 

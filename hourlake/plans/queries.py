@@ -246,6 +246,17 @@ def merge_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_into_running_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the history once, upsert the delivered lines by event id, and return the marts corrected by that alone."""
+    warehouse = Warehouse.scratch(spark, "merged")
+    table = warehouse.raw_table(load_key=None)
+    table.append_events(read_table(spark, data_dir, "raw_events"))
+    catch_up(warehouse, table)
+    maintenance.merge_events(table, maintenance.latest_deliveries(read_table(spark, data_dir, "archive_lines")))
+    catch_up(warehouse, table)
+    return marts.all_marts(warehouse)
+
+
 def incremental_daily_activity(spark: SparkSession, data_dir: str, batch_start: date = BATCH_START) -> DataFrame:
     """Build the daily mart from history, then recount only the dates that a new batch touches."""
     warehouse = Warehouse.scratch(spark, "daily")

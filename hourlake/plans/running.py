@@ -3,11 +3,11 @@
 Totals and failures are stored, and a batch's own are added to them. To keep distinct and repeated values exact, those
 seen so far lie in bucketed tables, which a batch looks its own up in without shuffling them. No old event is read.
 
-A reload is a batch of the events that it added and took away (see `changes`). Only if it took away a login, name or
-repeated id are those values, and no others, counted again in the raw table.
+A reload or a merge is a batch of the events that it added and took away (see `changes`). Only if it took away a login,
+name or repeated id are those values, and no others, counted again in the raw table.
 
 Each result is committed with the raw table's revision. If its rows have since changed in a way that was not recorded,
-as by a purge or a merge, everything is counted afresh.
+as by a purge, everything is counted afresh.
 """
 
 import zlib

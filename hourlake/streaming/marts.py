@@ -3,11 +3,8 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourlake.plans.marts import DAILY, HOURLY, TYPES
 from hourlake.plans.running import catch_up
 from hourlake.sources.lake import Lake
 from hourlake.sources.warehouse import Warehouse
@@ -24,15 +21,3 @@ def stream_to_marts(
     the counts by what that changed; after any other change to the rows, it counts the whole table again.
     """
     return load_lines(lake, warehouse, files_per_batch, every, first_day, follow=partial(catch_up, warehouse))
-
-
-def all_marts(warehouse: Warehouse) -> DataFrame:
-    """The groups of the three marts in one relation, with the two counts that they all have."""
-    daily, types, hourly = (warehouse.mart(mart.name).read() for mart in (DAILY, TYPES, HOURLY))
-    rows = daily.select(F.lit("daily").alias("mart"), "event_date", "total_events", "unique_actors")
-    types = types.select(F.lit("type_summary").alias("mart"), "event_type", "event_count", "unique_actors")
-    for other in (types.withColumnRenamed("event_count", "total_events"), hourly.withColumn("mart", F.lit("hourly"))):
-        rows = rows.unionByName(other, allowMissingColumns=True)
-    return rows.select(
-        "mart", "event_date", "event_type", "event_hour", "event_day_of_week", "total_events", "unique_actors"
-    )

@@ -1,4 +1,4 @@
-"""Reloads correct the running marts and checks by their net effect. The events are made up for the tests."""
+"""Reloads and merges correct the running marts and checks by their net effect. The events are made up for the tests."""
 
 import random
 from datetime import date
@@ -11,6 +11,7 @@ from hourlake.cli import main
 from hourlake.plans import changes, marts, running
 from hourlake.plans.changes import Changes
 from hourlake.plans.loading import load_day
+from hourlake.plans.maintenance import merge_events
 from hourlake.plans.purging import purge
 from hourlake.plans.running import catch_up
 from hourlake.plans.staging import stage
@@ -108,6 +109,23 @@ def test_batches_and_reloads_add_up_and_a_stopped_correction_counts_once(warehou
     assert before < state_files(tmp_path)
 
 
+def test_a_merge_corrects_the_counts_by_what_it_replaced(spark, warehouse, tmp_path, hot_keys):
+    table = warehouse.raw_table(load_key=None)
+    stray = raw_row("moved", "StrangeEvent", "2026-03-02T05:00:00", login="bob")
+    append(table, [raw_row("same"), *[raw_row("repeated")] * 5, stray])
+    catch_up(warehouse, table, MORE_CHECKS)
+    before, counted = state_files(tmp_path), table.revision()
+    merge_events(table, raw_frame(spark, [raw_row(name) for name in ("same", "repeated", "moved", "new")]))
+    net = tuples(Changes(table).since(counted).events, "event_id", "copies")
+    assert net == [("moved", -1), ("moved", 1), ("new", 1), ("repeated", -4)]
+    assert_equal_to_a_rebuild(warehouse, table, catch_up(warehouse, table, MORE_CHECKS), MORE_CHECKS)
+    assert before < state_files(tmp_path)
+
+    counted = table.revision()
+    stop_at(RawTable, "_insert", partial(merge_events, table, raw_frame(spark, [stray])), after=True)
+    assert Changes(table).since(counted) is None
+
+
 @pytest.mark.parametrize("mishap", ["stop", "corrupt file"])
 def test_the_change_is_unknown_after_a_reload_that_could_not_save_it(lake, warehouse, tmp_path, mishap):
     table = warehouse.raw_table()
