@@ -2,8 +2,8 @@
 
 An appended batch is its own record: its files are still there. A reload overwrites the rows that it replaces, so it
 saves its net effect in `<table>_reloaded`. Rows that come back unchanged cancel, which leaves just the events of a
-late file, or of a stale load that is taken back. Reloads that follow one another add up. A merge is a reload of some ids
-rather than of some days.
+late file, or of a stale load that is taken back. Reloads that follow one another add up. A merge is a reload of some
+ids rather than of some days.
 """
 
 import logging
