@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hourlake.descriptions import Description
 from hourlake.plans.staging import stage
-from hourlake.session import checkpoint
+from hourlake.session import checkpoint, session_settings
 from hourlake.sources.raw import RawTable
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,9 @@ class Changes:
 def _unless_corrupt(rows: DataFrame) -> DataFrame | None:
     """A checkpoint of `rows`, or None if a file is corrupt, which must not fail the reload that would mend it."""
     try:
-        return checkpoint(rows)
+        # A union that drops an empty side can leave its checkpoint constraints that name columns it does not have.
+        with session_settings(rows.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
+            return checkpoint(rows)
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise

@@ -1,6 +1,7 @@
 """Jobs that rewrite stored events: removing repeats, merging by id, and compacting small files."""
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from hourlake.sources.warehouse import STAGING, Warehouse
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 UNIQUE_EVENTS = "unique_events"
 
+# Bounds the replaced ids that a merge broadcasts, counting what a hash table spends on each besides its text.
+_BROADCAST_BYTES = 2**24
+_BYTES_PER_ID = 48
+
 
 def first_copies(events: DataFrame) -> DataFrame:
     """One row per id: the copy delivered first, and how many `copies` there were.
@@ -61,22 +66,38 @@ def stored_matches(table: RawTable, ids: DataFrame) -> DataFrame:
     return stored.join(ids, "id", "left_semi").distinct()
 
 
+def _crowded_partitions(table: RawTable, matches: DataFrame) -> list[str]:
+    """The partitions with the most `matches`, without which the ids of all the others fit into one broadcast."""
+    sizes = matches.groupBy(*table.partition_by).agg(F.sum(F.octet_length("id") + _BYTES_PER_ID).alias("size"))
+    ascending = sorted(sizes.select("size", table.partition_name()).collect())
+    totals = accumulate(size for size, _ in ascending)
+    return [name for (_, name), total in zip(ascending, totals, strict=True) if total > _BROADCAST_BYTES]
+
+
 def merge_events(table: RawTable, changes: DataFrame) -> DataFrame:
     """Upsert raw rows with unique ids, and return each `id` with its `origin`: 'updated' or 'inserted'.
 
     A change replaces every stored row of its id, on whichever day. The ids alone are scanned to find
     those days, and only partitions that gain or lose a row are rewritten. Changes of erased accounts are left out.
     The net effect is saved for the running marts and checks, if there are any, so they need not start over.
+
+    A few replaced rows can touch every day of the history. Such days are filtered where they lie, and the only whole
+    rows to be shuffled are the changes and those of the days that lose the most.
     """
     with table.exclusively():
         changes = checkpoint(table.admitted(changes))
         changed_ids = changes.select("id")
         matches = checkpoint(stored_matches(table, changed_ids))
         if touched := table.partitions_of(matches.unionByName(changes.select(*matches.columns))):
-            stored = table.read(touched)
-            by_id = HotKeys.find(stored, ["id"])
-            with Changes(table).replacing(lambda: by_id.join(stored, changed_ids, "left_semi"), lambda: changes):
-                table.rewrite(by_id.join(stored, changed_ids, "left_anti").unionByName(changes), touched)
+            crowded = _crowded_partitions(table, matches)
+            dense, sparse = table.read(crowded), table.read(set(touched) - set(crowded))
+            is_crowded = table.partition_name().isin(crowded)
+            many, few = matches.where(is_crowded).select("id"), F.broadcast(matches.where(~is_crowded).select("id"))
+            by_id = HotKeys.find(dense, ["id"])
+            replaced = by_id.join(dense, many, "left_semi").unionByName(sparse.join(few, "id", "left_semi"))
+            with Changes(table).replacing(lambda: replaced, lambda: changes):
+                shuffled = by_id.join(dense, many, "left_anti").unionByName(changes)
+                table.rewrite(shuffled, touched, kept=sparse.join(few, "id", "left_anti"))
     updated = matches.select("id", F.lit("updated").alias("origin")).distinct()
     return changed_ids.join(updated, "id", "left").fillna("inserted", "origin")
 

@@ -15,7 +15,7 @@ from hourlake.session import small_frame, unique_name
 from hourlake.sources.catalog import columns_ddl
 from hourlake.sources.erased import ErasedAccounts
 from hourlake.sources.storage import Folder
-from hourlake.sources.tables import PartitionedTable, SnapshotTable, Written
+from hourlake.sources.tables import COMPRESSION, PartitionedTable, SnapshotTable, Written
 
 # Merges look rows up by id, and purges by account. Files sorted by type have no useful statistics for either.
 LOOKUP_FIELDS = ("id", "actor.login", "actor.id")
@@ -51,10 +51,8 @@ class RawTable(PartitionedTable):
         self._additions = Folder(spark, f"{location}/{_ADDED_FIELDS}")
         self.event_schema = self._stored_event_schema()
         partition_by = ["event_date", load_key] if load_key else ["event_date"]
-        schema = _row_schema(self.event_schema)
-        super().__init__(
-            spark, name, location, schema, partition_by, ["type"], options=_BLOOM_FILTERS, description=RAW_TABLE
-        )
+        schema, options = _row_schema(self.event_schema), COMPRESSION | _BLOOM_FILTERS
+        super().__init__(spark, name, location, schema, partition_by, ["type"], options=options, description=RAW_TABLE)
 
     def companion(self, suffix: str, description: Description = Description()) -> SnapshotTable:
         """A small table that belongs to this one, and lies beside it under a longer name."""
@@ -161,10 +159,10 @@ class RawTable(PartitionedTable):
             self.event_schema = stored
             self._declare(_row_schema(stored))
 
-    def _insert(self, rows: DataFrame, overwrite: bool, counters=None, file_counts=None) -> Written:
+    def _insert(self, rows: DataFrame, overwrite: bool, counters=None, file_counts=None, arranged=False) -> Written:
         # Compaction alone gives file counts. It keeps every row, but not the files of the last batch.
         self._note_write(self.revision() if file_counts else unique_name("write"))
-        return super()._insert(rows, overwrite, counters, file_counts)
+        return super()._insert(rows, overwrite, counters, file_counts, arranged)
 
     def _move_in(self, source: Folder, partitions: Collection[str], batch_id: str) -> None:
         if (before := self.revision()) != batch_id:

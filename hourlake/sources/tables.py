@@ -5,7 +5,7 @@ picks them up by opening them again. Each table expects one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from urllib.parse import quote, unquote
@@ -27,6 +27,13 @@ _SLOTS = ("a", "b")
 _MIN_WRITE_BUCKETS = 128
 _SIZED_FILES = 32
 
+# Event files come out about 30% smaller than with Spark's default codec.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Rows that are not shuffled are sorted by the task that reads them, and take ten times their stored size there.
+_UNSHUFFLED_SPLIT_BYTES = 2**25
+# A row group has room for a whole split, so passing through the journal does not cut a small file in two.
+_JOURNAL_OPTIONS = {**COMPRESSION, "parquet.block.size": str(2 * _UNSHUFFLED_SPLIT_BYTES)}
+
 
 def list_files_once(table: DataFrame) -> list[str]:
     """Fill the session's cache of a table's file listing, which concurrent readers would each build anew."""
@@ -262,7 +269,7 @@ class PartitionedTable:
         def save(writer: DataFrameWriter) -> None:
             writer.options(**self.options).partitionBy(*self.partition_by).parquet(f"{entry.uri}/rows")
 
-        written = self._write(rows, save, counters or {})
+        written = self._write(self._arranged(rows), save, counters or {})
         self._commit(entry, {"appended": written.partitions, "batch_id": batch_id})
         return written
 
@@ -291,16 +298,25 @@ class PartitionedTable:
         partitions: Collection[str],
         file_counts: Mapping[str, int] | None = None,
         batch_id: str | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
         """Replace `partitions` with rows computed from them, in at most `file_counts` files each.
 
         Spark swaps partitions one by one, and a stop during the swap could lose the only copy of
         their rows. So the rows are first saved to a journal, from which the next writer finishes the
         work. Call `recover` before reading the rows that are to be rewritten.
+
+        `kept` are further rows, which a filter or a broadcast join takes straight from the partitions' files. They are
+        grouped already and are not shuffled, so they keep about their number of files, whatever `file_counts` says.
         """
         entry = WorkFolder(self.spark, self._journal.uri, "rewrite")
-        rows.select(*self.schema.names).write.parquet(f"{entry.uri}/rows")
-        self._commit(entry, {"partitions": sorted(partitions), "file_counts": file_counts, "batch_id": batch_id})
+        rows, arranged = rows.select(*self.schema.names), kept is not None
+        if arranged:
+            rows = self._arranged(rows).union(kept.select(*self.schema.names))
+        with self._splits(arranged):
+            rows.write.options(**_JOURNAL_OPTIONS).parquet(f"{entry.uri}/rows")
+        plan = {"partitions": sorted(partitions), "file_counts": file_counts, "arranged": arranged}
+        self._commit(entry, plan | {"batch_id": batch_id})
 
     def recover(self) -> None:
         """Finish any write that stopped after its plan was saved. Only the table's writer may call this."""
@@ -344,12 +360,20 @@ class PartitionedTable:
             self._move_in(entry.child("rows"), plan["appended"], plan["batch_id"])
         else:
             rows = self.spark.read.schema(self.schema).parquet(f"{entry.uri}/rows")
-            written = self._insert(rows, overwrite=True, counters={}, file_counts=plan["file_counts"])
+            with self._splits(arranged := plan.get("arranged", False)):
+                written = self._insert(
+                    rows, overwrite=True, counters={}, file_counts=plan["file_counts"], arranged=arranged
+                )
             self._clear_unwritten(written, plan["partitions"])
         if plan.get("batch_id") is not None:
             self.folder.settle(_batch_marker(plan["batch_id"]), "")
         entry.write_text("_APPLIED", "")
 
+    def _splits(self, arranged: bool) -> AbstractContextManager[None]:
+        """Inside a block, read rows that are `arranged` already in pieces that a task can sort in memory."""
+        small = {"spark.sql.files.maxPartitionBytes": str(_UNSHUFFLED_SPLIT_BYTES)}
+        return session_settings(self.spark, small) if arranged else nullcontext()
+
     def _move_in(self, source: Folder, partitions: Collection[str], batch_id: str) -> None:
         for name in partitions:
             source.child(name).move_files(self.folder.child(name))
@@ -364,22 +388,19 @@ class PartitionedTable:
         overwrite: bool,
         counters: Mapping[str, Column] | None = None,
         file_counts: Mapping[str, int] | None = None,
+        arranged: bool = False,
     ) -> Written:
         save = partial(DataFrameWriter.insertInto, tableName=self.name, overwrite=overwrite)
-        written = self._write(rows, save, counters, file_counts)
+        written = self._write(rows if arranged else self._arranged(rows, file_counts), save, counters)
         # A micro-batch writes through a copy of the session, which would leave ours with old files.
         self.spark.catalog.refreshTable(self.name)
         return written
 
     def _write(
-        self,
-        rows: DataFrame,
-        save: Callable[[DataFrameWriter], None],
-        counters: Mapping[str, Column] | None,
-        file_counts: Mapping[str, int] | None = None,
+        self, rows: DataFrame, save: Callable[[DataFrameWriter], None], counters: Mapping[str, Column] | None
     ) -> Written:
         """Observe the rows unless `counters` is None. The writing tasks do that, so a retried one counts once."""
-        rows, order = self._arranged(rows, file_counts), (*self.partition_by, *self.cluster_by)
+        order = (*self.partition_by, *self.cluster_by)
         if counters is None:
             save(rows.sortWithinPartitions(*order).write)
             return Written()

@@ -5,13 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hourlake.plans import maintenance
 from hourlake.plans.maintenance import compact, compaction_report, deduplicate_events, merge_events, stored_matches
 from hourlake.plans.staging import publish_staging
 from hourlake.session import session_settings, small_frame, unique_name
 from hourlake.sources.raw import RawTable, with_event_date
 from hourlake.sources.storage import Folder
 from hourlake.sources.warehouse import Warehouse
-from tests.support import DAY, files_below, plan_of, raw_frame, raw_row, reopened, staged, tuples
+from tests.support import DAY, files_below, plan_of, raw_frame, raw_row, reopened, staged, stop_at, tuples
 
 TYPES = ["WatchEvent", "PushEvent", "ForkEvent"]
 
@@ -203,6 +204,49 @@ def test_a_merge_moves_rows_between_days_and_can_be_repeated(spark, warehouse, t
     assert untouched.exists()
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_merge_shuffles_only_its_changes_and_the_days_that_lose_most(
+    spark, warehouse, tmp_path, monkeypatch, either_path, crowded
+):
+    table = warehouse.raw_table(load_key=None)
+    everywhere = [raw_row("", at=at) for at in (None, "2026-03-01T00:00:00", *["2026-03-02T00:00:00"] * 4)]
+    stored = [*mixed_rows(), *everywhere, raw_row(None), raw_row(None, at="2026-03-02T00:00:00")]
+    changes = [raw_row(name, "ForkEvent", payload="{}") for name in ("", "1", "3", "5", "new")]
+    table.append_events(raw_frame(spark, stored))
+    shuffled, plans, arrange, rewrite = [], [], table._arranged, table.rewrite
+
+    def note_shuffle(rows, *options):
+        shuffled.append(rows.count())
+        return arrange(rows, *options)
+
+    def note_plans(rows, partitions, **kept):
+        plans.extend(map(plan_of, kept.values()))
+        rewrite(rows, partitions, **kept)
+
+    monkeypatch.setattr(table, "_arranged", note_shuffle)
+    monkeypatch.setattr(table, "rewrite", note_plans)
+    if crowded:
+        monkeypatch.setattr(maintenance, "_BROADCAST_BYTES", 2 * maintenance._BYTES_PER_ID)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge_events(table, raw_frame(spark, changes))
+
+    assert shuffled == [5 + 28 * crowded]
+    assert plans and not any("partitioning" in plan for plan in plans)
+    expected = [row for row in stored if row["id"] not in ("", "1", "3", "5")] + changes
+    assert tuples(table.read()) == tuples(table.admitted(raw_frame(spark, expected)))
+    assert_clustered(tmp_path)
+
+
+def test_a_merge_that_stops_while_swapping_partitions_is_finished_later(spark, warehouse, fragmented, tmp_path):
+    kept = tuples(fragmented.read().where("id != '1'"), "id", "payload")
+    stop_at(RawTable, "_insert", lambda: merge_events(fragmented, raw_frame(spark, [raw_row("1", payload="{}")])))
+    data_files(tmp_path)[0].unlink()
+    table = reopened(warehouse).raw_table(load_key=None)
+    table.recover()
+    assert tuples(table.read(), "id", "payload") == sorted([*kept, ("1", "{}")], key=repr)
+    assert_clustered(tmp_path)
+
+
 def test_rebuilding_the_unique_events_leaves_nothing_of_the_last_build(spark, warehouse):
     deduplicate_events(warehouse, staged(spark, [raw_row("a", at="2026-03-02T00:00:00")]))
     table = deduplicate_events(warehouse, staged(spark, [raw_row("a", at="2026-03-02T00:00:00"), raw_row("a")]))
