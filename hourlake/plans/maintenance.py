@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hourlake.operators.pruning import may_be_in
 from hourlake.operators.ranking import top_per_group
-from hourlake.operators.skew import HotKeys
+from hourlake.operators.skew import HotKeys, lookup_join
 from hourlake.plans.changes import Changes
 from hourlake.plans.loading import good_rows
 from hourlake.schema import EVENT_SCHEMA
@@ -102,6 +102,16 @@ def merge_events(table: RawTable, changes: DataFrame) -> DataFrame:
     return changed_ids.join(updated, "id", "left").fillna("inserted", "origin")
 
 
+def with_origins(merged: DataFrame, origins: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add to a merged table's rows the `origin` that the merge returned for their id, or else 'kept'.
+
+    A change carries the `source_date` of its line among the `deliveries`, so only those days' rows are looked up.
+    """
+    may_be_change = F.isnull("source_date") | may_be_in("source_date", deliveries.select("source_date"))
+    looked_up = lookup_join(merged.where(may_be_change), origins, ["id"], "left")
+    return looked_up.unionByName(merged.where(~may_be_change), allowMissingColumns=True).fillna("kept", "origin")
+
+
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for.
 

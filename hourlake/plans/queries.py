@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.functions.payload import json_string, with_parsed_payload
-from hourlake.operators.skew import lookup_join
 from hourlake.plans import audits, dimensions, incremental, landing, loading, maintenance, marts, profiling, quality
 from hourlake.plans.dictionary import RAW_RELATION, describe, published_relations
 from hourlake.plans.payload_tables import field_summary, publish_payload_tables
@@ -233,16 +232,16 @@ def merge_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered lines into the stored raw table by event id, and say where each row came from."""
     table = Warehouse.scratch(spark, "merge").raw_table(load_key=None)
     table.append_events(read_table(spark, data_dir, "raw_events"))
-    changes = maintenance.latest_deliveries(read_table(spark, data_dir, "archive_lines"))
-    origins = maintenance.merge_events(table, changes)
-    return lookup_join(table.read(), origins, ["id"], "left").select(
+    lines = read_table(spark, data_dir, "archive_lines")
+    origins = maintenance.merge_events(table, maintenance.latest_deliveries(lines))
+    return maintenance.with_origins(table.read(), origins, lines).select(
         "id",
         "type",
         F.col("actor.login").alias("actor_login"),
         F.col("repo.name").alias("repo_name"),
         "created_at",
         "source_date",
-        F.coalesce("origin", F.lit("kept")).alias("origin"),
+        "origin",
     )
 
 

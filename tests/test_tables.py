@@ -247,6 +247,18 @@ def test_a_merge_that_stops_while_swapping_partitions_is_finished_later(spark, w
     assert_clustered(tmp_path)
 
 
+@pytest.mark.parametrize("delivered", [date(2026, 3, 2), None])
+def test_origins_are_looked_up_only_for_the_delivered_days(spark, warehouse, monkeypatch, delivered):
+    table, looked_up, join = warehouse.raw_table(load_key=None), [], maintenance.lookup_join
+    table.append_events(raw_frame(spark, [raw_row("old"), raw_row("moved"), raw_row("beside", source_date=delivered)]))
+    changes = raw_frame(spark, [raw_row(name, source_date=delivered) for name in ("moved", "new")])
+    origins = merge_events(table, changes)
+    monkeypatch.setattr(maintenance, "lookup_join", lambda rows, *rest: looked_up.append(rows) or join(rows, *rest))
+    found = tuples(maintenance.with_origins(table.read(), origins, changes), "id", "origin")
+    assert found == [("beside", "kept"), ("moved", "updated"), ("new", "inserted"), ("old", "kept")]
+    assert [tuples(rows, "id") for rows in looked_up] == [[("beside",), ("moved",), ("new",)]]
+
+
 def test_rebuilding_the_unique_events_leaves_nothing_of_the_last_build(spark, warehouse):
     deduplicate_events(warehouse, staged(spark, [raw_row("a", at="2026-03-02T00:00:00")]))
     table = deduplicate_events(warehouse, staged(spark, [raw_row("a", at="2026-03-02T00:00:00"), raw_row("a")]))
