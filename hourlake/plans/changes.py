@@ -38,6 +38,7 @@ class Change:
 
     events: DataFrame
     has_losses: bool = False
+    has_reloads: bool = False
 
 
 def with_copies(raw: DataFrame, copies: int = 1) -> DataFrame:
@@ -60,7 +61,7 @@ class Changes:
         if not after or before != revision or not (appended := self._appended_since(after)):
             return None
         net = self._reloaded.read()
-        return Change(net.unionByName(appended.events), not net.where(F.col(COPIES) < 0).isEmpty())
+        return Change(net.unionByName(appended.events), not net.where(F.col(COPIES) < 0).isEmpty(), has_reloads=True)
 
     def mark_counted(self) -> None:
         """Have later reloads save their effect on the present rows. Before the first call they save nothing."""

@@ -3,8 +3,10 @@
 Totals and failures are stored, and a batch's own are added to them. To keep distinct and repeated values exact, those
 seen so far lie in bucketed tables, which a batch looks its own up in without shuffling them. No old event is read.
 
-A reload or a merge is a batch of the events that it added and took away (see `changes`). Only if it took away a login,
-name or repeated id are those values, and no others, counted again in the raw table.
+A reload or a merge is a batch of the events that it added and took away (see `changes`). The first count and every
+such batch store how often each value occurs, so a loss is simply subtracted. A batch that is only appended writes just
+the values that are new. If a login, name or repeated id is taken away after that, those values, and no others, are
+counted again in the raw table.
 
 Each result is committed with the raw table's revision. If its rows have since changed in a way that was not recorded,
 as by a purge, everything is counted afresh.
@@ -39,18 +41,21 @@ MEMBERS = {mart.name: f"{mart.name}_members" for mart in marts.MARTS}
 # Ids rise with time, so those of one batch begin alike. Looking them up by all but their last characters lets a scan
 # skip the older ones.
 _STEM_CUT = 7
+# Begins the note of totals whose state has the full count of every value.
+_IN_FULL = "="
 
 
 @dataclass(frozen=True)
 class _Step:
     """`events` with their COPIES, which become batch `number` of the state, or all of it if counted `afresh`.
 
-    If some are lost, `remaining` has all the events that the raw table now holds.
+    If some are lost and the state is not counted `in_full`, `remaining` has all the events that the raw table holds.
     """
 
     events: DataFrame
     number: int
     afresh: bool = False
+    in_full: bool = False
     remaining: DataFrame | None = None
 
     def count(
@@ -64,7 +69,7 @@ class _Step:
         """Enter counted `values` in the sightings `state`. `recount` counts the same values of other events."""
         seen = warehouse.sightings(state, values.drop("count").schema)
         totals = None if self.remaining is None else recount(self.remaining)
-        return count_sightings(seen, values, self.number, self.afresh, enough, totals)
+        return count_sightings(seen, values, self.number, self.afresh, None if self.in_full else enough, totals)
 
 
 def catch_up(warehouse: Warehouse, table: RawTable, checks: Sequence[Check] = CHECKS) -> DataFrame:
@@ -121,21 +126,25 @@ def _add_up(
 ) -> DataFrame:
     """Add to the stored totals `name` whatever of the raw table they lack, and return them."""
     table, totals = changes.table, warehouse.snapshot(STATE, name)
-    counted_rules, _, counted_revision = (totals.note() or "").partition("@")
+    note = totals.note() or ""
+    counted_rules, _, counted_revision = note.removeprefix(_IN_FULL).partition("@")
     if counted_revision and counted_rules != rules:
         # The state is about to be replaced. After a stop, the earlier rules must not go on from it.
         totals.replace(totals.read())
         counted_revision = ""
-    if totals.note() != (wanted := f"{rules}@{revision}"):
+    if counted_revision != revision:
         if change := changes.since(counted_revision):
-            remaining = stage(table.read()) if change.has_losses else None
-            rows = totals.with_stored(increments(_Step(change.events, totals.next_version(), remaining=remaining)))
+            in_full = note.startswith(_IN_FULL) and change.has_reloads
+            remaining = stage(table.read()) if change.has_losses and not in_full else None
+            step = _Step(change.events, totals.next_version(), in_full=in_full, remaining=remaining)
         else:
-            rows = increments(_Step(with_copies(table.read()), totals.next_version(), afresh=True))
+            step = _Step(with_copies(table.read()), totals.next_version(), afresh=True, in_full=True)
+        rows = increments(step) if step.afresh else totals.with_stored(increments(step))
         counts = [column for column in rows.columns if column not in keys]
         sums = rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in counts))
         # A group that has lost its last event loses its row.
-        totals.replace(sums.where(F.array_max(F.array(*counts)) > 0), note=wanted)
+        left = sums.where(F.array_max(F.array(*counts)) > 0)
+        totals.replace(left, note=f"{_IN_FULL if step.in_full else ''}{rules}@{revision}")
     return totals.read()
 
 

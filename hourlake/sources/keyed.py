@@ -7,7 +7,7 @@ no others, and neither finding the latest rows nor looking keys up shuffles what
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.operators.pruning import may_be_in
@@ -126,7 +126,12 @@ class KeyedTable:
 
 
 def count_sightings(
-    seen: KeyedTable, values: DataFrame, number: int, afresh: bool, enough: int = 1, totals: DataFrame | None = None
+    seen: KeyedTable,
+    values: DataFrame,
+    number: int,
+    afresh: bool,
+    enough: int | None = 1,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Add a batch's `count` of each key to the times that it has been seen, counting no further than `enough`.
 
@@ -136,17 +141,24 @@ def count_sightings(
 
     Negative counts take sightings back. They need `totals`, a plan for every key's full `count` after the batch. It is
     evaluated only for the keys that lose some after having reached `enough`, since the state cannot say what is left.
+
+    With no `enough`, keys are counted in full and losses need no `totals`. Every batch since the last one that was
+    counted `afresh`, and that one too, must then have been counted in full.
     """
-    keys, before = list(seen.keys), F.col("sightings")
+
+    def capped(count: str) -> Column:
+        return F.col(count) if enough is None else F.least(count, F.lit(enough))
+
+    keys, before = list(seen.keys), capped("sightings")
     if afresh:
         values = values.withColumn("sightings", F.lit(0))
     else:
         values = values.join(seen.rows_for(values.select(*keys), number), keys, "left").fillna(0, "sightings")
-    is_known = (F.col("count") >= 0) | (before < enough)
+    is_known = F.lit(True) if enough is None else (F.col("count") >= 0) | (before < enough)
     values = values.select(*keys, "sightings", F.when(is_known, before + F.col("count")).alias("count"))
     if totals is not None:
         values = _recounted(checkpoint(values), totals, keys)
-    after = F.least("count", F.lit(enough)).cast("int")
+    after = capped("count").cast("long")
     changed = values.where(after != before).select(*keys, after.alias("sightings"), before.alias("sightings_before"))
     return seen.replace(changed, number) if afresh else seen.upsert(changed, number=number)
 

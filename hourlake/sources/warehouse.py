@@ -109,7 +109,7 @@ class Warehouse:
 
     def sightings(self, name: str, keys: StructType) -> KeyedTable:
         """The state of `count_sightings` for keys of these types."""
-        return self.keyed(STATE, name, f"{columns_ddl(keys)}, sightings int, sightings_before int", keys.names)
+        return self.keyed(STATE, name, f"{columns_ddl(keys)}, sightings bigint, sightings_before bigint", keys.names)
 
     def stream_progress(self, name: str) -> str:
         """Where a streaming job keeps its offsets and state."""

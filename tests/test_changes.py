@@ -90,6 +90,28 @@ def test_lost_events_take_their_groups_members_and_failures_along_and_may_come_b
         assert before < state_files(tmp_path) and marts.DAILY.read(warehouse).count() == days
 
 
+def test_reloads_that_take_events_away_read_no_other_day(warehouse, tmp_path):
+    table = warehouse.raw_table()
+    reload(table, FIRST, [raw_row("a"), raw_row("b")])
+    reload(table, SECOND, [raw_row("a"), raw_row("a"), raw_row("c", login="bob")])
+    catch_up(warehouse, table, MORE_CHECKS)
+    for rows in ([raw_row("a"), *[raw_row("b", login="bob")] * 3], [raw_row("b", login="bob")]):
+        with unreadable(files_of(tmp_path, FIRST)):
+            reload(table, SECOND, rows)
+            report = catch_up(warehouse, table, MORE_CHECKS)
+        assert_equal_to_a_rebuild(warehouse, table, report, MORE_CHECKS)
+
+
+def test_a_loss_after_an_appended_batch_keeps_the_values_that_the_batch_has_too(warehouse):
+    table = warehouse.raw_table()
+    reload(table, FIRST, [*[raw_row("twice")] * 2, raw_row("gone", login="bob")])
+    catch_up(warehouse, table, MORE_CHECKS)
+    append(table, [raw_row("twice", source_date=SECOND)] * 2)
+    catch_up(warehouse, table, MORE_CHECKS)
+    reload(table, FIRST, [])
+    assert_equal_to_a_rebuild(warehouse, table, catch_up(warehouse, table, MORE_CHECKS), MORE_CHECKS)
+
+
 def test_batches_and_reloads_add_up_and_a_stopped_correction_counts_once(warehouse, tmp_path):
     chance, table = random.Random(5), warehouse.raw_table()
     rows = [row for row in awkward.raw_events(chance, 900) if not row["created_at"] or row["created_at"].day < 4]
